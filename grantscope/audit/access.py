@@ -14,11 +14,11 @@ from grantscope.catalog.edges import observed_edges
 from grantscope.catalog.grants import observed_grants
 from grantscope.catalog.memberships import observed_memberships
 from grantscope.functions.columns import as_set, flag
-from grantscope.model import GRANT_TARGET, ORG, PERMISSION, PRINCIPAL, ROLE_ID, ROLE_NAME, WAREHOUSE
+from grantscope.model import GRANT_TARGET, ORG, PERMISSION, PHASES, PRINCIPAL, REMOVE, ROLE_ID, ROLE_NAME, WAREHOUSE
 from grantscope.operators.joins import fan_out, having, marked, match, stack
 from grantscope.operators.ordering import first_per_key, top_per_key
 from grantscope.operators.sets import union_sizes
-from grantscope.session import materialize
+from grantscope.session import in_parallel, materialize
 
 # The groups of a database review, each with the privilege that it takes on the database and on the warehouse.
 REVIEW_GROUPS = {
@@ -49,7 +49,7 @@ def assignments(roles: DataFrame, credentials: DataFrame, memberships: DataFrame
 
 def _passed_up(rows: DataFrame, lineage: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The rows, and a copy of each for every ancestor of its role."""
-    inherited = fan_out(rows, lineage, [*ROLE_ID, *by]).withColumn("role_id", F.col("ancestor_id"))
+    inherited = match(rows, lineage, [*ROLE_ID, *by]).withColumn("role_id", F.col("ancestor_id"))
     return rows.union(inherited.select(*rows.columns))
 
 
@@ -182,21 +182,39 @@ def offboarding_impact(roles: DataFrame, credentials: DataFrame, role_grants: Da
 def role_paths(roles: DataFrame, credentials: DataFrame) -> DataFrame:
     """For each principal and role that it holds, the shortest `chain` of roles that explains it."""
     assigned = assignments(roles, credentials).selectExpr(*PRINCIPAL, "role_name AS start")
-    chains = fan_out(assigned, upward_chains(roles), [ORG, "start"])
+    chains = match(assigned, upward_chains(roles), [ORG, "start"])
     shortest = first_per_key(chains, [*PRINCIPAL, "role_name"], ["hops", "chain"])
     return shortest.select(*PRINCIPAL, "role_name", "hops", F.array_join("chain", " > ").alias("chain"))
 
 
+def _grant_levels(role_grants: DataFrame, grant_changes: DataFrame) -> DataFrame:
+    """Per role and permission, its level now and next: 0 without it, 1 with it, and 2 with the grant option too.
+
+    `regranted` says whether the permission's level changes for any role.
+    """
+
+    def kept(flagged: str) -> str:
+        return f"max(phase) FILTER (WHERE {flagged}) != {PHASES[REMOVE]}"
+
+    mentions = stack(observed_grants(role_grants).withColumn("phase", F.lit(0)), grant_changes)
+    levels = mentions.groupBy(*ROLE_ID, *PERMISSION).agg(
+        F.expr("max(if(phase = 0, 1 + int(with_grant), 0)) AS level_now"),
+        F.expr(f"CASE WHEN {kept('with_grant')} THEN 2 WHEN {kept('NOT with_grant')} THEN 1 ELSE 0 END AS level_next"),
+    )
+    levels = materialize(levels)
+    return materialize(marked(levels, levels.where("level_now != level_next"), [ORG, *PERMISSION], "regranted"))
+
+
 def access_impact(
     roles: DataFrame,
     credentials: DataFrame,
     role_grants: DataFrame,
     *,
-    next_grants: DataFrame,
+    grant_changes: DataFrame,
     next_memberships: DataFrame,
     next_edges: DataFrame,
 ) -> DataFrame:
-    """The `impact` on each principal's permissions of moving to the next grants, memberships and edges.
+    """The `impact` on each principal's permissions of the grant changes and the next memberships and edges.
 
     Access can differ only if the principal's roles or the permission's grants do. Just those pairs
     are expanded, once for both states, so the cost follows the plan and not the catalog.
@@ -205,19 +223,13 @@ def access_impact(
     def both(before: DataFrame, after: DataFrame) -> DataFrame:
         return stack(before.withColumn("planned", F.lit(False)), after.withColumn("planned", F.lit(True)))
 
-    lineage = ancestors(roles, both(observed_edges(roles), next_edges), ["planned"])
-    assigned = both(assignments(roles, credentials), assignments(roles, credentials, next_memberships))
-    held = _passed_up(materialize(assigned.drop("role_name")), lineage, ["planned"]).groupBy(*PRINCIPAL, "role_id")
-    held = materialize(held.agg((~F.min("planned")).alias("holds_now"), F.max("planned").alias("holds_next")))
+    def holdings() -> DataFrame:
+        assigned = both(assignments(roles, credentials), assignments(roles, credentials, next_memberships))
+        lineage = ancestors(roles, both(observed_edges(roles), next_edges), ["planned"])
+        pairs = _passed_up(materialize(assigned.drop("role_name")), lineage, ["planned"]).groupBy(*PRINCIPAL, "role_id")
+        return materialize(pairs.agg(F.expr("NOT min(planned) AS holds_now"), F.expr("max(planned) AS holds_next")))
 
-    # A level is 0 without the permission, 1 with it, and 2 with the grant option too.
-    levels = both(observed_grants(role_grants), next_grants).groupBy(*ROLE_ID, *PERMISSION)
-    levels = levels.agg(
-        F.expr("max(if(planned, 0, 1 + int(with_grant)))").alias("level_now"),
-        F.expr("max(if(planned, 1 + int(with_grant), 0))").alias("level_next"),
-    )
-    levels = materialize(levels)
-    levels = materialize(marked(levels, levels.where("level_now != level_next"), [ORG, *PERMISSION], "regranted"))
+    held, levels = in_parallel(roles.sparkSession, [holdings, lambda: _grant_levels(role_grants, grant_changes)])
     reassigned = having(held, held.where("holds_now != holds_next"), PRINCIPAL)
     concerned = stack(held.withColumn("regranted", F.lit(True)), reassigned.withColumn("regranted", F.lit(False)))
 

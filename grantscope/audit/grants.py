@@ -7,11 +7,10 @@ from grantscope.audit.hierarchy import strict_ancestors
 from grantscope.catalog.grants import observed_grants
 from grantscope.functions.columns import scope_of_target
 from grantscope.model import GRANT, ORG, PERMISSION, ROLE_ID
-from grantscope.operators.joins import fan_out, match
+from grantscope.operators.joins import match
 from grantscope.operators.ordering import top_per_key
 from grantscope.operators.sets import equal_sets
 from grantscope.operators.similarity import similar_sets
-from grantscope.session import materialize
 
 
 def grants_of_catalog_roles(roles: DataFrame, role_grants: DataFrame) -> DataFrame:
@@ -22,11 +21,11 @@ def grants_of_catalog_roles(roles: DataFrame, role_grants: DataFrame) -> DataFra
 def redundant_grants(roles: DataFrame, role_grants: DataFrame) -> DataFrame:
     """The grants that their role inherits with at least the same flag; `covered_by` names the first such ancestor."""
     names = roles.selectExpr(ORG, "role_id AS ancestor_id", "role_name AS covered_by")
-    above = materialize(match(strict_ancestors(roles), names, [ORG, "ancestor_id"]))
-    grants = materialize(observed_grants(role_grants).distinct())
+    above = match(strict_ancestors(roles), names, [ORG, "ancestor_id"])
+    grants = observed_grants(role_grants).distinct()
     covers = grants.withColumnsRenamed({"role_id": "ancestor_id", "with_grant": "cover_with_grant"})
     return (
-        match(fan_out(grants, above, ROLE_ID), covers, [ORG, "ancestor_id", *PERMISSION])
+        match(match(grants, above, ROLE_ID), covers, [ORG, "ancestor_id", *PERMISSION])
         .where("cover_with_grant >= with_grant")
         .groupBy(*ROLE_ID, *PERMISSION, "with_grant")
         .agg(F.min("covered_by").alias("covered_by"))

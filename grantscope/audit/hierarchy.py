@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from grantscope.catalog.edges import observed_edges
 from grantscope.model import EDGE, ORG, ROLE_NAME
 from grantscope.operators import graph
-from grantscope.operators.joins import match, stack
+from grantscope.operators.components import connected_components, cyclic_components
+from grantscope.operators.joins import match
 from grantscope.session import materialize
 
 _AS_GRAPH = {"parent_role_name": "source", "child_role_name": "target"}
@@ -70,13 +71,13 @@ def upward_chains(roles: DataFrame) -> DataFrame:
 
 def role_cycles(roles: DataFrame) -> DataFrame:
     """The roles on a cycle, with the smallest name and the size of their group of mutual heirs."""
-    components = graph.cyclic_components(observed_edges(roles).withColumnsRenamed(_AS_GRAPH))
+    components = cyclic_components(observed_edges(roles).withColumnsRenamed(_AS_GRAPH))
     return components.selectExpr(ORG, "node AS role_name", "component AS cycle_name", "size AS cycle_size")
 
 
 def role_families(roles: DataFrame) -> DataFrame:
     """Every role with the smallest name and the size of the group that edges connect it to."""
-    components = graph.connected_components(role_graph(roles)).withColumnRenamed("node", "role_name")
+    components = connected_components(role_graph(roles)).withColumnRenamed("node", "role_name")
     return match(roles.select(*ROLE_NAME), components, ROLE_NAME, "left").selectExpr(
         *ROLE_NAME, "coalesce(component, role_name) AS family_name", "coalesce(size, 1) AS family_size"
     )
@@ -90,7 +91,6 @@ def redundant_edges(roles: DataFrame) -> DataFrame:
 def new_cycles(next_edges: DataFrame) -> DataFrame:
     """The `added` edges that lie on a cycle of `next_edges`, with the shortest one's `cycle_length`."""
     edges = materialize(next_edges.withColumnsRenamed(_AS_GRAPH))
-    added = edges.where("added").drop("added")
-    ways_back = graph.reversed_edges(graph.shortest_paths(graph.inner_edges(edges.drop("added"))))
-    closing = stack(match(added, ways_back, added.columns), added.where("source = target"))
-    return closing.withColumnsRenamed(_AS_EDGE).selectExpr(*EDGE, "coalesce(hops, 0) + 1 AS cycle_length")
+    ways_back = graph.reversed_edges(edges.where("added").drop("added"))
+    closing = graph.reversed_edges(graph.distances(graph.inner_edges(edges.drop("added")), ways_back))
+    return closing.withColumnsRenamed(_AS_EDGE).selectExpr(*EDGE, "hops + 1 AS cycle_length")

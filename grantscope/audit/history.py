@@ -78,7 +78,13 @@ def role_identity_changes(responses: DataFrame) -> DataFrame:
     def changes(event: str, stable: Sequence[str], varying: str) -> DataFrame:
         polls = in_poll_order(sightings, stable, hot_keys(sightings, stable), [varying])
         return polls.where(f"previous.{varying} != {varying}").selectExpr(
-            ORG, "seq", f"'{event}' AS event", "fetched_at", "role_id", "role_name", f"previous.{varying} previous_value"
+            ORG,
+            "seq",
+            f"'{event}' AS event",
+            "fetched_at",
+            "role_id",
+            "role_name",
+            f"previous.{varying} AS previous_value",
         )
 
     return stack(changes("renamed", ROLE_ID, "role_name"), changes("recreated", ROLE_NAME, "role_id"))

@@ -35,5 +35,6 @@ def overlapping_locations(databases: DataFrame) -> DataFrame:
     return (
         fan_out(outer, inner, ["path"])
         .where("relation = 'nested' OR outer_database_id < inner_database_id")
-        .selectExpr("outer_database_id", "inner_database_id", "relation", f"outer_organization = {ORG} same_organization")
+        .withColumn("same_organization", F.col("outer_organization") == F.col(ORG))
+        .select("outer_database_id", "inner_database_id", "relation", "same_organization")
     )

@@ -24,6 +24,11 @@ def has_both_ends() -> Column:
     return F.expr("parent_role_name IS NOT NULL AND child_role_name IS NOT NULL")
 
 
+def edge_id() -> Column:
+    """An edge as text, in the form that imports take."""
+    return F.concat_ws("/", "parent_role_name", "child_role_name")
+
+
 def edge_ends(edges: DataFrame) -> DataFrame:
     """One row per edge and `role_name` that it touches; a self-loop touches its role once."""
     return edges.selectExpr(ORG, "explode(array_distinct(array(parent_role_name, child_role_name))) AS role_name")

@@ -103,12 +103,14 @@ def imported_state(adoptions: DataFrame, roles: DataFrame, role_grants: DataFram
     """
     address = F.concat_ws(".", F.lit("import"), "kind", "object_id")
     imported = adoptions.where(F.col("status") == IMPORTED).drop("request_id", "ref_id").distinct()
-    imported = imported.withColumns({"address": address, "side": F.lit(RECORDED)})
+    own_id = F.expr("if(kind = 'role_edge', NULL, object_id)")
+    imported = imported.withColumns({"address": address, "side": F.lit(RECORDED), "object_id": own_id})
 
     memberships = imported.where("kind = 'membership'").withColumnRenamed("name", "role_name")
     memberships = match(memberships, collect_memberships(roles), ROLE_NAME)
 
-    keys = imported.where("kind = 'database_grants'").selectExpr("*", "'database' AS scope", "parent_id AS warehouse_id")
+    keys = imported.where("kind = 'database_grants'")
+    keys = keys.selectExpr("*", "'database' AS scope", "parent_id AS warehouse_id")
     grants = match(keys, collect_grants(having(role_grants, keys, GRANT_KEY)), GRANT_KEY, "left")
     grants = grants.withColumns({name: null_if_empty(name) for name in PRIVILEGE_LISTS.values()})
 

@@ -35,9 +35,9 @@ def explode_memberships(membership_sets: DataFrame) -> DataFrame:
 
 
 def declared_memberships(membership_sets: DataFrame, *sides: str) -> DataFrame:
-    """The distinct (side, role_name, email, with_admin) of the given sides, without null roles and e-mails."""
+    """The (side, role_name, email, with_admin) of the given sides, without null roles and e-mails. Repeats remain."""
     entries = explode_memberships(membership_sets.where(on_side(*sides))).dropna(subset=["role_name", "email"])
-    return entries.select(ORG, "side", "role_name", "email", "with_admin").distinct()
+    return entries.select(ORG, "side", "role_name", "email", "with_admin")
 
 
 def collect_memberships(roles: DataFrame) -> DataFrame:

@@ -96,5 +96,5 @@ def rename_roles(roles: DataFrame, renames: DataFrame) -> Renaming:
         roles=after.select(*ROLE_ID, "old_role_name", "role_name"),
         edges=renamed(observed_edges(after), "child_role_name").distinct(),
         memberships=observed_memberships(after).select(*ROLE_NAME, "member_id", "email", "with_admin").distinct(),
-        findings=findings(refused, F.col("refusal"), kind="role", subject="role_id", attribute="name", value="new_name"),
+        findings=findings(refused, F.col("refusal"), kind="role", subject="role_id", value="new_name"),
     )

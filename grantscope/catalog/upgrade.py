@@ -17,7 +17,7 @@ def backfill_database_ids(declared_objects: DataFrame, databases: DataFrame) ->
 
 
 def backfill_grant_ids(grant_sets: DataFrame, roles: DataFrame, databases: DataFrame) -> DataFrame:
-    """The distinct legacy grants with `role_id` and `database_id` each looked up by name, and `resolved` if both are."""
+    """The distinct legacy grants with `role_id` and `database_id` each looked up by name; `resolved` if both are."""
     legacy = grant_sets.where(on_side(LEGACY)).where("scope = 'database'").drop("role_id", "database_id").distinct()
     database_name = [*WAREHOUSE, "database_name"]
     found = match(legacy, roles.select(*ROLE_NAME, "role_id"), ROLE_NAME, "left")

@@ -35,7 +35,7 @@ def plan_access_impact(spark: SparkSession, source: Source, *, remove_admins: bo
         tables.catalog_roles,
         tables.role_credentials,
         tables.role_grants,
-        next_grants=inputs.next_grants(tables),
+        grant_changes=inputs.grant_plan(tables).changes,
         next_memberships=inputs.next_memberships(tables, remove_admins),
         next_edges=inputs.next_edges(tables),
     )

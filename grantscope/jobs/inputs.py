@@ -11,9 +11,9 @@ from grantscope.catalog.objects import observed_objects
 from grantscope.catalog.upgrade import backfill_grant_ids
 from grantscope.model import EDGE, GRANT, MEMBERSHIP
 from grantscope.operators.changes import apply_changes
-from grantscope.plans.edges import plan_role_edges
-from grantscope.plans.grants import plan_grants
-from grantscope.plans.memberships import plan_memberships
+from grantscope.plans.edges import EdgePlan
+from grantscope.plans.grants import GrantPlan
+from grantscope.plans.memberships import MembershipPlan
 from grantscope.plans.plan import Plan
 from grantscope.sources.tables import Tables
 
@@ -43,18 +43,18 @@ def grant_plan(tables: Tables, scope: str | None = None) -> Plan:
         grant_sets = grant_sets.where(F.col("scope") == scope)
         role_grants = role_grants.where("database_id IS NULL" if scope == "warehouse" else "database_id IS NOT NULL")
     if scope == "warehouse":
-        return plan_grants(grant_sets, role_grants)
+        return GrantPlan(grant_sets, role_grants)
     legacy = backfill_grant_ids(grant_sets, tables.catalog_roles, tables.catalog_databases)
-    return plan_grants(grant_sets, role_grants, legacy)
+    return GrantPlan(grant_sets, role_grants, legacy)
 
 
 def membership_plan(tables: Tables, remove_admins: bool = False) -> Plan:
     directory = member_directory(tables.org_members)
-    return plan_memberships(tables.membership_sets, tables.catalog_roles, directory, remove_admins=remove_admins)
+    return MembershipPlan(tables.membership_sets, tables.catalog_roles, directory, remove_admins)
 
 
 def edge_plan(tables: Tables) -> Plan:
-    return plan_role_edges(tables.declared_objects, tables.catalog_roles)
+    return EdgePlan(tables.declared_objects, tables.catalog_roles)
 
 
 def next_grants(tables: Tables) -> DataFrame:

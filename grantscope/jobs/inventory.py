@@ -1,7 +1,6 @@
 """Look things up in the catalog, list it in other shapes, and render the documents that connect to it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from grantscope.catalog import compute, grants, lookups, memberships, objects, policies
 from grantscope.findings import findings
@@ -40,7 +39,7 @@ def member_directory(spark: SparkSession, source: Source) -> DataFrame:
 def resolve_members(spark: SparkSession, source: Source) -> DataFrame:
     """Resolve every desired admin and member to a member id, and flag the unknown e-mails."""
     tables = Tables.of(spark, source)
-    wanted = memberships.declared_memberships(tables.membership_sets, DESIRED).drop("side")
+    wanted = memberships.declared_memberships(tables.membership_sets, DESIRED).drop("side").distinct()
     return memberships.resolve_members(wanted, memberships.member_directory(tables.org_members))
 
 
@@ -52,7 +51,7 @@ def explode_grants(spark: SparkSession, source: Source) -> DataFrame:
 
 def explode_memberships(spark: SparkSession, source: Source) -> DataFrame:
     """Flatten the desired and recorded e-mail sets into one row per person, role and flag."""
-    return memberships.declared_memberships(Tables.of(spark, source).membership_sets, DESIRED, RECORDED)
+    return memberships.declared_memberships(Tables.of(spark, source).membership_sets, DESIRED, RECORDED).distinct()
 
 
 def collect_grants(spark: SparkSession, source: Source) -> DataFrame:
@@ -113,9 +112,10 @@ def render_compute_configs(
     tables = Tables.of(spark, source)
     requests = lookups.lookups_of(tables.lookup_requests, "compute_config")
     answers = lookups.resolve_warehouses(requests, tables.warehouses)
+    unresolved = answers.where("NOT resolved")
     with open_version(tables, target, "render_compute_configs", uri_template=uri_template) as version:
         version.write(
             documents=Layout(compute.compute_configs(answers, uri_template), format="json"),
-            findings=findings(answers.where(~F.col("resolved")), "not_found", kind="compute_config", subject="request_id"),
+            findings=findings(unresolved, "not_found", kind="compute_config", subject="request_id"),
         )
     return compute.config_properties(version.read("documents"))

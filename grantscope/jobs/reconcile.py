@@ -119,7 +119,8 @@ def reconcile_catalog(
 
 
 def _write_catalog_plan(version: Version, tables: Tables, remove_admins: bool, batch_size: int) -> None:
-    grants, members, edges = inputs.grant_plan(tables), inputs.membership_plan(tables, remove_admins), inputs.edge_plan(tables)
+    grants, edges = inputs.grant_plan(tables), inputs.edge_plan(tables)
+    members = inputs.membership_plan(tables, remove_admins)
     version.write(
         object_plan=objects.plan_objects(tables.declared_objects),
         grant_changes=grants.changes,

@@ -21,7 +21,9 @@ SELECT o.organization_id, kind, address,
        CASE kind WHEN 'database' THEN 2 WHEN 'role' THEN 2 WHEN 'warehouse' THEN 3 WHEN 'storage_profile' THEN 4
             ELSE 1 END AS phase,
        kind = 'role' AND force_destroy IS NOT TRUE AND role_name IS NOT NULL AS blocked
-FROM objects o LEFT JOIN tied t ON t.organization_id = o.organization_id AND role_name = name
+FROM objects o
+LEFT JOIN (FROM tied SEMI JOIN catalog_roles USING (organization_id, role_name)) t
+  ON t.organization_id = o.organization_id AND role_name = name
 WHERE side = 'recorded'
 UNION ALL
 SELECT organization_id, scope || '_grants', address, 1, false FROM grant_rows WHERE side = 'recorded'

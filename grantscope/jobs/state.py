@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantscope.catalog import imports, refresh, roles, upgrade
+from grantscope.catalog.edges import edge_id
 from grantscope.catalog.grants import PRIVILEGE_LISTS
 from grantscope.catalog.lookups import REQUEST
 from grantscope.catalog.memberships import MEMBER_LISTS
@@ -15,7 +16,7 @@ from grantscope.findings import findings
 from grantscope.functions.columns import as_set, grant_id, joined, joined_or_null
 from grantscope.jobs import inputs
 from grantscope.jobs.publishing import open_version, state_with
-from grantscope.model import ADDRESS, EDGE, ROLE_NAME
+from grantscope.model import ADDRESS, ROLE_NAME
 from grantscope.operators.joins import match
 from grantscope.session import materialize
 from grantscope.sources.tables import Source, Tables
@@ -63,17 +64,22 @@ def refresh_role_edges(spark: SparkSession, source: Source, target: str | None =
     tables = Tables.of(spark, source)
     gone = materialize(refresh.missing_role_edges(tables.declared_objects, tables.catalog_roles))
     with open_version(tables, target, "refresh_role_edges") as version:
-        version.write(findings=findings(gone, F.col("code"), kind="role_edge", value=F.concat_ws("/", *EDGE[1:])))
+        version.write(findings=findings(gone, F.col("code"), kind="role_edge", value=edge_id()))
     return gone
 
 
 def import_objects(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Answer all import requests, add the imported objects to the recorded state, and write findings for the rest."""
+    """Answer all import requests, and write the imported objects as recorded rows and the refusals as findings.
+
+    The rows go to `imported_<declared table>`, apart from the state: the next plan would delete an
+    object that is recorded before it has a desired row at the same address.
+    """
     tables = Tables.of(spark, source)
     adoptions = materialize(imports.adopt_objects(tables.lookup_requests, inputs.objects(tables)))
     imported = imports.imported_state(adoptions, tables.catalog_roles, tables.role_grants)
     with open_version(tables, target, "import_objects") as version:
-        version.write(findings=imports.refusals(adoptions), **{f"imported_{name}": rows for name, rows in imported.items()})
+        recorded = {f"imported_{name}": rows for name, rows in imported.items()}
+        version.write(findings=imports.refusals(adoptions), **recorded)
     return adoptions.select(*REQUEST, "kind", "status", "object_id")
 
 

@@ -1,5 +1,7 @@
 """Sort roles into types by the mix of privileges that they have on their databases."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from grantscope.model import ENFORCED_PRIVILEGES, ROLE_ID
 from grantscope.operators.joins import match
-from grantscope.session import materialize
+from grantscope.session import in_parallel, materialize
 
 PROFILE = ENFORCED_PRIVILEGES["database"]
 
@@ -31,7 +33,10 @@ def cluster_profiles(profiles: DataFrame, clusters: int, restarts: int, seed: in
     if points.isEmpty():
         assigned = points.withColumn("cluster_id", F.lit(0))
     else:
-        models = [KMeans(k=clusters, seed=seed + n, predictionCol="cluster_id").fit(points) for n in range(restarts)]
+        # The block solver fails when there are fewer distinct profiles than clusters.
+        learner = KMeans(k=clusters, solver="row", predictionCol="cluster_id")
+        fits = [partial(learner.fit, points, {learner.seed: seed + number}) for number in range(restarts)]
+        models = in_parallel(points.sparkSession, fits)
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
 
     # The model's centers lag one step behind the final assignment, so the means are taken anew: one row per cluster.

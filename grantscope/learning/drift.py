@@ -1,5 +1,7 @@
 """Predict which recorded grants get changed by hand."""
 
+from functools import partial
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -12,7 +14,7 @@ from grantscope.functions.columns import as_set, joined
 from grantscope.functions.text import name_suffix
 from grantscope.model import ADDRESS, GRANT_KEY, ORG
 from grantscope.operators.joins import match, stack
-from grantscope.session import materialize
+from grantscope.session import in_parallel, materialize
 
 # Hashing fixes the size of the model, however many organizations there are.
 _FEATURE_SLOTS = 1 << 14
@@ -55,4 +57,5 @@ def drift_risk(labelled: DataFrame, folds: int) -> DataFrame:
         learner = LogisticRegression(regParam=_PRIOR_ROWS / size, standardization=False, maxIter=_MAX_ITERATIONS)
         return learner.fit(training).transform(held_out).withColumn("risk", vector_to_array(F.col("probability"))[1])
 
-    return stack(*(scored(number).select(*ADDRESS, "drifted", "risk") for number in range(folds)))
+    parts = in_parallel(rows.sparkSession, [partial(scored, number) for number in range(folds)])
+    return stack(*(part.select(*ADDRESS, "drifted", "risk") for part in parts))

@@ -21,7 +21,7 @@ from grantscope.session import materialize
 
 @dataclass(frozen=True)
 class RoleProposal:
-    """The `grants` of each proposed role and its `assignments`. A proposed role keeps the id of one that it replaces."""
+    """The `grants` and `assignments` of the proposed roles. Each keeps the id of a role that it replaces."""
 
     grants: DataFrame
     assignments: DataFrame
@@ -39,14 +39,14 @@ def mine_roles(roles: DataFrame, credentials: DataFrame, role_grants: DataFrame)
     assigned = materialize(assignments(roles, credentials).drop("role_name").distinct())
     sources = having(lineage.union(roles.selectExpr(*ROLE_ID, "role_id AS ancestor_id")), assigned, ROLE_ID)
     offered = observed_grants(role_grants).withColumnRenamed("role_id", "ancestor_id")
-    grants = materialize(_strongest(fan_out(materialize(sources), offered, [ORG, "ancestor_id"])))
+    grants = materialize(_strongest(fan_out(sources, offered, [ORG, "ancestor_id"])))
 
     same_access = _leaders(grants, [*PERMISSION, "with_grant"])
     assigned = materialize(_merged(assigned, same_access).distinct())
 
     # Roles on a cycle give the same access and are now one, so what remains of the lineage is acyclic.
     lineage = _merged(_merged(lineage, same_access), same_access, "ancestor_id").where("role_id != ancestor_id")
-    implied = fan_out(assigned, materialize(lineage.distinct()), ROLE_ID).withColumn("role_id", F.col("ancestor_id"))
+    implied = match(assigned, lineage.distinct(), ROLE_ID).withColumn("role_id", F.col("ancestor_id"))
     assigned = materialize(lacking(assigned, implied, assigned.columns))
 
     same_principals = _leaders(assigned, PRINCIPAL[1:])

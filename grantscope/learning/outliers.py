@@ -29,7 +29,7 @@ _PEERS = ("scope", "habits")
 
 
 def _usage(grants: DataFrame) -> DataFrame:
-    """Per role, scope and privilege: on how many of its `targets` it is `used` and `optioned`, and the role's `habits`."""
+    """Per role, scope and privilege: on how many `targets` it is `used` and `optioned`, and the role's `habits`."""
     targets = grants.select(*GRANT_KEY, "scope").distinct().groupBy(*_ROLE_SCOPE).agg(F.count("*").alias("targets"))
     usage = grants.groupBy(*_ROLE_SCOPE, "privilege")
     usage = usage.agg(F.count("*").alias("used"), F.count_if("with_grant").alias("optioned"))

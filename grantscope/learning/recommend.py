@@ -12,7 +12,8 @@ from grantscope.session import materialize
 
 MEMBER = (ORG, "member_id")
 
-# A member is described by its rarest roles, which say the most about it, and a role by those that most often go with it.
+# A member is described by its rarest roles, which say the most about it, and a role by
+# those that most often go with it.
 _CLUES_PER_MEMBER = 8
 _COMPANIONS_PER_ROLE = 20
 
@@ -26,9 +27,8 @@ def hold_out(roles: DataFrame) -> DataFrame:
     Which one follows from the member's id alone, so every run and every model faces the same test.
     """
     memberships = observed_memberships(roles).select(*MEMBER, "role_id")
-    lined_up = in_sequence(
-        memberships.distinct(), MEMBER, ["role_id"], hot=hot_keys(memberships, MEMBER), stretch=F.expr("left(role_id, 3)")
-    )
+    hot = hot_keys(memberships, MEMBER)
+    lined_up = in_sequence(memberships.distinct(), MEMBER, ["role_id"], hot=hot, stretch=F.expr("left(role_id, 3)"))
     code_points = "aggregate(split(member_id, ''), 0L, (total, character) -> total + ascii(character))"
     return lined_up.selectExpr(*MEMBER, "role_id", f"length >= 3 AND position - 1 = {code_points} % length AS hidden")
 

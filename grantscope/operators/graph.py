@@ -1,32 +1,28 @@
-"""Paths and components of directed graphs.
+"""Paths in directed graphs.
 
 A graph is a DataFrame of edges from `source` to `target`. Its other columns, such as the
 organization, separate independent graphs that are all processed in the same passes. Work is spread by
-node, never by graph, and there is no limit on depth: the number of passes grows with its logarithm.
+node, never by graph, and there is no limit on depth.
 """
 
+from collections import deque
+from collections.abc import Iterator
 from itertools import count
+from math import isqrt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.operators.joins import having, lacking, match, stack
-from grantscope.session import materialize, materialize_table
+from grantscope.operators.skew import rows_per_task
+from grantscope.session import materialize_pass
 
-# Loops write a table rather than a checkpoint this often; see `materialize_table`.
-_PASSES_PER_TABLE = 6
 
-
-def _graph_key(edges: DataFrame) -> list[str]:
+def graph_key(edges: DataFrame) -> list[str]:
+    """The columns that say which graph an edge belongs to."""
     return [name for name in edges.columns if name not in ("source", "target")]
 
 
-def _end_pass(rows: DataFrame, number: int, unfinished: Column) -> tuple[DataFrame, bool]:
-    """Save the result of a pass, and tell whether any row is `unfinished`."""
-    saved = materialize(rows) if number % _PASSES_PER_TABLE else materialize_table(rows)
-    return saved, not saved.where(unfinished).isEmpty()
-
-
 def reversed_edges(edges: DataFrame) -> DataFrame:
     """The same graph with every edge turned around."""
     return edges.withColumns({"source": F.col("target"), "target": F.col("source")})
@@ -34,102 +30,76 @@ def reversed_edges(edges: DataFrame) -> DataFrame:
 
 def inner_edges(edges: DataFrame) -> DataFrame:
     """The edges that follow some edge and lead to some edge. No other edge can be on a cycle."""
-    by, turned = _graph_key(edges), reversed_edges(edges)
+    by, turned = graph_key(edges), reversed_edges(edges)
     return having(having(edges, turned, [*by, "source"]), turned, [*by, "target"])
 
 
+def _doublings(edges: DataFrame, with_route: bool) -> Iterator[DataFrame]:
+    """The shortest paths of up to 1, 2, 4, ... hops, until there are no longer ones.
+
+    A longer shortest path starts with one of exactly the current reach, so only those are extended.
+    """
+    by = graph_key(edges)
+    paths = edges.where("source != target").distinct().selectExpr(*by, "source", "target", "1 AS hops")
+    best, extended = [F.expr("min(hops) AS hops")], ["hops + rest.hops"]
+    if with_route:
+        paths = paths.selectExpr("*", "array(target) AS route")
+        best.append(F.expr("min_by(route, struct(hops, route)) AS route"))
+        extended.append("concat(route, rest.route)")
+    rest = f"struct({', '.join(paths.columns[len(by) + 1 :])}) AS rest"
+
+    for number in count():
+        paths = materialize_pass(paths, number)
+        yield paths
+        longest = paths.where(f"hops = {2**number}")
+        if longest.isEmpty():
+            return
+        longer = match(longest, paths.selectExpr(*by, "source AS target", rest), [*by, "target"])
+        longer = longer.where("source != rest.target").selectExpr(*by, "source", "rest.target", *extended)
+        paths = paths.union(longer).groupBy(*by, "source", "target").agg(*best)
+
+
 def shortest_paths(edges: DataFrame, *, with_route: bool = False) -> DataFrame:
     """One row per pair of different nodes with a path from `source` to `target`, and its least `hops`.
 
     With `with_route`, `route` lists the nodes after the source; among shortest paths it is the
-    smallest list. Each pass appends all known paths to the longest ones, which doubles the reach.
+    smallest list. The number of passes is the logarithm of the longest path.
     """
-    by = _graph_key(edges)
-    pair = [*by, "source", "target"]
-    paths = edges.where("source != target").distinct().withColumn("hops", F.lit(1))
-    best = [F.min("hops").alias("hops")]
-    extended = [(F.col("hops") + F.col("rest.hops")).alias("hops")]
-    if with_route:
-        paths = paths.withColumn("route", F.array("target"))
-        best.append(F.min_by("route", F.struct("hops", "route")).alias("route"))
-        extended.append(F.concat("route", "rest.route").alias("route"))
-    rest = F.struct(*(name for name in paths.columns if name not in (*by, "source"))).alias("rest")
-
-    paths = materialize(paths)
-    for number in count(1):
-        reach = 2 ** (number - 1)
-        onward = paths.select(*by, F.col("source").alias("target"), rest)
-        longer = match(paths.where(F.col("hops") == reach), onward, [*by, "target"])
-        longer = longer.select(*by, "source", "rest.target", *extended).where("source != target")
-        merged = paths.unionByName(longer).groupBy(*pair).agg(*best)
-        paths, unfinished = _end_pass(merged, number, F.col("hops") == 2 * reach)
-        if not unfinished:
-            return paths
-
-
-def _scrambled(edges: DataFrame) -> DataFrame:
-    """Put a hash before each node, so that no naming scheme can order a long path from small to large."""
-    ends = ("source", "target")
-    return edges.withColumns({end: F.concat(F.lpad(F.hex(F.xxhash64(end)), 16, "0"), end) for end in ends})
-
-
-def _smallest_upstream(edges: DataFrame) -> DataFrame:
-    """Give each `node` as `label` the smallest node that reaches it, itself included.
-
-    A node learns from its predecessors and also from its current label, which may be far upstream.
-    These jumps cross a long path in a logarithmic number of passes, with one row per node.
-    """
-    by = _graph_key(edges)
-    ends = edges.selectExpr(*by, "stack(2, source, source, target, least(source, target)) AS (node, label)")
-    labels = materialize(ends.groupBy(*by, "node").agg(F.min("label").alias("label")))
-    listeners = edges.select(*by, F.col("source").alias("node"), "target")
-    for number in count(1):
-        jumps = labels.select(*by, F.col("label").alias("node"), F.col("node").alias("target"))
-        offers = match(listeners.union(jumps), labels, [*by, "node"]).select(*by, F.col("target").alias("node"), "label")
-        merged = stack(labels.withColumn("before", F.col("label")), offers).groupBy(*by, "node")
-        merged = merged.agg(F.min("label").alias("label"), F.min("before").alias("before"))
-        saved, unfinished = _end_pass(merged, number, F.col("label") != F.col("before"))
-        labels = saved.drop("before")
-        if not unfinished:
-            return labels
-
-
-def _named_components(labels: DataFrame) -> DataFrame:
-    """Turn scrambled labels into rows of `node`, `component` (its smallest node) and `size`."""
-    by = [name for name in labels.columns if name not in ("node", "label")]
-    nodes = labels.withColumn("node", F.expr("substr(node, 17)"))
-    groups = nodes.groupBy(*by, "label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return match(nodes, groups, [*by, "label"]).drop("label")
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Per `node` of some edge, the smallest node (`component`) and `size` of its group, ignoring direction."""
-    edges = _scrambled(materialize(edges))
-    return _named_components(_smallest_upstream(edges.union(reversed_edges(edges))))
-
-
-def cyclic_components(edges: DataFrame) -> DataFrame:
-    """Per `node` on a cycle, the smallest node (`component`) and `size` of its strongly connected group.
-
-    Nodes of one group agree on their smallest ancestor and on their smallest descendant, and those
-    for which the two are the same node form a whole group. Each pass takes these groups out and
-    cuts the edges whose ends disagree. No pairs of nodes are listed, however large a group is.
+    return deque(_doublings(edges, with_route), maxlen=1).pop()
+
+
+def sparse_shortest_paths(edges: DataFrame) -> DataFrame | None:
+    """`shortest_paths`, or None as soon as some node reaches so many others that listing pairs could turn quadratic."""
+    limit = isqrt(rows_per_task(edges.sparkSession))
+    for paths in _doublings(edges, with_route=False):
+        if not paths.groupBy(*graph_key(edges), "source").count().where(f"count > {limit}").isEmpty():
+            return None
+    return paths
+
+
+def distances(edges: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of the distinct `pairs` of a source and a target that a path connects, with its least `hops`.
+
+    In a sparse graph they are looked up among all paths. In any other, a breadth-first search starts
+    from each source and ends when it has found its targets.
     """
-    by = _graph_key(edges)
-    edges = materialize(_scrambled(inner_edges(edges)))
-    found = edges.where("source = target").select(*by, F.col("source").alias("node"), F.col("source").alias("label"))
-    remaining = edges.where("source != target")
-    while not remaining.isEmpty():
-        both_ways = stack(remaining.withColumn("forward", F.lit(True)), reversed_edges(remaining))
-        ends = _smallest_upstream(both_ways).groupBy(*by, "node")
-        ends = ends.agg(F.expr("array(min(if(forward, label, NULL)), min(if(forward, NULL, label)))").alias("ends"))
-        agreeing = match(remaining, ends.withColumnRenamed("node", "source"), [*by, "source"])
-        agreeing = match(agreeing, ends.withColumnRenamed("node", "target"), [*by, "target", "ends"], "left_semi")
-        agreeing = materialize_table(agreeing)
-        closed = F.expr("ends[0] = ends[1]")
-        found = found.union(agreeing.where(closed).select(*by, "source", F.col("ends")[0]))
-        remaining = materialize(inner_edges(agreeing.where(~closed).drop("ends")))
-    return _named_components(found.groupBy(*by, "node").agg(F.min("label").alias("label")))
+    by = graph_key(edges)
+    pair = [*by, "source", "target"]
+    found = pairs.where("source = target").withColumn("hops", F.lit(0))
+    paths = sparse_shortest_paths(edges)
+    if paths is not None:
+        return found.unionByName(match(pairs, paths, pair))
+
+    steps = edges.selectExpr(*by, "source AS target", "target AS next")
+    reached = pairs.selectExpr(*by, "source", "source AS target", "0 AS hops").distinct()
+    for hops in count():
+        reached = materialize_pass(reached, hops)
+        frontier = reached.where(f"hops = {hops}")
+        if frontier.isEmpty():
+            return match(pairs, reached, pair)
+        searching = having(frontier, match(pairs, reached.select(*pair), pair, "left_anti"), [*by, "source"])
+        further = match(searching, steps, [*by, "target"]).selectExpr(*by, "source", "next", "hops + 1")
+        reached = reached.union(further).groupBy(*pair).agg(F.min("hops").alias("hops"))
 
 
 def detours(edges: DataFrame) -> DataFrame:
@@ -139,26 +109,24 @@ def detours(edges: DataFrame) -> DataFrame:
     shortest path from the source provably avoids the target, and adds that known distance. Without
     cycles that is true of the first node; only a cycle through the target makes the search go on.
     """
-    by = _graph_key(edges)
+    by = graph_key(edges)
     edge = [*by, "source", "target"]
-    edges = materialize(edges.distinct())
-    proper = edges.where("source != target")
-    paths = shortest_paths(proper)
-    from_source = paths.select(*by, "source", F.col("target").alias("node"), F.col("hops").alias("from_source"))
-    from_target = from_source.withColumnsRenamed({"source": "target", "from_source": "from_target"})
-
-    last_edges = proper.withColumnRenamed("source", "node")
-    frontier = having(match(from_source, last_edges, [*by, "node"]), proper, edge)
-    backwards = proper.select(*by, F.col("target").alias("node"), F.col("source").alias("earlier"))
-    ways, seen = edges.where("source = target").withColumn("hops", F.lit(0)), []
+    paths = shortest_paths(edges)
+    proper = paths.where("hops = 1").drop("hops")
+    backwards = proper.selectExpr(*by, "target AS node", "source AS earlier")
+    from_source = paths.selectExpr(*by, "source", "target AS node", "hops AS from_source")
+    from_target = paths.selectExpr(*by, "source AS target", "target AS node", "hops AS from_target")
+
+    frontier = having(match(from_source, proper.withColumnRenamed("source", "node"), [*by, "node"]), proper, edge)
+    ways, seen = edges.where("source = target").selectExpr(*edge, "0 AS hops"), []
     for steps in count(1):
-        doubtful = F.expr("coalesce(from_target < from_source, false)")
-        frontier = match(frontier, from_target, [*by, "target", "node"], "left")
-        frontier, unfinished = _end_pass(frontier, steps, doubtful)
-        ways = ways.unionByName(frontier.where(~doubtful).select(*edge, (F.col("from_source") + steps).alias("hops")))
-        if not unfinished:
+        frontier = materialize_pass(match(frontier, from_target, [*by, "target", "node"], "left"), steps)
+        settled = frontier.where("from_target IS NULL OR from_target >= from_source")
+        ways = ways.union(settled.selectExpr(*edge, f"from_source + {steps}"))
+        doubtful = frontier.where("from_target < from_source")
+        if doubtful.isEmpty():
             return ways.groupBy(*edge).agg(F.min("hops").alias("hops"))
         seen.append(frontier)
-        earlier = match(frontier.where(doubtful), backwards, [*by, "node"]).where("earlier != target")
-        earlier = lacking(earlier.select(*edge, F.col("earlier").alias("node")).distinct(), stack(*seen), [*edge, "node"])
-        frontier = match(earlier, from_source, [*by, "source", "node"])
+        earlier = match(doubtful, backwards, [*by, "node"]).where("earlier != target")
+        unseen = lacking(earlier.selectExpr(*edge, "earlier AS node").distinct(), stack(*seen), [*edge, "node"])
+        frontier = match(unseen, from_source, [*by, "source", "node"])

@@ -51,11 +51,10 @@ def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame
     """
     hot = hot_join_keys(left, right, keys)
     if hot is None:
-        return left.join(right, list(keys))
+        return spread_join(left, right, keys)
 
     spark = left.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cells = f"least(ceil(double(left_rows) * right_rows / {rows_per_task(spark)}) * 2, {4 * partitions})"
+    cells = f"least(ceil(double(left_rows) * right_rows / {rows_per_task(spark)}) * 2, {4 * _partitions(left)})"
     # Square cells copy the fewest rows.
     grid = hot.withColumn("_rows", F.expr(f"least(ceil(sqrt({cells} * left_rows / right_rows)), {cells})"))
     grid = grid.select(*keys, "_rows", F.expr(f"ceil({cells} / _rows)").alias("_columns"))
@@ -66,7 +65,17 @@ def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame
             side.join(grid, list(keys), "left")
             .withColumn(hashed_over, F.pmod(F.xxhash64(*side.columns), F.coalesce(hashed_over, F.lit(1))))
             .withColumn(copied_over, F.expr(f"explode(sequence(0, coalesce({copied_over}, 1) - 1))"))
-            .repartition(partitions, *cell)
         )
 
-    return placed(left, "_rows", "_columns").join(placed(right, "_columns", "_rows"), cell).drop("_rows", "_columns")
+    joined = spread_join(placed(left, "_rows", "_columns"), placed(right, "_columns", "_rows"), cell)
+    return joined.drop("_rows", "_columns")
+
+
+def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join over all shuffle partitions, which Spark would merge if the input is small, whatever the output."""
+    partitions = _partitions(left)
+    return left.repartition(partitions, *keys).join(right.repartition(partitions, *keys), list(keys))
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

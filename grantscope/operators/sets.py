@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.operators.joins import fan_out, match, stack
+from grantscope.operators.joins import fan_out, match, spread_join, stack
 from grantscope.operators.skew import hot_join_keys
 from grantscope.session import materialize
 
@@ -19,13 +19,15 @@ def explode_lists(rows: DataFrame, lists: Mapping[object, Column | str], label:
 def fingerprints(elements: DataFrame, owner: Sequence[str], item: Sequence[str]) -> DataFrame:
     """Per owner, the `size` of its set and a `fingerprint` that only equal sets share.
 
-    `elements` must be distinct. The fingerprint folds 180 bits of each element's SHA-256 digest, in
-    any order, so a set of any size is reduced before the shuffle.
+    `elements` must be distinct. The fingerprint sums 128 bits of hash per element, so a set of any size
+    is reduced before the shuffle. Even among a trillion sets, the odds of one false match are below 1e-14.
     """
-    digested = elements.withColumn("_digest", F.sha2(F.to_json(F.struct(*item)), 256))
-    lanes = [f"sum(cast(conv(substr(_digest, {start}, 15), 16, 10) AS decimal(20)))" for start in (1, 16, 31)]
-    return digested.groupBy(*owner).agg(
-        F.count("*").alias("size"), F.expr(f"concat_ws('-', {', '.join(lanes)})").alias("fingerprint")
+    # The hash skips nulls, so their positions are hashed too.
+    parts = ", ".join(f"{name}, {name} IS NULL" for name in item)
+    hashed = elements.selectExpr(*owner, f"xxhash64(1, {parts}) AS one", f"xxhash64(2, {parts}) AS two")
+    halves = [f"sum(shiftright(shiftleft({name}, {shift}), 32))" for name in ("one", "two") for shift in (0, 32)]
+    return hashed.groupBy(*owner).agg(
+        F.expr("count(*) AS size"), F.expr(f"concat_ws(' ', count(*), {', '.join(halves)}) AS fingerprint")
     )
 
 
@@ -57,7 +59,7 @@ def union_sizes(owners: DataFrame, elements: DataFrame, on: Sequence[str], per:
 
     hot = hot_join_keys(owners, elements, on)
     if hot is None:
-        return _sizes(owners.join(elements, list(on)).select(*owner, *item).distinct(), per)
+        return _sizes(spread_join(owners, elements, on).select(*owner, *item).distinct(), per)
 
     # An owner's core is its share of the hot keys, so the collected list is bounded like they are.
     cores = materialize(
@@ -72,7 +74,7 @@ def union_sizes(owners: DataFrame, elements: DataFrame, on: Sequence[str], per:
     cores = cores.drop("_sets")
 
     small_sets = match(match(owners, hot, on, "left_anti"), cores, owner, "left")
-    expanded = small_sets.join(match(elements, hot, on, "left_anti"), list(on))
+    expanded = spread_join(small_sets, match(elements, hot, on, "left_anti"), on)
     beyond_core = match(expanded, in_core, ["_core", *item], "left_anti").select(*owner, *item).distinct()
     parts = stack(_sizes(beyond_core, per), match(cores, _sizes(in_core, ["_core", *breakdown]), ["_core"]))
     return parts.groupBy(*per).agg(F.sum("size").alias("size"))

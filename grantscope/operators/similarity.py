@@ -3,21 +3,24 @@
 from collections.abc import Sequence
 from itertools import combinations, product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.operators.joins import fan_out, match, stack
+from grantscope.operators.joins import fan_out, match
+from grantscope.operators.ordering import in_sequence
 from grantscope.operators.sets import equal_sets
+from grantscope.operators.skew import hot_keys
 from grantscope.session import materialize
 
 MAX_EDITS = 2
 
 _SEGMENTS = 8
-_RARITY_SLOTS = 1024
 _ROUNDING_SLACK = 1e-9
 
 
-def similar_sets(elements: DataFrame, by: Sequence[str], owner: str, item: Sequence[str], threshold: float) -> DataFrame:
+def similar_sets(
+    elements: DataFrame, by: Sequence[str], owner: str, item: Sequence[str], threshold: float
+) -> DataFrame:
     """All pairs of owners within `by` whose sets have a Jaccard similarity of at least `threshold`.
 
     `elements` must be distinct. Returns `by`, `owner_a` below `owner_b`, `shared` and `similarity`.
@@ -25,57 +28,53 @@ def similar_sets(elements: DataFrame, by: Sequence[str], owner: str, item: Seque
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
-    elements = materialize(elements.select(*by, owner, *item))
-    owners = materialize(equal_sets(elements, by, owner, item))
-    leaders = owners.where(F.col(owner) == F.col("leader"))
-    sets = match(elements, leaders.select(*by, owner, "size"), [*by, owner])
-    sets = sets.select(*by, F.col(owner).alias("a"), F.col("size").alias("size_a"), *item)
-
-    candidates = materialize(_sharing_rare_items(sets, by, item, threshold))
-    probes = fan_out(candidates, elements.withColumnRenamed(owner, "a"), [*by, "a"])
+    elements = materialize(elements.select(*by, F.col(owner).alias("a"), *item))
+    owners = materialize(equal_sets(elements, by, "a", item))
+    leaders = owners.where("a = leader")
+    sets = match(elements, leaders.select(*by, "a"), [*by, "a"], "left_semi")
+
+    candidates = _sharing_rare_items(sets, by, item, threshold, hot_keys(elements, [*by, "a"]))
     verified = (
-        match(probes, elements.withColumnRenamed(owner, "b"), [*by, "b", *item], "left_semi")
+        match(match(candidates, elements, [*by, "a"]), elements.withColumnRenamed("a", "b"), [*by, "b", *item])
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("shared"))
-        .select(*by, "a", "b", "shared", F.expr("shared / (size_a + size_b - shared)").alias("similarity"))
+        .selectExpr(*by, "a", "b", "shared", "shared / (size_a + size_b - shared) AS similarity")
         .where(F.col("similarity") >= threshold)
     )
-    copied = leaders.where("copies > 1").selectExpr(*by, "leader AS a", "leader AS b", "size AS shared", "1D AS similarity")
+    copied = leaders.where("copies > 1").selectExpr(*by, "a", "a AS b", "size AS shared", "1D AS similarity")
+
+    def copies(end: str) -> DataFrame:
+        return owners.selectExpr(*by, f"leader AS {end}", f"a AS copy_{end}")
 
-    pairs = stack(verified, copied)
-    for end in ("a", "b"):
-        copies = owners.select(*by, F.col("leader").alias(end), F.col(owner).alias(f"copy_{end}"))
-        pairs = fan_out(materialize(pairs), copies, [*by, end])
+    pairs = fan_out(materialize(match(verified.union(copied), copies("a"), [*by, "a"])), copies("b"), [*by, "b"])
     return pairs.where("a != b OR copy_a < copy_b").selectExpr(
         *by, "least(copy_a, copy_b) AS owner_a", "greatest(copy_a, copy_b) AS owner_b", "shared", "similarity"
     )
 
 
-def _sharing_rare_items(sets: DataFrame, by: Sequence[str], item: Sequence[str], threshold: float) -> DataFrame:
-    """Candidate pairs by prefix filtering (Xiao et al., WWW 2008), with the smaller set as `a`.
+def _sharing_rare_items(
+    sets: DataFrame, by: Sequence[str], item: Sequence[str], threshold: float, large_sets: DataFrame | None
+) -> DataFrame:
+    """Candidate pairs by prefix and position filtering (Xiao et al., WWW 2008), with the smaller set as `a`.
 
-    With items ordered from rare to common, similar sets must share one of their first few. Items are
-    binned by rarity and the cut is found in each set's histogram, so no set is ever sorted whole.
+    With items ordered from rare to common, similar sets must share one of their first few, and both
+    must have enough items left from there on to reach the overlap that the threshold demands.
     """
-    tokens = sets.select(*by, "a", "size_a", F.xxhash64(*by, *item).alias("token"))
-    rarity = F.expr(f"floor(2 * log2(count(*))) * {_RARITY_SLOTS} + pmod(token, {_RARITY_SLOTS})")
-    rarities = tokens.groupBy("token").agg(rarity.alias("rarity"), (F.count("*") > 1).alias("shared"))
-    tokens = materialize(match(tokens, rarities, ["token"]))
-
-    bin_key = [*by, "a", "rarity"]
-    rarer = F.sum("count").over(Window.partitionBy(*by, "a").orderBy("rarity")) - F.col("count")
-    histogram = tokens.groupBy(*bin_key).count().select(*bin_key, rarer.alias("rarer"))
-
-    def within_prefix(overlap: float) -> Column:
-        return F.col("rarer") <= F.col("size_a") * (1 - overlap + _ROUNDING_SLACK)
-
-    prefixes = materialize(match(tokens.where("shared"), histogram, bin_key).where(within_prefix(threshold)))
-    smaller = prefixes.where(within_prefix(2 * threshold / (1 + threshold))).select(*by, "token", "a", "size_a")
-    larger = prefixes.selectExpr(*by, "token", "a AS b", "size_a AS size_b")
+    tokens = sets.select(*by, "a", F.xxhash64(*by, *item).alias("token"))
+    tokens = match(tokens, tokens.groupBy("token").agg(F.count("*").alias("frequency")), ["token"])
+    stretch = F.expr("struct(frequency, shiftright(token, 52))")
+    ranked = in_sequence(tokens, [*by, "a"], ["frequency", "token"], hot=large_sets, stretch=stretch)
+    ranked = ranked.where("frequency > 1")
+    ranked = ranked.selectExpr(*by, "token", "a", "length AS size_a", "length - position + 1 AS left_a")
+
+    floor = threshold - _ROUNDING_SLACK
+    prefixes = materialize(ranked.where(F.col("left_a") >= F.col("size_a") * floor))
+    smaller = prefixes.where(F.col("left_a") >= F.col("size_a") * (2 * floor / (1 + floor)))
+    larger = prefixes.withColumnsRenamed({"a": "b", "size_a": "size_b", "left_a": "left_b"})
     return (
         fan_out(smaller, larger, [*by, "token"])
         .where("size_a < size_b OR (size_a = size_b AND a < b)")
-        .where(F.col("size_a") >= F.col("size_b") * (threshold - _ROUNDING_SLACK))
+        .where(F.least("left_a", "left_b") >= F.expr("size_a + size_b") * (floor / (1 + floor)))
         .select(*by, "a", "b", "size_a", "size_b")
         .distinct()
     )

@@ -8,12 +8,31 @@ point by name, which changes in a rename. An id that the service has yet to assi
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.catalog.edges import declared_edges, has_both_ends
+from grantscope.catalog.edges import declared_edges, has_both_ends, observed_edges
 from grantscope.catalog.grants import PRIVILEGE_LISTS, complete_sets, explode_grants, observed_grants
 from grantscope.catalog.roles import judge_renames
 from grantscope.catalog.upgrade import backfill_database_ids, backfill_grant_ids
-from grantscope.functions.columns import grants_kind, joined_or_null, on_side, scope_of_target, set_where
-from grantscope.model import ADDRESS, CREDENTIAL_KINDS, DESIRED, GRANT, GRANT_KEY, ORG, RECORDED, ROLE_ID, ROLE_NAME
+from grantscope.functions.columns import (
+    grant_id,
+    grants_kind,
+    joined,
+    joined_or_null,
+    on_side,
+    scope_of_target,
+    set_where,
+)
+from grantscope.model import (
+    ADDRESS,
+    CREDENTIAL_KINDS,
+    DESIRED,
+    EDGE,
+    GRANT,
+    GRANT_KEY,
+    ORG,
+    RECORDED,
+    ROLE_ID,
+    ROLE_NAME,
+)
 from grantscope.operators.joins import lacking, marked, match, stack
 from grantscope.operators.ordering import first_per_key
 from grantscope.plans.objects import plan_objects
@@ -36,10 +55,10 @@ def plan_cascade(
 ) -> DataFrame:
     """One row per thing to do, in `STEP_COLUMNS`. All rows of a `step` may run at once.
 
-    1. Detach: revoke grants and delete credentials that hang on an id which is going away.
+    1. Detach: take grants, credentials, memberships and edges off the objects that are going away.
     2. Delete the databases and roles that are being replaced.
     3. Rename roles, and point the declarations that name them at the new name.
-    4. Create the replacements.
+    4. Create the replacements, or adopt those that someone has made already.
     5. Attach: put grants, credentials, memberships and edges on the new objects. Grants that nobody
        declared are carried over too, with a null address, so that no access is lost unnoticed.
 
@@ -47,13 +66,14 @@ def plan_cascade(
     set the row off, each as `cause:address`.
     """
     plan = materialize(plan_objects(objects.where("kind IN ('database', 'role')")))
-    moves = materialize(stack(_replaced_databases(plan, objects, databases), _moved_roles(plan, roles)))
+    moves = stack(_replaced_databases(plan, objects, databases), _moved_roles(plan, roles))
+    moves = materialize(moves.withColumn("causes", F.concat_ws(":", "cause", "address")))
     legacy = backfill_grant_ids(grant_sets, roles, databases).where("resolved")
     return stack(
         _own_steps(moves),
         _grant_steps(moves, grant_sets, legacy, role_grants),
         _credential_steps(moves, objects),
-        _name_keyed_steps(moves, objects, membership_sets),
+        _name_keyed_steps(moves, objects, membership_sets, roles),
     ).select(*STEP_COLUMNS)
 
 
@@ -67,6 +87,7 @@ def _replaced_databases(plan: DataFrame, objects: DataFrame, databases: DataFram
         f"{_PLACEHOLDER} AS new_id",
         "old.name AS old_name",
         "desired.name AS new_name",
+        "desired.parent_id AS new_parent",
         "coalesce(object_id, legacy_id) IS NOT NULL AS deleted",
         "true AS created",
     )
@@ -114,20 +135,20 @@ def _moved_roles(plan: DataFrame, roles: DataFrame) -> DataFrame:
 
 def _follow(rows: DataFrame, column: str, moves: DataFrame, kind: str, by: str) -> DataFrame:
     """Add `<column>_move`: where the object that the column points at, `by` id or name, is going, or null."""
-    affected = "old_id != new_id" if by == "id" else "old_name IS NOT NULL"
-    moves = moves.where(F.col("kind") == kind).where(affected).withColumnRenamed(f"old_{by}", column)
-    move = f"struct(new_{by} AS value, created, concat(cause, ':', address) AS cause) AS {column}_move"
-    return match(rows, first_per_key(moves, [ORG, column], ["address"]).selectExpr(ORG, column, move), [ORG, column], "left")
+    key = [ORG, column]
+    affected = moves.where(F.col("kind") == kind).where("old_id != new_id" if by == "id" else "old_name IS NOT NULL")
+    chosen = first_per_key(affected.withColumn(column, F.col(f"old_{by}")), key, ["address"])
+    move = f"struct(new_{by} AS value, new_parent, deleted, created, old_id != new_id AS renewed, causes)"
+    return match(rows, chosen.selectExpr(*key, f"{move} AS {column}_move"), key, "left")
 
 
-def _rewritten(rows: DataFrame, fixed: list[str], followed: list[str]) -> DataFrame:
+def _rewritten(rows: DataFrame, *followed: str) -> DataFrame:
     """The rows that some move touches, with their `subject`, what it `becomes`, and the `causes`."""
-    after = (F.coalesce(f"{column}_move.value", column) for column in followed)
     return rows.where(" OR ".join(f"{column}_move IS NOT NULL" for column in followed)).withColumns(
         {
-            "subject": F.concat_ws("/", *fixed, *followed),
-            "becomes": F.concat_ws("/", *fixed, *after),
-            "causes": F.array_join(F.array_distinct(F.array(*(f"{column}_move.cause" for column in followed))), ","),
+            "subject": F.concat_ws("/", *followed),
+            "becomes": F.concat_ws("/", *(F.coalesce(f"{column}_move.value", column) for column in followed)),
+            "causes": joined(F.array_distinct(F.array(*(f"{column}_move.causes" for column in followed)))),
         }
     )
 
@@ -139,7 +160,6 @@ def _step(rows: DataFrame, step: int, action: str) -> DataFrame:
 
 
 def _own_steps(moves: DataFrame) -> DataFrame:
-    moves = moves.withColumn("causes", F.concat_ws(":", "cause", "address"))
     by_id = moves.withColumnsRenamed({"old_id": "subject", "new_id": "becomes"})
     by_name = moves.withColumnsRenamed({"old_name": "subject", "new_name": "becomes"})
     return stack(
@@ -153,7 +173,10 @@ def _own_steps(moves: DataFrame) -> DataFrame:
 def _grant_steps(moves: DataFrame, grant_sets: DataFrame, legacy: DataFrame, role_grants: DataFrame) -> DataFrame:
     def touched(rows: DataFrame) -> DataFrame:
         rows = _follow(_follow(rows, "database_id", moves, "database", "id"), "role_id", moves, "role", "id")
-        return _rewritten(rows, ["warehouse_id"], ["database_id", "role_id"])
+        warehouse_after = F.coalesce("database_id_move.new_parent", "warehouse_id")
+        return _rewritten(rows, "database_id", "role_id").withColumns(
+            {"subject": grant_id(), "becomes": F.concat_ws("/", warehouse_after, "becomes")}
+        )
 
     def privileges(with_grant: bool) -> Column:
         return joined_or_null(set_where(F.col("with_grant") == with_grant, "privilege"))
@@ -176,24 +199,31 @@ def _grant_steps(moves: DataFrame, grant_sets: DataFrame, legacy: DataFrame, rol
 def _credential_steps(moves: DataFrame, objects: DataFrame) -> DataFrame:
     """A credential's role can't be changed, so it is issued again."""
     credentials = objects.where(F.col("kind").isin(*CREDENTIAL_KINDS)).select(*ADDRESS, "kind", "side", "parent_id")
-    rows = _rewritten(_follow(credentials.distinct(), "parent_id", moves, "role", "id"), [], ["parent_id"])
+    rows = _rewritten(_follow(credentials.distinct(), "parent_id", moves, "role", "id"), "parent_id")
     return stack(
         _step(rows.where(on_side(RECORDED)), DETACH, "delete"), _step(rows.where(on_side(DESIRED)), ATTACH, "create")
     )
 
 
-def _name_keyed_steps(moves: DataFrame, objects: DataFrame, membership_sets: DataFrame) -> DataFrame:
+def _name_keyed_steps(moves: DataFrame, objects: DataFrame, membership_sets: DataFrame, roles: DataFrame) -> DataFrame:
     """Memberships and edges survive a rename, but have to be added again to a role that is made anew."""
+    ends = ["parent_role_name", "child_role_name"]
     rows = stack(
-        membership_sets.selectExpr(*ADDRESS, "side", "'membership' AS kind", "role_name AS name"),
-        declared_edges(objects).where(has_both_ends()).select(*ADDRESS, "side", "kind", "name", "child_name"),
+        membership_sets.selectExpr(*ADDRESS, "side", "'membership' AS kind", "role_name AS parent_role_name"),
+        declared_edges(objects).where(has_both_ends()).select(*ADDRESS, "side", "kind", *ends),
     )
-    rows = rows.where(on_side(DESIRED, RECORDED)).groupBy(*ADDRESS, "kind", "name", "child_name")
-    rows = rows.agg(F.max(on_side(DESIRED)).alias("desired"))
-    for end in ("name", "child_name"):
+    rows = rows.where(on_side(DESIRED, RECORDED)).groupBy(*ADDRESS, "kind", *ends)
+    rows = rows.agg(*(F.max(on_side(side)).alias(side) for side in (DESIRED, RECORDED)))
+    for end in ends:
         rows = _follow(rows, end, moves, "role", "name")
-    rows = materialize(_rewritten(rows, [], ["name", "child_name"]))
+    rows = materialize(marked(_rewritten(rows, *ends), observed_edges(roles), EDGE, "observed"))
+
+    def an_end_is(fate: str) -> str:
+        return f"({' OR '.join(f'{end}_move.{fate}' for end in ends)})"
+
+    lost = f"{an_end_is('created')} OR {an_end_is('renewed')} AND NOT observed"
     return stack(
+        _step(rows.where(f"recorded AND {an_end_is('deleted')}"), DETACH, "remove"),
         _step(rows.where("subject != becomes"), RENAME, "retarget"),
-        _step(rows.where("desired AND (name_move.created OR child_name_move.created)"), ATTACH, "add"),
+        _step(rows.where(f"desired AND ({lost})"), ATTACH, "add"),
     )

@@ -1,46 +1,80 @@
 """Plan the relations between roles to remove and to add. An edge is never updated in place."""
 
+from dataclasses import dataclass
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.catalog.edges import declared_edges, has_both_ends, observed_edges
+from grantscope.catalog.edges import declared_edges, edge_id, has_both_ends, observed_edges
 from grantscope.catalog.validation import missing_attributes
 from grantscope.findings import findings
 from grantscope.functions.columns import on_side
 from grantscope.model import ADDRESS, DESIRED, EDGE, RECORDED
-from grantscope.operators.changes import action_and_phase, diff
-from grantscope.operators.joins import marked, stack
-from grantscope.plans.plan import Plan, next_state
-from grantscope.session import materialize
+from grantscope.operators.changes import action_and_phase, diff, presence
+from grantscope.operators.joins import having, lacking, stack
+from grantscope.plans.plan import next_state
+
+
+@dataclass(frozen=True)
+class _Sides:
+    """The edge rows of declared_objects. An address whose desired row is `unnamed` takes no part in any change."""
 
+    desired: DataFrame
+    unnamed: DataFrame
+    recorded: DataFrame
 
-def _declared(declared_objects: DataFrame) -> DataFrame:
-    """Desired and recorded edges. One is `usable` if it has both names, and so has its address's desired row."""
-    rows = declared_edges(declared_objects).where(on_side(DESIRED, RECORDED))
-    rows = marked(rows, rows.where(on_side(DESIRED) & ~has_both_ends()), ADDRESS, "unnamed")
-    return rows.withColumn("usable", has_both_ends() & ~F.col("unnamed"))
+    @classmethod
+    def of(cls, declared_objects: DataFrame) -> "_Sides":
+        edges = declared_edges(declared_objects)
+        desired = edges.where(on_side(DESIRED))
+        return cls(desired.where(has_both_ends()), desired.where(~has_both_ends()), edges.where(on_side(RECORDED)))
 
+    def changeable(self) -> DataFrame:
+        return lacking(self.recorded.where(has_both_ends()), self.unnamed, ADDRESS)
 
-def plan_role_edges(declared_objects: DataFrame, roles: DataFrame) -> Plan:
-    """Add the edges that are newly desired, and remove the recorded ones that no longer are.
+
+@dataclass(frozen=True)
+class EdgePlan:
+    """Adds the edges that are newly desired, and removes the recorded ones that no longer are.
 
     A recorded edge that has vanished from the catalog is reported and stays in the state, for someone
     to decide whether it should come back. Edges that nobody declared are left alone.
     """
-    rows = materialize(marked(_declared(declared_objects), observed_edges(roles), EDGE, "observed"))
-    edges = rows.where("usable").groupBy(*EDGE, "observed")
-    edges = edges.agg(F.max(on_side(DESIRED)).alias("desired"), F.max(on_side(RECORDED)).alias("recorded"))
-    changes = edges.where("if(desired, NOT recorded, observed)").select(*EDGE, *action_and_phase(F.col("desired")))
 
-    vanished = rows.where(on_side(RECORDED) & has_both_ends() & ~F.col("observed"))
-    problems = stack(
-        missing_attributes(rows), findings(vanished, "edge_missing", value=F.concat_ws("/", "name", "child_name"))
-    )
-    kept = F.when(on_side(DESIRED), F.col("usable")).otherwise(F.expr("NOT (usable AND observed)"))
-    return Plan(changes, problems.distinct(), next_state(rows.where(kept).select(*declared_objects.columns)))
+    declared_objects: DataFrame
+    roles: DataFrame
+
+    @cached_property
+    def _sides(self) -> _Sides:
+        return _Sides.of(self.declared_objects)
+
+    @cached_property
+    def _unobserved(self) -> DataFrame:
+        return lacking(self._sides.recorded, observed_edges(self.roles), EDGE)
+
+    @cached_property
+    def changes(self) -> DataFrame:
+        sides = self._sides
+        edges = presence(EDGE, desired=sides.desired, recorded=sides.changeable(), observed=observed_edges(self.roles))
+        changing = edges.where("if(desired, NOT recorded, recorded AND observed)")
+        return changing.select(*EDGE, *action_and_phase(F.col("desired")))
+
+    @cached_property
+    def findings(self) -> DataFrame:
+        return stack(
+            missing_attributes(stack(self._sides.unnamed, self._sides.recorded)),
+            findings(self._unobserved.where(has_both_ends()), "edge_missing", value=edge_id()),
+        ).distinct()
+
+    @cached_property
+    def state(self) -> DataFrame:
+        sides = self._sides
+        kept = stack(sides.desired, self._unobserved, having(sides.recorded, sides.unnamed, ADDRESS))
+        return next_state(kept.select(*self.declared_objects.columns))
 
 
 def diff_role_edges(declared_objects: DataFrame) -> DataFrame:
     """The changes from the recorded edges to the desired ones, without a look at the catalog."""
-    rows = _declared(declared_objects).where("usable")
-    return diff(rows.where(on_side(DESIRED)), rows.where(on_side(RECORDED)), EDGE)
+    sides = _Sides.of(declared_objects)
+    return diff(sides.desired, sides.changeable(), EDGE)

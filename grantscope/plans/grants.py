@@ -1,6 +1,9 @@
 """Plan the grants to revoke and to add, on databases and on warehouses."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass, field
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.catalog.grants import (
@@ -16,28 +19,44 @@ from grantscope.catalog.validation import Vocabulary, missing_attributes, reject
 from grantscope.findings import findings
 from grantscope.functions.columns import grant_id, grants_kind, on_side
 from grantscope.model import ADDRESS, DESIRED, ENFORCED_PRIVILEGES, GRANT, GRANT_KEY, RECORDED
-from grantscope.operators.changes import diff, presence
-from grantscope.operators.joins import having, marked, stack
-from grantscope.plans.plan import Plan, next_state
-from grantscope.session import materialize
-
-# What it means for a grant to be on some of the sides (desired, recorded, observed) only.
-_DRIFT_STATES = """CASE
-    WHEN desired AND recorded THEN 'revoked_by_hand'
-    WHEN desired AND observed THEN 'already_added'
-    WHEN desired THEN 'pending_add'
-    WHEN recorded AND observed THEN 'pending_remove'
-    WHEN recorded THEN 'already_removed'
-    ELSE 'granted_by_hand' END"""
-
-
-def plan_grants(
-    grant_sets: DataFrame,
-    role_grants: DataFrame,
-    legacy: DataFrame | None = None,
-    vocabulary: Vocabulary = ENFORCED_PRIVILEGES,
-) -> Plan:
-    """Compare each declared key's wanted grants with those it has.
+from grantscope.operators.changes import action_and_phase, diff
+from grantscope.operators.joins import having, lacking, marked, stack
+from grantscope.operators.sets import explode_lists
+from grantscope.plans.plan import next_state
+
+OBSERVED = "observed"
+
+_SCOPED_ADDRESS = (*ADDRESS, "scope")
+_SCOPED_KEY = (*GRANT_KEY, "scope")
+
+
+def _per_key(*tables: DataFrame, sides: tuple[str, ...], flags: tuple[str, ...] = ()) -> DataFrame:
+    """Gather what several tables say about each grant key, in one shuffle of rows that are already grouped.
+
+    Each of `sides` becomes the set of (privilege, with_grant) on that side, which the vocabulary keeps
+    small. Each of `flags` says whether any row has it set.
+    """
+    sets = [f"collect_set(struct(privilege, with_grant)) FILTER (WHERE side = '{side}') AS {side}" for side in sides]
+    any_set = [f"count_if({name}) > 0 AS {name}" for name in flags]
+    return stack(*tables).groupBy(*GRANT_KEY).agg(*map(F.expr, sets + any_set))
+
+
+def _flagged(grant_sets: DataFrame, name: str) -> DataFrame:
+    return grant_sets.selectExpr(*GRANT_KEY, f"true AS {name}")
+
+
+def _observed(role_grants: DataFrame) -> DataFrame:
+    return observed_grants(role_grants).withColumn("side", F.lit(OBSERVED))
+
+
+def _changes(keys: DataFrame, wanted: str, current: Column | str) -> DataFrame:
+    lists = {True: F.array_except(wanted, current), False: F.array_except(current, wanted)}
+    return explode_lists(keys, lists, "adds", "grant").select(*GRANT_KEY, "grant.*", *action_and_phase(F.col("adds")))
+
+
+@dataclass(frozen=True)
+class GrantPlan:
+    """Compares each declared key's wanted grants with those it has.
 
     The plan is authoritative on recorded keys, where it revokes whatever isn't wanted. On a key that
     is only desired it just adds, and it leaves undeclared keys alone. `legacy` is the result of
@@ -46,31 +65,59 @@ def plan_grants(
     A mistake must not revoke anything, so two things are held back: a key for which any address wants
     an invalid privilege, and an address whose desired row lacks an id.
     """
-    declared = keyed(grant_sets.where(on_side(DESIRED, RECORDED)))
-    desired = declared.where(on_side(DESIRED))
-    invalid = F.size(F.concat(*(rejected_privileges(name, vocabulary) for name in PRIVILEGE_LISTS.values()))) > 0
-
-    rows = declared if legacy is None else declared.unionByName(legacy.drop("resolved"))
-    rows = marked(rows, desired.where(~is_complete()), [*ADDRESS, "scope"], "unkeyed")
-    rows = marked(rows, desired.where(is_complete() & invalid), [*GRANT_KEY, "scope"], "skipped")
-    rows = materialize(rows.withColumn("planned", is_complete() & F.expr("NOT (unkeyed OR skipped)")))
-
-    planned = rows.where("planned")
-    wanted = explode_grants(planned.where(on_side(DESIRED)))
-    current = having(observed_grants(role_grants), planned.where(~on_side(DESIRED)), GRANT_KEY)
-
-    skipped = rows.where("skipped")
-    problems = stack(
-        missing_attributes(declared.where(~is_complete()), grants_kind()),
-        validate_privileges(skipped.where(on_side(DESIRED)), vocabulary),
-        findings(skipped, "skipped_key", kind=grants_kind(), value=grant_id()),
-        *([] if legacy is None else [unresolved_grants(legacy)]),
-    )
-    return Plan(
-        changes=diff(wanted, current, GRANT),
-        findings=problems.distinct(),
-        state=next_state(rows.where(F.col("planned") == on_side(DESIRED)).select(*grant_sets.columns)),
-    )
+
+    grant_sets: DataFrame
+    role_grants: DataFrame
+    legacy: DataFrame | None = None
+    vocabulary: Vocabulary = field(default_factory=lambda: ENFORCED_PRIVILEGES)
+
+    @cached_property
+    def _rows(self) -> DataFrame:
+        rows = keyed(self.grant_sets.where(on_side(DESIRED, RECORDED)))
+        return rows if self.legacy is None else rows.unionByName(self.legacy.drop("resolved"))
+
+    @cached_property
+    def _desired(self) -> DataFrame:
+        return keyed(self.grant_sets.where(on_side(DESIRED)))
+
+    @cached_property
+    def _unkeyed(self) -> DataFrame:
+        return self._desired.where(~is_complete())
+
+    @cached_property
+    def _invalid(self) -> DataFrame:
+        rejected = F.concat(*(rejected_privileges(name, self.vocabulary) for name in PRIVILEGE_LISTS.values()))
+        return self._desired.where(is_complete() & (F.size(rejected) > 0))
+
+    @cached_property
+    def changes(self) -> DataFrame:
+        recorded = lacking(self._rows.where(~on_side(DESIRED) & is_complete()), self._unkeyed, _SCOPED_ADDRESS)
+        keys = _per_key(
+            explode_grants(self._desired.where(is_complete())),
+            _observed(self.role_grants),
+            _flagged(recorded, "managed"),
+            _flagged(self._invalid, "skipped"),
+            sides=(DESIRED, OBSERVED),
+            flags=("managed", "skipped"),
+        )
+        return _changes(keys.where("NOT skipped"), DESIRED, F.expr("if(managed, observed, array())"))
+
+    @cached_property
+    def findings(self) -> DataFrame:
+        skipped = having(self._rows, self._invalid, _SCOPED_KEY)
+        return stack(
+            missing_attributes(self.grant_sets.where(on_side(DESIRED, RECORDED) & ~is_complete()), grants_kind()),
+            validate_privileges(self._desired, self.vocabulary),
+            findings(skipped, "skipped_key", kind=grants_kind(), value=grant_id()),
+            *([] if self.legacy is None else [unresolved_grants(self.legacy)]),
+        ).distinct()
+
+    @cached_property
+    def state(self) -> DataFrame:
+        rows = marked(self._rows, self._invalid, _SCOPED_KEY, "skipped")
+        rows = marked(rows, self._unkeyed, _SCOPED_ADDRESS, "unkeyed")
+        planned = is_complete() & F.expr("NOT (skipped OR unkeyed)")
+        return next_state(rows.where(planned == on_side(DESIRED)).select(*self.grant_sets.columns))
 
 
 def diff_grants(grant_sets: DataFrame) -> DataFrame:
@@ -82,11 +129,20 @@ def diff_grants(grant_sets: DataFrame) -> DataFrame:
 def three_way_drift(grant_sets: DataFrame, role_grants: DataFrame) -> DataFrame:
     """The grants on declared keys that aren't desired, recorded and observed alike, with their `state`."""
     sets = comparable_sets(grant_sets)
-    grants = explode_grants(sets)
-    sides = presence(
-        GRANT,
-        desired=grants.where(on_side(DESIRED)),
-        recorded=grants.where(on_side(RECORDED)),
-        observed=having(observed_grants(role_grants), sets, GRANT_KEY),
+    keys = _per_key(
+        explode_grants(sets),
+        _observed(role_grants),
+        _flagged(sets, "managed"),
+        sides=(DESIRED, RECORDED, OBSERVED),
+        flags=("managed",),
     )
-    return sides.where("NOT (desired AND recorded AND observed)").selectExpr(*GRANT, f"{_DRIFT_STATES} AS state")
+    states = {
+        "pending_add": "array_except(desired, concat(recorded, observed))",
+        "already_added": "array_except(array_intersect(desired, observed), recorded)",
+        "revoked_by_hand": "array_except(array_intersect(desired, recorded), observed)",
+        "pending_remove": "array_except(array_intersect(recorded, observed), desired)",
+        "already_removed": "array_except(recorded, concat(desired, observed))",
+        "granted_by_hand": "array_except(observed, concat(desired, recorded))",
+    }
+    lists = {state: F.expr(grants) for state, grants in states.items()}
+    return explode_lists(keys.where("managed"), lists, "state", "grant").select(*GRANT_KEY, "grant.*", "state")

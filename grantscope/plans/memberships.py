@@ -1,6 +1,9 @@
 """Plan the people to remove from and add to each managed role."""
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.catalog.memberships import (
@@ -15,16 +18,19 @@ from grantscope.catalog.validation import missing_attributes
 from grantscope.findings import findings
 from grantscope.functions.columns import as_set, on_side
 from grantscope.model import ADDRESS, DESIRED, MEMBERSHIP, RECORDED, ROLE_NAME
-from grantscope.operators.changes import diff, presence
+from grantscope.operators.changes import action_and_phase, diff, presence
 from grantscope.operators.joins import having, lacking, marked, match, stack
-from grantscope.plans.plan import Plan, next_state
+from grantscope.plans.plan import next_state
 from grantscope.session import materialize
 
 
-def plan_memberships(
-    membership_sets: DataFrame, roles: DataFrame, directory: DataFrame, *, remove_admins: bool = False
-) -> Plan:
-    """Compare each declared role's wanted people with those it has, both resolved by e-mail through `directory`.
+def _unnamed(membership_sets: DataFrame) -> DataFrame:
+    return membership_sets.where(on_side(DESIRED) & F.isnull("role_name"))
+
+
+@dataclass(frozen=True)
+class MembershipPlan:
+    """Compares each declared role's wanted people with those it has, both resolved by e-mail through `directory`.
 
     A promotion is a removal and an addition. A role that is only desired just gains people. One that
     is only recorded loses its members but keeps its admins, unless `remove_admins` is set.
@@ -32,87 +38,98 @@ def plan_memberships(
     A role is skipped whole if it doesn't exist, has a null list, or wants someone both ways. An unknown
     e-mail skips it too if it is being updated, as a typo would otherwise remove the person meant.
     """
-    declared = membership_sets.where(on_side(DESIRED, RECORDED))
-    rows = marked(declared, _unnamed(declared), ADDRESS, "unnamed")
-    rows = rows.withColumn("usable", F.expr("role_name IS NOT NULL AND NOT unnamed"))
-    usable = rows.where("usable")
-
-    managed = usable.groupBy(*ROLE_NAME).agg(
-        F.max(on_side(DESIRED)).alias("desired"),
-        F.max(on_side(RECORDED)).alias("recorded"),
-        F.max(on_side(DESIRED) & F.expr("admin_members IS NULL OR members IS NULL")).alias("null_list"),
-    )
-    managed = materialize(marked(managed, roles, ROLE_NAME, "exists"))
-    people = materialize(_people(usable, managed.where("exists"), roles, directory, remove_admins))
-    skipped = materialize(_skipped_roles(managed, people))
-
-    planned = lacking(people.where("resolved"), skipped, ROLE_NAME)
-    unknown = people.where("NOT resolved")
-    about_role = {"kind": "membership", "subject": "role_name"}
-    problems = stack(
-        missing_attributes(declared.where(on_side(DESIRED) | F.isnull("role_name")), "membership"),
-        findings(unknown, "unknown_email", attribute=_list_name(), value="email", **about_role),
-        findings(skipped, F.col("code"), value="value", **about_role),
-    )
-
-    rows = marked(rows, skipped, ROLE_NAME, "skipped")
-    kept = rows.where(F.expr("usable AND NOT skipped") == on_side(DESIRED)).select(*membership_sets.columns)
-    return Plan(
-        changes=diff(planned.where("wanted"), planned.where("current"), MEMBERSHIP),
-        findings=problems.distinct(),
-        state=next_state(_without_unknown_people(kept, unknown)),
-    )
-
-
-def _unnamed(membership_sets: DataFrame) -> DataFrame:
-    return membership_sets.where(on_side(DESIRED) & F.isnull("role_name"))
-
 
-def _list_name() -> Column:
-    return F.when(F.col("with_admin"), MEMBER_LISTS[True]).otherwise(MEMBER_LISTS[False])
-
-
-def _people(
-    declared: DataFrame, managed: DataFrame, roles: DataFrame, directory: DataFrame, remove_admins: bool
-) -> DataFrame:
-    """One row per managed role, e-mail and flag that is `wanted` or `current`, resolved to a member id."""
-    managed = managed.selectExpr(*ROLE_NAME, "recorded", "desired AND recorded AS updated")
-    wanted = explode_memberships(match(declared.where(on_side(DESIRED)), managed, ROLE_NAME))
-    current = member_entries(match(roles, managed.where("recorded"), ROLE_NAME))
-    if not remove_admins:
-        current = current.where("updated OR NOT with_admin")
-    people = presence([*ROLE_NAME, "updated", "email", "with_admin"], wanted=wanted, current=current)
-    return resolve_members(people, directory)
-
-
-def _skipped_roles(managed: DataFrame, people: DataFrame) -> DataFrame:
-    """One row per role and reason to leave it alone, as the `code` and `value` of a finding."""
-
-    def skipped(rows: DataFrame, reason: str) -> DataFrame:
-        return rows.selectExpr(*ROLE_NAME, "'skipped_role' AS code", f"'{reason}' AS value")
-
-    both_ways = people.where("wanted AND email IS NOT NULL").groupBy(*ROLE_NAME, "email").count().where("count > 1")
-    return stack(
-        managed.where("NOT exists").selectExpr(*ROLE_NAME, "'absent_role' AS code"),
-        skipped(managed.where("exists AND null_list"), "null_list"),
-        skipped(both_ways, "member_conflict"),
-        skipped(people.where("updated AND NOT resolved"), "unknown_email"),
-    ).distinct()
-
-
-def _without_unknown_people(rows: DataFrame, unknown: DataFrame) -> DataFrame:
-    """Take from the desired rows the e-mails that could not be added, so that the state doesn't claim them.
-
-    What is collected per address is a part of that address's own lists.
-    """
-    left_out = having(explode_memberships(rows.where(on_side(DESIRED))), unknown, EMAIL)
-    left_out = left_out.groupBy(*ADDRESS, "side").agg(F.collect_set("email").alias("left_out"))
-    cleaned = {name: F.coalesce(F.array_except(as_set(name), "left_out"), name) for name in MEMBER_LISTS.values()}
-    return match(rows, left_out, [*ADDRESS, "side"], "left").withColumns(cleaned).drop("left_out")
+    membership_sets: DataFrame
+    roles: DataFrame
+    directory: DataFrame
+    remove_admins: bool = False
+
+    @cached_property
+    def _people(self) -> DataFrame:
+        """One row per managed role and e-mail, with the flags that it `wants` and `has`, and any reason to `skip`.
+
+        Every role also has a row with a null e-mail, so that one without any people is still judged.
+        """
+        desired = self.membership_sets.where(on_side(DESIRED) & F.isnotnull("role_name"))
+        recorded = self.membership_sets.where(on_side(RECORDED) & F.isnotnull("role_name"))
+        managed = presence(
+            ROLE_NAME,
+            desired=desired,
+            recorded=lacking(recorded, _unnamed(self.membership_sets), ADDRESS),
+            null_list=desired.where("admin_members IS NULL OR members IS NULL"),
+            in_catalog=self.roles,
+        ).where("desired OR recorded")
+
+        mentions = stack(
+            explode_memberships(desired).withColumn("wanted", F.lit(True)),
+            member_entries(self.roles).withColumn("wanted", F.lit(False)),
+            self.membership_sets.select(*ROLE_NAME),
+        )
+        emails = mentions.groupBy(*ROLE_NAME, "email").agg(
+            F.expr("count_if(wanted AND with_admin) > 0 AS wants_admin"),
+            F.expr("count_if(wanted AND NOT with_admin) > 0 AS wants_member"),
+            F.expr("count_if(NOT wanted AND with_admin) > 0 AS has_admin"),
+            F.expr("count_if(NOT wanted AND NOT with_admin) > 0 AS has_member"),
+        )
+        in_scope = {
+            "has_admin": F.expr("has_admin AND recorded") & (F.col("desired") | self.remove_admins),
+            "has_member": F.expr("has_member AND recorded"),
+        }
+        skip = """CASE WHEN NOT in_catalog THEN 'absent_role'
+                       WHEN null_list THEN 'null_list'
+                       WHEN wants_admin AND wants_member AND email IS NOT NULL THEN 'member_conflict'
+                       WHEN unknown AND desired AND recorded THEN 'unknown_email' END"""
+        return materialize(
+            resolve_members(match(emails, managed, ROLE_NAME), self.directory)
+            .withColumns(in_scope)
+            .withColumn("unknown", F.expr("NOT resolved AND (wants_admin OR wants_member OR has_admin OR has_member)"))
+            .withColumn("skip", F.expr(skip))
+        )
+
+    @cached_property
+    def _skipped(self) -> DataFrame:
+        return self._people.where("skip IS NOT NULL")
+
+    @cached_property
+    def changes(self) -> DataFrame:
+        flags = "stack(2, true, wants_admin, has_admin, false, wants_member, has_member) AS (with_admin, wants, has)"
+        people = lacking(self._people.where("resolved"), self._skipped, ROLE_NAME)
+        # A member id has only one e-mail, so these rows are distinct already.
+        differing = people.selectExpr(*ROLE_NAME, "member_id", flags).where("wants != has")
+        return differing.select(*MEMBERSHIP, *action_and_phase(F.col("wants")))
+
+    @cached_property
+    def findings(self) -> DataFrame:
+        checked = self.membership_sets.where(on_side(DESIRED) | (on_side(RECORDED) & F.isnull("role_name")))
+        code = F.expr("if(in_catalog, 'skipped_role', skip)")
+        about_role = {"kind": "membership", "subject": "role_name"}
+        return stack(
+            missing_attributes(checked, "membership"),
+            findings(self._people.where("unknown"), "unknown_email", value="email", **about_role),
+            findings(self._skipped, code, value=F.nullif("skip", code), **about_role),
+        ).distinct()
+
+    @cached_property
+    def state(self) -> DataFrame:
+        rows = marked(self.membership_sets.where(on_side(DESIRED, RECORDED)), self._skipped, ROLE_NAME, "skipped")
+        rows = marked(rows, _unnamed(self.membership_sets), ADDRESS, "unnamed")
+        planned = F.expr("role_name IS NOT NULL AND NOT (skipped OR unnamed)")
+        kept = rows.where(planned == on_side(DESIRED)).select(*self.membership_sets.columns)
+        return next_state(self._without_unknown_people(kept))
+
+    def _without_unknown_people(self, rows: DataFrame) -> DataFrame:
+        """Take from desired rows the e-mails that could not be added, so that the state doesn't claim them.
+
+        What is collected per address is a part of that address's own lists.
+        """
+        wanted = explode_memberships(self.membership_sets.where(on_side(DESIRED)))
+        left_out = having(wanted, self._people.where("unknown"), EMAIL).groupBy(*ADDRESS, "side")
+        left_out = left_out.agg(F.collect_set("email").alias("left_out"))
+        cleaned = {name: F.coalesce(F.array_except(as_set(name), "left_out"), name) for name in MEMBER_LISTS.values()}
+        return match(rows, left_out, [*ADDRESS, "side"], "left").withColumns(cleaned).drop("left_out")
 
 
 def diff_memberships(membership_sets: DataFrame) -> DataFrame:
     """The changes from the recorded e-mails to the desired ones, without validation or a look at the catalog."""
-    rows = lacking(membership_sets, _unnamed(membership_sets), ADDRESS)
-    desired, recorded = (declared_memberships(rows, side) for side in (DESIRED, RECORDED))
-    return diff(desired, recorded, [*ROLE_NAME, "email", "with_admin"])
+    recorded = declared_memberships(lacking(membership_sets, _unnamed(membership_sets), ADDRESS), RECORDED)
+    return diff(declared_memberships(membership_sets, DESIRED), recorded, [*ROLE_NAME, "email", "with_admin"])

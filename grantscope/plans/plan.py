@@ -1,6 +1,6 @@
-"""What every planner returns."""
+"""What every planner offers."""
 
-from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,13 +9,20 @@ from grantscope.model import ADDRESS, DESIRED, RECORDED, SIDES
 from grantscope.operators.ordering import first_per_key
 
 
-@dataclass(frozen=True)
-class Plan:
-    """The `changes` to make, `findings` on what was held back, and the `state` to record once they are made."""
+class Plan(Protocol):
+    """Three tables, each built only when it is first asked for."""
 
-    changes: DataFrame
-    findings: DataFrame
-    state: DataFrame
+    @property
+    def changes(self) -> DataFrame:
+        """One row per thing to remove (phase 1) or add (phase 2)."""
+
+    @property
+    def findings(self) -> DataFrame:
+        """What was held back, and why."""
+
+    @property
+    def state(self) -> DataFrame:
+        """The declared rows to record once the changes are made."""
 
 
 def next_state(candidates: DataFrame) -> DataFrame:

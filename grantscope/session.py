@@ -2,10 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 SETTINGS = {
@@ -14,6 +19,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
@@ -21,6 +27,9 @@ SETTINGS = {
     ),
 }
 
+_PASSES_PER_TABLE = 6
+_PARALLEL_ACTIONS = 12
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Results don't depend on any of them."""
@@ -53,11 +62,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_table(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but as Parquet: slower to write, and read back with pruning and a true size.
-
-    Long loops need this. A checkpoint inherits the optimizer's size estimate, which every
-    self-join squares until planning itself becomes the bottleneck.
-    """
+    """Like `materialize`, but as Parquet: slower to write, and read back with pruning and its true size."""
     path = scratch_folder(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_pass(rows: DataFrame, number: int) -> DataFrame:
+    """Save the result of a loop's pass: as a checkpoint, and now and then as a table.
+
+    A checkpoint inherits the optimizer's size estimate, which every self-join squares until planning
+    itself becomes the bottleneck. A table resets it.
+    """
+    return materialize(rows) if (number + 1) % _PASSES_PER_TABLE else materialize_table(rows)
+
+
+def in_parallel(spark: SparkSession, tasks: Sequence[Callable[[], T]]) -> list[T]:
+    """Submit independent Spark actions side by side, so that the tail of one doesn't idle the cluster."""
+    with ThreadPoolExecutor(_PARALLEL_ACTIONS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+    return [future.result() for future in futures]

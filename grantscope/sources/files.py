@@ -1,5 +1,6 @@
 """Small files and folder listings on whichever file system Spark is configured for."""
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -8,9 +9,9 @@ from pyspark.sql import SparkSession
 class Folder:
     """A folder on a Hadoop-compatible file system. It offers no way to delete or overwrite anything."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str | os.PathLike):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.path = os.fspath(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 

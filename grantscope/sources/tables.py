@@ -1,6 +1,7 @@
 """The input tables of a job, read with their fixed schemas."""
 
 import os
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from grantscope.functions.columns import on_side
 from grantscope.model import CREDENTIAL_KINDS, DESIRED, OBJECT_KINDS, SCOPES, SIDES
 from grantscope.sources.files import Folder
 from grantscope.sources.schemas import BODIES, DECLARED_TABLES, TABLES, conformed, schema_of
-from grantscope.sources.versions import Output, Version
+from grantscope.sources.versions import Output
 
 # Rows with any other value in these columns come from a newer service or tool, and are ignored.
 KNOWN_VALUES = {
@@ -36,8 +37,9 @@ def _table(name: str) -> cached_property:
 class Tables:
     """A folder that holds each input table as a Parquet file or folder named `<table>.parquet`.
 
-    A table is opened on first use, so a job needs only those that it reads. `state` may name the
-    target folder of an earlier job, whose recorded state then replaces the one in `path`.
+    A table is opened on first use, so a job needs only those that it reads. `after` names the target
+    folders of earlier jobs, oldest first. The observed tables and the recorded state that they
+    published take the place of those in `path`; the desired rows always come from `path`.
     """
 
     storage_profiles = _table("storage_profiles")
@@ -53,10 +55,10 @@ class Tables:
     lookup_requests = _table("lookup_requests")
     api_responses = _table("api_responses")
 
-    def __init__(self, spark: SparkSession, path: str | os.PathLike, *, state: str | None = None):
+    def __init__(self, spark: SparkSession, path: str | os.PathLike, *, after: Sequence[str] = ()):
         self.spark = spark
         self.path = os.fspath(path).rstrip("/")
-        self.state: Version | None = Output(spark, state).current() if state else None
+        self.earlier = [Output(spark, target).current() for target in after]
 
     @classmethod
     def of(cls, spark: SparkSession, source: "Source") -> "Tables":
@@ -65,10 +67,11 @@ class Tables:
     def load(self, name: str) -> DataFrame:
         """Every row of a table, including those of unknown kinds."""
         schema = schema_of(name)
+        published = next((version for version in reversed(self.earlier) if name in version.tables), None)
+        if published and name not in DECLARED_TABLES:
+            return conformed(published.read(name), schema, name)
         rows = conformed(self.spark.read.parquet(f"{self.path}/{name}.parquet"), schema, name)
-        if self.state and name in DECLARED_TABLES and name in self.state.tables:
-            return rows.where(on_side(DESIRED)).union(conformed(self.state.read(name), schema, name))
-        return rows
+        return rows.where(on_side(DESIRED)).union(conformed(published.read(name), schema, name)) if published else rows
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that arrive in it."""
@@ -84,7 +87,7 @@ class Tables:
         paths = [f"{self.path}/{name}.parquet" for name in TABLES if folder.has(f"{name}.parquet")]
         files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
         digest = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-        return f"{digest} {self.state.folder.path if self.state else ''}"
+        return " ".join([str(digest), *(version.folder.path for version in self.earlier)])
 
 
 Source = str | os.PathLike | Tables

@@ -13,14 +13,14 @@ in bulk, overwritten or deleted, so this is safe on object stores and old versio
 import json
 import re
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 from itertools import count
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from grantscope.session import in_parallel
 from grantscope.sources.files import Folder
 
 MANIFEST = "_MANIFEST.json"
@@ -59,12 +59,8 @@ class Version:
         """Write independent tables side by side. Those that an earlier attempt finished are kept."""
         if self.committed:
             return
-        with ThreadPoolExecutor(len(tables)) as pool:
-            writes = {
-                name: pool.submit(inheritable_thread_target(self.spark)(self._write_table), name, table)
-                for name, table in tables.items()
-            }
-        self.tables.update({name: write.result() for name, write in writes.items()})
+        writes = [partial(self._write_table, name, table) for name, table in tables.items()]
+        self.tables.update(zip(tables, in_parallel(self.spark, writes), strict=True))
 
     def _write_table(self, name: str, table: DataFrame | Layout) -> dict:
         layout = table if isinstance(table, Layout) else Layout(table)

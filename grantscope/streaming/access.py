@@ -94,8 +94,8 @@ class DriftAlerts:
     def update(self, batch: DataFrame, store: StreamStore) -> dict[str, DataFrame]:
         listed = batch.select("seq", F.inline("grants")).groupBy("seq", "role_id").agg(_privilege_set().alias("listed"))
         expected = fan_out(batch.select(*_RESPONSE), self.wanted, LISTING)
-        compared = match(expected, listed, ["seq", "role_id"], "left").withColumn("listed", F.coalesce("listed", F.array()))
-        alerts = compared.selectExpr(
+        compared = match(expected, listed, ["seq", "role_id"], "left")
+        alerts = compared.withColumn("listed", F.coalesce("listed", F.array())).selectExpr(
             *_RESPONSE,
             "role_id",
             "bigint(size(array_except(wanted, listed))) AS missing",

@@ -31,7 +31,11 @@ class StreamStore:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, tables: Mapping[str, StoredTable], compact_every: int = DEFAULT_COMPACT_EVERY
+        self,
+        spark: SparkSession,
+        path: str,
+        tables: Mapping[str, StoredTable],
+        compact_every: int = DEFAULT_COMPACT_EVERY,
     ):
         self.spark = spark
         self.output = Output(spark, path)
