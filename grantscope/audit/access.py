@@ -9,16 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantscope.audit import masks
 from grantscope.audit.hierarchy import ancestors, upward_chains
-from grantscope.catalog.edges import observed_edges
-from grantscope.catalog.grants import observed_grants
 from grantscope.catalog.memberships import observed_memberships
 from grantscope.functions.columns import as_set, flag
-from grantscope.model import GRANT_TARGET, ORG, PERMISSION, PHASES, PRINCIPAL, REMOVE, ROLE_ID, ROLE_NAME, WAREHOUSE
-from grantscope.operators.joins import fan_out, having, marked, match, stack
+from grantscope.model import GRANT_TARGET, ORG, PERMISSION, PRINCIPAL, ROLE_ID, ROLE_NAME, WAREHOUSE
+from grantscope.operators.joins import fan_out, match, stack
 from grantscope.operators.ordering import first_per_key, top_per_key
 from grantscope.operators.sets import union_sizes
-from grantscope.session import in_parallel, materialize
+from grantscope.session import materialize
 
 # The groups of a database review, each with the privilege that it takes on the database and on the warehouse.
 REVIEW_GROUPS = {
@@ -47,7 +46,7 @@ def assignments(roles: DataFrame, credentials: DataFrame, memberships: DataFrame
     )
 
 
-def _passed_up(rows: DataFrame, lineage: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def passed_up(rows: DataFrame, lineage: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The rows, and a copy of each for every ancestor of its role."""
     inherited = match(rows, lineage, [*ROLE_ID, *by]).withColumn("role_id", F.col("ancestor_id"))
     return rows.union(inherited.select(*rows.columns))
@@ -56,23 +55,21 @@ def _passed_up(rows: DataFrame, lineage: DataFrame, by: Sequence[str] = ()) -> D
 def held_roles(roles: DataFrame, credentials: DataFrame) -> DataFrame:
     """The distinct pairs of a principal and the `role_id` of a role that it holds."""
     assigned = assignments(roles, credentials).drop("role_name")
-    return materialize(_passed_up(assigned, ancestors(roles)).distinct())
+    return materialize(passed_up(assigned, ancestors(roles)).distinct())
 
 
 def effective_access(held: DataFrame, role_grants: DataFrame) -> DataFrame:
     """Every permission of every principal; `with_grant` if any of its roles has it so."""
-    reached = fan_out(held, observed_grants(role_grants), ROLE_ID)
-    return reached.groupBy(*PRINCIPAL, *PERMISSION).agg(F.max("with_grant").alias("with_grant"))
+    reached = fan_out(held, materialize(masks.pack(role_grants)), ROLE_ID)
+    united = reached.groupBy(*PRINCIPAL, *masks.MASK_TARGET).agg(F.bit_or("bits").alias("bits"))
+    level = masks.level("bits")
+    return masks.per_slot(united).where(level > 0).select(*PRINCIPAL, *PERMISSION, (level == 2).alias("with_grant"))
 
 
 def permission_counts(held: DataFrame, role_grants: DataFrame) -> DataFrame:
     """For each principal with any access, its number of `permissions` and of `grantable` ones."""
-    counted_as = F.expr("explode(if(with_grant, array(false, true), array(false)))").alias("as_grantable")
-    elements = role_grants.select(*ROLE_ID, *PERMISSION, counted_as)
-    sizes = union_sizes(held, elements, ROLE_ID, [*PRINCIPAL, "as_grantable"])
-    return sizes.groupBy(*PRINCIPAL).agg(
-        F.max("size").alias("permissions"), F.expr("max(if(as_grantable, size, 0))").alias("grantable")
-    )
+    sizes = {"permissions": masks.HELD_BITS, "grantable": masks.GRANTABLE_BITS}
+    return union_sizes(held, materialize(masks.pack(role_grants)), ROLE_ID, PRINCIPAL, sizes)
 
 
 def top_principals(counts: DataFrame, count: int) -> DataFrame:
@@ -81,12 +78,11 @@ def top_principals(counts: DataFrame, count: int) -> DataFrame:
     return top_per_key(counts, [ORG], order, count).select(ORG, "place", *PRINCIPAL[1:], "permissions", "grantable")
 
 
-def access_quantiles(held: DataFrame, role_grants: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """Approximate percentiles of the permissions per principal, by organization and, with a null one, overall."""
-    sizes = union_sizes(held, role_grants.select(*ROLE_ID, *PERMISSION), ROLE_ID, PRINCIPAL)
-    sketched = sizes.rollup(ORG).agg(
+def access_quantiles(counts: DataFrame, percents: Sequence[int]) -> DataFrame:
+    """Approximate percentiles of the `permission_counts`, by organization and, with a null one, overall."""
+    sketched = counts.rollup(ORG).agg(
         F.count("*").alias("principals"),
-        F.percentile_approx("size", [percent / 100 for percent in percents]).alias("permissions"),
+        F.percentile_approx("permissions", [percent / 100 for percent in percents]).alias("permissions"),
     )
     paired = F.inline(F.arrays_zip(F.lit(list(percents)).alias("percent"), "permissions"))
     return sketched.select(ORG, "principals", paired).select(ORG, "percent", "principals", "permissions")
@@ -99,7 +95,7 @@ def warehouse_audiences(roles: DataFrame, credentials: DataFrame, role_grants: D
     """
     principal = F.concat_ws("/", *PRINCIPAL[1:])
     own = assignments(roles, credentials).groupBy(*ROLE_ID).agg(F.hll_sketch_agg(principal, _SKETCH_BITS).alias("hll"))
-    holders = _passed_up(materialize(own), ancestors(roles)).groupBy(*ROLE_ID).agg(F.hll_union_agg("hll").alias("hll"))
+    holders = passed_up(materialize(own), ancestors(roles)).groupBy(*ROLE_ID).agg(F.hll_union_agg("hll").alias("hll"))
     return (
         match(role_grants.select(*WAREHOUSE, "role_id").distinct(), holders, ROLE_ID)
         .groupingSets([list(WAREHOUSE), [ORG]], *WAREHOUSE)
@@ -133,7 +129,9 @@ def database_review(databases: DataFrame, held: DataFrame, role_grants: DataFram
         match(grants, databases, GRANT_TARGET, "left_semi").withColumnRenamed("role_id", "audience").distinct(),
         databases.withColumn("group", F.explode(F.lit(list(REVIEW_GROUPS)))).select("*", whole_warehouse),
     )
-    sizes = union_sizes(materialize(reached_by), audiences, [ORG, "audience"], [ORG, "database_id", "group"])
+    audiences = audiences.withColumn("bits", F.lit(1))
+    per_group = [ORG, "database_id", "group"]
+    sizes = union_sizes(materialize(reached_by), audiences, [ORG, "audience"], per_group, {"size": 1})
     counts = (F.sum(F.when(F.col("group") == name, F.col("size")).otherwise(0)).alias(name) for name in REVIEW_GROUPS)
     return stack(sizes, databases).groupBy(ORG, "database_id").agg(*counts)
 
@@ -142,14 +140,16 @@ def blast_radius(roles: DataFrame, credentials: DataFrame) -> DataFrame:
     """For every role, the number of `descendants`, and of members and credentials that a grant to it would reach."""
     below = ancestors(roles)
     reach = below.union(roles.selectExpr(*ROLE_ID, "role_id AS ancestor_id"))
-    assigned = materialize(assignments(roles, credentials).drop("role_name"))
-    sizes = union_sizes(reach, assigned, ROLE_ID, [ORG, "ancestor_id", "principal_kind"])
-    counts = stack(sizes, below).groupBy(ORG, F.col("ancestor_id").alias("top")).agg(
-        F.count("role_id").alias("descendants"),
-        F.expr("sum(size) FILTER (WHERE principal_kind = 'member')").alias("member_count"),
-        F.expr("sum(size) FILTER (WHERE principal_kind = 'credential')").alias("credential_count"),
+    assigned = assignments(roles, credentials)
+    assigned = materialize(assigned.selectExpr(*ROLE_ID, "principal_id", "if(principal_kind = 'member', 1, 2) AS bits"))
+    kinds = {"member_count": 1, "credential_count": 2}
+    counts = (
+        stack(union_sizes(reach, assigned, ROLE_ID, [ORG, "ancestor_id"], kinds), below)
+        .groupBy(ORG, "ancestor_id")
+        .agg(F.count("role_id").alias("descendants"), *(F.sum(name).alias(name) for name in kinds))
+        .withColumnRenamed("ancestor_id", "role_id")
     )
-    counted = match(roles.select(*ROLE_ID, "role_name"), counts.withColumnRenamed("top", "role_id"), ROLE_ID, "left")
+    counted = match(roles.select(*ROLE_ID, "role_name"), counts, ROLE_ID, "left")
     return counted.fillna(0).withColumn("unused", F.expr("member_count + credential_count = 0"))
 
 
@@ -163,7 +163,7 @@ def offboarding_impact(roles: DataFrame, credentials: DataFrame, role_grants: Da
     principal = F.struct(*PRINCIPAL[1:])
     own = assignments(roles, credentials).withColumns({"least": principal, "greatest": principal})
     own = materialize(own.groupBy(*ROLE_ID).agg(*extremes))
-    of_role = _passed_up(own, ancestors(roles)).groupBy(*ROLE_ID).agg(*extremes)
+    of_role = passed_up(own, ancestors(roles)).groupBy(*ROLE_ID).agg(*extremes)
     of_permission = match(role_grants, of_role, ROLE_ID).groupBy(ORG, *PERMISSION).agg(*extremes)
     sole_holders = of_permission.where("least = greatest AND least.principal_kind = 'member'")
 
@@ -185,63 +185,3 @@ def role_paths(roles: DataFrame, credentials: DataFrame) -> DataFrame:
     chains = match(assigned, upward_chains(roles), [ORG, "start"])
     shortest = first_per_key(chains, [*PRINCIPAL, "role_name"], ["hops", "chain"])
     return shortest.select(*PRINCIPAL, "role_name", "hops", F.array_join("chain", " > ").alias("chain"))
-
-
-def _grant_levels(role_grants: DataFrame, grant_changes: DataFrame) -> DataFrame:
-    """Per role and permission, its level now and next: 0 without it, 1 with it, and 2 with the grant option too.
-
-    `regranted` says whether the permission's level changes for any role.
-    """
-
-    def kept(flagged: str) -> str:
-        return f"max(phase) FILTER (WHERE {flagged}) != {PHASES[REMOVE]}"
-
-    mentions = stack(observed_grants(role_grants).withColumn("phase", F.lit(0)), grant_changes)
-    levels = mentions.groupBy(*ROLE_ID, *PERMISSION).agg(
-        F.expr("max(if(phase = 0, 1 + int(with_grant), 0)) AS level_now"),
-        F.expr(f"CASE WHEN {kept('with_grant')} THEN 2 WHEN {kept('NOT with_grant')} THEN 1 ELSE 0 END AS level_next"),
-    )
-    levels = materialize(levels)
-    return materialize(marked(levels, levels.where("level_now != level_next"), [ORG, *PERMISSION], "regranted"))
-
-
-def access_impact(
-    roles: DataFrame,
-    credentials: DataFrame,
-    role_grants: DataFrame,
-    *,
-    grant_changes: DataFrame,
-    next_memberships: DataFrame,
-    next_edges: DataFrame,
-) -> DataFrame:
-    """The `impact` on each principal's permissions of the grant changes and the next memberships and edges.
-
-    Access can differ only if the principal's roles or the permission's grants do. Just those pairs
-    are expanded, once for both states, so the cost follows the plan and not the catalog.
-    """
-
-    def both(before: DataFrame, after: DataFrame) -> DataFrame:
-        return stack(before.withColumn("planned", F.lit(False)), after.withColumn("planned", F.lit(True)))
-
-    def holdings() -> DataFrame:
-        assigned = both(assignments(roles, credentials), assignments(roles, credentials, next_memberships))
-        lineage = ancestors(roles, both(observed_edges(roles), next_edges), ["planned"])
-        pairs = _passed_up(materialize(assigned.drop("role_name")), lineage, ["planned"]).groupBy(*PRINCIPAL, "role_id")
-        return materialize(pairs.agg(F.expr("NOT min(planned) AS holds_now"), F.expr("max(planned) AS holds_next")))
-
-    held, levels = in_parallel(roles.sparkSession, [holdings, lambda: _grant_levels(role_grants, grant_changes)])
-    reassigned = having(held, held.where("holds_now != holds_next"), PRINCIPAL)
-    concerned = stack(held.withColumn("regranted", F.lit(True)), reassigned.withColumn("regranted", F.lit(False)))
-
-    impact = """CASE WHEN before = 0 THEN 'gained' WHEN after = 0 THEN 'lost'
-                     WHEN after > before THEN 'grant_option_gained' ELSE 'grant_option_lost' END"""
-    return (
-        fan_out(concerned, levels, [*ROLE_ID, "regranted"])
-        .groupBy(*PRINCIPAL, *PERMISSION)
-        .agg(
-            F.expr("max(if(holds_now, level_now, 0))").alias("before"),
-            F.expr("max(if(holds_next, level_next, 0))").alias("after"),
-        )
-        .where("before != after")
-        .selectExpr(*PRINCIPAL, *PERMISSION, f"{impact} AS impact")
-    )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantscope.audit import masks
 from grantscope.audit.hierarchy import strict_ancestors
 from grantscope.catalog.grants import observed_grants
 from grantscope.functions.columns import scope_of_target
@@ -22,14 +23,12 @@ def redundant_grants(roles: DataFrame, role_grants: DataFrame) -> DataFrame:
     """The grants that their role inherits with at least the same flag; `covered_by` names the first such ancestor."""
     names = roles.selectExpr(ORG, "role_id AS ancestor_id", "role_name AS covered_by")
     above = match(strict_ancestors(roles), names, [ORG, "ancestor_id"])
-    grants = observed_grants(role_grants).distinct()
-    covers = grants.withColumnsRenamed({"role_id": "ancestor_id", "with_grant": "cover_with_grant"})
-    return (
-        match(match(grants, above, ROLE_ID), covers, [ORG, "ancestor_id", *PERMISSION])
-        .where("cover_with_grant >= with_grant")
-        .groupBy(*ROLE_ID, *PERMISSION, "with_grant")
-        .agg(F.min("covered_by").alias("covered_by"))
-    )
+    grants = masks.with_bit(role_grants).groupBy(*ROLE_ID, *masks.MASK_TARGET).agg(F.bit_or("bit").alias("bits"))
+    cover = masks.implying_held(F.col("bits")).alias("cover")
+    covers = grants.select(ORG, F.col("role_id").alias("ancestor_id"), *masks.MASK_TARGET, cover)
+    paired = match(match(grants, above, ROLE_ID), covers.hint("merge"), [ORG, "ancestor_id", *masks.MASK_TARGET])
+    covered = masks.per_bit(paired.withColumn("bits", F.expr("bits & cover")).where("bits != 0"))
+    return covered.groupBy(*ROLE_ID, *PERMISSION, "with_grant").agg(F.min("covered_by").alias("covered_by"))
 
 
 def duplicate_roles(roles: DataFrame, role_grants: DataFrame) -> DataFrame:

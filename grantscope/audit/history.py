@@ -3,10 +3,12 @@
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.catalog.memberships import observed_memberships
+from grantscope.functions.columns import evaluated_once
+from grantscope.functions.json import read_json
 from grantscope.model import ORG, POLL_ORDER, ROLE_ID, ROLE_NAME
 from grantscope.operators.joins import stack
 from grantscope.operators.ordering import in_sequence
@@ -14,9 +16,11 @@ from grantscope.operators.sets import explode_lists
 from grantscope.operators.skew import hot_keys
 from grantscope.session import materialize
 from grantscope.sources import scans
-from grantscope.sources.responses import conclusive, good, is_gone, latest, of_kind
+from grantscope.sources.responses import GONE, GOOD, documents, judge, latest, of_kind, with_verdict
+from grantscope.sources.schemas import BODIES
 
 LISTING = (ORG, "target")
+LISTED_GRANT = "struct<role_id: string, privilege: string, with_grant: boolean>"
 
 
 def in_poll_order(rows: DataFrame, keys: Sequence[str], hot: DataFrame | None, carry: Sequence[str] = ()) -> DataFrame:
@@ -25,9 +29,19 @@ def in_poll_order(rows: DataFrame, keys: Sequence[str], hot: DataFrame | None, c
 
 
 def grant_listings(responses: DataFrame) -> DataFrame:
-    """The conclusive grants responses, each with the `grants` that it lists."""
-    listings = conclusive(of_kind(responses, "grants"))
-    return listings.select(*LISTING, *POLL_ORDER, scans.listed_grants().alias("grants"))
+    """The good and gone grants responses, each with the `grants` that it lists. A 404 lists none.
+
+    Each grant is JSON text, for `typed_grant` to read. Spark's set operations hash text but compare
+    structs pairwise, which would be quadratic on a long listing.
+    """
+    listings = with_verdict(judge(of_kind(responses, "grants")), GOOD, GONE)
+    grants = F.transform(scans.whole_grants(read_json("body", BODIES["grants"])), lambda grant: F.to_json(grant))
+    return listings.select(*LISTING, *POLL_ORDER, F.coalesce(grants, F.array()).alias("grants"))
+
+
+def typed_grant(text: Column | str) -> Column:
+    """One grant of `grant_listings` as (role_id, privilege, with_grant)."""
+    return F.from_json(text, LISTED_GRANT)
 
 
 def grant_history(responses: DataFrame) -> DataFrame:
@@ -42,9 +56,8 @@ def grant_history(responses: DataFrame) -> DataFrame:
         True: F.array_except("grants", F.coalesce("previous.grants", F.array())),
         False: F.array_except("previous.grants", "grants"),
     }
-    events = explode_lists(polls, turns, "appears", "grant").selectExpr(
-        *LISTING, *POLL_ORDER, "grant.*", "appears", "length - position + 1 AS polls_left"
-    )
+    events = explode_lists(polls, turns, "appears", "text").withColumn("grant", evaluated_once(typed_grant("text")))
+    events = events.selectExpr(*LISTING, *POLL_ORDER, "grant.*", "appears", "length - position + 1 AS polls_left")
     grant = [*LISTING, "role_id", "privilege", "with_grant"]
     periods = in_poll_order(events, grant, hot).groupBy(*grant, F.expr("(position + 1) DIV 2").alias("period"))
     return periods.agg(
@@ -60,11 +73,11 @@ def memberships_as_of(responses: DataFrame, instants: Sequence[datetime]) -> Dat
     moments = sorted({instant if instant.tzinfo else instant.replace(tzinfo=UTC) for instant in instants})
     if not moments:
         raise ValueError("at least one instant is needed")
-    known = conclusive(of_kind(responses, "role").where(F.col("fetched_at") <= F.lit(moments[-1])))
+    known = with_verdict(judge(of_kind(responses, "role").where(F.col("fetched_at") <= moments[-1])), GOOD, GONE)
     candidates = known.withColumn("as_of", F.explode(F.lit(moments))).where("fetched_at <= as_of")
-    documents = latest(candidates, ["as_of", *LISTING]).where(~is_gone())
+    last_seen = documents(latest(candidates, ["as_of", *LISTING]), "role")
     return (
-        observed_memberships(scans.roles(documents, "as_of", "fetched_at"))
+        observed_memberships(scans.roles(last_seen, "as_of", "fetched_at"))
         .groupBy("as_of", *ROLE_NAME, "member_id")
         .agg(F.max("with_admin").alias("with_admin"), F.max("fetched_at").alias("seen_at"))
     )
@@ -72,7 +85,7 @@ def memberships_as_of(responses: DataFrame, instants: Sequence[datetime]) -> Dat
 
 def role_identity_changes(responses: DataFrame) -> DataFrame:
     """The polls at which a role id showed a new name (renamed), or a role name a new id (recreated)."""
-    sightings = scans.roles(good(responses, "role"), *POLL_ORDER).select(*ROLE_ID, "role_name", *POLL_ORDER)
+    sightings = scans.roles(documents(judge(responses), "role"), *POLL_ORDER).drop("children", "role_members")
     sightings = materialize(sightings.where("role_id IS NOT NULL").distinct())
 
     def changes(event: str, stable: Sequence[str], varying: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.catalog.policies import READ_WRITE, SERVICE_PRINCIPAL, SERVICE_SIGNER, TRUST_ACTIONS, statements
-from grantscope.functions.columns import record
+from grantscope.functions.columns import evaluated_once, record
 from grantscope.functions.text import ascii_lower, matches_wildcards
 from grantscope.model import ORG
 
@@ -12,8 +12,7 @@ PROFILE = (ORG, "storage_profile_id")
 
 
 def _with_statements(profiles: DataFrame, policy: str) -> DataFrame:
-    """Add the parsed `statements`. The generator keeps the optimizer from parsing them once per use."""
-    return profiles.withColumn("statements", F.explode(F.array(statements(policy))))
+    return profiles.withColumn("statements", evaluated_once(statements(policy)))
 
 
 def _needed() -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.functions.columns import record
-from grantscope.functions.json import json_object, once, one_or_many
+from grantscope.functions.json import json_object, let, one_or_many
 from grantscope.model import ORG
 
 ACCESS_POLICY_VERSION = "2012-10-17"
@@ -97,7 +97,7 @@ def statements(document: Column | str) -> Column:
     def listed(policy: Column) -> Column:
         return F.when(policy.isNotNull(), F.transform(one_or_many(policy, "$.Statement", "variant"), uniform))
 
-    return once(json_object(document), listed)
+    return let(json_object(document), listed)
 
 
 def policy_actions(documents: DataFrame) -> DataFrame:

@@ -16,6 +16,11 @@ def record(**fields: object) -> Column:
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
 
+def evaluated_once(value: Column) -> Column:
+    """A costly value as a one-row generator, which the optimizer won't copy into everything that uses it."""
+    return F.explode(F.array(value))
+
+
 def as_set(column: Column | str) -> Column:
     """A list taken as a set: sorted, without nulls or repeats, and empty rather than null."""
     elements = F.coalesce(column, F.array())

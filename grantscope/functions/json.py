@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "mismatch"}
 
 
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate a costly `value` a single time, however often `use` mentions it."""
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Within one expression, evaluate a costly `value` a single time, however often `use` mentions it."""
     return F.get(F.transform(F.array(value), use), 0)
 
 
@@ -21,7 +21,7 @@ def is_json(text: Column | str) -> Column:
     """
     envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
     parsed = F.from_json(envelope, "values array<string>, closed boolean", _STRICT)
-    return once(parsed, lambda found: F.coalesce(found["closed"] & (F.size(found["values"]) == 1), F.lit(False)))
+    return let(parsed, lambda found: F.coalesce(found["closed"] & (F.size(found["values"]) == 1), F.lit(False)))
 
 
 def opening(text: Column | str) -> Column:
@@ -37,7 +37,7 @@ def read_json(text: Column | str, schema: str) -> Column:
     """
     parsed = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), f"value {schema}, mismatch string", _STRICT)
     tolerant = F.try_variant_get(F.try_parse_json(text), "$", schema)
-    return once(parsed, lambda found: F.coalesce(F.when(found["mismatch"].isNotNull(), tolerant), found["value"]))
+    return let(parsed, lambda found: F.coalesce(F.when(found["mismatch"].isNotNull(), tolerant), found["value"]))
 
 
 def json_object(text: Column | str) -> Column:

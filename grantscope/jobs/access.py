@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantscope.audit import access, grants
+from grantscope.audit import access, grants, impact
 from grantscope.catalog import grants as catalog_grants
 from grantscope.jobs import inputs
 from grantscope.sources.tables import Source, Tables
@@ -31,7 +31,7 @@ def expand_future_grants(spark: SparkSession, source: Source) -> DataFrame:
 def plan_access_impact(spark: SparkSession, source: Source, *, remove_admins: bool = False) -> DataFrame:
     """Show who would gain or lose which access if the planned grants, memberships and relations were applied."""
     tables = Tables.of(spark, source)
-    return access.access_impact(
+    return impact.access_impact(
         tables.catalog_roles,
         tables.role_credentials,
         tables.role_grants,
@@ -70,7 +70,7 @@ def approx_access_quantiles(
 ) -> DataFrame:
     """Estimate percentiles of the number of permissions per principal, by organization and overall."""
     tables = Tables.of(spark, source)
-    return access.access_quantiles(inputs.held(tables), tables.role_grants, percents)
+    return access.access_quantiles(access.permission_counts(inputs.held(tables), tables.role_grants), percents)
 
 
 def redundant_grants(spark: SparkSession, source: Source) -> DataFrame:

@@ -11,8 +11,7 @@ from grantscope.jobs.publishing import open_version
 from grantscope.model import CREDENTIAL_KINDS, ROLE_NAME
 from grantscope.operators.joins import stack
 from grantscope.session import materialize
-from grantscope.sources import scans, snapshots
-from grantscope.sources.responses import account_for, current, of_kind, quarantine
+from grantscope.sources import responses, scans, snapshots
 from grantscope.sources.schemas import OBSERVED_TABLES
 from grantscope.sources.tables import Source, Tables
 from grantscope.sources.versions import Version
@@ -42,19 +41,23 @@ _EXPORT_TABLES: dict[str, tuple[tuple[str, ...], Scan]] = {
 }
 
 
-def _load(tables: Tables, target: str | None, *names: str, with_quarantine: bool = False) -> Version:
+def _load(tables: Tables, target: str | None, *names: str, accounted: bool = False) -> Version:
     """Publish the named tables from the current responses of their kinds, with the findings on those."""
-    responses = of_kind(tables.api_responses, *sorted({kind for name in names for kind in _EXPORT_TABLES[name][0]}))
-    documents, quarantined = materialize(current(responses)), quarantine(responses)
-    outputs = {name: _EXPORT_TABLES[name][1](documents) for name in names}
-    if with_quarantine:
-        outputs["quarantine"] = quarantined = materialize(quarantined)
+    kinds = sorted({kind for name in names for kind in _EXPORT_TABLES[name][0]})
+    judged = responses.judge(responses.of_kind(tables.api_responses, *kinds))
+    sifted = materialize(responses.sift(judged))
+    documents, quarantine = responses.documents(sifted, *kinds), responses.quarantine(sifted)
+    if len(names) > 1:
+        documents = materialize(documents)
 
-    problems = [scans.malformed_findings(quarantined)]
+    outputs = {name: _EXPORT_TABLES[name][1](documents) for name in names}
+    problems = [scans.malformed_findings(quarantine)]
     if "databases" in names:
         problems.append(scans.location_findings(outputs["databases"]))
     if "grants" in names:
         problems.append(scans.partial_grant_findings(documents))
+    if accounted:
+        outputs.update(quarantine=quarantine, accounting=responses.account_for(judged))
     with open_version(tables, target, "ingest", outputs=sorted(outputs)) as version:
         version.write(findings=stack(*problems), **outputs)
     return version
@@ -63,12 +66,10 @@ def _load(tables: Tables, target: str | None, *names: str, with_quarantine: bool
 def ingest_catalog_export(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load all current responses into nine typed tables, and account for every response.
 
-    Also writes `quarantine` and `findings`. Returns, per organization and kind, how many responses
-    were loaded, gone, superseded, malformed or failed.
+    Also writes `quarantine`, `findings` and the `accounting` that it returns: per organization and kind,
+    how many responses were loaded, gone, superseded, malformed or failed.
     """
-    tables = Tables.of(spark, source)
-    _load(tables, target, *_EXPORT_TABLES, with_quarantine=True)
-    return account_for(tables.api_responses)
+    return _load(Tables.of(spark, source), target, *_EXPORT_TABLES, accounted=True).read("accounting")
 
 
 def scan_storage_profiles(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

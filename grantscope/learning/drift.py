@@ -26,13 +26,13 @@ _MAX_ITERATIONS = 25
 
 def labelled_grants(grant_sets: DataFrame, role_grants: DataFrame, databases: DataFrame) -> DataFrame:
     """The complete recorded rows with the label `drifted`, and `features` that don't look at the observed grants."""
-    plain, grantable = (as_set(name) for name in PRIVILEGE_LISTS.values())
+    sets = dict(zip(("plain", "grantable"), map(as_set, PRIVILEGE_LISTS.values()), strict=True))
     traits = {
-        "shape": F.concat_ws("/", "scope", F.size(plain), F.size(grantable)),
-        "content": F.concat_ws("/", "scope", joined(plain), joined(grantable)),
-        "coverage": F.concat_ws("/", "scope", joined(as_set(F.concat(plain, grantable)))),
+        "shape": F.concat_ws("/", "scope", *map(F.size, sets)),
+        "content": F.concat_ws("/", "scope", *map(joined, sets)),
+        "coverage": F.concat_ws("/", "scope", joined(F.sort_array(F.array_union(*sets)))),
     }
-    rows = refresh_grant_sets(grant_sets.withColumns(traits), role_grants)
+    rows = refresh_grant_sets(grant_sets.withColumns(sets), role_grants).withColumns(traits)
     stages = databases.select(ORG, "database_id", name_suffix("database_name").alias("stage"))
     rows = match(rows, stages, [ORG, "database_id"], "left")
     hasher = FeatureHasher(inputCols=[ORG, "stage", *traits], outputCol="features", numFeatures=_FEATURE_SLOTS)

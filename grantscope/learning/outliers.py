@@ -63,7 +63,7 @@ def score_grants(roles: DataFrame, role_grants: DataFrame, databases: DataFrame)
     )
     surprises = match(surprises, roles.select(*ROLE_ID, "role_name"), ROLE_ID)
 
-    scored = match(grants, surprises, [*_ROLE_SCOPE, "privilege"])
+    scored = match(grants, surprises, [*_ROLE_SCOPE, "privilege"], "left")
     scored = match(scored, databases.select(*GRANT_TARGET, "database_name"), GRANT_TARGET, "left")
     scored = scored.withColumn("option_bits", F.expr("if(with_grant, option_bits, 0)"))
     in_production = F.isnull("database_id") | name_suffix("database_name").eqNullSafe(_PRODUCTION_SUFFIX)

@@ -73,8 +73,12 @@ def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame
 
 def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join over all shuffle partitions, which Spark would merge if the input is small, whatever the output."""
-    partitions = _partitions(left)
-    return left.repartition(partitions, *keys).join(right.repartition(partitions, *keys), list(keys))
+    return spread(left, *keys).hint("merge").join(spread(right, *keys), list(keys))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash rows over all shuffle partitions, before a step that multiplies them."""
+    return rows.repartition(_partitions(rows), *keys)
 
 
 def _partitions(rows: DataFrame) -> int:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantscope.operators.joins import match
+from grantscope.session import materialize
 
 _SALTS = 256
 
@@ -64,6 +65,7 @@ def in_sequence(
     if hot is None:
         return lined_up(rows, keys)
 
+    rows = materialize(rows)
     stretch_key = [*keys, "_stretch"]
     cut = match(rows, hot, hot.columns, "left_semi").withColumn("_stretch", stretch)
     stretches = Window.partitionBy(*keys).orderBy("_stretch")

@@ -43,25 +43,31 @@ def equal_sets(elements: DataFrame, by: Sequence[str], owner: str, item: Sequenc
     return match(prints, groups, group).drop("fingerprint")
 
 
-def union_sizes(owners: DataFrame, elements: DataFrame, on: Sequence[str], per: Sequence[str]) -> DataFrame:
-    """Count exactly the distinct elements in the union of the sets that each owner has.
+def union_sizes(
+    owners: DataFrame, elements: DataFrame, on: Sequence[str], owner: Sequence[str], sizes: Mapping[str, int]
+) -> DataFrame:
+    """Count exactly the distinct elements in the union of the sets that each `owner` has.
 
-    `on` names a set in both inputs. The other columns of `elements` make up an element, and `per`
-    lists the owner's columns plus any element columns to count by. Returns `per` and `size`.
+    `on` names a set in both inputs. A row of `elements` holds one element for each bit in its `bits`,
+    and its other columns say which. `sizes` maps each result column to the mask of the bits it counts.
 
     A large set with many owners would be expanded once for each of them. Instead, owners with the
-    same large sets share one union of those, and only their small sets are expanded and checked
-    against it. Both inputs are read more than once.
+    same large sets share one union of those, their core, and only their small sets are expanded and
+    checked against it. Both inputs are read more than once.
     """
-    owner = [name for name in per if name in owners.columns]
-    item = [name for name in elements.columns if name not in on]
-    breakdown = [name for name in per if name in item]
+    item = [name for name in elements.columns if name not in (*on, "bits")]
+
+    def united(rows: DataFrame, *per: str) -> DataFrame:
+        return rows.groupBy(*per, *item).agg(F.bit_or("bits").alias("bits"))
+
+    def counted(rows: DataFrame, *per: str) -> DataFrame:
+        return rows.groupBy(*per).agg(*(F.expr(f"sum(bit_count(bits & {sizes[name]})) AS {name}") for name in sizes))
 
     hot = hot_join_keys(owners, elements, on)
     if hot is None:
-        return _sizes(spread_join(owners, elements, on).select(*owner, *item).distinct(), per)
+        return counted(united(spread_join(owners, elements, on), *owner), *owner)
 
-    # An owner's core is its share of the hot keys, so the collected list is bounded like they are.
+    # A core is a part of the hot keys, so the collected list is bounded like they are.
     cores = materialize(
         match(owners, hot, on, "left_semi")
         .groupBy(*owner)
@@ -69,16 +75,17 @@ def union_sizes(owners: DataFrame, elements: DataFrame, on: Sequence[str], per:
         .withColumn("_core", F.unhex(F.sha2(F.to_json("_sets"), 256)))
     )
     core_sets = cores.select("_core", "_sets").distinct().select("_core", F.inline("_sets"))
-    hot_elements = match(elements, hot, on, "left_semi")
-    in_core = materialize(fan_out(core_sets, hot_elements, on).select("_core", *item).distinct())
+    in_core = materialize(united(fan_out(core_sets, match(elements, hot, on, "left_semi"), on), "_core"))
     cores = cores.drop("_sets")
 
     small_sets = match(match(owners, hot, on, "left_anti"), cores, owner, "left")
-    expanded = spread_join(small_sets, match(elements, hot, on, "left_anti"), on)
-    beyond_core = match(expanded, in_core, ["_core", *item], "left_anti").select(*owner, *item).distinct()
-    parts = stack(_sizes(beyond_core, per), match(cores, _sizes(in_core, ["_core", *breakdown]), ["_core"]))
-    return parts.groupBy(*per).agg(F.sum("size").alias("size"))
-
-
-def _sizes(rows: DataFrame, per: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*per).agg(F.count("*").alias("size"))
+    small_elements = match(elements, hot, on, "left_anti")
+    with_core = spread_join(small_sets.where("_core IS NOT NULL"), small_elements, on)
+    beyond_core = (
+        match(with_core, in_core.withColumnRenamed("bits", "_core_bits"), ["_core", *item], "left")
+        .withColumn("bits", F.expr("bits & ~coalesce(_core_bits, 0)"))
+        .where("bits != 0")
+    )
+    rest = stack(beyond_core, spread_join(small_sets.where("_core IS NULL"), small_elements, on))
+    parts = stack(counted(united(rest, *owner), *owner), match(cores, counted(in_core, "_core"), ["_core"]))
+    return parts.groupBy(*owner).agg(*(F.sum(name).alias(name) for name in sizes))

@@ -6,7 +6,7 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.operators.joins import fan_out, match
+from grantscope.operators.joins import fan_out, match, spread, spread_join
 from grantscope.operators.ordering import in_sequence
 from grantscope.operators.sets import equal_sets
 from grantscope.operators.skew import hot_keys
@@ -85,19 +85,20 @@ def near_texts(probes: DataFrame, entries: DataFrame, by: Sequence[str]) -> Data
 
     An entry is cut into segments. Two edits touch at most two of them, so the three stretches around
     those two occur unchanged in the probe: one at its start, one at its end, and one in between,
-    slightly shifted. Signatures hash all three, which keeps a shared ending from pairing everything.
+    slightly shifted. A signature hashes all three, so only distinct texts that agree on three quarters
+    of their length share one. A common ending, such as a domain, is not enough.
     """
     holes = _inline_constants(("first", "second"), list(combinations(range(_SEGMENTS), 2)))
     steps = range(-MAX_EDITS, MAX_EDITS + 1)
     shifts = [(early, early + late) for early, late in product(steps, steps) if abs(early) + abs(late) <= MAX_EDITS]
 
     def signed(texts: DataFrame, text: str, shifts: Sequence[tuple[int, int]]) -> DataFrame:
-        texts = materialize(texts.select(*by, text).distinct()).withColumn("own_length", F.length(text))
+        texts = spread(texts.select(*by, text).distinct(), text).withColumn("own_length", F.length(text))
         variants = texts.select("*", _inline_constants(("shift", "growth"), shifts))
         variants = variants.withColumn("entry_length", F.expr("own_length - growth")).where("entry_length >= 0")
         return variants.select("*", holes).select(*by, text, _signature(text).alias("signature"))
 
-    candidates = fan_out(signed(probes, "probe", shifts), signed(entries, "entry", [(0, 0)]), [*by, "signature"])
+    candidates = spread_join(signed(probes, "probe", shifts), signed(entries, "entry", [(0, 0)]), [*by, "signature"])
     candidates = candidates.drop("signature").distinct()
     return candidates.withColumn("distance", F.levenshtein("probe", "entry", MAX_EDITS)).where("distance >= 0")
 

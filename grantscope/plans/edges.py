@@ -12,7 +12,7 @@ from grantscope.findings import findings
 from grantscope.functions.columns import on_side
 from grantscope.model import ADDRESS, DESIRED, EDGE, RECORDED
 from grantscope.operators.changes import action_and_phase, diff, presence
-from grantscope.operators.joins import having, lacking, stack
+from grantscope.operators.joins import lacking, marked, stack
 from grantscope.plans.plan import next_state
 
 
@@ -50,8 +50,8 @@ class EdgePlan:
         return _Sides.of(self.declared_objects)
 
     @cached_property
-    def _unobserved(self) -> DataFrame:
-        return lacking(self._sides.recorded, observed_edges(self.roles), EDGE)
+    def _recorded(self) -> DataFrame:
+        return marked(self._sides.recorded, observed_edges(self.roles), EDGE, "observed")
 
     @cached_property
     def changes(self) -> DataFrame:
@@ -64,14 +64,14 @@ class EdgePlan:
     def findings(self) -> DataFrame:
         return stack(
             missing_attributes(stack(self._sides.unnamed, self._sides.recorded)),
-            findings(self._unobserved.where(has_both_ends()), "edge_missing", value=edge_id()),
+            findings(self._recorded.where(has_both_ends() & ~F.col("observed")), "edge_missing", value=edge_id()),
         ).distinct()
 
     @cached_property
     def state(self) -> DataFrame:
-        sides = self._sides
-        kept = stack(sides.desired, self._unobserved, having(sides.recorded, sides.unnamed, ADDRESS))
-        return next_state(kept.select(*self.declared_objects.columns))
+        rows = stack(self._sides.desired, self._sides.unnamed, self._recorded)
+        columns = self.declared_objects.columns
+        return next_state(rows, columns, identified=has_both_ends(), held_back=F.expr("observed IS FALSE"))
 
 
 def diff_role_edges(declared_objects: DataFrame) -> DataFrame:

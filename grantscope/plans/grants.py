@@ -115,9 +115,7 @@ class GrantPlan:
     @cached_property
     def state(self) -> DataFrame:
         rows = marked(self._rows, self._invalid, _SCOPED_KEY, "skipped")
-        rows = marked(rows, self._unkeyed, _SCOPED_ADDRESS, "unkeyed")
-        planned = is_complete() & F.expr("NOT (skipped OR unkeyed)")
-        return next_state(rows.where(planned == on_side(DESIRED)).select(*self.grant_sets.columns))
+        return next_state(rows, self.grant_sets.columns, identified=is_complete(), held_back=F.col("skipped"))
 
 
 def diff_grants(grant_sets: DataFrame) -> DataFrame:

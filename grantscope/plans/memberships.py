@@ -111,11 +111,10 @@ class MembershipPlan:
 
     @cached_property
     def state(self) -> DataFrame:
-        rows = marked(self.membership_sets.where(on_side(DESIRED, RECORDED)), self._skipped, ROLE_NAME, "skipped")
-        rows = marked(rows, _unnamed(self.membership_sets), ADDRESS, "unnamed")
-        planned = F.expr("role_name IS NOT NULL AND NOT (skipped OR unnamed)")
-        kept = rows.where(planned == on_side(DESIRED)).select(*self.membership_sets.columns)
-        return next_state(self._without_unknown_people(kept))
+        rows = self._without_unknown_people(self.membership_sets.where(on_side(DESIRED, RECORDED)))
+        rows = marked(rows, self._skipped, ROLE_NAME, "skipped")
+        columns = self.membership_sets.columns
+        return next_state(rows, columns, identified=F.isnotnull("role_name"), held_back=F.col("skipped"))
 
     def _without_unknown_people(self, rows: DataFrame) -> DataFrame:
         """Take from desired rows the e-mails that could not be added, so that the state doesn't claim them.

@@ -1,12 +1,13 @@
 """What every planner offers."""
 
+from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grantscope.functions.columns import on_side
 from grantscope.model import ADDRESS, DESIRED, RECORDED, SIDES
-from grantscope.operators.ordering import first_per_key
 
 
 class Plan(Protocol):
@@ -25,10 +26,21 @@ class Plan(Protocol):
         """The declared rows to record once the changes are made."""
 
 
-def next_state(candidates: DataFrame) -> DataFrame:
-    """One state row per address, from the desired rows that were planned and the old rows that were held back.
+def next_state(rows: DataFrame, columns: Sequence[str], *, identified: Column, held_back: Column) -> DataFrame:
+    """The row to record for each address, if any, from its rows on all sides.
 
-    A desired row becomes the recorded one. Where there is none, the newest old row stays as it is.
+    `identified` says whether a row names its subject in full, and `held_back` whether the plan leaves
+    that subject alone. A desired row that was planned is recorded. Otherwise the newest old row stays,
+    unless the plan removes what it stood for.
     """
-    newest = first_per_key(candidates, ADDRESS, [F.array_position(F.lit(list(SIDES)), F.col("side"))])
-    return newest.replace(DESIRED, RECORDED, subset=["side"])
+    row = F.struct(*columns, identified.alias("_identified"), (identified & ~held_back).alias("_planned"))
+    desired, recorded, legacy = (F.first(F.when(on_side(side), row), ignorenulls=True) for side in SIDES)
+    chosen = "CASE WHEN desired._planned THEN desired WHEN NOT desired._identified OR NOT old._planned THEN old END"
+    return (
+        rows.groupBy(*ADDRESS)
+        .agg(desired.alias("desired"), F.coalesce(recorded, legacy).alias("old"))
+        .selectExpr(f"{chosen} AS chosen")
+        .where("chosen IS NOT NULL")
+        .select(*(f"chosen.{column}" for column in columns))
+        .replace(DESIRED, RECORDED, subset=["side"])
+    )

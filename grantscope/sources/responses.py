@@ -1,63 +1,61 @@
-"""Sort exported service responses into good, gone, malformed and failed, and find the current ones."""
+"""Sort exported service responses into good, gone, malformed and failed, and find the current ones.
+
+Everything starts with `judge`. The other functions take its result.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantscope.functions.columns import evaluated_once, record
 from grantscope.functions.json import is_json, opening, read_json
-from grantscope.model import ORG, POLL_ORDER, POLLED_OBJECT
+from grantscope.model import CREDENTIAL_KINDS, ORG, POLL_ORDER, POLLED_OBJECT
 from grantscope.operators.ordering import first_per_key
-from grantscope.sources.schemas import BODIES, LISTING_KINDS
+from grantscope.sources.schemas import BODIES, CREDENTIAL_BODY, LISTING_KINDS
 
 GOOD, MALFORMED, GONE, FAILED = VERDICTS = ("good", "malformed", "gone", "failed")
 
 
-def _succeeded() -> Column:
-    return F.expr("status BETWEEN 200 AND 299")
-
-
-def _is_listing() -> Column:
-    return F.col("kind").isin(*LISTING_KINDS)
-
-
-def is_gone() -> Column:
-    """Whether the service says that the object doesn't exist."""
-    return F.expr("status = 404")
-
-
-def is_good() -> Column:
-    """Whether the request succeeded with valid JSON: an array for listings, an object for the other kinds."""
-    return _succeeded() & opening("body").eqNullSafe(F.when(_is_listing(), "[").otherwise("{")) & is_json("body")
-
-
-def verdict() -> Column:
-    """One of `VERDICTS`."""
-    return F.when(is_gone(), GONE).when(is_good(), GOOD).when(_succeeded(), MALFORMED).otherwise(FAILED)
-
-
-def entries() -> Column:
-    """How many objects a conclusive response holds."""
-    return F.when(is_gone(), 0).when(_is_listing(), F.json_array_length("body")).otherwise(1).cast("long")
-
+def of_kind(responses: DataFrame, *kinds: str) -> DataFrame:
+    return responses.where(F.col("kind").isin(*kinds))
 
-def document(kind: str) -> Column:
-    """The body of a good response of `kind`, typed."""
-    return read_json("body", BODIES[kind])
 
+def with_verdict(judged: DataFrame, *verdicts: str) -> DataFrame:
+    return judged.where(F.col("verdict").isin(*verdicts))
 
-def of_kind(responses: DataFrame, *kinds: str) -> DataFrame:
-    return responses.where(F.col("kind").isin(*kinds))
 
+def judge(responses: DataFrame) -> DataFrame:
+    """Add each response's `verdict`, the `reason` if it is malformed, and its number of `entries`.
 
-def good(responses: DataFrame, kind: str) -> DataFrame:
-    """The good responses of one kind. Bodies of other kinds are not looked at."""
-    return of_kind(responses, kind).where(is_good())
+    A response is good if it succeeded with valid JSON: an array for listings, an object for the other
+    kinds. Only good responses keep their body, and a credential's is cut down to the fields that are
+    known to be safe. No secret gets past this step, not even into a shuffle or a checkpoint.
+    """
+    is_listing = F.col("kind").isin(*LISTING_KINDS)
+    reason = (
+        F.when(F.expr("status NOT BETWEEN 200 AND 299"), None)
+        .when(F.isnull("body"), "null_body")
+        .when(opening("body") == "", "empty_body")
+        .when(~is_json("body"), "invalid_json")
+        .when(opening("body") != F.when(is_listing, "[").otherwise("{"), "wrong_shape")
+    )
+    verdict = f"""CASE WHEN status = 404 THEN '{GONE}' WHEN status NOT BETWEEN 200 AND 299 THEN '{FAILED}'
+                       WHEN reason IS NULL THEN '{GOOD}' ELSE '{MALFORMED}' END"""
+    is_bad = F.col("verdict") != GOOD
+    scrubbed = F.to_json(read_json("body", CREDENTIAL_BODY))
+    derived = {
+        "entries": F.when(is_bad, 0).when(is_listing, F.json_array_length("body")).otherwise(1).cast("long"),
+        "body": F.when(is_bad, None).when(F.col("kind").isin(*CREDENTIAL_KINDS), scrubbed).otherwise(F.col("body")),
+    }
+    reasoned = responses.withColumn("reason", evaluated_once(reason))
+    return reasoned.withColumn("verdict", F.expr(verdict)).withColumns(derived)
 
 
-def conclusive(responses: DataFrame) -> DataFrame:
-    """The responses that say something about their object: that it is gone, or what it is like."""
-    return responses.where(is_gone() | is_good())
+def documents(judged: DataFrame, *kinds: str) -> DataFrame:
+    """The good responses of some kinds, with the body typed in the field of `document` named after its kind."""
+    typed = record(**{kind: F.when(F.col("kind") == kind, read_json("body", BODIES[kind])) for kind in kinds})
+    return with_verdict(of_kind(judged, *kinds), GOOD).withColumn("document", evaluated_once(typed)).drop("body")
 
 
 def latest(responses: DataFrame, keys: Sequence[str] = POLLED_OBJECT) -> DataFrame:
@@ -65,38 +63,24 @@ def latest(responses: DataFrame, keys: Sequence[str] = POLLED_OBJECT) -> DataFra
     return first_per_key(responses, keys, [F.desc(column) for column in POLL_ORDER])
 
 
-def current(responses: DataFrame) -> DataFrame:
-    """The last conclusive response of each polled object, unless that says it is gone."""
-    return latest(conclusive(responses)).where(~is_gone())
-
+def sift(judged: DataFrame) -> DataFrame:
+    """Keep, in one pass, each object's last response that is good or gone, and every malformed response once."""
+    rows = with_verdict(judged, GOOD, GONE, MALFORMED).withColumn("_apart", F.expr("if(reason IS NULL, NULL, seq)"))
+    return latest(rows, [*POLLED_OBJECT, "_apart"]).drop("_apart")
 
-def quarantine(responses: DataFrame) -> DataFrame:
-    """One row per malformed response, with the `reason`.
 
-    The body stays behind, as a secret can't be reliably cut from broken text. `seq` leads back to it.
-    """
-    reason = (
-        F.when(F.isnull("body"), "null_body")
-        .when(opening("body") == "", "empty_body")
-        .when(is_json("body"), "wrong_shape")
-        .otherwise("invalid_json")
-    )
-    malformed = responses.where(_succeeded() & ~is_good())
-    return malformed.select(
-        "seq", *POLLED_OBJECT, "fetched_at", reason.alias("reason"), F.length("body").alias("body_length")
-    ).distinct()
+def quarantine(sifted: DataFrame) -> DataFrame:
+    """The malformed responses. A secret can't be reliably cut from broken text, so only `seq` leads to the body."""
+    return with_verdict(sifted, MALFORMED).select("seq", *POLLED_OBJECT, "fetched_at", "reason")
 
 
-def account_for(responses: DataFrame) -> DataFrame:
+def account_for(judged: DataFrame) -> DataFrame:
     """Count the distinct responses per organization, kind and `outcome`, and the `entries` that were loaded.
 
-    An object's last conclusive response is loaded or gone, and its earlier ones are superseded.
+    An object's last good or gone response is loaded or gone, and its earlier ones are superseded.
     """
-    judged = responses.withColumn("verdict", verdict())
-    judged = judged.select(
-        *POLLED_OBJECT, *POLL_ORDER, "verdict", F.when(F.col("verdict") == GOOD, entries()).alias("entries")
-    ).distinct()
-    per_object = judged.groupBy(*POLLED_OBJECT).agg(
+    distinct = judged.select(*POLLED_OBJECT, *POLL_ORDER, "verdict", "entries").distinct()
+    per_object = distinct.groupBy(*POLLED_OBJECT).agg(
         *(F.count_if(F.col("verdict") == name).alias(name) for name in VERDICTS),
         F.max(F.when(F.col("verdict").isin(GOOD, GONE), F.struct(*POLL_ORDER, "verdict", "entries"))).alias("last"),
     )
@@ -104,7 +88,7 @@ def account_for(responses: DataFrame) -> DataFrame:
         'failed', failed, 0L,
         'malformed', malformed, 0L,
         'superseded', good + gone - 1, 0L,
-        if(last.verdict = '{GOOD}', 'loaded', 'gone'), least(good + gone, 1), coalesce(last.entries, 0))""")
+        if(last.verdict = '{GOOD}', 'loaded', 'gone'), least(good + gone, 1), last.entries)""")
     return (
         per_object.select(ORG, "kind", outcomes.alias("outcome", "responses", "entries"))
         .where("responses > 0")

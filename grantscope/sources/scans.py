@@ -1,28 +1,28 @@
-"""Turn good responses into typed rows. Each function picks its own kind from the responses it is given."""
+"""Turn typed documents into rows. Each function picks its own kind from the result of `responses.documents`."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.findings import findings
-from grantscope.functions.columns import flag, scope_of_target
+from grantscope.functions.columns import flag, record, scope_of_target
 from grantscope.model import CREDENTIAL_KINDS, GRANT, GRANT_TARGET, ORG
-from grantscope.sources.responses import document, is_gone, of_kind
+from grantscope.sources.responses import of_kind
 
 
-def _documents(responses: DataFrame, *kinds: str) -> DataFrame:
-    """Replace `body` by the typed `document`. The generator keeps the optimizer from parsing it once per use."""
-    return of_kind(responses, *kinds).withColumn("document", F.explode(F.array(document(kinds[0])))).drop("body")
+def _only(documents: DataFrame, *kinds: str) -> DataFrame:
+    """The documents of kinds that share a shape, with that shape as `document`."""
+    return of_kind(documents, *kinds).withColumn("document", F.coalesce(*(f"document.{kind}" for kind in kinds)))
 
 
-def _listing(responses: DataFrame, kind: str) -> DataFrame:
-    """One row per `element` of each body, with its index as `pos`."""
-    elements = _documents(responses, kind).select("*", F.posexplode("document").alias("pos", "element"))
+def _listing(documents: DataFrame, kind: str) -> DataFrame:
+    """One row per `element` of each listing, with its index as `pos`."""
+    elements = _only(documents, kind).select("*", F.posexplode("document").alias("pos", "element"))
     return elements.withColumn("pos", F.col("pos").cast("long")).drop("document")
 
 
-def warehouses(responses: DataFrame) -> DataFrame:
+def warehouses(documents: DataFrame) -> DataFrame:
     """Warehouse listings, in order within each page."""
-    return _listing(responses, "warehouses").selectExpr(
+    return _listing(documents, "warehouses").selectExpr(
         ORG,
         "target AS page",
         "pos",
@@ -33,16 +33,16 @@ def warehouses(responses: DataFrame) -> DataFrame:
     )
 
 
-def members(responses: DataFrame) -> DataFrame:
+def members(documents: DataFrame) -> DataFrame:
     """Member listings, in order within each page."""
-    return _listing(responses, "members").selectExpr(
+    return _listing(documents, "members").selectExpr(
         ORG, "target AS page", "pos", "element.id AS member_id", "element.email"
     )
 
 
-def databases(responses: DataFrame) -> DataFrame:
+def databases(documents: DataFrame) -> DataFrame:
     """Databases, named by their namespace levels with dots between."""
-    return _documents(responses, "database").selectExpr(
+    return _only(documents, "database").selectExpr(
         ORG,
         "target AS database_id",
         "warehouse_id",
@@ -52,18 +52,18 @@ def databases(responses: DataFrame) -> DataFrame:
     )
 
 
-def storage_profiles(responses: DataFrame) -> DataFrame:
+def storage_profiles(documents: DataFrame) -> DataFrame:
     """Storage profiles. Their identity comes from the request, whatever the body claims."""
     fields = ("account_id", "region", "bucket", "role_arn", "external_id")
-    return _documents(responses, "storage_profile").selectExpr(
+    return _only(documents, "storage_profile").selectExpr(
         ORG, "target AS storage_profile_id", *(f"document.{field}" for field in fields)
     )
 
 
-def credentials(responses: DataFrame) -> DataFrame:
+def credentials(documents: DataFrame) -> DataFrame:
     """Service accounts and cloud role mappings. An unnamed mapping is named after what it connects."""
     arn = F.when(F.col("kind") == "iam_role_mapping", F.col("document.aws_role_arn"))
-    return _documents(responses, *CREDENTIAL_KINDS).select(
+    return _only(documents, *CREDENTIAL_KINDS).select(
         ORG,
         "kind",
         F.col("target").alias("credential_id"),
@@ -73,14 +73,15 @@ def credentials(responses: DataFrame) -> DataFrame:
     )
 
 
-def roles(responses: DataFrame, *keep: str) -> DataFrame:
+def roles(documents: DataFrame, *keep: str) -> DataFrame:
     """Role documents in the shape of catalog_roles: direct children and own members only."""
-    return _documents(responses, "role").selectExpr(
+    entry = "struct(member.id AS member_id, member.email, member.withAdmin AS with_admin)"
+    return _only(documents, "role").selectExpr(
         "document.id AS role_id",
         ORG,
         "target AS role_name",
         "document.children.name AS children",
-        "transform(document.members, m -> struct(m.id AS member_id, m.email, m.withAdmin AS with_admin)) role_members",
+        f"transform(document.members, member -> {entry}) AS role_members",
         *keep,
     )
 
@@ -89,34 +90,31 @@ def _is_whole_grant(element: Column) -> Column:
     return element["role"]["id"].isNotNull() & element["privilege"].isNotNull()
 
 
-def _whole_grants(listing: Column) -> Column:
-    """The (role_id, privilege, with_grant) of the usable elements of a typed grant listing."""
+def whole_grants(listing: Column | str) -> Column:
+    """The (role_id, privilege, with_grant) of the usable elements of a typed grant listing, repeats included."""
 
     def grant(element: Column) -> Column:
-        return F.struct(
-            element["role"]["id"].alias("role_id"),
-            element["privilege"].alias("privilege"),
-            flag(element["withGrant"]).alias("with_grant"),
-        )
+        with_grant = flag(element["withGrant"])
+        return record(role_id=element["role"]["id"], privilege=element["privilege"], with_grant=with_grant)
 
     return F.transform(F.filter(listing, _is_whole_grant), grant)
 
 
-def listed_grants() -> Column:
-    """The (role_id, privilege, with_grant) that a conclusive grants response lists, repeats included."""
-    return F.when(is_gone(), F.array()).otherwise(_whole_grants(document("grants")))
+def with_grant_target(responses: DataFrame) -> DataFrame:
+    """Add the `database_id` that a grants response is about; it is null if the target is the warehouse itself."""
+    return responses.withColumn("database_id", F.nullif("target", "warehouse_id"))
 
 
-def grants(responses: DataFrame) -> DataFrame:
-    """Distinct grants. A listing whose target is its own warehouse has warehouse scope."""
-    listed = _documents(responses, "grants").withColumn("database_id", F.nullif("target", "warehouse_id"))
-    listed = listed.select(*GRANT_TARGET, F.inline(_whole_grants(F.col("document")))).distinct()
+def grants(documents: DataFrame) -> DataFrame:
+    """The distinct grants of each listing."""
+    listings = with_grant_target(_only(documents, "grants"))
+    listed = listings.select(*GRANT_TARGET, F.inline(whole_grants("document"))).distinct()
     return listed.select(ORG, scope_of_target().alias("scope"), *GRANT[1:])
 
 
-def partial_grant_findings(responses: DataFrame) -> DataFrame:
+def partial_grant_findings(documents: DataFrame) -> DataFrame:
     """A finding for each listed grant without a role id or a privilege; the value is its index."""
-    partial = _listing(responses, "grants").where(~_is_whole_grant(F.col("element")))
+    partial = _listing(documents, "grants").where(~_is_whole_grant(F.col("element")))
     attribute = F.when(F.isnull("element.role.id"), "role.id").otherwise("privilege")
     return findings(partial, "incomplete_grant", subject="target", attribute=attribute, value="pos")
 

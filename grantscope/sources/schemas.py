@@ -48,7 +48,7 @@ TABLES = {
 }
 
 # Only these fields are ever read from a body. Leaving the credential secret out here keeps it out of every output.
-_CREDENTIAL_BODY = "struct<credential_id: string, name: string, role_id: string, aws_role_arn: string>"
+CREDENTIAL_BODY = "struct<credential_id: string, name: string, role_id: string, aws_role_arn: string>"
 BODIES = {
     "warehouses": "array<struct<id: string, name: string, region: string, storage_profile_id: string>>",
     "members": "array<struct<id: string, email: string>>",
@@ -60,8 +60,8 @@ BODIES = {
     "storage_profile": """struct<
         storage_profile_id: string, organization_id: string, account_id: string, region: string, bucket: string,
         role_arn: string, external_id: string>""",
-    "service_account": _CREDENTIAL_BODY,
-    "iam_role_mapping": _CREDENTIAL_BODY,
+    "service_account": CREDENTIAL_BODY,
+    "iam_role_mapping": CREDENTIAL_BODY,
 }
 LISTING_KINDS = tuple(kind for kind, schema in BODIES.items() if schema.startswith("array"))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.audit.history import LISTING, grant_listings, in_poll_order
+from grantscope.audit.history import LISTED_GRANT, LISTING, grant_listings, in_poll_order, typed_grant
 from grantscope.catalog.grants import complete_sets, explode_grants
 from grantscope.catalog.memberships import observed_memberships
 from grantscope.model import ADD, DESIRED, POLL_ORDER, REMOVE, ROLE_NAME
@@ -13,12 +13,11 @@ from grantscope.operators.sets import explode_lists
 from grantscope.operators.skew import hot_keys
 from grantscope.session import materialize
 from grantscope.sources import scans
-from grantscope.sources.responses import good
+from grantscope.sources.responses import documents, judge
 from grantscope.streaming.store import StoredTable, StreamStore
 
 _RESPONSE = (*LISTING, "seq", "fetched_at")
 _RESPONSE_SCHEMA = "organization_id string, target string, seq bigint, fetched_at timestamp"
-_GRANTS_SCHEMA = "array<struct<role_id: string, privilege: string, with_grant: boolean>>"
 _ROLE_MEMBER = (*ROLE_NAME, "member_id")
 
 
@@ -36,10 +35,10 @@ class GrantChanges:
 
     needs_distinct = True
     tables = {
-        "listings": StoredTable(f"{_RESPONSE_SCHEMA}, grants {_GRANTS_SCHEMA}"),
+        "listings": StoredTable(f"{_RESPONSE_SCHEMA}, grants array<string>"),
         "feed": StoredTable(
             f"""{_RESPONSE_SCHEMA}, compared_with struct<fetched_at: timestamp, seq: bigint>,
-            added {_GRANTS_SCHEMA}, removed {_GRANTS_SCHEMA}""",
+            added array<{LISTED_GRANT}>, removed array<{LISTED_GRANT}>""",
             _closest_comparison,
         ),
     }
@@ -64,8 +63,8 @@ class GrantChanges:
         feed = match(pairs, before, ["seq_before"]).select(
             *_RESPONSE,
             "compared_with",
-            F.array_except("grants", "grants_before").alias("added"),
-            F.array_except("grants_before", "grants").alias("removed"),
+            F.transform(F.array_except("grants", "grants_before"), typed_grant).alias("added"),
+            F.transform(F.array_except("grants_before", "grants"), typed_grant).alias("removed"),
         )
         return {"listings": batch, "feed": feed}
 
@@ -89,7 +88,8 @@ class DriftAlerts:
         self.wanted = materialize(rows.groupBy(*LISTING, "role_id").agg(_privilege_set().alias("wanted")))
 
     def prepare(self, responses: DataFrame) -> DataFrame:
-        return good(responses, "grants").select(*_RESPONSE, scans.listed_grants().alias("grants"))
+        listings = documents(judge(responses), "grants")
+        return listings.select(*_RESPONSE, scans.whole_grants("document.grants").alias("grants"))
 
     def update(self, batch: DataFrame, store: StreamStore) -> dict[str, DataFrame]:
         listed = batch.select("seq", F.inline("grants")).groupBy("seq", "role_id").agg(_privilege_set().alias("listed"))
@@ -130,7 +130,7 @@ class AdminPromotions:
         self.known = materialize(known)
 
     def prepare(self, responses: DataFrame) -> DataFrame:
-        members = observed_memberships(scans.roles(good(responses, "role"), *POLL_ORDER))
+        members = observed_memberships(scans.roles(documents(judge(responses), "role"), *POLL_ORDER))
         return members.where("with_admin").select(*_ROLE_MEMBER, *POLL_ORDER)
 
     def update(self, batch: DataFrame, store: StreamStore) -> dict[str, DataFrame]:

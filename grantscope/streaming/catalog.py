@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantscope.functions.json import read_json
 from grantscope.model import ORG, POLLED_OBJECT
-from grantscope.sources.responses import VERDICTS, conclusive, document, entries, is_gone, latest, quarantine, verdict
+from grantscope.session import materialize
+from grantscope.sources.responses import GONE, GOOD, VERDICTS, judge, latest, quarantine, sift, with_verdict
 from grantscope.sources.schemas import BODIES
 from grantscope.streaming.store import StoredTable, StreamStore
 
 
 class CurrentCatalog:
-    """Keeps the last conclusive response of each object. A 404 stays as a row, so no late document revives it."""
+    """Keeps the last good or gone response of each object. A 404 stays, so no late document revives it."""
 
     needs_distinct = False
     tables = {
@@ -20,28 +22,28 @@ class CurrentCatalog:
             latest,
         ),
         "quarantine": StoredTable(
-            """seq bigint, organization_id string, kind string, target string, fetched_at timestamp, reason string,
-            body_length int""",
+            "seq bigint, organization_id string, kind string, target string, fetched_at timestamp, reason string",
             lambda rows: rows.distinct(),
         ),
     }
 
     def prepare(self, responses: DataFrame) -> DataFrame:
-        return responses
+        return judge(responses)
 
     def update(self, batch: DataFrame, store: StreamStore) -> dict[str, DataFrame]:
         # Writing a body out again from its typed form leaves behind every field that isn't known to be safe.
-        cleaned = F.coalesce(*(F.when(F.col("kind") == kind, F.to_json(document(kind))) for kind in BODIES))
-        documents = latest(conclusive(batch)).select(
+        cleaned = (F.when(F.col("kind") == kind, F.to_json(read_json("body", shape))) for kind, shape in BODIES.items())
+        sifted = materialize(sift(batch))
+        current = with_verdict(sifted, GOOD, GONE).select(
             *POLLED_OBJECT,
             "seq",
             "fetched_at",
-            (~is_gone()).alias("present"),
-            entries().alias("entries"),
+            (F.col("verdict") == GOOD).alias("present"),
+            "entries",
             "warehouse_id",
-            F.when(~is_gone(), cleaned).alias("document"),
+            F.coalesce(*cleaned).alias("document"),
         )
-        return {"documents": documents, "quarantine": quarantine(batch)}
+        return {"documents": current, "quarantine": quarantine(sifted)}
 
 
 def _hourly_totals(rows: DataFrame) -> DataFrame:
@@ -60,7 +62,7 @@ class ExportHealth:
     }
 
     def prepare(self, responses: DataFrame) -> DataFrame:
-        return responses.select("seq", ORG, "fetched_at", verdict().alias("verdict"))
+        return judge(responses).select("seq", ORG, "fetched_at", "verdict")
 
     def update(self, batch: DataFrame, store: StreamStore) -> dict[str, DataFrame]:
         hour_start = "timestamp_seconds(unix_seconds(fetched_at) - pmod(unix_seconds(fetched_at), 3600)) AS hour_start"

@@ -53,17 +53,19 @@ def run_monitor(responses: DataFrame, monitor: Monitor, target: str, options: St
 
     Progress is saved in `target` beside the tables, so a later call resumes where this one ended.
     """
-    store = StreamStore(responses.sparkSession, target, monitor.tables, options.compact_every)
+    spark = responses.sparkSession
+    store = StreamStore(spark, target, monitor.tables, options.compact_every)
     stream = monitor.prepare(responses)
     if monitor.needs_distinct:
         stream = _without_repeats(stream, options.repeat_horizon)
 
-    def store_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def store_batch(rows: DataFrame, batch_id: int) -> None:
+        # A batch belongs to the stream's own session, in which adaptive execution and so skew handling may be off.
+        batch = spark.read.schema(rows.schema).parquet().union(rows)
         try:
             # Spark saves its record of seen responses only if the batch is read in full, even on a replay.
             if monitor.needs_distinct:
-                batch.count()
+                batch.persist().count()
             if not store.has_batch(batch_id):
                 store.upsert(batch_id, monitor.update(batch, store))
         finally:

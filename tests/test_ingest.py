@@ -7,6 +7,7 @@ import pytest
 
 from grantscope.jobs import ingest, sql
 from grantscope.jobs.streams import stream_current_catalog
+from grantscope.sources.responses import judge
 from grantscope.sources.schemas import OBSERVED_TABLES, SchemaError
 from grantscope.sources.snapshots import read_snapshot, write_snapshot
 from grantscope.sources.tables import Tables
@@ -18,17 +19,27 @@ from tests.support.tables import listing, response
 SECRET = "not-a-real-secret"
 
 
-@pytest.mark.parametrize("job", [ingest.ingest_catalog_export, ingest.scan_credentials, stream_current_catalog])
-def test_no_secret_is_written_anywhere(spark, catalog, target, job):
-    document = {"name": "bot", "credential_secret": SECRET, "renamed_secret": SECRET}
+@pytest.fixture
+def export_with_secrets(catalog):
+    document = {"name": "robot", "credential_secret": SECRET, "renamed_secret": SECRET}
     bodies = [document, [document], json.dumps(document)[:-2], f"<html>{SECRET}</html>"]
     responses = [response(seq, "service_account", body) for seq, body in enumerate(bodies)]
-    responses.append(response(9, "service_account", document, target="gone", status=404))
-    job(spark, catalog(api_responses=responses), target)
-    assert "bot" in stored_text(target)
+    return catalog(api_responses=[*responses, response(9, "service_account", document, target="gone", status=404)])
+
+
+@pytest.mark.parametrize("job", [ingest.ingest_catalog_export, ingest.scan_credentials, stream_current_catalog])
+def test_no_secret_is_published(spark, export_with_secrets, target, job):
+    job(spark, export_with_secrets, target)
+    assert "robot" in stored_text(target)
     assert SECRET not in stored_text(target)
 
 
+def test_secrets_are_gone_before_anything_is_shuffled_or_checkpointed(spark, export_with_secrets):
+    judged = judge(Tables(spark, export_with_secrets).api_responses)
+    assert "Exchange" not in plan_text(judged)
+    assert SECRET not in str(bag(judged))
+
+
 def test_every_problem_in_an_export_is_accounted_for(spark, catalog, target):
     folder = catalog(
         api_responses=[

@@ -73,14 +73,16 @@ def test_union_sizes_are_exact(either_spark):
     unions = defaultdict(set)
     for key, owner in owned:
         for item in (item for other, item in elements if other == key):
-            unions[owner, item % 2].add(item)
+            unions[owner].add(item)
+    packed = [(key, item // 4 or None, 1 << item % 4) for key, item in elements]
     sizes = union_sizes(
         frame(either_spark, owned, "k int, owner int"),
-        frame(either_spark, [(k, item or None, item % 2) for k, item in elements], "k int, item int, odd int"),
+        frame(either_spark, packed, "k int, word int, bits int"),
         on=["k"],
-        per=["owner", "odd"],
+        owner=["owner"],
+        sizes={"total": 0b1111, "odd": 0b1010},
     )
-    assert rows(sizes) == {(*group, len(items)) for group, items in unions.items()}
+    assert rows(sizes) == {(owner, len(items), sum(item % 2 for item in items)) for owner, items in unions.items()}
 
 
 def test_equal_sets_tell_nulls_and_column_borders_apart(spark):
