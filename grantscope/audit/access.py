@@ -14,9 +14,10 @@ from grantscope.audit.hierarchy import ancestors, upward_chains
 from grantscope.catalog.memberships import observed_memberships
 from grantscope.functions.columns import as_set, flag
 from grantscope.model import GRANT_TARGET, ORG, PERMISSION, PRINCIPAL, ROLE_ID, ROLE_NAME, WAREHOUSE
-from grantscope.operators.joins import fan_out, match, stack
+from grantscope.operators.joins import fan_out, match, spread_join, stack
 from grantscope.operators.ordering import first_per_key, top_per_key
 from grantscope.operators.sets import union_sizes
+from grantscope.operators.skew import hot_join_keys
 from grantscope.session import materialize
 
 # The groups of a database review, each with the privilege that it takes on the database and on the warehouse.
@@ -106,8 +107,9 @@ def warehouse_audiences(roles: DataFrame, credentials: DataFrame, role_grants: D
 def database_review(databases: DataFrame, held: DataFrame, role_grants: DataFrame) -> DataFrame:
     """Count exactly, for every database, the principals in each of the `REVIEW_GROUPS`.
 
-    Everyone whom warehouse grants put in a group forms one set, shared by the warehouse's databases,
-    so those grants are never copied to each database.
+    Everyone whom warehouse grants put in a group forms one audience, shared by the warehouse's databases,
+    so those grants aren't copied to each database. The exception is a role with so many holders and
+    warehouses that copying its holders would cost more: it stays an audience of its own.
     """
     group = F.coalesce(
         *(
@@ -121,12 +123,18 @@ def database_review(databases: DataFrame, held: DataFrame, role_grants: DataFram
     databases = databases.select(*GRANT_TARGET)
     whole_warehouse = F.concat_ws("/", "warehouse_id", "group").alias("audience")
 
-    wide = fan_out(grants.where("database_id IS NULL").distinct(), held, ROLE_ID)
-    audiences = stack(
-        held.withColumnRenamed("role_id", "audience"), materialize(wide.select(*PRINCIPAL, whole_warehouse).distinct())
-    )
+    direct = match(grants, databases, GRANT_TARGET, "left_semi").distinct()
+    wide = grants.where("database_id IS NULL").drop("database_id").distinct()
+    crowded = hot_join_keys(wide, held, ROLE_ID)
+    if crowded is not None:
+        direct = stack(direct, fan_out(match(wide, crowded, ROLE_ID, "left_semi"), databases, WAREHOUSE))
+        wide = match(wide, crowded, ROLE_ID, "left_anti")
+    small_held = held if crowded is None else match(held, crowded, ROLE_ID, "left_anti")
+
+    shared = materialize(spread_join(wide, small_held, ROLE_ID).select(*PRINCIPAL, whole_warehouse).distinct())
+    audiences = stack(held.withColumnRenamed("role_id", "audience"), shared)
     reached_by = stack(
-        match(grants, databases, GRANT_TARGET, "left_semi").withColumnRenamed("role_id", "audience").distinct(),
+        direct.withColumnRenamed("role_id", "audience"),
         databases.withColumn("group", F.explode(F.lit(list(REVIEW_GROUPS)))).select("*", whole_warehouse),
     )
     audiences = audiences.withColumn("bits", F.lit(1))

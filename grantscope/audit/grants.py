@@ -8,7 +8,7 @@ from grantscope.audit.hierarchy import strict_ancestors
 from grantscope.catalog.grants import observed_grants
 from grantscope.functions.columns import scope_of_target
 from grantscope.model import GRANT, ORG, PERMISSION, ROLE_ID
-from grantscope.operators.joins import match
+from grantscope.operators.joins import match, stack
 from grantscope.operators.ordering import top_per_key
 from grantscope.operators.sets import equal_sets
 from grantscope.operators.similarity import similar_sets
@@ -53,19 +53,20 @@ def privilege_rollup(role_grants: DataFrame) -> DataFrame:
 
     Rolling up within each role first turns the distinct count of roles into a plain count of rows.
     """
-    dimensions = ["by_organization", "scope", "privilege"]
+    dimensions = [ORG, "scope", "privilege"]
     totals = (F.sum("grant_count").alias("grant_count"), F.sum("grantable").alias("grantable"))
-    per_role = (
+    subtotals = (
         observed_grants(role_grants)
         .distinct()
         .groupBy(*ROLE_ID, scope_of_target().alias("scope"), "privilege")
         .agg(F.count("*").alias("grant_count"), F.count_if("with_grant").alias("grantable"))
-        .withColumn("by_organization", F.col(ORG))
-        .groupingSets([[*ROLE_ID, *dimensions[:level]] for level in range(4)], *ROLE_ID, *dimensions)
+        .groupingSets([["role_id", *dimensions[:level]] for level in (1, 2, 3)], "role_id", *dimensions)
         .agg(*totals, (3 - F.bit_count(F.grouping_id())).alias("level"))
+        .groupBy("level", *dimensions)
+        .agg(*totals, F.count("*").alias("role_count"))
     )
-    rolled_up = per_role.groupBy("level", *dimensions).agg(*totals, F.count("*").alias("role_count"))
-    return rolled_up.withColumnRenamed("by_organization", ORG)
+    counts = (f"coalesce(sum({name}) FILTER (WHERE level = 1), 0) AS {name}" for name in subtotals.columns[-3:])
+    return stack(subtotals, subtotals.selectExpr("0 AS level", *counts))
 
 
 def review_sample(role_grants: DataFrame, per_stratum: int, seed: int) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantscope.catalog import advance
 from grantscope.catalog.edges import observed_edges
 from grantscope.catalog.memberships import observed_memberships
 from grantscope.jobs.publishing import open_version
@@ -12,7 +13,7 @@ from grantscope.model import CREDENTIAL_KINDS, ROLE_NAME
 from grantscope.operators.joins import stack
 from grantscope.session import materialize
 from grantscope.sources import responses, scans, snapshots
-from grantscope.sources.schemas import OBSERVED_TABLES
+from grantscope.sources.schemas import BODIES, OBSERVED_TABLES
 from grantscope.sources.tables import Source, Tables
 from grantscope.sources.versions import Version
 
@@ -114,6 +115,20 @@ def scan_roles(spark: SparkSession, source: Source, target: str | None = None) -
     return rows.select(*ROLE_NAME, "record", "role_id", "child_role_name", "member_id", "email", "with_admin")
 
 
+def advance_catalog(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Merge the current responses into the seven observed tables, and count the rows kept, removed and added.
+
+    The tables are published under their own names, so any other job can run `after` this one.
+    """
+    tables = Tables.of(spark, source)
+    before = {name: tables.load(name) for name in OBSERVED_TABLES}
+    sifted = materialize(responses.sift(responses.judge(tables.api_responses)))
+    documents = materialize(responses.documents(sifted, *BODIES))
+    with open_version(tables, target, "advance_catalog") as version:
+        version.write(**advance.advance(before, documents, responses.with_verdict(sifted, responses.GONE)))
+    return advance.count_changes(before, {name: version.read(name) for name in before})
+
+
 def snapshot_round_trip(
     spark: SparkSession, source: Source, target: str | None = None, *, shards: int = snapshots.DEFAULT_SHARDS
 ) -> DataFrame:

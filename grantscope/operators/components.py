@@ -45,7 +45,7 @@ def cyclic_components(edges: DataFrame) -> DataFrame:
     """
     by = graph_key(edges)
     edges = materialize(inner_edges(edges))
-    paths = sparse_shortest_paths(edges)
+    paths = sparse_shortest_paths(edges, tasks=20)
     if paths is None:
         return _named(_unscrambled(_cycle_labels(_scrambled(edges))))
     paths = paths.drop("hops")

@@ -8,7 +8,6 @@ node, never by graph, and there is no limit on depth.
 from collections import deque
 from collections.abc import Iterator
 from itertools import count
-from math import isqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +16,8 @@ from grantscope.operators.joins import having, lacking, match, stack
 from grantscope.operators.skew import rows_per_task
 from grantscope.session import materialize_pass
 
+_PAIRS_PER_EDGE = 64
+
 
 def graph_key(edges: DataFrame) -> list[str]:
     """The columns that say which graph an edge belongs to."""
@@ -68,11 +69,18 @@ def shortest_paths(edges: DataFrame, *, with_route: bool = False) -> DataFrame:
     return deque(_doublings(edges, with_route), maxlen=1).pop()
 
 
-def sparse_shortest_paths(edges: DataFrame) -> DataFrame | None:
-    """`shortest_paths`, or None as soon as some node reaches so many others that listing pairs could turn quadratic."""
-    limit = isqrt(rows_per_task(edges.sparkSession))
-    for paths in _doublings(edges, with_route=False):
-        if not paths.groupBy(*graph_key(edges), "source").count().where(f"count > {limit}").isEmpty():
+def sparse_shortest_paths(edges: DataFrame, tasks: int) -> DataFrame | None:
+    """`shortest_paths`, or None if listing them turns quadratic.
+
+    Each pass is sized before it runs. It may join a few dozen pairs per edge, or as many as `tasks` tasks take.
+    """
+    by, allowance = graph_key(edges), tasks * rows_per_task(edges.sparkSession)
+    for number, paths in enumerate(_doublings(edges, with_route=False)):
+        ends = f"stack(2, source, 1L, 0L, target, 0L, bigint(hops = {2**number})) AS (node, leaving, arriving)"
+        nodes = paths.selectExpr(*by, "hops", ends).groupBy(*by, "node")
+        nodes = nodes.agg(F.expr("double(sum(leaving)) * sum(arriving) AS pairs"), F.expr("count_if(hops = 1) AS ends"))
+        pairs, edge_count = nodes.selectExpr("coalesce(sum(pairs), 0)", "coalesce(sum(ends), 0) DIV 2").first()
+        if pairs > allowance + _PAIRS_PER_EDGE * edge_count:
             return None
     return paths
 
@@ -86,7 +94,8 @@ def distances(edges: DataFrame, pairs: DataFrame) -> DataFrame:
     by = graph_key(edges)
     pair = [*by, "source", "target"]
     found = pairs.where("source = target").withColumn("hops", F.lit(0))
-    paths = sparse_shortest_paths(edges)
+    # The search takes one pass per hop, so listing paths is worth a lot of work.
+    paths = sparse_shortest_paths(edges, tasks=200)
     if paths is not None:
         return found.unionByName(match(pairs, paths, pair))
 

@@ -51,41 +51,39 @@ def union_sizes(
     `on` names a set in both inputs. A row of `elements` holds one element for each bit in its `bits`,
     and its other columns say which. `sizes` maps each result column to the mask of the bits it counts.
 
-    A large set with many owners would be expanded once for each of them. Instead, owners with the
-    same large sets share one union of those, their core, and only their small sets are expanded and
-    checked against it. Both inputs are read more than once.
+    A large set with many owners would be expanded once for each of them, so such hot sets are never
+    expanded. Owners are grouped by the hot sets they have, their core, and elements by the hot sets
+    they are in, their homes; only these groups meet. Both inputs are read more than once.
     """
     item = [name for name in elements.columns if name not in (*on, "bits")]
 
-    def united(rows: DataFrame, *per: str) -> DataFrame:
-        return rows.groupBy(*per, *item).agg(F.bit_or("bits").alias("bits"))
-
-    def counted(rows: DataFrame, *per: str) -> DataFrame:
-        return rows.groupBy(*per).agg(*(F.expr(f"sum(bit_count(bits & {sizes[name]})) AS {name}") for name in sizes))
+    def counted(pairs: DataFrame, per: Sequence[str], of: Sequence[str], weight: str = "1") -> DataFrame:
+        united = pairs.groupBy(*per, *of).agg(F.bit_or("bits").alias("bits"))
+        counts = (F.expr(f"sum(bit_count(bits & {mask}) * {weight}) AS {name}") for name, mask in sizes.items())
+        return united.groupBy(*per).agg(*counts)
 
     hot = hot_join_keys(owners, elements, on)
     if hot is None:
-        return counted(united(spread_join(owners, elements, on), *owner), *owner)
-
-    # A core is a part of the hot keys, so the collected list is bounded like they are.
-    cores = materialize(
-        match(owners, hot, on, "left_semi")
-        .groupBy(*owner)
-        .agg(F.sort_array(F.collect_set(F.struct(*on))).alias("_sets"))
-        .withColumn("_core", F.unhex(F.sha2(F.to_json("_sets"), 256)))
+        return counted(spread_join(owners, elements, on), owner, item)
+
+    def hot_sets_of(rows: DataFrame, per: Sequence[str], entry: Column, name: str) -> DataFrame:
+        """The collected list is a part of the hot keys, and so is bounded like they are."""
+        return materialize(match(rows, hot, on).groupBy(*per).agg(F.sort_array(F.collect_set(entry)).alias(name)))
+
+    cores = hot_sets_of(owners, owner, F.col("key_number"), "_core")
+    homes = hot_sets_of(elements, item, F.struct("key_number", "bits"), "_homes")
+    groups_meeting = fan_out(
+        cores.select("_core").distinct().selectExpr("*", "explode(_core) AS key_number"),
+        homes.groupBy("_homes").count().selectExpr("*", "inline(_homes)"),
+        ["key_number"],
     )
-    core_sets = cores.select("_core", "_sets").distinct().select("_core", F.inline("_sets"))
-    in_core = materialize(united(fan_out(core_sets, match(elements, hot, on, "left_semi"), on), "_core"))
-    cores = cores.drop("_sets")
+    within_core = match(cores, counted(groups_meeting, ["_core"], ["_homes", "count"], weight="count"), ["_core"])
 
+    counted_already = """aggregate(
+        filter(_homes, home -> array_contains(_core, home.key_number)), 0L, (mask, home) -> mask | home.bits)"""
     small_sets = match(match(owners, hot, on, "left_anti"), cores, owner, "left")
-    small_elements = match(elements, hot, on, "left_anti")
-    with_core = spread_join(small_sets.where("_core IS NOT NULL"), small_elements, on)
-    beyond_core = (
-        match(with_core, in_core.withColumnRenamed("bits", "_core_bits"), ["_core", *item], "left")
-        .withColumn("bits", F.expr("bits & ~coalesce(_core_bits, 0)"))
-        .where("bits != 0")
-    )
-    rest = stack(beyond_core, spread_join(small_sets.where("_core IS NULL"), small_elements, on))
-    parts = stack(counted(united(rest, *owner), *owner), match(cores, counted(in_core, "_core"), ["_core"]))
+    small_elements = match(match(elements, hot, on, "left_anti"), homes, item, "left")
+    expanded = spread_join(small_sets, small_elements, on)
+    beyond_core = expanded.withColumn("bits", F.expr(f"bits & ~coalesce({counted_already}, 0)"))
+    parts = stack(within_core, counted(beyond_core, owner, item))
     return parts.groupBy(*owner).agg(*(F.sum(name).alias(name) for name in sizes))

@@ -29,7 +29,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 def hot_join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys on which a join would read or produce too many rows for one task, or None.
 
-    They come ready to broadcast, with their counts as `left_rows` and `right_rows`.
+    They come ready to broadcast, with a unique `key_number` and their counts as `left_rows` and `right_rows`.
     """
     tagged = left.select(*keys, F.lit(True).alias("on_left")).union(right.select(*keys, F.lit(False)))
     sizes = tagged.groupBy(*keys).agg(
@@ -41,5 +41,6 @@ def hot_join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
 
 def _heaviest(sizes: DataFrame, weight: Column) -> DataFrame | None:
     heavy = sizes.where(weight > rows_per_task(sizes.sparkSession))
-    hot = materialize(heavy.orderBy(weight.desc()).limit(MAX_HOT_KEYS))
+    heaviest = heavy.orderBy(weight.desc()).limit(MAX_HOT_KEYS)
+    hot = materialize(heaviest.withColumn("key_number", F.monotonically_increasing_id()))
     return None if hot.isEmpty() else F.broadcast(hot)

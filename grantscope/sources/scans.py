@@ -40,7 +40,7 @@ def members(documents: DataFrame) -> DataFrame:
     )
 
 
-def databases(documents: DataFrame) -> DataFrame:
+def databases(documents: DataFrame, *keep: str) -> DataFrame:
     """Databases, named by their namespace levels with dots between."""
     return _only(documents, "database").selectExpr(
         ORG,
@@ -49,6 +49,7 @@ def databases(documents: DataFrame) -> DataFrame:
         "array_join(document.namespace, '.') AS database_name",
         "document.properties.location",
         "document.properties.location IS NULL AS missing_location",
+        *keep,
     )
 
 
@@ -60,7 +61,7 @@ def storage_profiles(documents: DataFrame) -> DataFrame:
     )
 
 
-def credentials(documents: DataFrame) -> DataFrame:
+def credentials(documents: DataFrame, *keep: str) -> DataFrame:
     """Service accounts and cloud role mappings. An unnamed mapping is named after what it connects."""
     arn = F.when(F.col("kind") == "iam_role_mapping", F.col("document.aws_role_arn"))
     return _only(documents, *CREDENTIAL_KINDS).select(
@@ -70,6 +71,7 @@ def credentials(documents: DataFrame) -> DataFrame:
         F.coalesce("document.name", F.concat("document.role_id", F.lit("-"), arn)).alias("name"),
         "document.role_id",
         arn.alias("aws_role_arn"),
+        *keep,
     )
 
 

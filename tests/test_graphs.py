@@ -59,8 +59,19 @@ def test_depth_has_no_limit(spark):
     assert rows(shortest_paths(chain).selectExpr("count(*)", "max(hops)")) == {(150 * 151 // 2, 150)}
 
 
-def test_pairs_are_not_listed_once_a_node_reaches_too_many(splitting_spark):
-    assert sparse_shortest_paths(edge_table(splitting_spark)) is None
+def test_pairs_are_not_listed_through_a_node_with_many_edges_both_ways(spark):
+    inward = spark.range(1000).selectExpr("0 AS graph", "string(id) AS source", "'hub' AS target")
+    outward = inward.selectExpr("graph", "target", "'after ' || source")
+    assert sparse_shortest_paths(inward, tasks=1).count() == 1000
+    assert sparse_shortest_paths(inward.union(outward), tasks=1) is None
+
+
+@pytest.fixture(params=["sparse", "dense"])
+def either_method(request, monkeypatch):
+    """Runs a test with the method for sparse graphs and with the one for dense graphs."""
+    if request.param == "dense":
+        for module in ("graph", "components"):
+            monkeypatch.setattr(f"grantscope.operators.{module}.sparse_shortest_paths", lambda edges, tasks: None)
 
 
 def test_detours(spark):
@@ -72,9 +83,9 @@ def test_detours(spark):
     }
 
 
-def test_distances(either_spark):
+def test_distances(spark, either_method):
     pairs = [(number, target, source) for number, edges in GRAPHS.items() for source, target in edges if number]
-    assert rows(distances(edge_table(either_spark), frame(either_spark, pairs, SCHEMA))) == {
+    assert rows(distances(edge_table(spark), frame(spark, pairs, SCHEMA))) == {
         (number, source, target, len(way[target]))
         for number, source, target in pairs
         if target in (way := routes(GRAPHS[number], source))
@@ -95,7 +106,7 @@ def test_a_long_chain_in_name_order_is_one_component(spark):
     assert rows(connected_components(chain).select("component", "size").distinct()) == {("1000", 401)}
 
 
-def test_cyclic_components(either_spark):
+def test_cyclic_components(spark, either_method):
     expected = set()
     for number, edges in GRAPHS.items():
         reach = {node: routes(edges, node) for node in nodes(edges)}
@@ -103,7 +114,7 @@ def test_cyclic_components(either_spark):
             group = [other for other in reach[node] if node in reach[other]]
             if len(group) > 1 or (node, node) in edges:
                 expected.add((number, node, min(group), len(group)))
-    assert rows(cyclic_components(edge_table(either_spark))) == expected
+    assert rows(cyclic_components(edge_table(spark))) == expected
 
 
 @pytest.mark.parametrize("operator", [shortest_paths, detours, connected_components, cyclic_components])

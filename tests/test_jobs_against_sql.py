@@ -17,9 +17,7 @@ SPLITTING_JOBS = [
     "memberships_as_of",
     "overlapping_database_locations",
     "plan_access_impact",
-    "planned_edge_cycles",
     "role_blast_radius",
-    "role_cycles",
     "role_identity_changes",
     "similar_roles",
     "stream_drift_alerts",
