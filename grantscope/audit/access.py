@@ -1,7 +1,7 @@
 """Who can do what. A principal is a member or a credential; it holds its assigned roles and their ancestors.
 
-Only `effective_access` lists every pair of principal and permission. The reports that just count
-avoid that product, which is by far the largest table in the catalog.
+Only `effective_access` lists every pair of principal and permission, by far the largest table in the
+catalog. The reports that just count never multiply a large role by its holders.
 """
 
 from collections.abc import Sequence
@@ -13,20 +13,11 @@ from grantscope.audit import masks
 from grantscope.audit.hierarchy import ancestors, upward_chains
 from grantscope.catalog.memberships import observed_memberships
 from grantscope.functions.columns import as_set, flag
-from grantscope.model import GRANT_TARGET, ORG, PERMISSION, PRINCIPAL, ROLE_ID, ROLE_NAME, WAREHOUSE
-from grantscope.operators.joins import fan_out, match, spread_join, stack
+from grantscope.model import ORG, PERMISSION, PRINCIPAL, ROLE_ID, ROLE_NAME, WAREHOUSE
+from grantscope.operators.joins import fan_out, match, stack
 from grantscope.operators.ordering import first_per_key, top_per_key
 from grantscope.operators.sets import union_sizes
-from grantscope.operators.skew import hot_join_keys
-from grantscope.session import materialize
-
-# The groups of a database review, each with the privilege that it takes on the database and on the warehouse.
-REVIEW_GROUPS = {
-    "readers": ("FUTURE_SELECT", "FUTURE_SELECT"),
-    "writers": ("FUTURE_UPDATE", "FUTURE_UPDATE"),
-    "droppers": ("FUTURE_DROP_TABLE", "FUTURE_DROP_TABLE"),
-    "administrators": ("MODIFY_DATABASE", "FUTURE_MODIFY_DATABASE"),
-}
+from grantscope.session import in_parallel, materialize
 
 # 2^14 buckets give a standard error of 0.8%, in at most 16 kB.
 _SKETCH_BITS = 14
@@ -59,18 +50,23 @@ def held_roles(roles: DataFrame, credentials: DataFrame) -> DataFrame:
     return materialize(passed_up(assigned, ancestors(roles)).distinct())
 
 
-def effective_access(held: DataFrame, role_grants: DataFrame) -> DataFrame:
+def _held_and_packed(roles: DataFrame, credentials: DataFrame, role_grants: DataFrame) -> list[DataFrame]:
+    """The two sides of the join from principals to permissions. Grants are packed while the hierarchy is walked."""
+    steps = [lambda: held_roles(roles, credentials), lambda: materialize(masks.pack(role_grants))]
+    return in_parallel(roles.sparkSession, steps)
+
+
+def effective_access(roles: DataFrame, credentials: DataFrame, role_grants: DataFrame) -> DataFrame:
     """Every permission of every principal; `with_grant` if any of its roles has it so."""
-    reached = fan_out(held, materialize(masks.pack(role_grants)), ROLE_ID)
+    reached = fan_out(*_held_and_packed(roles, credentials, role_grants), ROLE_ID)
     united = reached.groupBy(*PRINCIPAL, *masks.MASK_TARGET).agg(F.bit_or("bits").alias("bits"))
-    level = masks.level("bits")
-    return masks.per_slot(united).where(level > 0).select(*PRINCIPAL, *PERMISSION, (level == 2).alias("with_grant"))
+    return masks.unpack(united, PRINCIPAL)
 
 
-def permission_counts(held: DataFrame, role_grants: DataFrame) -> DataFrame:
+def permission_counts(roles: DataFrame, credentials: DataFrame, role_grants: DataFrame) -> DataFrame:
     """For each principal with any access, its number of `permissions` and of `grantable` ones."""
     sizes = {"permissions": masks.HELD_BITS, "grantable": masks.GRANTABLE_BITS}
-    return union_sizes(held, materialize(masks.pack(role_grants)), ROLE_ID, PRINCIPAL, sizes)
+    return union_sizes(*_held_and_packed(roles, credentials, role_grants), ROLE_ID, PRINCIPAL, sizes)
 
 
 def top_principals(counts: DataFrame, count: int) -> DataFrame:
@@ -104,46 +100,6 @@ def warehouse_audiences(roles: DataFrame, credentials: DataFrame, role_grants: D
     )
 
 
-def database_review(databases: DataFrame, held: DataFrame, role_grants: DataFrame) -> DataFrame:
-    """Count exactly, for every database, the principals in each of the `REVIEW_GROUPS`.
-
-    Everyone whom warehouse grants put in a group forms one audience, shared by the warehouse's databases,
-    so those grants aren't copied to each database. The exception is a role with so many holders and
-    warehouses that copying its holders would cost more: it stays an audience of its own.
-    """
-    group = F.coalesce(
-        *(
-            F.when(F.col("privilege") == F.nvl2("database_id", F.lit(on_database), F.lit(on_warehouse)), name)
-            for name, (on_database, on_warehouse) in REVIEW_GROUPS.items()
-        )
-    )
-    wanted = {privilege for privileges in REVIEW_GROUPS.values() for privilege in privileges}
-    grants = role_grants.where(F.col("privilege").isin(*sorted(wanted))).withColumn("group", group)
-    grants = grants.select(*GRANT_TARGET, "role_id", "group")
-    databases = databases.select(*GRANT_TARGET)
-    whole_warehouse = F.concat_ws("/", "warehouse_id", "group").alias("audience")
-
-    direct = match(grants, databases, GRANT_TARGET, "left_semi").distinct()
-    wide = grants.where("database_id IS NULL").drop("database_id").distinct()
-    crowded = hot_join_keys(wide, held, ROLE_ID)
-    if crowded is not None:
-        direct = stack(direct, fan_out(match(wide, crowded, ROLE_ID, "left_semi"), databases, WAREHOUSE))
-        wide = match(wide, crowded, ROLE_ID, "left_anti")
-    small_held = held if crowded is None else match(held, crowded, ROLE_ID, "left_anti")
-
-    shared = materialize(spread_join(wide, small_held, ROLE_ID).select(*PRINCIPAL, whole_warehouse).distinct())
-    audiences = stack(held.withColumnRenamed("role_id", "audience"), shared)
-    reached_by = stack(
-        direct.withColumnRenamed("role_id", "audience"),
-        databases.withColumn("group", F.explode(F.lit(list(REVIEW_GROUPS)))).select("*", whole_warehouse),
-    )
-    audiences = audiences.withColumn("bits", F.lit(1))
-    per_group = [ORG, "database_id", "group"]
-    sizes = union_sizes(materialize(reached_by), audiences, [ORG, "audience"], per_group, {"size": 1})
-    counts = (F.sum(F.when(F.col("group") == name, F.col("size")).otherwise(0)).alias(name) for name in REVIEW_GROUPS)
-    return stack(sizes, databases).groupBy(ORG, "database_id").agg(*counts)
-
-
 def blast_radius(roles: DataFrame, credentials: DataFrame) -> DataFrame:
     """For every role, the number of `descendants`, and of members and credentials that a grant to it would reach."""
     below = ancestors(roles)

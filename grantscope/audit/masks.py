@@ -8,10 +8,12 @@ names it in `other_privilege`, so nothing is lost. A slot has one bit in the low
 having the privilege, and one in the upper half for having it with the grant option.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.model import DOCUMENTED_PRIVILEGES, ROLE_ID
+from grantscope.model import DOCUMENTED_PRIVILEGES, PERMISSION, ROLE_ID
 
 _SLOTS = [None, *sorted({name for names in DOCUMENTED_PRIVILEGES.values() for name in names})]
 
@@ -41,6 +43,12 @@ def pack(role_grants: DataFrame) -> DataFrame:
     return with_bit(role_grants).groupBy(*ROLE_ID, *MASK_TARGET).agg(implying_held(F.bit_or("bit")).alias("bits"))
 
 
+def unpack(masks: DataFrame, holder: Sequence[str]) -> DataFrame:
+    """One row per `holder` and permission in its `bits`, and whether it has that `with_grant`."""
+    held = per_slot(masks).where(level("bits") > 0)
+    return held.select(*holder, *PERMISSION, (level("bits") == 2).alias("with_grant"))
+
+
 def per_slot(masks: DataFrame) -> DataFrame:
     """Repeat each row for every `slot` with its `privilege`, for the caller to filter by `level`."""
     slots = masks.select("*", F.posexplode(F.lit(_SLOTS)).alias("slot", "documented"))

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantscope.audit import access, grants, impact
+from grantscope.audit import access, grants, impact, review
 from grantscope.catalog import grants as catalog_grants
 from grantscope.jobs import inputs
 from grantscope.sources.tables import Source, Tables
@@ -12,8 +12,7 @@ from grantscope.sources.tables import Source, Tables
 
 def effective_access(spark: SparkSession, source: Source) -> DataFrame:
     """List every permission that each person and credential holds, directly or by inheritance."""
-    tables = Tables.of(spark, source)
-    return access.effective_access(inputs.held(tables), tables.role_grants)
+    return access.effective_access(*inputs.access(Tables.of(spark, source)))
 
 
 def explain_role_paths(spark: SparkSession, source: Source) -> DataFrame:
@@ -32,9 +31,7 @@ def plan_access_impact(spark: SparkSession, source: Source, *, remove_admins: bo
     """Show who would gain or lose which access if the planned grants, memberships and relations were applied."""
     tables = Tables.of(spark, source)
     return impact.access_impact(
-        tables.catalog_roles,
-        tables.role_credentials,
-        tables.role_grants,
+        *inputs.access(tables),
         grant_changes=inputs.grant_plan(tables).changes,
         next_memberships=inputs.next_memberships(tables, remove_admins),
         next_edges=inputs.next_edges(tables),
@@ -44,25 +41,24 @@ def plan_access_impact(spark: SparkSession, source: Source, *, remove_admins: bo
 def database_access_review(spark: SparkSession, source: Source) -> DataFrame:
     """Count who can read, write, drop and administer each database, by any grant that reaches it."""
     tables = Tables.of(spark, source)
-    return access.database_review(tables.catalog_databases, inputs.held(tables), tables.role_grants)
+    held = access.held_roles(tables.catalog_roles, tables.role_credentials)
+    return review.database_review(tables.catalog_databases, held, tables.role_grants)
 
 
 def top_privileged_principals(spark: SparkSession, source: Source, *, count: int = 10) -> DataFrame:
     """Rank each organization's `count` people and credentials with the most permissions."""
     tables = Tables.of(spark, source)
-    return access.top_principals(access.permission_counts(inputs.held(tables), tables.role_grants), count)
+    return access.top_principals(access.permission_counts(*inputs.access(tables)), count)
 
 
 def offboarding_impact(spark: SparkSession, source: Source) -> DataFrame:
     """Find the people whose leaving would leave a role without an admin or a permission without a holder."""
-    tables = Tables.of(spark, source)
-    return access.offboarding_impact(tables.catalog_roles, tables.role_credentials, tables.role_grants)
+    return access.offboarding_impact(*inputs.access(Tables.of(spark, source)))
 
 
 def approx_warehouse_audience(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate how many people and credentials have any access in each warehouse and organization."""
-    tables = Tables.of(spark, source)
-    return access.warehouse_audiences(tables.catalog_roles, tables.role_credentials, tables.role_grants)
+    return access.warehouse_audiences(*inputs.access(Tables.of(spark, source)))
 
 
 def approx_access_quantiles(
@@ -70,7 +66,7 @@ def approx_access_quantiles(
 ) -> DataFrame:
     """Estimate percentiles of the number of permissions per principal, by organization and overall."""
     tables = Tables.of(spark, source)
-    return access.access_quantiles(access.permission_counts(inputs.held(tables), tables.role_grants), percents)
+    return access.access_quantiles(access.permission_counts(*inputs.access(tables)), percents)
 
 
 def redundant_grants(spark: SparkSession, source: Source) -> DataFrame:

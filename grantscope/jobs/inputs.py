@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.audit.access import held_roles
 from grantscope.catalog.edges import observed_edges
 from grantscope.catalog.grants import observed_grants
 from grantscope.catalog.memberships import member_directory, observed_memberships
@@ -19,10 +18,12 @@ from grantscope.sources.tables import Tables
 
 
 def declared(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three declared tables."""
     return tables.declared_objects, tables.grant_sets, tables.membership_sets
 
 
 def objects(tables: Tables) -> DataFrame:
+    """The observed objects of all kinds."""
     return observed_objects(
         tables.storage_profiles,
         tables.warehouses,
@@ -32,8 +33,9 @@ def objects(tables: Tables) -> DataFrame:
     )
 
 
-def held(tables: Tables) -> DataFrame:
-    return held_roles(tables.catalog_roles, tables.role_credentials)
+def access(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The roles, credentials and grants, from which all access follows."""
+    return tables.catalog_roles, tables.role_credentials, tables.role_grants
 
 
 def grant_plan(tables: Tables, scope: str | None = None) -> Plan:
@@ -49,22 +51,27 @@ def grant_plan(tables: Tables, scope: str | None = None) -> Plan:
 
 
 def membership_plan(tables: Tables, remove_admins: bool = False) -> Plan:
+    """The plan for all memberships."""
     directory = member_directory(tables.org_members)
     return MembershipPlan(tables.membership_sets, tables.catalog_roles, directory, remove_admins)
 
 
 def edge_plan(tables: Tables) -> Plan:
+    """The plan for all role relations."""
     return EdgePlan(tables.declared_objects, tables.catalog_roles)
 
 
 def next_grants(tables: Tables) -> DataFrame:
+    """The grants as they will be after their plan."""
     return apply_changes(observed_grants(tables.role_grants), grant_plan(tables).changes, GRANT).drop("added")
 
 
 def next_memberships(tables: Tables, remove_admins: bool = False) -> DataFrame:
+    """The memberships as they will be after their plan."""
     changes = membership_plan(tables, remove_admins).changes
     return apply_changes(observed_memberships(tables.catalog_roles), changes, MEMBERSHIP).drop("added")
 
 
 def next_edges(tables: Tables) -> DataFrame:
+    """The role relations as they will be after their plan; `added` marks the new ones."""
     return apply_changes(observed_edges(tables.catalog_roles), edge_plan(tables).changes, EDGE)

@@ -20,7 +20,7 @@ from grantscope.plans import objects, requests
 from grantscope.plans.cascade import plan_cascade
 from grantscope.plans.plan import Plan
 from grantscope.plans.teardown import plan_teardown, teardown_findings
-from grantscope.session import materialize
+from grantscope.session import in_parallel, materialize
 from grantscope.sources.tables import Source, Tables
 from grantscope.sources.versions import Layout, Version
 
@@ -101,7 +101,8 @@ def reconcile_catalog(
     """Validate, plan and record all ten kinds as one version, and count the changes by organization, kind and action.
 
     Writes the four plans, one `findings` table, `requests` by phase and kind, and the next recorded state
-    of the three declared tables. A restart keeps the tables that were finished and writes the rest.
+    of the three declared tables. Requests are to be sent in the order of their `phase` and `step`. A
+    restart keeps the tables that were finished and writes the rest.
     """
     tables = Tables.of(spark, source)
     version = open_version(tables, target, "reconcile_catalog", remove_admins=remove_admins, batch_size=batch_size)
@@ -119,34 +120,39 @@ def reconcile_catalog(
 
 
 def _write_catalog_plan(version: Version, tables: Tables, remove_admins: bool, batch_size: int) -> None:
+    """Write the four plans side by side, and then what is derived from them as written."""
     grants, edges = inputs.grant_plan(tables), inputs.edge_plan(tables)
     members = inputs.membership_plan(tables, remove_admins)
-    version.write(
-        object_plan=objects.plan_objects(tables.declared_objects),
-        grant_changes=grants.changes,
-        member_changes=members.changes,
-        edge_changes=edges.changes,
-        grant_sets=grants.state,
-        membership_sets=members.state,
-    )
 
-    in_use = roles_in_use(tables.catalog_roles, tables.role_grants)
-    feasible = materialize(objects.block_roles_in_use(version.read("object_plan").where("action != 'same'"), in_use))
-    problems = stack(
-        validation.validate_desired_state(*inputs.declared(tables)),
-        objects.held_back(feasible),
-        *(plan.findings for plan in (grants, members, edges)),
+    def write_plan(plan: Plan, changes: str, state: str | None = None) -> DataFrame:
+        version.write(**{changes: plan.changes}, **({state: plan.state} if state else {}))
+        return plan.findings
+
+    def write_object_plan() -> DataFrame:
+        version.write(object_plan=objects.plan_objects(tables.declared_objects))
+        in_use = roles_in_use(tables.catalog_roles, tables.role_grants)
+        return materialize(objects.block_roles_in_use(version.read("object_plan").where("action != 'same'"), in_use))
+
+    object_changes, *problems = in_parallel(
+        tables.spark,
+        [
+            write_object_plan,
+            lambda: write_plan(grants, "grant_changes", "grant_sets"),
+            lambda: write_plan(members, "member_changes", "membership_sets"),
+            lambda: write_plan(edges, "edge_changes"),
+            lambda: validation.validate_desired_state(*inputs.declared(tables)),
+        ],
     )
     all_requests = stack(
-        requests.object_requests(feasible),
+        requests.object_requests(object_changes),
         requests.grant_requests(version.read("grant_changes"), batch_size),
         requests.member_requests(version.read("member_changes"), batch_size),
         requests.edge_requests(version.read("edge_changes")),
     )
-    next_objects = objects.apply_object_changes(tables.declared_objects.where("kind != 'role_edge'"), feasible)
+    next_objects = objects.apply_object_changes(tables.declared_objects.where("kind != 'role_edge'"), object_changes)
     version.write(
-        findings=problems.distinct(),
-        requests=by_phase(all_requests, "kind"),
+        findings=stack(*problems, objects.held_back(object_changes)).distinct(),
+        requests=by_phase(requests.with_steps(all_requests), "kind"),
         declared_objects=next_objects.unionByName(edges.state),
     )
 

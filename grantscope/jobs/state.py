@@ -89,7 +89,7 @@ def upgrade_legacy_databases(spark: SparkSession, source: Source, target: str |
     backfilled = materialize(upgrade.backfill_database_ids(tables.declared_objects, tables.catalog_databases))
     with open_version(tables, target, "upgrade_legacy_databases") as version:
         version.write(
-            declared_objects=upgrade.upgraded_state(tables.declared_objects, backfilled),
+            declared_objects=upgrade.upgraded_state(tables.load("declared_objects"), backfilled),
             findings=upgrade.unresolved_databases(backfilled),
         )
     return backfilled.selectExpr(
@@ -109,7 +109,7 @@ def upgrade_legacy_grants(spark: SparkSession, source: Source, target: str | Non
     backfilled = materialize(backfilled)
     with open_version(tables, target, "upgrade_legacy_grants") as version:
         version.write(
-            grant_sets=upgrade.upgraded_state(tables.grant_sets, backfilled),
+            grant_sets=upgrade.upgraded_state(tables.load("grant_sets"), backfilled),
             findings=upgrade.unresolved_grants(backfilled),
         )
     sets = (joined_or_null(as_set(name)).alias(name) for name in PRIVILEGE_LISTS.values())

@@ -5,18 +5,19 @@ roles and applies only reductions that change nobody's access, so there are neve
 assignments than before.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantscope.audit import masks
 from grantscope.audit.access import assignments
 from grantscope.audit.hierarchy import ancestors
-from grantscope.catalog.grants import observed_grants
-from grantscope.model import ORG, PERMISSION, PRINCIPAL, ROLE_ID
+from grantscope.model import ORG, PRINCIPAL, ROLE_ID
 from grantscope.operators.joins import fan_out, having, lacking, match, stack
 from grantscope.operators.sets import equal_sets
-from grantscope.session import materialize
+from grantscope.session import materialize, materialize_all
 
 
 @dataclass(frozen=True)
@@ -36,12 +37,14 @@ def mine_roles(roles: DataFrame, credentials: DataFrame, role_grants: DataFrame)
     4. Roles with the same principals become one, with the grants of all.
     """
     lineage = ancestors(roles)
-    assigned = materialize(assignments(roles, credentials).drop("role_name").distinct())
+    assigned, offered = materialize_all(
+        assignments(roles, credentials).drop("role_name").distinct(),
+        masks.pack(role_grants).withColumnRenamed("role_id", "ancestor_id"),
+    )
     sources = having(lineage.union(roles.selectExpr(*ROLE_ID, "role_id AS ancestor_id")), assigned, ROLE_ID)
-    offered = observed_grants(role_grants).withColumnRenamed("role_id", "ancestor_id")
-    grants = materialize(_strongest(fan_out(sources, offered, [ORG, "ancestor_id"])))
+    grants = materialize(_united(fan_out(sources, offered, [ORG, "ancestor_id"])))
 
-    same_access = _leaders(grants, [*PERMISSION, "with_grant"])
+    same_access = _leaders(grants, [*masks.MASK_TARGET, "bits"])
     assigned = materialize(_merged(assigned, same_access).distinct())
 
     # Roles on a cycle give the same access and are now one, so what remains of the lineage is acyclic.
@@ -50,14 +53,15 @@ def mine_roles(roles: DataFrame, credentials: DataFrame, role_grants: DataFrame)
     assigned = materialize(lacking(assigned, implied, assigned.columns))
 
     same_principals = _leaders(assigned, PRINCIPAL[1:])
-    return RoleProposal(_strongest(_merged(grants, same_principals)), _merged(assigned, same_principals).distinct())
+    proposed = masks.unpack(_united(_merged(grants, same_principals)), ROLE_ID)
+    return RoleProposal(proposed, _merged(assigned, same_principals).distinct())
 
 
-def _strongest(grants: DataFrame) -> DataFrame:
-    return grants.groupBy(*ROLE_ID, *PERMISSION).agg(F.max("with_grant").alias("with_grant"))
+def _united(grants: DataFrame) -> DataFrame:
+    return grants.groupBy(*ROLE_ID, *masks.MASK_TARGET).agg(F.bit_or("bits").alias("bits"))
 
 
-def _leaders(rows: DataFrame, item: list[str]) -> DataFrame:
+def _leaders(rows: DataFrame, item: Sequence[str]) -> DataFrame:
     return materialize(equal_sets(rows, [ORG], "role_id", item).select(*ROLE_ID, "leader"))
 
 

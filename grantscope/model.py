@@ -49,6 +49,20 @@ PARENT_KINDS = {
     "iam_role_mapping": "role",
 }
 
+# The order in which kinds can be deleted: each depends only on kinds of later phases.
+TEARDOWN_PHASES = {
+    "database_grants": 1,
+    "warehouse_grants": 1,
+    "membership": 1,
+    "role_edge": 1,
+    "service_account": 1,
+    "iam_role_mapping": 1,
+    "database": 2,
+    "role": 2,
+    "warehouse": 3,
+    "storage_profile": 4,
+}
+
 # Privilege names by scope. A scope that a vocabulary leaves out accepts any name.
 ENFORCED_PRIVILEGES = {
     "database": (

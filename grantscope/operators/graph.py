@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from grantscope.operators.joins import having, lacking, match, stack
 from grantscope.operators.skew import rows_per_task
-from grantscope.session import materialize_pass
+from grantscope.session import materialize, materialize_pass
 
 _PAIRS_PER_EDGE = 64
 
@@ -38,26 +38,31 @@ def inner_edges(edges: DataFrame) -> DataFrame:
 def _doublings(edges: DataFrame, with_route: bool) -> Iterator[DataFrame]:
     """The shortest paths of up to 1, 2, 4, ... hops, until there are no longer ones.
 
-    A longer shortest path starts with one of exactly the current reach, so only those are extended.
+    A longer shortest path starts with one of exactly the current reach, so only those are extended,
+    and each pass saves only the paths that it adds.
     """
     by = graph_key(edges)
-    paths = edges.where("source != target").distinct().selectExpr(*by, "source", "target", "1 AS hops")
-    best, extended = [F.expr("min(hops) AS hops")], ["hops + rest.hops"]
+    direct = edges.where("source != target").distinct().selectExpr(*by, "source", "target", "1 AS hops")
+    carried, best, extended = ["target", "hops"], ["min(hops) AS hops"], ["hops + rest.hops"]
     if with_route:
-        paths = paths.selectExpr("*", "array(target) AS route")
-        best.append(F.expr("min_by(route, struct(hops, route)) AS route"))
+        direct = direct.selectExpr("*", "array(target) AS route")
+        carried.append("route")
+        best.append("min_by(route, struct(hops, route)) AS route")
         extended.append("concat(route, rest.route)")
-    rest = f"struct({', '.join(paths.columns[len(by) + 1 :])}) AS rest"
 
+    paths = added = materialize(direct)
     for number in count():
-        paths = materialize_pass(paths, number)
         yield paths
-        longest = paths.where(f"hops = {2**number}")
+        reach = 2**number
+        longest = added.where(f"hops = {reach}")
         if longest.isEmpty():
             return
-        longer = match(longest, paths.selectExpr(*by, "source AS target", rest), [*by, "target"])
-        longer = longer.where("source != rest.target").selectExpr(*by, "source", "rest.target", *extended)
-        paths = paths.union(longer).groupBy(*by, "source", "target").agg(*best)
+        onward = paths.selectExpr(*by, "source AS target", f"struct({', '.join(carried)}) AS rest")
+        longer = match(longest, onward, [*by, "target"]).where("source != rest.target")
+        candidates = paths.union(longer.selectExpr(*by, "source", "rest.target", *extended))
+        shortest = candidates.groupBy(*by, "source", "target").agg(*map(F.expr, best))
+        added = materialize(shortest.where(f"hops > {reach}"))
+        paths = paths.union(added)
 
 
 def shortest_paths(edges: DataFrame, *, with_route: bool = False) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from grantscope.operators.skew import hot_join_keys, rows_per_task
 
+_CELLS_PER_TASK = 4
+
 
 def stack(*tables: DataFrame) -> DataFrame:
     """All rows of all tables, by column name. A column that a table lacks is null."""
@@ -19,7 +21,7 @@ def match(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "in
 
     This is the join for lookups and for semi and anti joins. Adaptive execution splits a skewed
     partition only if both sides come straight from a shuffle, which a side just grouped on the same
-    keys does not. Null-safe keys are always shuffled afresh, so the split always applies.
+    keys does not. Null-safe keys are shuffled afresh, so the split applies there too.
     """
     aliases = {key: f"_right_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
@@ -47,14 +49,16 @@ def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame
 
     Adaptive execution weighs a join's input and so misses keys whose output is huge. Here the
     pairs of such a key are cut into a grid: a left row goes to one row of cells, a right row to one
-    column, and each pair meets in exactly one cell. Both inputs are read twice.
+    column, and each pair meets in exactly one cell. Equal rows share their cells, so remove repeats
+    first. Both inputs are read twice.
     """
     hot = hot_join_keys(left, right, keys)
     if hot is None:
         return spread_join(left, right, keys)
 
-    spark = left.sparkSession
-    cells = f"least(ceil(double(left_rows) * right_rows / {rows_per_task(spark)}) * 2, {4 * _partitions(left)})"
+    tasks = f"ceil(double(left_rows) * right_rows / {rows_per_task(left.sparkSession)})"
+    # Cells are hashed to partitions, so several small ones balance better than one per task.
+    cells = f"least({tasks}, {_partitions(left)}) * {_CELLS_PER_TASK}"
     # Square cells copy the fewest rows.
     grid = hot.withColumn("_rows", F.expr(f"least(ceil(sqrt({cells} * left_rows / right_rows)), {cells})"))
     grid = grid.select(*keys, "_rows", F.expr(f"ceil({cells} / _rows)").alias("_columns"))

@@ -219,7 +219,7 @@ def _name_keyed_steps(moves: DataFrame, objects: DataFrame, membership_sets: Dat
     rows = materialize(marked(_rewritten(rows, *ends), observed_edges(roles), EDGE, "observed"))
 
     def an_end_is(fate: str) -> str:
-        return f"({' OR '.join(f'{end}_move.{fate}' for end in ends)})"
+        return "(" + " OR ".join(f"{end}_move.{fate}" for end in ends) + ")"
 
     lost = f"{an_end_is('created')} OR {an_end_is('renewed')} AND NOT observed"
     return stack(

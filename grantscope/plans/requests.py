@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.functions.columns import grants_kind, scope_of_target
-from grantscope.model import ADD, GRANT_TARGET, ORG, PHASES, REMOVE, ROLE_NAME
+from grantscope.functions.columns import grants_kind, scope_of_target, translated
+from grantscope.model import ADD, GRANT_TARGET, ORG, PHASES, REMOVE, ROLE_NAME, TEARDOWN_PHASES
 from grantscope.operators.joins import match, stack
 from grantscope.plans.objects import ATTRIBUTES, OBJECT, outcomes
 
@@ -53,6 +53,13 @@ def member_requests(changes: DataFrame, batch_size: int | None = DEFAULT_BATCH_S
     return stack(*packed).withColumn("kind", F.lit("membership"))
 
 
+def with_steps(requests: DataFrame) -> DataFrame:
+    """Add the `step` within its phase at which to send each request: dependents go first, and come back last."""
+    going = translated("kind", TEARDOWN_PHASES)
+    coming = max(TEARDOWN_PHASES.values()) + 1 - going
+    return requests.withColumn("step", F.when(F.col("phase") == PHASES[REMOVE], going).otherwise(coming))
+
+
 def edge_requests(changes: DataFrame) -> DataFrame:
     """One request per edge, addressed to the parent role."""
     return changes.selectExpr(

@@ -9,23 +9,9 @@ from grantscope.catalog.memberships import observed_memberships
 from grantscope.catalog.roles import roles_with_ties
 from grantscope.findings import findings
 from grantscope.functions.columns import flag, grants_kind, on_side, translated
-from grantscope.model import ADDRESS, EDGE, GRANT_KEY, LEGACY, ORG, RECORDED, ROLE_NAME
+from grantscope.model import ADDRESS, EDGE, GRANT_KEY, LEGACY, ORG, RECORDED, ROLE_NAME, TEARDOWN_PHASES
 from grantscope.operators.joins import lacking, marked, stack
 
-# Everything in a phase can be deleted at once, as only later phases hold what it depends on.
-TEARDOWN_PHASES = {
-    "database_grants": 1,
-    "warehouse_grants": 1,
-    "membership": 1,
-    "role_edge": 1,
-    "service_account": 1,
-    "iam_role_mapping": 1,
-    "database": 2,
-    "role": 2,
-    "warehouse": 3,
-    "storage_profile": 4,
-}
-
 
 def _all_kinds(objects: DataFrame, grant_sets: DataFrame, membership_sets: DataFrame, side: str) -> DataFrame:
     """The distinct rows of one side of the three declared tables, with their attributes as a JSON `body`."""

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -61,6 +62,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """`materialize` independent tables side by side."""
+    return in_parallel(tables[0].sparkSession, [partial(materialize, rows) for rows in tables])
+
+
 def materialize_table(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but as Parquet: slower to write, and read back with pruning and its true size."""
     path = scratch_folder(rows.sparkSession)

@@ -1,5 +1,6 @@
 """Fixed schemas of the input tables and of the service's response bodies. Nothing is inferred from data."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -67,7 +68,7 @@ LISTING_KINDS = tuple(kind for kind, schema in BODIES.items() if schema.startswi
 
 
 class SchemaError(ValueError):
-    """A table lacks a column of its schema, or holds it with another type."""
+    """A table lacks a column of its schema, or holds it with a type that can't be converted."""
 
 
 def schema_of(table: str) -> StructType:
@@ -80,15 +81,13 @@ def conformed(rows: DataFrame, schema: StructType, table: str) -> DataFrame:
 
     Spark would read an absent column as nulls, and null privilege lists would plan to revoke everything.
     """
-    found = dict(rows.dtypes)
-    problems = [
-        f"{field.name} is {found.get(field.name, 'missing')}, expected {field.dataType.simpleString()}"
-        for field in schema
-        if found.get(field.name) != field.dataType.simpleString()
-    ]
-    if problems:
-        raise SchemaError(f"{table}: {'; '.join(problems)}")
-    return rows.selectExpr(*schema.names)
+    missing = [name for name in schema.names if name not in rows.columns]
+    if missing:
+        raise SchemaError(f"{table}: " + "; ".join(f"{name} is missing" for name in missing))
+    try:
+        return rows.to(schema)
+    except AnalysisException as error:
+        raise SchemaError(f"{table}: {error.getMessage()}") from error
 
 
 def shaped_as(rows: DataFrame, table: str) -> DataFrame:

@@ -27,7 +27,8 @@ class StreamStore:
     """The tables of one stream. Each micro-batch is one version, and so appears whole or not at all.
 
     Rewriting a table for every upsert would make each batch cost as much as the table. A batch stores
-    only its own rows, readers merge them, and every `compact_every` batches the merged table is stored.
+    only its own rows, and readers merge them. Every `compact_every` batches the merged table is stored,
+    and an appended table has its recent small parts joined into one.
     """
 
     def __init__(
@@ -51,21 +52,27 @@ class StreamStore:
         """The folders, relative to the store, that hold the table's rows."""
         return self.head.notes["parts"][name] if self.head else []
 
+    def _load(self, name: str, parts: list[str]) -> DataFrame:
+        paths = (f"{self.output.folder.path}/{part}" for part in parts)
+        return self.spark.read.schema(self.tables[name].schema).parquet(*paths)
+
     def read(self, name: str) -> DataFrame:
         """A table as of the last stored batch."""
-        table, parts = self.tables[name], self._parts(name)
-        rows = self.spark.read.schema(table.schema).parquet(*(f"{self.output.folder.path}/{part}" for part in parts))
-        return table.merge(rows) if table.merge and len(parts) > 1 else rows
+        merge, parts = self.tables[name].merge, self._parts(name)
+        rows = self._load(name, parts)
+        return merge(rows) if merge and len(parts) > 1 else rows
 
     def upsert(self, batch_id: int, updates: Mapping[str, DataFrame]) -> None:
         """Store one batch's rows for all tables. They must be merged among themselves already."""
         compacting = (batch_id + 1) % self.compact_every == 0
         stored, earlier = {}, {}
         for name, table in self.tables.items():
-            if table.merge and compacting:
-                stored[name], earlier[name] = table.merge(self.read(name).unionByName(updates[name])), []
-            else:
-                stored[name], earlier[name] = updates[name], self._parts(name)
+            rows, parts = updates[name], self._parts(name)
+            if compacting:
+                kept = 0 if table.merge else max(len(parts) + 1 - self.compact_every, 0)
+                rows, parts = self._load(name, parts[kept:]).unionByName(rows), parts[:kept]
+                rows = table.merge(rows) if table.merge else rows
+            stored[name], earlier[name] = rows, parts
 
         with self.output.version(batch_id + 1, _RUN) as version:
             version.write(**stored)

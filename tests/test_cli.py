@@ -4,6 +4,8 @@ import pytest
 
 from grantscope.cli import JOBS, main
 from grantscope.sources.versions import Output
+from grantscope.streaming.catalog import ExportHealth
+from grantscope.streaming.store import StreamStore
 from tests.support.results import rows
 from tests.support.tables import at, directory, membership_set, response, role
 
@@ -35,4 +37,4 @@ def test_a_job_that_writes_takes_its_flags(spark, catalog, target):
 def test_a_stream_catches_up_and_stops(spark, catalog, target):
     folder = catalog(api_responses=[response(1, "role", {})])
     main(["stream_export_health", str(folder), target, "--files-per-batch", "1"])
-    assert rows(Output(spark, target).read("health"), "good") == {(1,)}
+    assert rows(StreamStore(spark, target, ExportHealth.tables).read("health"), "good") == {(1,)}

@@ -14,7 +14,7 @@ from grantscope.sources.schemas import SchemaError
 from grantscope.sources.tables import Tables
 from grantscope.sources.versions import Output, Version
 from tests.support.results import bag, rows
-from tests.support.tables import grant, grant_set, write_table
+from tests.support.tables import declared, grant, grant_set, role, write_table
 
 
 class Stopped(Exception):
@@ -76,17 +76,16 @@ def test_reconciliation_stopped_after_each_stage_ends_like_an_unbroken_run(spark
     unbroken, broken = str(tmp_path / "unbroken"), str(tmp_path / "broken")
     summary = bag(reconcile.reconcile_catalog(spark, tangle, unbroken))
 
-    write, stopped_after = Version.write, []
+    write = Version.write
+    for last_table in ("grant_changes", "object_plan", "requests"):
 
-    def write_then_stop(version, **tables):
-        write(version, **tables)
-        if set(tables) not in stopped_after:
-            stopped_after.append(set(tables))
-            raise Stopped
+        def write_then_stop(version, last_table=last_table, **tables):
+            write(version, **tables)
+            if last_table in tables:
+                raise Stopped
 
-    monkeypatch.setattr(Version, "write", write_then_stop)
-    for _ in range(2):
-        with pytest.raises(Stopped):
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(Version, "write", write_then_stop)
             reconcile.reconcile_catalog(spark, tangle, broken)
         assert Output(spark, broken).latest() is None
     assert bag(reconcile.reconcile_catalog(spark, tangle, broken)) == summary
@@ -123,6 +122,27 @@ def test_only_a_wrong_schema_stops_a_job(spark, folder):
         checks.validate_desired_state(spark, folder)
 
 
+def test_a_column_of_the_wrong_type_stops_a_job(spark, folder):
+    path = folder / "grant_sets.parquet"
+    pq.write_table(pq.read_table(path).drop_columns("privileges").append_column("privileges", [["A,B", "C"]]), path)
+    with pytest.raises(SchemaError, match="privileges"):
+        checks.validate_desired_state(spark, folder)
+
+
+def test_requests_are_ordered_so_that_nothing_is_sent_before_what_it_needs(spark, catalog, target):
+    objects = [
+        declared("recorded", "role", "old", name="old", force_destroy=True),
+        declared("recorded", "role_edge", "old-edge", name="old", child_name="other"),
+        declared("desired", "role", "new", name="new"),
+        declared("desired", "role_edge", "new-edge", name="new", child_name="other"),
+    ]
+    folder = catalog(declared_objects=objects, catalog_roles=[role("old", ["other"])])
+    reconcile.reconcile_catalog(spark, folder, target)
+    sent = sorted(rows(Output(spark, target).read("requests"), "phase", "step", "kind", "action"))
+    assert len({row[:2] for row in sent}) == 4
+    assert [row[3] for row in sent] == ["remove", "delete", "create", "add"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
