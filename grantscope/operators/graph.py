@@ -12,7 +12,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.operators.joins import having, lacking, match, stack
+from grantscope.operators.joins import having, match, stack
+from grantscope.operators.ordering import first_per_key
 from grantscope.operators.skew import rows_per_task
 from grantscope.session import materialize, materialize_pass
 
@@ -127,20 +128,40 @@ def detours(edges: DataFrame) -> DataFrame:
     edge = [*by, "source", "target"]
     paths = shortest_paths(edges)
     proper = paths.where("hops = 1").drop("hops")
-    backwards = proper.selectExpr(*by, "target AS node", "source AS earlier")
     from_source = paths.selectExpr(*by, "source", "target AS node", "hops AS from_source")
     from_target = paths.selectExpr(*by, "source AS target", "target AS node", "hops AS from_target")
+    strides = _backward_strides(proper, paths)
 
-    frontier = having(match(from_source, proper.withColumnRenamed("source", "node"), [*by, "node"]), proper, edge)
-    ways, seen = edges.where("source = target").selectExpr(*edge, "0 AS hops"), []
-    for steps in count(1):
-        frontier = materialize_pass(match(frontier, from_target, [*by, "target", "node"], "left"), steps)
+    last_edges = proper.selectExpr(*by, "source AS node", "target", "1 AS walked")
+    frontier = having(match(from_source, last_edges, [*by, "node"]), proper, edge)
+    ways, visited = edges.where("source = target").selectExpr(*edge, "0 AS hops"), []
+    for number in count():
+        frontier = materialize_pass(match(frontier, from_target, [*by, "target", "node"], "left"), number)
         settled = frontier.where("from_target IS NULL OR from_target >= from_source")
-        ways = ways.union(settled.selectExpr(*edge, f"from_source + {steps}"))
+        ways = ways.union(settled.selectExpr(*edge, "from_source + walked"))
         doubtful = frontier.where("from_target < from_source")
         if doubtful.isEmpty():
             return ways.groupBy(*edge).agg(F.min("hops").alias("hops"))
-        seen.append(frontier)
-        earlier = match(doubtful, backwards, [*by, "node"]).where("earlier != target")
-        unseen = lacking(earlier.selectExpr(*edge, "earlier AS node").distinct(), stack(*seen), [*edge, "node"])
-        frontier = match(unseen, from_source, [*by, "source", "node"])
+
+        visited.append(frontier.selectExpr(*edge, "node", "walked AS known"))
+        earlier = match(doubtful, strides, [*by, "node"]).where("target NOT IN (junction, earlier)")
+        improved = (
+            stack(earlier.selectExpr(*edge, "earlier AS node", "walked + stride AS walked"), *visited)
+            .groupBy(*edge, "node")
+            .agg(F.min("walked").alias("walked"), F.min("known").alias("known"))
+            .where("known IS NULL OR walked < known")
+        )
+        frontier = match(improved.drop("known"), from_source, [*by, "source", "node"])
+
+
+def _backward_strides(edges: DataFrame, paths: DataFrame) -> DataFrame:
+    """From each `node` back to the nearest `junction` of several edges, and over one of them to an `earlier` node.
+
+    There is no choice before a junction, so a search crosses a plain chain in one `stride`.
+    """
+    by = graph_key(edges)
+    junctions = edges.groupBy(*by, "target").count().where("count > 1").selectExpr(*by, "target AS source")
+    ways_in = match(paths, junctions, [*by, "source"], "left_semi").union(junctions.selectExpr("*", "source", "0"))
+    nearest = first_per_key(ways_in, [*by, "target"], ["hops"])
+    nearest = nearest.selectExpr(*by, "target AS node", "source AS junction", "hops + 1 AS stride")
+    return match(nearest, edges.selectExpr(*by, "target AS junction", "source AS earlier"), [*by, "junction"])

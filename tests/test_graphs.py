@@ -19,6 +19,8 @@ def _graphs():
     yield set(pairwise([*line[:9], line[0]])) | {(line[0], "leaf"), (line[6], "leaf")}
     # The way from p to q leads through c, so the detour around (p, c) is the long one.
     yield {("p", "c"), ("c", "q"), ("q", "c"), ("p", "x"), ("x", "y"), ("y", "z"), ("z", "q"), ("c", "z")}
+    for _ in range(12):
+        yield set(pairwise([*line[:12], line[0]])) | {tuple(random.sample(line[:12], 2)) for _ in range(3)}
     for size in [1, 3, 5, 8, 10] * 8:
         yield {(random.choice(line[:size]), random.choice(line[:size])) for _ in range(random.randint(1, 2 * size))}
 
