@@ -16,7 +16,7 @@ from grantscope.operators.sets import explode_lists
 from grantscope.operators.skew import hot_keys
 from grantscope.session import materialize
 from grantscope.sources import scans
-from grantscope.sources.responses import GONE, GOOD, documents, judge, latest, of_kind, with_verdict
+from grantscope.sources.responses import GONE, GOOD, classify, documents, latest, of_kind, with_verdict
 from grantscope.sources.schemas import BODIES
 
 LISTING = (ORG, "target")
@@ -34,7 +34,7 @@ def grant_listings(responses: DataFrame) -> DataFrame:
     Each grant is JSON text, for `typed_grant` to read. Spark's set operations hash text but compare
     structs pairwise, which would be quadratic on a long listing.
     """
-    listings = with_verdict(judge(of_kind(responses, "grants")), GOOD, GONE)
+    listings = with_verdict(classify(of_kind(responses, "grants")), GOOD, GONE)
     grants = F.transform(scans.whole_grants(read_json("body", BODIES["grants"])), lambda grant: F.to_json(grant))
     return listings.select(*LISTING, *POLL_ORDER, F.coalesce(grants, F.array()).alias("grants"))
 
@@ -73,7 +73,7 @@ def memberships_as_of(responses: DataFrame, instants: Sequence[datetime]) -> Dat
     moments = sorted({instant if instant.tzinfo else instant.replace(tzinfo=UTC) for instant in instants})
     if not moments:
         raise ValueError("at least one instant is needed")
-    known = with_verdict(judge(of_kind(responses, "role").where(F.col("fetched_at") <= moments[-1])), GOOD, GONE)
+    known = with_verdict(classify(of_kind(responses, "role").where(F.col("fetched_at") <= moments[-1])), GOOD, GONE)
     candidates = known.withColumn("as_of", F.explode(F.lit(moments))).where("fetched_at <= as_of")
     last_seen = documents(latest(candidates, ["as_of", *LISTING]), "role")
     return (
@@ -85,7 +85,7 @@ def memberships_as_of(responses: DataFrame, instants: Sequence[datetime]) -> Dat
 
 def role_identity_changes(responses: DataFrame) -> DataFrame:
     """The polls at which a role id showed a new name (renamed), or a role name a new id (recreated)."""
-    sightings = scans.roles(documents(judge(responses), "role"), *POLL_ORDER).drop("children", "role_members")
+    sightings = scans.roles(documents(classify(responses), "role"), *POLL_ORDER).drop("children", "role_members")
     sightings = materialize(sightings.where("role_id IS NOT NULL").distinct())
 
     def changes(event: str, stable: Sequence[str], varying: str) -> DataFrame:

@@ -64,7 +64,7 @@ def requested_renames(declared_objects: DataFrame) -> DataFrame:
     return match(recorded.distinct(), desired.distinct(), ADDRESS).drop("address").dropna().distinct()
 
 
-def judge_renames(roles: DataFrame, renames: DataFrame) -> DataFrame:
+def vet_renames(roles: DataFrame, renames: DataFrame) -> DataFrame:
     """The renames that change a catalog role's `role_name`, each with the code of its `refusal` or null.
 
     A rename is refused if it could make two roles share a name, or give one role two.
@@ -75,17 +75,17 @@ def judge_renames(roles: DataFrame, renames: DataFrame) -> DataFrame:
     def contested(column: str) -> DataFrame:
         return renames.groupBy(ORG, column).count().where("count > 1")
 
-    judged = marked(renames, names.withColumnRenamed("role_name", "new_name"), [ORG, "new_name"], "name_taken")
-    judged = marked(judged, contested("role_id"), ROLE_ID, "renamed_twice")
-    judged = marked(judged, contested("new_name"), [ORG, "new_name"], "name_contested")
+    vetted = marked(renames, names.withColumnRenamed("role_name", "new_name"), [ORG, "new_name"], "name_taken")
+    vetted = marked(vetted, contested("role_id"), ROLE_ID, "renamed_twice")
+    vetted = marked(vetted, contested("new_name"), [ORG, "new_name"], "name_contested")
     refusal = F.coalesce(*(F.when(F.col(code), code) for code in ("name_taken", "renamed_twice", "name_contested")))
-    return materialize(judged.select(*renames.columns, refusal.alias("refusal")))
+    return materialize(vetted.select(*renames.columns, refusal.alias("refusal")))
 
 
 def rename_roles(roles: DataFrame, renames: DataFrame) -> Renaming:
-    """Apply at once all (`role_id`, `new_name`) that `judge_renames` accepts. Ids never change."""
-    judged = judge_renames(roles, renames)
-    accepted, refused = judged.where("refusal IS NULL"), judged.where("refusal IS NOT NULL")
+    """Apply at once all (`role_id`, `new_name`) that `vet_renames` accepts. Ids never change."""
+    vetted = vet_renames(roles, renames)
+    accepted, refused = vetted.where("refusal IS NULL"), vetted.where("refusal IS NOT NULL")
 
     def renamed(rows: DataFrame, column: str) -> DataFrame:
         found = match(rows, accepted.selectExpr(ORG, f"role_name AS {column}", "new_name"), [ORG, column], "left")

@@ -45,8 +45,8 @@ _EXPORT_TABLES: dict[str, tuple[tuple[str, ...], Scan]] = {
 def _load(tables: Tables, target: str | None, *names: str, accounted: bool = False) -> Version:
     """Publish the named tables from the current responses of their kinds, with the findings on those."""
     kinds = sorted({kind for name in names for kind in _EXPORT_TABLES[name][0]})
-    judged = responses.judge(responses.of_kind(tables.api_responses, *kinds))
-    sifted = materialize(responses.sift(judged))
+    classified = responses.classify(responses.of_kind(tables.api_responses, *kinds))
+    sifted = materialize(responses.sift(classified))
     documents, quarantine = responses.documents(sifted, *kinds), responses.quarantine(sifted)
     if len(names) > 1:
         documents = materialize(documents)
@@ -58,7 +58,7 @@ def _load(tables: Tables, target: str | None, *names: str, accounted: bool = Fal
     if "grants" in names:
         problems.append(scans.partial_grant_findings(documents))
     if accounted:
-        outputs.update(quarantine=quarantine, accounting=responses.account_for(judged))
+        outputs.update(quarantine=quarantine, accounting=responses.account_for(classified))
     with open_version(tables, target, "ingest", outputs=sorted(outputs)) as version:
         version.write(findings=stack(*problems), **outputs)
     return version
@@ -122,7 +122,7 @@ def advance_catalog(spark: SparkSession, source: Source, target: str | None = No
     """
     tables = Tables.of(spark, source)
     before = {name: tables.load(name) for name in OBSERVED_TABLES}
-    sifted = materialize(responses.sift(responses.judge(tables.api_responses)))
+    sifted = materialize(responses.sift(responses.classify(tables.api_responses)))
     documents = materialize(responses.documents(sifted, *BODIES))
     with open_version(tables, target, "advance_catalog") as version:
         version.write(**advance.advance(before, documents, responses.with_verdict(sifted, responses.GONE)))

@@ -4,7 +4,8 @@ WITH planned AS (
 ), in_use AS (
     SELECT organization_id, role_name FROM role_delete_impact WHERE member_count + edge_count + grant_count > 0
 )
-SELECT p.organization_id, kind, address, CASE WHEN action = 'delete' THEN 'blocked' ELSE action END AS action, o.object_id,
+SELECT p.organization_id, kind, address, CASE WHEN action = 'delete' THEN 'blocked' ELSE action END AS action,
+       o.object_id,
        CASE WHEN action = 'update' THEN d.name ELSE o.name END AS name,
        o.parent_id, o.region, o.role_arn, o.external_id, o.location,
        coalesce(CASE WHEN action = 'update' THEN d.force_destroy ELSE o.force_destroy END, false) AS force_destroy

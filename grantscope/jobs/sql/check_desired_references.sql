@@ -1,7 +1,8 @@
 -- uses: objects, grant_rows, plan_object_changes
 WITH pointers AS (
     SELECT organization_id, kind, address, 'parent_id' AS attribute, parent_id AS value,
-           CASE kind WHEN 'warehouse' THEN 'storage_profile' WHEN 'database' THEN 'warehouse' ELSE 'role' END AS points_at
+           CASE kind WHEN 'warehouse' THEN 'storage_profile' WHEN 'database' THEN 'warehouse'
+               ELSE 'role' END AS points_at
     FROM objects WHERE side = 'desired' AND kind IN ('warehouse', 'database', 'service_account', 'iam_role_mapping')
     UNION ALL
     SELECT organization_id, scope || '_grants', address, unnest(['warehouse_id', 'role_id', 'database_id']),

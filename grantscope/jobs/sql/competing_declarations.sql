@@ -1,6 +1,7 @@
 -- uses: grant_rows, membership_rows
 SELECT organization_id, kind, subject, count(*) AS declarations, string_agg(address, ',' ORDER BY address) AS addresses,
-       count(DISTINCT [list_sort(list_distinct(coalesce(one, []))), list_sort(list_distinct(coalesce(two, [])))]) = 1 AS agree
+       count(DISTINCT [list_sort(list_distinct(coalesce(one, []))),
+       list_sort(list_distinct(coalesce(two, [])))]) = 1 AS agree
 FROM (
     SELECT organization_id, address, scope || '_grants' AS kind,
            warehouse_id || coalesce('/' || database_id, '') || '/' || role_id AS subject,

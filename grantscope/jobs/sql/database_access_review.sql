@@ -1,6 +1,7 @@
 -- uses: effective_access
 WITH reach AS (
-    SELECT database_id, (principal_kind, principal_id) AS principal, privilege, privilege = 'MODIFY_DATABASE' AS administers
+    SELECT database_id, (principal_kind, principal_id) AS principal, privilege,
+           privilege = 'MODIFY_DATABASE' AS administers
     FROM catalog_databases JOIN effective_access USING (organization_id, warehouse_id, database_id)
     UNION ALL
     SELECT d.database_id, (principal_kind, principal_id), privilege, privilege = 'FUTURE_MODIFY_DATABASE'

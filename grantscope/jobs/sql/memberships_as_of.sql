@@ -2,7 +2,8 @@
 WITH seen AS (
     SELECT as_of, seq
     FROM (
-        SELECT *, unnest(['2025-03-05 00:00:00Z', '2025-03-08 00:00:00Z', '2025-03-12 00:00:00Z']::TIMESTAMPTZ[]) AS as_of
+        SELECT *, unnest(['2025-03-05 00:00:00Z', '2025-03-08 00:00:00Z',
+               '2025-03-12 00:00:00Z']::TIMESTAMPTZ[]) AS as_of
         FROM polls WHERE kind = 'role'
     )
     WHERE fetched_at <= as_of

@@ -10,8 +10,10 @@ WITH RECURSIVE holds AS (
     JOIN apply_role_edge_changes e ON e.organization_id = h.organization_id AND child_role_name = h.role_name
     JOIN catalog_roles r ON r.organization_id = h.organization_id AND r.role_name = parent_role_name
 ), next_access AS (
-    SELECT organization_id, principal_kind, principal_id, warehouse_id, database_id, privilege, bool_or(with_grant) AS with_grant
-    FROM holds JOIN catalog_roles USING (organization_id, role_name) JOIN apply_grant_changes USING (organization_id, role_id)
+    SELECT organization_id, principal_kind, principal_id, warehouse_id, database_id, privilege,
+           bool_or(with_grant) AS with_grant
+    FROM holds JOIN catalog_roles USING (organization_id, role_name) JOIN apply_grant_changes
+        USING (organization_id, role_id)
     GROUP BY ALL
 )
 SELECT organization_id, principal_kind, principal_id, warehouse_id, database_id, privilege,

@@ -4,7 +4,8 @@ WITH compared AS (
         CASE WHEN kind = 'role' AND coalesce(d.force_destroy, false) != coalesce(o.force_destroy, false)
              THEN 'force_destroy' END,
         CASE WHEN kind != 'iam_role_mapping' AND d.name IS DISTINCT FROM o.name THEN 'name' END,
-        CASE WHEN kind NOT IN ('role', 'storage_profile') AND d.parent_id IS DISTINCT FROM o.parent_id THEN 'parent_id' END,
+        CASE WHEN kind NOT IN ('role', 'storage_profile') AND d.parent_id IS DISTINCT FROM o.parent_id
+            THEN 'parent_id' END,
         CASE WHEN kind = 'storage_profile' AND d.region IS DISTINCT FROM o.region THEN 'region' END,
         CASE WHEN kind IN ('storage_profile', 'iam_role_mapping') AND d.role_arn IS DISTINCT FROM o.role_arn
              THEN 'role_arn' END) AS differing, invalid

@@ -11,4 +11,5 @@ SELECT *, 'missing' AS drift FROM (FROM expected EXCEPT FROM deployed)
 UNION ALL
 SELECT *, 'extra' FROM (FROM deployed EXCEPT FROM expected)
 UNION ALL
-SELECT DISTINCT organization_id, storage_profile_id, NULL, NULL, NULL, 'unreadable' FROM needed_actions WHERE NOT readable
+SELECT DISTINCT organization_id, storage_profile_id, NULL, NULL, NULL,
+       'unreadable' FROM needed_actions WHERE NOT readable

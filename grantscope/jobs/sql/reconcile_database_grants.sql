@@ -1,7 +1,8 @@
 -- uses: grant_rows, grant_elements, observed_grants, upgrade_legacy_grants, validate_privileges
 WITH used AS (
     SELECT * FROM grant_rows
-    ANTI JOIN (FROM grant_rows WHERE scope = 'database' AND side = 'desired' AND NOT complete) USING (organization_id, address)
+    ANTI JOIN (FROM grant_rows WHERE scope = 'database' AND side = 'desired' AND NOT complete)
+        USING (organization_id, address)
     WHERE scope = 'database'
 ), recorded AS (
     SELECT organization_id, warehouse_id, database_id, role_id FROM used WHERE side = 'recorded'

@@ -13,7 +13,8 @@ WITH managed AS (
         FROM managed m JOIN membership_elements USING (organization_id, role_name) WHERE side = 'desired'
         UNION
         SELECT m.*, false, email, with_admin
-        FROM managed m JOIN member_entries USING (organization_id, role_name) WHERE recorded AND (desired OR NOT with_admin)
+        FROM managed m JOIN member_entries USING (organization_id, role_name) WHERE recorded
+            AND (desired OR NOT with_admin)
     ) LEFT JOIN member_directory USING (organization_id, email)
 ), skipped AS (
     SELECT organization_id, role_name FROM pairs WHERE null_list OR (desired AND recorded AND member_id IS NULL)
@@ -21,7 +22,8 @@ WITH managed AS (
     SELECT organization_id, role_name FROM pairs WHERE wanted AND email IS NOT NULL
     GROUP BY organization_id, role_name, email HAVING count(*) = 2
 )
-SELECT organization_id, role_name, member_id, with_admin, CASE WHEN bool_or(wanted) THEN 'add' ELSE 'remove' END AS action,
+SELECT organization_id, role_name, member_id, with_admin,
+       CASE WHEN bool_or(wanted) THEN 'add' ELSE 'remove' END AS action,
        CASE WHEN bool_or(wanted) THEN 2 ELSE 1 END AS phase
 FROM pairs ANTI JOIN skipped USING (organization_id, role_name)
 WHERE member_id IS NOT NULL

@@ -1,13 +1,15 @@
 -- uses: grant_rows, grant_elements, observed_grants
 WITH recorded AS (
     SELECT * FROM grant_rows
-    ANTI JOIN (FROM grant_rows WHERE scope = 'warehouse' AND side = 'desired' AND NOT complete) USING (organization_id, address)
+    ANTI JOIN (FROM grant_rows WHERE scope = 'warehouse' AND side = 'desired' AND NOT complete)
+        USING (organization_id, address)
     WHERE scope = 'warehouse' AND side = 'recorded'
 ), wanted AS (
     SELECT organization_id, warehouse_id, role_id, privilege, with_grant
     FROM grant_elements WHERE side = 'desired' AND scope = 'warehouse' AND complete
 ), held AS (
-    SELECT * EXCLUDE (database_id) FROM observed_grants SEMI JOIN recorded USING (organization_id, warehouse_id, role_id)
+    SELECT * EXCLUDE (database_id) FROM observed_grants SEMI JOIN recorded
+           USING (organization_id, warehouse_id, role_id)
     WHERE database_id IS NULL
 )
 SELECT * FROM (

@@ -13,7 +13,8 @@ WITH recorded AS (
     UNION ALL
     SELECT o.* REPLACE (database_name AS name, coalesce(d.location, o.location) AS location), d.location IS NULL
     FROM recorded o
-    JOIN catalog_databases d ON d.organization_id = o.organization_id AND database_id = object_id AND warehouse_id = parent_id
+    JOIN catalog_databases d ON d.organization_id = o.organization_id AND database_id = object_id
+        AND warehouse_id = parent_id
     WHERE o.kind = 'database'
     UNION ALL
     SELECT o.*, false FROM recorded o JOIN catalog_roles r ON r.organization_id = o.organization_id AND role_name = name
@@ -30,5 +31,6 @@ FROM (
     SELECT *, CASE WHEN homeless THEN 'no_location' WHEN same THEN 'same' ELSE 'drifted' END AS status
     FROM found LEFT JOIN unchanged USING (organization_id, address)
     UNION ALL BY NAME
-    SELECT *, 'missing' AS status FROM recorded ANTI JOIN found USING (organization_id, address) WHERE kind != 'database'
+    SELECT *, 'missing' AS status FROM recorded ANTI JOIN found USING (organization_id, address)
+    WHERE kind != 'database'
 )

@@ -2,7 +2,8 @@
 WITH buckets AS (
     SELECT organization_id, bucket FROM storage_profiles WHERE bucket IS NOT NULL
     UNION
-    SELECT organization_id, ref_name FROM lookup_requests WHERE verb = 'lookup' AND kind = 'iam_policy' AND ref_name IS NOT NULL
+    SELECT organization_id, ref_name FROM lookup_requests WHERE verb = 'lookup' AND kind = 'iam_policy'
+           AND ref_name IS NOT NULL
 ), allowed AS (
     SELECT list((policy, action, suffix)) AS lines
     FROM (SELECT *, unnest(['read_write', 'read_only']) AS policy FROM bucket_actions)

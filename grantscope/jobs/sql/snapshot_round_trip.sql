@@ -4,7 +4,8 @@ FROM (
            [account_id IS NULL, region IS NULL, bucket IS NULL, role_arn IS NULL, external_id IS NULL] AS nulls
     FROM storage_profiles
     UNION ALL
-    SELECT organization_id, 'warehouses', [warehouse_name IS NULL, storage_profile_id IS NULL, region IS NULL] FROM warehouses
+    SELECT organization_id, 'warehouses', [warehouse_name IS NULL, storage_profile_id IS NULL, region IS NULL]
+    FROM warehouses
     UNION ALL
     SELECT organization_id, 'catalog_databases', [location IS NULL] FROM catalog_databases
     UNION ALL
@@ -12,7 +13,8 @@ FROM (
     UNION ALL
     SELECT organization_id, 'catalog_roles', [children IS NULL, role_members IS NULL] FROM catalog_roles
     UNION ALL
-    SELECT organization_id, 'role_credentials', [name IS NULL, role_id IS NULL, aws_role_arn IS NULL] FROM role_credentials
+    SELECT organization_id, 'role_credentials', [name IS NULL, role_id IS NULL, aws_role_arn IS NULL]
+    FROM role_credentials
     UNION ALL
     SELECT organization_id, 'role_grants', [database_id IS NULL, with_grant IS NULL] FROM role_grants
 )

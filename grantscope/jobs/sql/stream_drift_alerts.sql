@@ -1,7 +1,8 @@
 -- uses: polls, listed_grants, grant_rows, explode_grants
 WITH checks AS (
     SELECT DISTINCT p.organization_id, target, seq, fetched_at, role_id
-    FROM polls p JOIN grant_rows s ON s.organization_id = p.organization_id AND coalesce(database_id, s.warehouse_id) = target
+    FROM polls p JOIN grant_rows s ON s.organization_id = p.organization_id
+        AND coalesce(database_id, s.warehouse_id) = target
     WHERE kind = 'grants' AND verdict = 'good' AND side = 'desired' AND complete
 ), wanted AS (
     SELECT c.*, privilege, with_grant FROM checks c JOIN explode_grants USING (organization_id, role_id)

@@ -1,5 +1,6 @@
 -- uses: deployed_policies, statements
-WITH allowing AS (SELECT *, unnest(principals) AS principal FROM statements WHERE policy = 'trust' AND effect = 'Allow'),
+WITH allowing AS (SELECT *, unnest(principals) AS principal FROM statements WHERE policy = 'trust'
+    AND effect = 'Allow'),
      ours AS (FROM allowing WHERE principal = 'arn:aws:iam::000000000000:root')
 SELECT organization_id, storage_profile_id, 'unreadable' AS code, NULL AS value
 FROM deployed_policies WHERE policy = 'trust' AND doc IS NULL

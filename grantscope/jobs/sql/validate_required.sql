@@ -8,7 +8,8 @@ SELECT organization_id, kind, address, attribute, 'missing_required' AS code, NU
 FROM (
     SELECT *, unnest([
         CASE WHEN name IS NULL
-              AND kind IN ('storage_profile', 'warehouse', 'database', 'service_account', 'role', 'role_edge') THEN 'name' END,
+              AND kind IN ('storage_profile', 'warehouse', 'database', 'service_account', 'role', 'role_edge')
+                  THEN 'name' END,
         CASE WHEN parent_id IS NULL
               AND kind IN ('warehouse', 'database', 'service_account', 'iam_role_mapping') THEN 'parent_id' END,
         CASE WHEN region IS NULL AND kind = 'storage_profile' THEN 'region' END,

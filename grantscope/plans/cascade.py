@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from grantscope.catalog.edges import declared_edges, has_both_ends, observed_edges
 from grantscope.catalog.grants import PRIVILEGE_LISTS, complete_sets, explode_grants, observed_grants
-from grantscope.catalog.roles import judge_renames
+from grantscope.catalog.roles import vet_renames
 from grantscope.catalog.upgrade import backfill_database_ids, backfill_grant_ids
 from grantscope.functions.columns import (
     grant_id,
@@ -109,7 +109,7 @@ def _moved_roles(plan: DataFrame, roles: DataFrame) -> DataFrame:
     rows = materialize(rows.withColumn("new_name", F.coalesce("desired.name", "role_name")))
 
     rename = [*ROLE_ID, "new_name"]
-    accepted = judge_renames(roles, rows.select(*rename).distinct()).where("refusal IS NULL")
+    accepted = vet_renames(roles, rows.select(*rename).distinct()).where("refusal IS NULL")
     cause = """CASE WHEN action = 'delete' THEN 'role_replaced'
                     WHEN role_id IS NULL THEN 'role_vanished'
                     WHEN role_id != object_id THEN 'role_recreated'

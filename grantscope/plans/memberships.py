@@ -48,7 +48,7 @@ class MembershipPlan:
     def _people(self) -> DataFrame:
         """One row per managed role and e-mail, with the flags that it `wants` and `has`, and any reason to `skip`.
 
-        Every role also has a row with a null e-mail, so that one without any people is still judged.
+        Every role also has a row with a null e-mail, so that one without any people is still checked.
         """
         desired = self.membership_sets.where(on_side(DESIRED) & F.isnotnull("role_name"))
         recorded = self.membership_sets.where(on_side(RECORDED) & F.isnotnull("role_name"))

@@ -59,9 +59,9 @@ def block_roles_in_use(plan: DataFrame, roles_in_use: DataFrame) -> DataFrame:
     """Turn the deletion of a role into action `blocked` if it is still in use and wasn't recorded as forced."""
     refusable = F.expr("kind = 'role' AND action = 'delete' AND NOT old.force_destroy")
     deletions = plan.where(refusable).withColumn("role_name", F.col("old.name"))
-    judged = marked(deletions, roles_in_use, ROLE_NAME, "in_use")
-    judged = judged.withColumn("action", F.expr("if(in_use, 'blocked', action)"))
-    return plan.where(~refusable).union(judged.select(*plan.columns))
+    vetted = marked(deletions, roles_in_use, ROLE_NAME, "in_use")
+    vetted = vetted.withColumn("action", F.expr("if(in_use, 'blocked', action)"))
+    return plan.where(~refusable).union(vetted.select(*plan.columns))
 
 
 def outcomes(plan: DataFrame) -> DataFrame:

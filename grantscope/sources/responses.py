@@ -1,6 +1,6 @@
 """Sort exported service responses into good, gone, malformed and failed, and find the current ones.
 
-Everything starts with `judge`. The other functions take its result.
+Everything starts with `classify`. The other functions take its result.
 """
 
 from collections.abc import Sequence
@@ -21,11 +21,11 @@ def of_kind(responses: DataFrame, *kinds: str) -> DataFrame:
     return responses.where(F.col("kind").isin(*kinds))
 
 
-def with_verdict(judged: DataFrame, *verdicts: str) -> DataFrame:
-    return judged.where(F.col("verdict").isin(*verdicts))
+def with_verdict(classified: DataFrame, *verdicts: str) -> DataFrame:
+    return classified.where(F.col("verdict").isin(*verdicts))
 
 
-def judge(responses: DataFrame) -> DataFrame:
+def classify(responses: DataFrame) -> DataFrame:
     """Add each response's `verdict`, the `reason` if it is malformed, and its number of `entries`.
 
     A response is good if it succeeded with valid JSON: an array for listings, an object for the other
@@ -52,10 +52,10 @@ def judge(responses: DataFrame) -> DataFrame:
     return reasoned.withColumn("verdict", F.expr(verdict)).withColumns(derived)
 
 
-def documents(judged: DataFrame, *kinds: str) -> DataFrame:
+def documents(classified: DataFrame, *kinds: str) -> DataFrame:
     """The good responses of some kinds, with the body typed in the field of `document` named after its kind."""
     typed = record(**{kind: F.when(F.col("kind") == kind, read_json("body", BODIES[kind])) for kind in kinds})
-    return with_verdict(of_kind(judged, *kinds), GOOD).withColumn("document", evaluated_once(typed)).drop("body")
+    return with_verdict(of_kind(classified, *kinds), GOOD).withColumn("document", evaluated_once(typed)).drop("body")
 
 
 def latest(responses: DataFrame, keys: Sequence[str] = POLLED_OBJECT) -> DataFrame:
@@ -63,9 +63,9 @@ def latest(responses: DataFrame, keys: Sequence[str] = POLLED_OBJECT) -> DataFra
     return first_per_key(responses, keys, [F.desc(column) for column in POLL_ORDER])
 
 
-def sift(judged: DataFrame) -> DataFrame:
+def sift(classified: DataFrame) -> DataFrame:
     """Keep, in one pass, each object's last response that is good or gone, and every malformed response once."""
-    rows = with_verdict(judged, GOOD, GONE, MALFORMED).withColumn("_apart", F.expr("if(reason IS NULL, NULL, seq)"))
+    rows = with_verdict(classified, GOOD, GONE, MALFORMED).withColumn("_apart", F.expr("if(reason IS NULL, NULL, seq)"))
     return latest(rows, [*POLLED_OBJECT, "_apart"]).drop("_apart")
 
 
@@ -74,12 +74,12 @@ def quarantine(sifted: DataFrame) -> DataFrame:
     return with_verdict(sifted, MALFORMED).select("seq", *POLLED_OBJECT, "fetched_at", "reason")
 
 
-def account_for(judged: DataFrame) -> DataFrame:
+def account_for(classified: DataFrame) -> DataFrame:
     """Count the distinct responses per organization, kind and `outcome`, and the `entries` that were loaded.
 
     An object's last good or gone response is loaded or gone, and its earlier ones are superseded.
     """
-    distinct = judged.select(*POLLED_OBJECT, *POLL_ORDER, "verdict", "entries").distinct()
+    distinct = classified.select(*POLLED_OBJECT, *POLL_ORDER, "verdict", "entries").distinct()
     per_object = distinct.groupBy(*POLLED_OBJECT).agg(
         *(F.count_if(F.col("verdict") == name).alias(name) for name in VERDICTS),
         F.max(F.when(F.col("verdict").isin(GOOD, GONE), F.struct(*POLL_ORDER, "verdict", "entries"))).alias("last"),

@@ -7,13 +7,14 @@ from grantscope.audit.history import LISTED_GRANT, LISTING, grant_listings, in_p
 from grantscope.catalog.grants import complete_sets, explode_grants
 from grantscope.catalog.memberships import observed_memberships
 from grantscope.model import ADD, DESIRED, POLL_ORDER, REMOVE, ROLE_NAME
-from grantscope.operators.joins import fan_out, match, stack
+from grantscope.operators.changes import presence
+from grantscope.operators.joins import fan_out, having, lacking, match, stack
 from grantscope.operators.ordering import first_per_key
 from grantscope.operators.sets import explode_lists
 from grantscope.operators.skew import hot_keys
 from grantscope.session import materialize
 from grantscope.sources import scans
-from grantscope.sources.responses import documents, judge
+from grantscope.sources.responses import classify, documents
 from grantscope.streaming.store import StoredTable, StreamStore
 
 _RESPONSE = (*LISTING, "seq", "fetched_at")
@@ -21,6 +22,12 @@ _RESPONSE_SCHEMA = "organization_id string, target string, seq bigint, fetched_a
 _ROLE_MEMBER = (*ROLE_NAME, "member_id")
 
 
+def _fetched_since(stored: DataFrame, rows: DataFrame, time: str) -> DataFrame:
+    """The stored rows from the earliest `time` in `rows` on. As a constant, it lets the scan skip older files."""
+    since = rows.agg(F.unix_micros(F.min(time))).first()[0]
+    return stored.where(F.col("fetched_at") >= F.timestamp_micros(F.lit(since).cast("long")))
+
+
 def _closest_comparison(rows: DataFrame) -> DataFrame:
     """A late response can only come between two others, so the comparison with the latest predecessor is right."""
     return first_per_key(rows, ["seq"], [F.desc("compared_with")])
@@ -33,7 +40,7 @@ class GrantChanges:
     holds one row per response, so that a correction replaces all of that response's changes at once.
     """
 
-    needs_distinct = True
+    needs_distinct = False
     tables = {
         "listings": StoredTable(f"{_RESPONSE_SCHEMA}, grants array<string>"),
         "feed": StoredTable(
@@ -48,16 +55,16 @@ class GrantChanges:
 
     def update(self, batch: DataFrame, store: StreamStore) -> dict[str, DataFrame]:
         stored = store.read("listings")
+        batch = materialize(batch.distinct())
         # The timeline reads only the keys of earlier listings. Their grants are fetched for the few that are compared.
-        earlier = match(stored.select(*_RESPONSE), batch.select(*LISTING).distinct(), LISTING, "left_semi")
-        timeline = stack(batch.select(*_RESPONSE, F.lit(True).alias("arrived")), earlier)
-        lined_up = in_poll_order(timeline, LISTING, hot_keys(timeline, LISTING), ["arrived"])
-        pairs = lined_up.where("previous IS NOT NULL AND (arrived OR previous.arrived)")
-        pairs = materialize(pairs.select(*_RESPONSE, F.col("previous").dropFields("arrived").alias("compared_with")))
-
-        since = pairs.agg(F.unix_micros(F.min("compared_with.fetched_at"))).first()[0]
-        recent = stored.where(F.col("fetched_at") >= F.timestamp_micros(F.lit(since).cast("long")))
-        grants = stack(batch, recent).select("seq", "grants")
+        earlier = having(stored.select(*_RESPONSE), batch, LISTING)
+        timeline = materialize(presence(_RESPONSE, in_batch=batch, known=earlier))
+        lined_up = in_poll_order(timeline, LISTING, hot_keys(timeline, LISTING), ["known"])
+        pairs = lined_up.where("previous IS NOT NULL AND NOT (known AND previous.known)")
+        pairs = materialize(pairs.select(*_RESPONSE, F.col("previous").dropFields("known").alias("compared_with")))
+
+        arrived = match(batch, timeline.where("in_batch AND known").select("seq"), ["seq"], "left_anti")
+        grants = stack(arrived, _fetched_since(stored, pairs, "compared_with.fetched_at")).select("seq", "grants")
         before = grants.withColumnsRenamed({"seq": "seq_before", "grants": "grants_before"})
         pairs = match(pairs.withColumn("seq_before", F.col("compared_with.seq")), grants, ["seq"])
         feed = match(pairs, before, ["seq_before"]).select(
@@ -66,7 +73,7 @@ class GrantChanges:
             F.transform(F.array_except("grants", "grants_before"), typed_grant).alias("added"),
             F.transform(F.array_except("grants_before", "grants"), typed_grant).alias("removed"),
         )
-        return {"listings": batch, "feed": feed}
+        return {"listings": arrived, "feed": feed}
 
 
 def feed_rows(feed: DataFrame) -> DataFrame:
@@ -78,7 +85,7 @@ def feed_rows(feed: DataFrame) -> DataFrame:
 class DriftAlerts:
     """Compares each grant listing with the desired state, for every role that is declared on its target."""
 
-    needs_distinct = True
+    needs_distinct = False
     tables = {"alerts": StoredTable(f"{_RESPONSE_SCHEMA}, role_id string, missing bigint, extra bigint")}
 
     def __init__(self, grant_sets: DataFrame):
@@ -88,10 +95,11 @@ class DriftAlerts:
         self.wanted = materialize(rows.groupBy(*LISTING, "role_id").agg(_privilege_set().alias("wanted")))
 
     def prepare(self, responses: DataFrame) -> DataFrame:
-        listings = documents(judge(responses), "grants")
+        listings = documents(classify(responses), "grants")
         return listings.select(*_RESPONSE, scans.whole_grants("document.grants").alias("grants"))
 
     def update(self, batch: DataFrame, store: StreamStore) -> dict[str, DataFrame]:
+        batch = materialize(batch.distinct())
         listed = batch.select("seq", F.inline("grants")).groupBy("seq", "role_id").agg(_privilege_set().alias("listed"))
         expected = fan_out(batch.select(*_RESPONSE), self.wanted, LISTING)
         compared = match(expected, listed, ["seq", "role_id"], "left")
@@ -101,7 +109,8 @@ class DriftAlerts:
             "bigint(size(array_except(wanted, listed))) AS missing",
             "bigint(size(array_except(listed, wanted))) AS extra",
         )
-        return {"alerts": alerts.where("missing + extra > 0")}
+        raised_before = _fetched_since(store.read("alerts"), batch, "fetched_at")
+        return {"alerts": lacking(alerts.where("missing + extra > 0"), raised_before, ["seq"])}
 
 
 def _privilege_set() -> Column:
@@ -130,7 +139,7 @@ class AdminPromotions:
         self.known = materialize(known)
 
     def prepare(self, responses: DataFrame) -> DataFrame:
-        members = observed_memberships(scans.roles(documents(judge(responses), "role"), *POLL_ORDER))
+        members = observed_memberships(scans.roles(documents(classify(responses), "role"), *POLL_ORDER))
         return members.where("with_admin").select(*_ROLE_MEMBER, *POLL_ORDER)
 
     def update(self, batch: DataFrame, store: StreamStore) -> dict[str, DataFrame]:

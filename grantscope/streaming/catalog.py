@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from grantscope.functions.json import read_json
 from grantscope.model import ORG, POLLED_OBJECT
 from grantscope.session import materialize
-from grantscope.sources.responses import GONE, GOOD, VERDICTS, judge, latest, quarantine, sift, with_verdict
+from grantscope.sources.responses import GONE, GOOD, VERDICTS, classify, latest, quarantine, sift, with_verdict
 from grantscope.sources.schemas import BODIES
 from grantscope.streaming.store import StoredTable, StreamStore
 
@@ -28,7 +28,7 @@ class CurrentCatalog:
     }
 
     def prepare(self, responses: DataFrame) -> DataFrame:
-        return judge(responses)
+        return classify(responses)
 
     def update(self, batch: DataFrame, store: StreamStore) -> dict[str, DataFrame]:
         # Writing a body out again from its typed form leaves behind every field that isn't known to be safe.
@@ -62,7 +62,7 @@ class ExportHealth:
     }
 
     def prepare(self, responses: DataFrame) -> DataFrame:
-        return judge(responses).select("seq", ORG, "fetched_at", "verdict")
+        return classify(responses).select("seq", ORG, "fetched_at", "verdict")
 
     def update(self, batch: DataFrame, store: StreamStore) -> dict[str, DataFrame]:
         hour_start = "timestamp_seconds(unix_seconds(fetched_at) - pmod(unix_seconds(fetched_at), 3600)) AS hour_start"

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from grantscope.streaming.store import DEFAULT_COMPACT_EVERY, StoredTable, StreamStore
 
@@ -14,7 +15,8 @@ class Monitor(Protocol):
 
     tables: Mapping[str, StoredTable]
 
-    # Whether a response that arrives again must be kept from `update`. If not, the merges make repeats harmless.
+    # Whether Spark has to remember the prepared rows, to keep repeats from `update`. Monitors that can
+    # recognize a repeat from their own tables need no such state.
     needs_distinct: bool
 
     def prepare(self, responses: DataFrame) -> DataFrame:
@@ -31,8 +33,8 @@ class StreamOptions:
     files_per_batch: the most input files in one micro-batch.
     poll_interval: keep running and look for new files this often, such as "1 minute". Without it the
         stream catches up and stops.
-    repeat_horizon: forget seen responses after this long, such as "7 days", and ignore any that come
-        later than that. Without it every late response counts, at one number of state per response.
+    repeat_horizon: for a stream that counts responses, forget them after this long, such as "7 days",
+        and ignore any that come later. Without it every late one counts, at a small row of state each.
     compact_every: how many batches pass between two rewrites of a merged table.
     """
 
@@ -42,10 +44,15 @@ class StreamOptions:
     compact_every: int = DEFAULT_COMPACT_EVERY
 
 
-def _without_repeats(stream: DataFrame, horizon: str | None) -> DataFrame:
-    if horizon is None:
-        return stream.dropDuplicates(["seq"])
-    return stream.withWatermark("fetched_at", horizon).dropDuplicatesWithinWatermark(["seq"])
+def _first_arrivals(stream: DataFrame, horizon: str | None) -> DataFrame:
+    """Each distinct row once, in the batch in which it first arrives.
+
+    `dropDuplicates` would send all copies of a row to one task, whereas an aggregation combines them
+    before the shuffle. In a stream the current time is the batch's own, and stays so on a replay.
+    """
+    watermarked = stream if horizon is None else stream.withWatermark("fetched_at", horizon)
+    arrivals = watermarked.withColumn("_batch", F.current_timestamp()).groupBy(*stream.columns)
+    return arrivals.agg(F.expr("min(_batch) = max(_batch) AS _new")).where("_new").drop("_new")
 
 
 def run_monitor(responses: DataFrame, monitor: Monitor, target: str, options: StreamOptions) -> StreamStore:
@@ -57,7 +64,7 @@ def run_monitor(responses: DataFrame, monitor: Monitor, target: str, options: St
     store = StreamStore(spark, target, monitor.tables, options.compact_every)
     stream = monitor.prepare(responses)
     if monitor.needs_distinct:
-        stream = _without_repeats(stream, options.repeat_horizon)
+        stream = _first_arrivals(stream, options.repeat_horizon)
 
     def store_batch(rows: DataFrame, batch_id: int) -> None:
         # A batch belongs to the stream's own session, in which adaptive execution and so skew handling may be off.
@@ -72,6 +79,6 @@ def run_monitor(responses: DataFrame, monitor: Monitor, target: str, options: St
             batch.unpersist()
 
     trigger = {"processingTime": options.poll_interval} if options.poll_interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(store_batch).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(store_batch).trigger(**trigger)
     writer.start(checkpointLocation=f"{target}/_progress").awaitTermination()
     return store

@@ -7,7 +7,7 @@ import pytest
 
 from grantscope.jobs import ingest, sql
 from grantscope.jobs.streams import stream_current_catalog
-from grantscope.sources.responses import judge
+from grantscope.sources.responses import classify
 from grantscope.sources.schemas import OBSERVED_TABLES, SchemaError
 from grantscope.sources.snapshots import read_snapshot, write_snapshot
 from grantscope.sources.tables import Tables
@@ -35,9 +35,9 @@ def test_no_secret_is_published(spark, export_with_secrets, target, job):
 
 
 def test_secrets_are_gone_before_anything_is_shuffled_or_checkpointed(spark, export_with_secrets):
-    judged = judge(Tables(spark, export_with_secrets).api_responses)
-    assert "Exchange" not in plan_text(judged)
-    assert SECRET not in str(bag(judged))
+    classified = classify(Tables(spark, export_with_secrets).api_responses)
+    assert "Exchange" not in plan_text(classified)
+    assert SECRET not in str(bag(classified))
 
 
 def test_every_problem_in_an_export_is_accounted_for(spark, catalog, target):

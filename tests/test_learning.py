@@ -1,4 +1,4 @@
-"""Models are judged on held-out data, and role mining by an exact round trip."""
+"""Models are scored on held-out data, and mined roles must give back exactly the same access."""
 
 from collections import Counter, defaultdict
 

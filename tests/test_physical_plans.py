@@ -8,7 +8,7 @@ from grantscope.audit import policies
 from grantscope.jobs import access, inputs, inventory
 from grantscope.operators.changes import apply_changes, diff
 from grantscope.operators.joins import having, marked
-from grantscope.sources.responses import judge, sift
+from grantscope.sources.responses import classify, sift
 from grantscope.sources.tables import Tables
 from tests.support.results import plan_text
 
@@ -43,11 +43,11 @@ def test_policy_audits_neither_shuffle_nor_parse_a_policy_twice(tables):
 
 
 def test_sifting_checks_each_body_once(tables):
-    assert plan_text(sift(judge(tables.api_responses)).drop("body")).count("from_json") == 1
+    assert plan_text(sift(classify(tables.api_responses)).drop("body")).count("from_json") == 1
 
 
 def test_per_key_limits_apply_before_the_shuffle(spark, tables):
-    for result in (sift(judge(tables.api_responses)), access.access_review_sample(spark, tables)):
+    for result in (sift(classify(tables.api_responses)), access.access_review_sample(spark, tables)):
         assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan_text(result))
 
 
