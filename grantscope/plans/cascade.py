@@ -5,6 +5,8 @@ point by name, which changes in a rename. An id that the service has yet to assi
 `${address}`, after the object that will get it.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ from grantscope.model import (
 from grantscope.operators.joins import lacking, marked, match, stack
 from grantscope.operators.ordering import first_per_key
 from grantscope.plans.objects import plan_objects
-from grantscope.session import materialize
+from grantscope.session import in_parallel, materialize
 
 DETACH, DELETE, RENAME, CREATE, ATTACH = range(1, 6)
 
@@ -59,8 +61,8 @@ def plan_cascade(
     2. Delete the databases and roles that are being replaced.
     3. Rename roles, and point the declarations that name them at the new name.
     4. Create the replacements, or adopt those that someone has made already.
-    5. Attach: put grants, credentials, memberships and edges on the new objects. Grants that nobody
-       declared are carried over too, with a null address, so that no access is lost unnoticed.
+    5. Attach: put grants, credentials, memberships and edges on the new objects. Grants, members and
+       edges that nobody declared are carried over too, with a null address, so that none is lost unnoticed.
 
     `subject` is the thing's identity now and `becomes` its identity afterwards. `causes` lists what
     set the row off, each as `cause:address`.
@@ -69,15 +71,17 @@ def plan_cascade(
     moves = stack(_replaced_databases(plan, objects, databases), _moved_roles(plan, roles))
     moves = materialize(moves.withColumn("causes", F.concat_ws(":", "cause", "address")))
     legacy = backfill_grant_ids(grant_sets, roles, databases).where("resolved")
-    return stack(
-        _own_steps(moves),
-        _grant_steps(moves, grant_sets, legacy, role_grants),
-        _credential_steps(moves, objects),
-        _name_keyed_steps(moves, objects, membership_sets, roles),
-    ).select(*STEP_COLUMNS)
+    planners = [
+        partial(_own_steps, moves),
+        partial(_grant_steps, moves, grant_sets, legacy, role_grants),
+        partial(_credential_steps, moves, objects),
+        partial(_name_keyed_steps, moves, objects, membership_sets, roles),
+    ]
+    return stack(*in_parallel(roles.sparkSession, planners)).select(*STEP_COLUMNS)
 
 
 def _replaced_databases(plan: DataFrame, objects: DataFrame, databases: DataFrame) -> DataFrame:
+    """Databases whose name or warehouse changes, in the same columns as `_moved_roles`."""
     legacy_ids = backfill_database_ids(objects, databases).selectExpr(*ADDRESS, "object_id AS legacy_id")
     return match(plan.where("action = 'replace'"), legacy_ids, ADDRESS, "left").selectExpr(
         *ADDRESS,
@@ -160,6 +164,7 @@ def _step(rows: DataFrame, step: int, action: str) -> DataFrame:
 
 
 def _own_steps(moves: DataFrame) -> DataFrame:
+    """What happens to the moving databases and roles themselves."""
     by_id = moves.withColumnsRenamed({"old_id": "subject", "new_id": "becomes"})
     by_name = moves.withColumnsRenamed({"old_name": "subject", "new_name": "becomes"})
     return stack(
@@ -171,6 +176,8 @@ def _own_steps(moves: DataFrame) -> DataFrame:
 
 
 def _grant_steps(moves: DataFrame, grant_sets: DataFrame, legacy: DataFrame, role_grants: DataFrame) -> DataFrame:
+    """Revoke what the catalog holds under an old id, and grant what is wanted under the new one."""
+
     def touched(rows: DataFrame) -> DataFrame:
         rows = _follow(_follow(rows, "database_id", moves, "database", "id"), "role_id", moves, "role", "id")
         warehouse_after = F.coalesce("database_id_move.new_parent", "warehouse_id")
@@ -187,7 +194,7 @@ def _grant_steps(moves: DataFrame, grant_sets: DataFrame, legacy: DataFrame, rol
         return grouped.agg(F.min("address").alias("address"), *sets).withColumn("kind", grants_kind(scope_of_target()))
 
     wanted = explode_grants(complete_sets(grant_sets, DESIRED)).select(*GRANT, "address")
-    grants = materialize(touched(stack(wanted, observed_grants(role_grants))))
+    grants = materialize(touched(stack(wanted, observed_grants(role_grants))).distinct())
     held = grants.where("address IS NULL")
     undeclared = lacking(held, stack(complete_sets(grant_sets, DESIRED, RECORDED), legacy), GRANT_KEY)
     return stack(
@@ -208,12 +215,16 @@ def _credential_steps(moves: DataFrame, objects: DataFrame) -> DataFrame:
 def _name_keyed_steps(moves: DataFrame, objects: DataFrame, membership_sets: DataFrame, roles: DataFrame) -> DataFrame:
     """Memberships and edges survive a rename, but have to be added again to a role that is made anew."""
     ends = ["parent_role_name", "child_role_name"]
-    rows = stack(
+    declared = stack(
         membership_sets.selectExpr(*ADDRESS, "side", "'membership' AS kind", "role_name AS parent_role_name"),
         declared_edges(objects).where(has_both_ends()).select(*ADDRESS, "side", "kind", *ends),
+    ).where(on_side(DESIRED, RECORDED))
+    existing = stack(
+        roles.where("size(role_members) > 0").selectExpr(ORG, "'membership' AS kind", "role_name AS parent_role_name"),
+        observed_edges(roles).withColumn("kind", F.lit("role_edge")),
     )
-    rows = rows.where(on_side(DESIRED, RECORDED)).groupBy(*ADDRESS, "kind", *ends)
-    rows = rows.agg(*(F.max(on_side(side)).alias(side) for side in (DESIRED, RECORDED)))
+    sides = (F.max(on_side(side)).alias(side) for side in (DESIRED, RECORDED))
+    rows = stack(declared.groupBy(*ADDRESS, "kind", *ends).agg(*sides), lacking(existing, declared, EDGE))
     for end in ends:
         rows = _follow(rows, end, moves, "role", "name")
     rows = materialize(marked(_rewritten(rows, *ends), observed_edges(roles), EDGE, "observed"))
@@ -222,8 +233,9 @@ def _name_keyed_steps(moves: DataFrame, objects: DataFrame, membership_sets: Dat
         return "(" + " OR ".join(f"{end}_move.{fate}" for end in ends) + ")"
 
     lost = f"{an_end_is('created')} OR {an_end_is('renewed')} AND NOT observed"
+    carried = f"address IS NULL AND {an_end_is('deleted')}"
     return stack(
-        _step(rows.where(f"recorded AND {an_end_is('deleted')}"), DETACH, "remove"),
-        _step(rows.where("subject != becomes"), RENAME, "retarget"),
-        _step(rows.where(f"desired AND ({lost})"), ATTACH, "add"),
+        _step(rows.where(f"recorded AND {an_end_is('deleted')} OR {carried}"), DETACH, "remove"),
+        _step(rows.where("address IS NOT NULL AND subject != becomes"), RENAME, "retarget"),
+        _step(rows.where(f"desired AND ({lost}) OR {carried}"), ATTACH, "add"),
     )

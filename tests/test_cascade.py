@@ -111,6 +111,17 @@ def test_a_replaced_role_is_detached_before_it_is_deleted(spark, catalog):
     }
 
 
+def test_undeclared_members_and_edges_of_a_replaced_role_are_carried_over(spark, catalog):
+    roles = [role("r", ["below"], members=["ann"]), role("other", ["below"], members=["bob"])]
+    folder = catalog(declared_objects=the_role(desired_at="next"), catalog_roles=roles)
+    assert rows(plan_cascading_changes(spark, folder).where("address IS NULL"), "step", "action", "subject") == {
+        (1, "remove", "r"),
+        (1, "remove", "r/below"),
+        (5, "add", "r"),
+        (5, "add", "r/below"),
+    }
+
+
 def test_a_grant_with_two_causes_is_planned_once(spark, catalog):
     folder = catalog(**with_dependents([*the_role(), *REPLACED_DATABASE], roles=[]))
     assert rows(plan_cascading_changes(spark, folder).where("action = 'grant'"), "becomes", "causes") == {
