@@ -50,6 +50,7 @@ def _observed(role_grants: DataFrame) -> DataFrame:
 
 
 def _changes(keys: DataFrame, wanted: str, current: Column | str) -> DataFrame:
+    """One change per grant that is in only one of a key's two sets."""
     lists = {True: F.array_except(wanted, current), False: F.array_except(current, wanted)}
     return explode_lists(keys, lists, "adds", "grant").select(*GRANT_KEY, "grant.*", *action_and_phase(F.col("adds")))
 

@@ -19,6 +19,7 @@ class Folder:
         return self._hadoop_path(f"{self.path}/{name}")
 
     def has(self, name: str) -> bool:
+        """Whether a file or folder exists at this relative path."""
         return self._system.exists(self._entry(name))
 
     def names(self) -> list[str]:
@@ -28,6 +29,7 @@ class Folder:
         return [status.getPath().getName() for status in self._system.listStatus(self._entry("."))]
 
     def read_text(self, name: str) -> str:
+        """The content of a small file."""
         stream = self._system.open(self._entry(name))
         try:
             return bytes(stream.readAllBytes()).decode()

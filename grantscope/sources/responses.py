@@ -18,10 +18,12 @@ GOOD, MALFORMED, GONE, FAILED = VERDICTS = ("good", "malformed", "gone", "failed
 
 
 def of_kind(responses: DataFrame, *kinds: str) -> DataFrame:
+    """The responses of some kinds, classified or not."""
     return responses.where(F.col("kind").isin(*kinds))
 
 
 def with_verdict(classified: DataFrame, *verdicts: str) -> DataFrame:
+    """The responses with one of the verdicts."""
     return classified.where(F.col("verdict").isin(*verdicts))
 
 

@@ -18,6 +18,7 @@ _LEFT_OUT = ("access_policy", "trust_policy")
 
 
 def snapshot_schema(table: str) -> StructType:
+    """The columns of an observed table that a snapshot keeps."""
     return StructType([field for field in schema_of(table) if field.name not in _LEFT_OUT])
 
 

@@ -82,6 +82,7 @@ class Version:
             self.committed = True
 
     def path_of(self, name: str) -> str:
+        """The folder that holds a table's files."""
         return f"{self.folder.path}/{self.tables[name]['folder']}"
 
     def read(self, name: str) -> DataFrame:
@@ -103,6 +104,7 @@ class Output:
         return sorted(((int(name[1]), name[2]) for name in names), reverse=True)
 
     def version(self, number: int, run: str) -> Version:
+        """The version of this number and run, whether or not it has been written."""
         return Version(self.spark, f"{self.folder.path}/v{number:06d}-{run}")
 
     def latest(self) -> Version | None:
