@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.functions.columns import record
-from grantscope.functions.json import json_object, let, one_or_many
+from grantscope.functions.columns import let, record
+from grantscope.functions.json import json_object, one_or_many
 from grantscope.model import ORG
 
 ACCESS_POLICY_VERSION = "2012-10-17"

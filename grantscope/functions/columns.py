@@ -1,6 +1,6 @@
 """Small expressions for the catalog's conventions on flags, sets, sides and ids."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,11 @@ def record(**fields: object) -> Column:
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Within one expression, evaluate a costly `value` a single time, however often `use` mentions it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def evaluated_once(value: Column) -> Column:
     """A costly value as a one-row generator, which the optimizer won't copy into everything that uses it."""
     return F.explode(F.array(value))

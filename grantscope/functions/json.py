@@ -1,16 +1,11 @@
 """Strict checks and tolerant reading of JSON text."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "mismatch"}
-
+from grantscope.functions.columns import let
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Within one expression, evaluate a costly `value` a single time, however often `use` mentions it."""
-    return F.get(F.transform(F.array(value), use), 0)
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "mismatch"}
 
 
 def is_json(text: Column | str) -> Column:
