@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.operators.skew import hot_join_keys, rows_per_task
@@ -52,9 +52,26 @@ def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame
     column, and each pair meets in exactly one cell. Equal rows share their cells, so remove repeats
     first. Both inputs are read twice.
     """
+    return spread_join(*_in_cells(left, right, keys)).drop("_rows", "_columns")
+
+
+def with_partner(left: DataFrame, right: DataFrame, keys: Sequence[str], condition: Column) -> DataFrame:
+    """The left rows that meet `condition` with some right row of their key, without listing the pairs.
+
+    Heavy keys are split as in `fan_out`, so a row may come more than once.
+    """
+    left, right, cell = _in_cells(left, right, keys)
+    partners = spread(right, *cell).withColumnsRenamed({key: f"_right_{key}" for key in cell})
+    same_cell = F.expr(" AND ".join(f"`{key}` = `_right_{key}`" for key in cell))
+    found = spread(left, *cell).hint("merge").join(partners, same_cell & condition, "left_semi")
+    return found.drop("_rows", "_columns")
+
+
+def _in_cells(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides placed in the grid of their key, and the columns that name a cell."""
     hot = hot_join_keys(left, right, keys)
     if hot is None:
-        return spread_join(left, right, keys)
+        return left, right, list(keys)
 
     tasks = f"ceil(double(left_rows) * right_rows / {rows_per_task(left.sparkSession)})"
     # Cells are hashed to partitions, so several small ones balance better than one per task.
@@ -71,8 +88,7 @@ def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame
             .withColumn(copied_over, F.expr(f"explode(sequence(0, coalesce({copied_over}, 1) - 1))"))
         )
 
-    joined = spread_join(placed(left, "_rows", "_columns"), placed(right, "_columns", "_rows"), cell)
-    return joined.drop("_rows", "_columns")
+    return placed(left, "_rows", "_columns"), placed(right, "_columns", "_rows"), cell
 
 
 def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
