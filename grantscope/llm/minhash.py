@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from grantscope.llm.batches import WordRuns, as_lists, bounds_of, id_and_text, map_slices, mixed, numbered
 from grantscope.llm.joins import Sieve, join_groups
 from grantscope.llm.stars import star_components
-from grantscope.operators.joins import fan_out, match
+from grantscope.operators.joins import fan_out, match, with_partner
 from grantscope.session import materialize_table
 
 # Signatures are compared on this many bits of each minimum. Fewer bits only let more pairs through.
@@ -111,12 +111,21 @@ def _sketches(docs: DataFrame, method: MinHash) -> DataFrame:
     return map_slices(docs, sketch, schema, size=_SLICE_SIZE)
 
 
-def _full_sets(docs: DataFrame, method: MinHash) -> DataFrame:
+def _full_sets(docs: DataFrame, wanted: DataFrame, method: MinHash) -> DataFrame:
+    """The `shingles` of the `wanted` nodes, and of the few others that a sieve lets through."""
+
     def listed(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         shingles, bounds = method.shingles(batch["text"])
         yield pa.record_batch({"node": batch["node"], "shingles": as_lists(shingles.view(np.int64), bounds)})
 
-    return map_slices(docs, listed, "node long, shingles array<long>")
+    texts = Sieve(wanted, "node").passed(docs.withColumnRenamed("doc_id", "node"))
+    return materialize_table(map_slices(texts, listed, "node long, shingles array<long>"))
+
+
+def _suffices(common: str, total: str, method: MinHash) -> Column:
+    """Whether so many common shingles make two sets similar whose sizes add up to `total`, in exact arithmetic."""
+    numerator, denominator = Fraction(str(method.threshold)).as_integer_ratio()
+    return F.expr(f"{numerator + denominator}L * ({common}) >= {numerator}L * ({total})")
 
 
 def _signatures_agree(method: MinHash) -> Column:
@@ -137,15 +146,10 @@ def _at_both_ends(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return match(match(pairs, _as_end(nodes, "b"), ["b"]), _as_end(nodes, "a"), ["a"])
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, method: MinHash) -> DataFrame:
-    """The pairs whose full sets reach the threshold. Sets are built only for documents in a pair."""
-    pairs = materialize_table(pairs)
-    paired = Sieve(pairs.selectExpr("explode(array(a, b)) AS node"), "node")
-    sets = materialize_table(_full_sets(paired.passed(docs.withColumnRenamed("doc_id", "node")), method))
-    # With common / (total - common) >= n / d solved for common, the sets are intersected only once.
-    n, d = Fraction(str(method.threshold)).as_integer_ratio()
-    common, total = "size(array_intersect(shingles_a, shingles_b))", "(bigint(size(shingles_a)) + size(shingles_b))"
-    return _at_both_ends(pairs, sets).where(f"{n + d}L * {common} >= {n}L * {total}").select(*pairs.columns)
+def _confirmed(pairs: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
+    """The pairs whose full sets reach the threshold."""
+    similar = _suffices("size(array_intersect(shingles_a, shingles_b))", "size(shingles_a) + size(shingles_b)", method)
+    return _at_both_ends(pairs, sets).where(similar).select(*pairs.columns)
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
@@ -164,19 +168,44 @@ def _hub_pairs(members: DataFrame, signatures: DataFrame, method: MinHash) -> Da
     return _at_both_ends(pairs, signatures).where(_signatures_agree(method)).select("a", "b")
 
 
-def _open_pairs(members: DataFrame, signatures: DataFrame, method: MinHash) -> DataFrame:
-    """Pair the bucket mates that are still in different components, and note both components.
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold several components. Those not in a bucket's largest are `outside`.
 
-    A bucket's largest component is never paired with itself, so a huge group of variants costs one
-    comparison per member and outsider.
+    A pair that can still join two components has an outsider, so a huge group is never paired with itself.
     """
     parts = members.groupBy("bucket", "component").count().groupBy("bucket")
     parts = parts.agg(F.expr("min_by(component, (-count, component)) AS largest"), F.count("*").alias("parts"))
-    unsettled = match(members, parts.where("parts > 1"), ["bucket"])
-    unsettled = unsettled.selectExpr("bucket", "node", "component", "component != largest AS outside")
-    unsettled = materialize_table(unsettled.join(signatures, "node"))
-    pairs = fan_out(_as_end(unsettled.where("outside"), "b", "bucket"), _as_end(unsettled, "a", "bucket"), ["bucket"])
-    pairs = pairs.where("NOT outside_a OR component_a < component_b").where(_signatures_agree(method))
+    mixed_buckets = match(members, parts.where("parts > 1"), ["bucket"])
+    return mixed_buckets.selectExpr(*members.columns, "component != largest AS outside")
+
+
+def _doubtful(members: DataFrame, signatures: DataFrame, method: MinHash) -> DataFrame:
+    """The `node` and `component` of those whose signature agrees with that of a bucket mate in another component."""
+    unsettled, keys = materialize_table(_unsettled(members).join(signatures, "node")), ["bucket", "outside"]
+    partners = unsettled.withColumn("outside", F.expr("explode(array_distinct(array(true, NOT outside)))"))
+    close = F.expr("component_a != component_b") & _signatures_agree(method)
+    found = with_partner(_as_end(unsettled, "a", *keys), _as_end(partners, "b", *keys), keys, close)
+    return found.selectExpr("a AS node", "component_a AS component").distinct()
+
+
+def _open_pairs(sets: DataFrame, method: MinHash) -> DataFrame:
+    """The pairs of sets in different components that could be similar, by prefix filtering (Xiao and others, 2008).
+
+    Signatures can't tell apart variants just under the threshold, and would pair them all. But with
+    shingles ordered from rare to common, both sets need enough `remaining` from their first common one on.
+    """
+    tokens = sets.selectExpr("node", "component", "size(shingles) AS n", "explode(shingles) AS bucket")
+    across = F.expr("min(component) < max(component) AS across")
+    shared = tokens.groupBy("bucket").agg(F.count("*").alias("size"), across).where("across")
+    ordered = join_groups(tokens, shared, ["bucket"]).groupBy("node", "component", "n")
+    ordered = ordered.agg(F.expr("sort_array(collect_set((size, bucket))).bucket AS buckets"))
+    prefix = f"slice(buckets, 1, greatest(size(buckets) - int(n * {method.threshold}) + 1, 0))"
+    prefixes = ordered.selectExpr("node", "component", "n", "size(buckets) AS shared", f"posexplode({prefix})")
+    prefixes = prefixes.selectExpr("node", "component", "n", "col AS bucket", "shared - pos AS remaining")
+    prefixes = materialize_table(_unsettled(materialize_table(prefixes)))
+    pairs = fan_out(_as_end(prefixes.where("outside"), "b", "bucket"), _as_end(prefixes, "a", "bucket"), ["bucket"])
+    pairs = pairs.where("NOT outside_a OR component_a < component_b")
+    pairs = pairs.where(_suffices("least(remaining_a, remaining_b)", "n_a + n_b", method))
     return pairs.select("a", "b", "component_a", "component_b").distinct()
 
 
@@ -190,8 +219,8 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     """For every row: `doc_id`, `n_shingles`, its group's smallest id as `component_id`, and `kept` if its own.
 
     Equal sets become one node first. A first round then compares each bucket's members with one hub,
-    which connects nearly everything in linear work. A second compares all bucket mates that are still
-    apart, so the groups are those that comparing every pair of every bucket would give.
+    which connects nearly everything in linear work. A second finds every link among the bucket mates
+    that are still apart. So nothing is lost that comparing every pair of every bucket would find.
 
     A text that is null or has no word is linked with nothing. So is a row without an id, which is
     kept and has no `component_id`. Repeated rows are all listed, and are kept or not together.
@@ -204,9 +233,14 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     nodes = materialize_table(nodes.agg(F.min("doc_id").alias("node"), F.count("*").alias("size"), *alike))
     members, signatures = _bucket_members(nodes), nodes.select("node", "signature")
 
-    around_hubs = star_components(_confirmed(_hub_pairs(members, signatures, method), docs, method))
+    spokes = materialize_table(_hub_pairs(members, signatures, method))
+    sets = _full_sets(docs, spokes.selectExpr("explode(array(a, b)) AS node"), method)
+    around_hubs = star_components(_confirmed(spokes, sets, method))
+
     placed = materialize_table(_merged(members.selectExpr("bucket", "node", "node AS component"), around_hubs))
-    bridges = _confirmed(_open_pairs(placed, signatures, method), docs, method)
+    doubtful = materialize_table(_doubtful(placed, signatures, method))
+    sets = _full_sets(docs, doubtful, method)
+    bridges = _confirmed(_open_pairs(sets.join(doubtful, "node"), method), sets, method)
     bridged = star_components(bridges.selectExpr("component_a AS a", "component_b AS b"))
 
     groups = _merged(_merged(nodes.selectExpr("fingerprint", "size", "node AS component"), around_hubs), bridged)
