@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.functions.columns import let, record
-from grantscope.functions.json import json_object, one_or_many
+from grantscope.functions.json import json_object, member, one_or_many
 from grantscope.model import ORG
 
 ACCESS_POLICY_VERSION = "2012-10-17"
@@ -79,23 +79,23 @@ def statements(document: Column | str) -> Column:
     """
 
     def uniform(statement: Column) -> Column:
-        def text_at(path: str) -> Column:
-            return F.try_variant_get(statement, path, "string")
+        def text_at(*path: str) -> Column:
+            return F.try_variant_get(member(statement, *path), "$", "string")
 
-        is_plain = F.schema_of_variant(F.try_variant_get(statement, "$.Principal", "variant")) == "STRING"
+        is_plain = F.schema_of_variant(member(statement, "Principal")) == "STRING"
         return record(
-            effect=text_at("$.Effect"),
-            actions=one_or_many(statement, "$.Action"),
-            resources=one_or_many(statement, "$.Resource"),
-            principals=F.when(is_plain, F.array(text_at("$.Principal"))).otherwise(
-                one_or_many(statement, "$.Principal.AWS")
+            effect=text_at("Effect"),
+            actions=one_or_many(member(statement, "Action")),
+            resources=one_or_many(member(statement, "Resource")),
+            principals=F.when(is_plain, F.array(text_at("Principal"))).otherwise(
+                one_or_many(member(statement, "Principal", "AWS"))
             ),
-            external_id=text_at('$.Condition.StringEquals["sts:ExternalId"]'),
-            signer=text_at('$.Condition.ArnLike["aws:PrincipalArn"]'),
+            external_id=text_at("Condition", "StringEquals", "sts:ExternalId"),
+            signer=text_at("Condition", "ArnLike", "aws:PrincipalArn"),
         )
 
     def listed(policy: Column) -> Column:
-        return F.when(policy.isNotNull(), F.transform(one_or_many(policy, "$.Statement", "variant"), uniform))
+        return F.when(policy.isNotNull(), F.transform(one_or_many(member(policy, "Statement"), "variant"), uniform))
 
     return let(json_object(document), listed)
 

@@ -6,17 +6,23 @@ from pyspark.sql import functions as F
 from grantscope.functions.columns import let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "mismatch"}
+# A string, with its colon if it is a key, or whatever stands between two strings.
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"(?:\s*+:)?|[^"]++'
+_PLACE_DIGITS = 10
 
 
 def is_json(text: Column | str) -> Column:
     """Whether the whole text is exactly one JSON value. Never null.
 
-    Spark's parsers stop after the first value and ignore whatever follows. Placing the text in an
-    envelope whose last field has to be reached makes them read all of it.
+    Spark's parsers stop after the first value and ignore whatever follows. So the text is put in a list
+    before a marker that has to be reached: its own hash, which it can't contain.
     """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, "values array<string>, closed boolean", _STRICT)
-    return let(parsed, lambda found: F.coalesce(found["closed"] & (F.size(found["values"]) == 1), F.lit(False)))
+
+    def reaches(marker: Column) -> Column:
+        listed = F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]'))
+        return F.slice(F.from_json(listed, "array<string>", _STRICT), 2, 2).eqNullSafe(F.array(marker))
+
+    return let(F.sha2(text, 256), reaches)
 
 
 def opening(text: Column | str) -> Column:
@@ -36,11 +42,32 @@ def read_json(text: Column | str, schema: str) -> Column:
 
 
 def json_object(text: Column | str) -> Column:
-    """The text as a variant if it is a JSON object that repeats no key, else null."""
-    return F.when((opening(text) == "{") & is_json(text), F.try_parse_json(text))
+    """The text as a variant for `member` to read, if it is a JSON object, else null.
+
+    JSON may repeat a key and a variant may not, so each key is prefixed with its place in the text.
+    """
+
+    def numbered(token: Column, place: Column) -> Column:
+        prefix = F.lpad(place.cast("string"), _PLACE_DIGITS, "0")
+        return F.when(token.startswith('"') & token.endswith(":"), F.overlay(token, prefix, 2, 0)).otherwise(token)
+
+    unique = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), numbered), "")
+    return F.when((opening(text) == "{") & is_json(text), F.try_parse_json(unique))
+
+
+def member(value: Column, key: str, *further: str) -> Column:
+    """The variant under a path of keys in a part of a `json_object`, or null. Of repeated keys the last wins."""
+    entries = F.map_entries(F.try_variant_get(value, "$", "map<string, variant>"))
+    named = F.filter(entries, lambda entry: F.substr(entry["key"], F.lit(_PLACE_DIGITS + 1)) == key)
+    found = F.try_element_at(named, F.lit(-1))["value"]
+    return member(found, *further) if further else found
+
+
+def one_or_many(value: Column, element: str = "string") -> Column:
+    """A variant that may hold one value or a list of them, as a list without nulls."""
 
+    def listed(variant: Column) -> Column:
+        many = F.try_variant_get(variant, "$", f"array<{element}>")
+        return F.array_compact(F.coalesce(many, F.array(F.try_variant_get(variant, "$", element))))
 
-def one_or_many(variant: Column | str, path: str, element: str = "string") -> Column:
-    """A field that may hold one value or a list of them, as a list without nulls."""
-    many = F.try_variant_get(variant, path, f"array<{element}>")
-    return F.array_compact(F.coalesce(many, F.array(F.try_variant_get(variant, path, element))))
+    return let(value, listed)

@@ -5,7 +5,7 @@ from itertools import product
 
 from pyspark.sql import functions as F
 
-from grantscope.functions.json import is_json, read_json
+from grantscope.functions.json import is_json, json_object, member, read_json
 from grantscope.functions.text import ascii_lower, is_uuid, matches_wildcards
 from tests.support.results import frame, rows
 
@@ -17,6 +17,7 @@ def evaluated(spark, texts, expression) -> dict:
 def test_only_one_whole_value_is_json(spark):
     valid = ["{}", " [ ]\n", "null", '"x"', "-1.5e3", '{"a":1,"a":2}', '["\\ud83d\\ude00"]']
     invalid = [None, "", " ", "{} x", "{}{}", "[1],[2]", "[1]]", "[1,]", "{'a':1}", "[NaN]", "[01]", '["\t"]', '{"a":"']
+    invalid += ['[]],"x":[1', '[]],"closed":true}', '{}],"closed":true} <html>', '[],"marker"]', "1]"]
     assert evaluated(spark, valid + invalid, is_json("text")) == {text: text in valid for text in valid + invalid}
 
 
@@ -31,6 +32,16 @@ def test_a_mistyped_element_costs_only_itself(spark):
     assert evaluated(spark, expected, parsed["people"]["id"]) == expected
 
 
+def test_the_last_of_repeated_keys_wins(spark):
+    expected = {
+        '{"a":{"b":"first"},"c":1,"a" : {"b":"second","\\u0062":"third"}}': "third",
+        '{"a":{"b":"\\"b\\": \\\\","c":{"b":"nested"}}}': '"b": \\',
+        '{"a":{"b":"first"},"a":["b"]}': None,
+    }
+    found = F.try_variant_get(member(json_object("text"), "a", "b"), "$", "string")
+    assert evaluated(spark, expected, found) == expected
+
+
 def test_wildcards_agree_with_fnmatch(spark):
     texts = ["".join(letters) for size in range(4) for letters in product("a.\n", repeat=size)] + ["\\", "\U0001f600"]
     patterns = ["".join(letters) for size in range(5) for letters in product("a.*?\\", repeat=size)]
