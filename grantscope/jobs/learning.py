@@ -32,11 +32,11 @@ def cluster_roles(
     return cluster_profiles(profiles, clusters, restarts, seed).drop(*PROFILE)
 
 
-def unusual_grants(spark: SparkSession, source: Source, *, count: int = 25) -> DataFrame:
-    """Rank each organization's `count` grants that are most out of character for their role."""
+def unusual_grants(spark: SparkSession, source: Source) -> DataFrame:
+    """Rank all of each organization's grants by how far they are out of character for their role."""
     tables = Tables.of(spark, source)
     scored = outliers.score_grants(tables.catalog_roles, tables.role_grants, tables.catalog_databases)
-    return outliers.review_queue(scored, count)
+    return outliers.review_queue(scored)
 
 
 def mine_roles(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

@@ -5,18 +5,13 @@ from pyspark.sql import functions as F
 
 from grantscope.catalog.memberships import observed_memberships
 from grantscope.model import ORG, ROLE_ID
-from grantscope.operators.joins import match, stack
+from grantscope.operators.joins import fan_out, match, stack
 from grantscope.operators.ordering import in_sequence, top_per_key
 from grantscope.operators.skew import hot_keys
 from grantscope.session import materialize
 
 MEMBER = (ORG, "member_id")
 
-# A member is described by its rarest roles, which say the most about it, and a role by
-# those that most often go with it.
-_CLUES_PER_MEMBER = 8
-_COMPANIONS_PER_ROLE = 20
-
 # Added to a role's member count, so that one or two members can't vouch for a companion with certainty.
 _SHRINKAGE = 2
 
@@ -36,21 +31,19 @@ def hold_out(roles: DataFrame) -> DataFrame:
 def recommend_roles(roles: DataFrame, memberships: DataFrame, count: int) -> DataFrame:
     """The `count` likeliest further roles of each member in the distinct `memberships`, with `place` and `score`.
 
-    A role scores the sum, over the member's clues, of the share of that clue's members who have the
-    role too. Roles without such evidence follow by popularity, with negative scores, so that everyone
-    gets `count` roles if the organization has that many. The work is linear in the memberships.
+    Each role that a member has is a clue. Another role scores the sum, over all clues, of the share of
+    that clue's members who have it too. Roles without such evidence follow by popularity, with negative
+    scores, so that everyone gets `count` roles if the organization has that many.
     """
     popularity = stack(roles.select(*ROLE_ID), memberships).groupBy(*ROLE_ID).agg(F.count("member_id").alias("members"))
     popularity = materialize(popularity)
-    clues = top_per_key(match(memberships, popularity, ROLE_ID), MEMBER, ["members", "role_id"], _CLUES_PER_MEMBER)
-    clues = materialize(clues.selectExpr(*MEMBER, "role_id AS clue", "members"))
+    clues = materialize(match(memberships, popularity, ROLE_ID).withColumnRenamed("role_id", "clue"))
 
-    together = match(memberships, clues, MEMBER).where("role_id != clue").groupBy(ORG, "clue", "members", "role_id")
+    together = fan_out(memberships, clues, MEMBER).where("role_id != clue").groupBy(ORG, "clue", "members", "role_id")
     shares = together.agg((F.count("*") / (F.col("members") + _SHRINKAGE)).alias("evidence"))
-    companions = top_per_key(shares, [ORG, "clue"], [F.desc("evidence"), "role_id"], _COMPANIONS_PER_ROLE)
 
     candidates = stack(
-        match(clues.drop("members"), companions.select(ORG, "clue", "role_id", "evidence"), [ORG, "clue"]),
+        fan_out(clues.drop("members"), materialize(shares.drop("members")), [ORG, "clue"]),
         _popular_roles(memberships, popularity, count),
         memberships.withColumn("held", F.lit(True)),
     )

@@ -28,30 +28,26 @@ class Monitor(Protocol):
 
 @dataclass(frozen=True)
 class StreamOptions:
-    """How a stream runs. Only `repeat_horizon` can change its result.
+    """How a stream runs. None of this changes its result.
 
     files_per_batch: the most input files in one micro-batch.
     poll_interval: keep running and look for new files this often, such as "1 minute". Without it the
         stream catches up and stops.
-    repeat_horizon: for a stream that counts responses, forget them after this long, such as "7 days",
-        and ignore any that come later. Without it every late one counts, at a small row of state each.
     compact_every: how many batches pass between two rewrites of a merged table.
     """
 
     files_per_batch: int | None = None
     poll_interval: str | None = None
-    repeat_horizon: str | None = None
     compact_every: int = DEFAULT_COMPACT_EVERY
 
 
-def _first_arrivals(stream: DataFrame, horizon: str | None) -> DataFrame:
+def _first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch in which it first arrives.
 
     `dropDuplicates` would send all copies of a row to one task, whereas an aggregation combines them
     before the shuffle. In a stream the current time is the batch's own, and stays so on a replay.
     """
-    watermarked = stream if horizon is None else stream.withWatermark("fetched_at", horizon)
-    arrivals = watermarked.withColumn("_batch", F.current_timestamp()).groupBy(*stream.columns)
+    arrivals = stream.withColumn("_batch", F.current_timestamp()).groupBy(*stream.columns)
     return arrivals.agg(F.expr("min(_batch) = max(_batch) AS _new")).where("_new").drop("_new")
 
 
@@ -64,7 +60,7 @@ def run_monitor(responses: DataFrame, monitor: Monitor, target: str, options: St
     store = StreamStore(spark, target, monitor.tables, options.compact_every)
     stream = monitor.prepare(responses)
     if monitor.needs_distinct:
-        stream = _first_arrivals(stream, options.repeat_horizon)
+        stream = _first_arrivals(stream)
 
     def store_batch(rows: DataFrame, batch_id: int) -> None:
         # A batch belongs to the stream's own session, in which adaptive execution and so skew handling may be off.

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from grantscope.jobs import learning, sql
 from grantscope.learning import drift
 from grantscope.learning.clusters import PROFILE
+from grantscope.learning.recommend import recommend_roles
 from grantscope.sources.tables import Tables
 from grantscope.sources.versions import Output
-from tests.support.results import bag, query, rows
+from tests.support.results import bag, frame, query, rows
 from tests.support.tables import grant, grant_set, read_table, role
 
 
@@ -51,6 +52,15 @@ def test_someone_in_nearly_every_role_gets_the_few_that_are_left(spark, catalog)
     assert recovered_share(spark, catalog(catalog_roles=[*roles, role("solo", members=["ann"])])) == 1
 
 
+def test_a_members_commonest_role_and_that_roles_weakest_companion_still_count(spark):
+    own = [f"own{number}" for number in range(25)]
+    held = [(person, name) for person in ("ann", "twin") for name in (*own, "common")]
+    held += [("bob", "common"), ("bob", "rare"), *((f"other{number}", "popular") for number in range(9))]
+    memberships = frame(spark, held, "member_id string, role_id string").selectExpr("'org' AS organization_id", "*")
+    found = recommend_roles(memberships.drop("member_id").distinct(), memberships, 1)
+    assert rows(found.where("member_id = 'ann'"), "role_id", "score") == {("rare", 0.2)}
+
+
 def test_drift_risk_ranks_and_is_calibrated(spark, medium_catalog):
     predicted = learning.predict_grant_drift(spark, medium_catalog).toArrow()
     label = ("organization_id", "address", "drifted")
@@ -145,7 +155,7 @@ def test_planted_oddities_lead_the_review_queue(spark, catalog):
         role_grants=grants * 2,
         catalog_databases=[{"database_id": "d1", "warehouse_id": "w", "database_name": "sales_prod"}],
     )
-    queue = sorted(rows(learning.unusual_grants(spark, folder, count=3), "place", "role_name", "reason"))
+    queue = sorted(rows(learning.unusual_grants(spark, folder), "place", "role_name", "reason"))[:3]
     names = [name for _, name, _ in queue]
     assert {row[1:] for row in queue} == {
         ("reader0", "unusual_privilege"),
@@ -155,6 +165,14 @@ def test_planted_oddities_lead_the_review_queue(spark, catalog):
     assert names.index("reader1") < names.index("reader0")
 
 
+def test_every_grant_gets_a_place_by_its_score(either_spark, catalog):
+    grants = [grant(f"P{number % 7}", number % 9 == 0, database_id=f"d{number // 3}") for number in range(90)]
+    ranked = learning.unusual_grants(either_spark, catalog(catalog_roles=[role("r")], role_grants=grants))
+    places, scores = zip(*sorted(rows(ranked, "place", "score")), strict=True)
+    assert places == tuple(range(1, 91))
+    assert list(scores) == sorted(scores, reverse=True)
+
+
 @pytest.mark.parametrize("job", [learning.cluster_roles, learning.predict_grant_drift, learning.recommend_memberships])
 def test_nothing_to_learn_from(spark, catalog, job):
     assert job(spark, catalog()).isEmpty()

@@ -78,11 +78,11 @@ def test_a_late_document_does_not_revive_a_deleted_object(spark, feed, target):
     assert rows(quarantine, "seq", "reason") == {(7, "invalid_json")}
 
 
-def test_repeats_within_the_horizon_count_once(spark, feed, target):
-    feed.deliver([response(1, "role", {})])
-    feed.deliver([response(1, "role", {}), response(2, "role", {}, hour=1.5)])
-    options = StreamOptions(files_per_batch=1, repeat_horizon="2 days")
-    assert rows(streams.stream_export_health(spark, feed.folder, target, options=options), "good") == {(2,)}
+def test_repeats_count_once_and_late_responses_count_however_old(spark, feed, target):
+    feed.deliver([response(1, "role", {}), response(2, "role", {}, hour=9000)])
+    feed.deliver([response(1, "role", {}), response(3, "role", {}, hour=1.5)])
+    options = StreamOptions(files_per_batch=1)
+    assert rows(streams.stream_export_health(spark, feed.folder, target, options=options), "good") == {(1,), (2,)}
 
 
 def test_a_stream_without_input_has_an_empty_table(spark, feed, target):
