@@ -1,7 +1,7 @@
 """Who can do what. A principal is a member or a credential; it holds its assigned roles and their ancestors.
 
 Only `effective_access` lists every pair of principal and permission, by far the largest table in the
-catalog. The reports that just count never multiply a large role by its holders.
+catalog. The reports that just count never multiply a large role by its holders, or a cycle by itself.
 """
 
 from collections.abc import Sequence
@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.audit import masks
-from grantscope.audit.hierarchy import ancestors, upward_chains
+from grantscope.audit.hierarchy import AcyclicHierarchy, ancestors, upward_chains
 from grantscope.catalog.memberships import observed_memberships
 from grantscope.functions.columns import as_set, flag
 from grantscope.model import ORG, PERMISSION, PRINCIPAL, ROLE_ID, ROLE_NAME, WAREHOUSE
 from grantscope.operators.joins import fan_out, match, stack
 from grantscope.operators.ordering import first_per_key, top_per_key
 from grantscope.operators.sets import union_sizes
-from grantscope.session import in_parallel, materialize
+from grantscope.session import in_parallel, materialize, materialize_all
 
 # 2^14 buckets give a standard error of 0.8%, in at most 16 kB.
 _SKETCH_BITS = 14
@@ -39,26 +39,25 @@ def assignments(roles: DataFrame, credentials: DataFrame, memberships: DataFrame
 
 
 def passed_up(rows: DataFrame, lineage: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The rows, and a copy of each for every ancestor of its role."""
-    inherited = match(rows, lineage, [*ROLE_ID, *by]).withColumn("role_id", F.col("ancestor_id"))
+    """The rows, and a copy of each for every ancestor of its role. Both inputs are read more than once."""
+    inherited = fan_out(rows, lineage, [*ROLE_ID, *by]).withColumn("role_id", F.col("ancestor_id"))
     return rows.union(inherited.select(*rows.columns))
 
 
-def held_roles(roles: DataFrame, credentials: DataFrame) -> DataFrame:
-    """The distinct pairs of a principal and the `role_id` of a role that it holds."""
-    assigned = assignments(roles, credentials).drop("role_name")
-    return materialize(passed_up(assigned, ancestors(roles)).distinct())
-
-
-def _held_and_packed(roles: DataFrame, credentials: DataFrame, role_grants: DataFrame) -> list[DataFrame]:
-    """The two sides of the join from principals to permissions. Grants are packed while the hierarchy is walked."""
-    steps = [lambda: held_roles(roles, credentials), lambda: materialize(masks.pack(role_grants))]
-    return in_parallel(roles.sparkSession, steps)
+def held_roles(assigned: DataFrame, lineage: DataFrame) -> DataFrame:
+    """The distinct pairs of a principal and the `role_id` of a role that it holds through its `assignments`."""
+    return passed_up(assigned.drop("role_name"), lineage).distinct()
 
 
 def effective_access(roles: DataFrame, credentials: DataFrame, role_grants: DataFrame) -> DataFrame:
     """Every permission of every principal; `with_grant` if any of its roles has it so."""
-    reached = fan_out(*_held_and_packed(roles, credentials, role_grants), ROLE_ID)
+    steps = [
+        lambda: ancestors(roles),
+        lambda: materialize(assignments(roles, credentials)),
+        lambda: materialize(masks.pack(role_grants)),
+    ]
+    lineage, assigned, packed = in_parallel(roles.sparkSession, steps)
+    reached = fan_out(materialize(held_roles(assigned, lineage)), packed, ROLE_ID)
     united = reached.groupBy(*PRINCIPAL, *masks.MASK_TARGET).agg(F.bit_or("bits").alias("bits"))
     return masks.unpack(united, PRINCIPAL)
 
@@ -66,7 +65,9 @@ def effective_access(roles: DataFrame, credentials: DataFrame, role_grants: Data
 def permission_counts(roles: DataFrame, credentials: DataFrame, role_grants: DataFrame) -> DataFrame:
     """For each principal with any access, its number of `permissions` and of `grantable` ones."""
     sizes = {"permissions": masks.HELD_BITS, "grantable": masks.GRANTABLE_BITS}
-    return union_sizes(*_held_and_packed(roles, credentials, role_grants), ROLE_ID, PRINCIPAL, sizes)
+    hierarchy = AcyclicHierarchy.of(roles)
+    held = held_roles(hierarchy.merged(assignments(roles, credentials)), hierarchy.lineage)
+    return union_sizes(*materialize_all(held, masks.pack(hierarchy.merged(role_grants))), ROLE_ID, PRINCIPAL, sizes)
 
 
 def top_principals(counts: DataFrame, count: int) -> DataFrame:
@@ -90,11 +91,12 @@ def warehouse_audiences(roles: DataFrame, credentials: DataFrame, role_grants: D
 
     Each role's principals become one HyperLogLog sketch, and only sketches travel on from there.
     """
-    principal = F.concat_ws("/", *PRINCIPAL[1:])
-    own = assignments(roles, credentials).groupBy(*ROLE_ID).agg(F.hll_sketch_agg(principal, _SKETCH_BITS).alias("hll"))
-    holders = passed_up(materialize(own), ancestors(roles)).groupBy(*ROLE_ID).agg(F.hll_union_agg("hll").alias("hll"))
+    hierarchy, principal = AcyclicHierarchy.of(roles), F.concat_ws("/", *PRINCIPAL[1:])
+    own = hierarchy.merged(assignments(roles, credentials)).groupBy(*ROLE_ID)
+    own = materialize(own.agg(F.hll_sketch_agg(principal, _SKETCH_BITS).alias("hll")))
+    holders = passed_up(own, hierarchy.lineage).groupBy(*ROLE_ID).agg(F.hll_union_agg("hll").alias("hll"))
     return (
-        match(role_grants.select(*WAREHOUSE, "role_id").distinct(), holders, ROLE_ID)
+        match(hierarchy.merged(role_grants.select(*WAREHOUSE, "role_id").distinct()), holders, ROLE_ID)
         .groupingSets([list(WAREHOUSE), [ORG]], *WAREHOUSE)
         .agg(F.hll_sketch_estimate(F.hll_union_agg("hll")).alias("audience"))
     )
@@ -102,19 +104,25 @@ def warehouse_audiences(roles: DataFrame, credentials: DataFrame, role_grants: D
 
 def blast_radius(roles: DataFrame, credentials: DataFrame) -> DataFrame:
     """For every role, the number of `descendants`, and of members and credentials that a grant to it would reach."""
-    below = ancestors(roles)
-    reach = below.union(roles.selectExpr(*ROLE_ID, "role_id AS ancestor_id"))
-    assigned = assignments(roles, credentials)
-    assigned = materialize(assigned.selectExpr(*ROLE_ID, "principal_id", "if(principal_kind = 'member', 1, 2) AS bits"))
-    kinds = {"member_count": 1, "credential_count": 2}
-    counts = (
-        stack(union_sizes(reach, assigned, ROLE_ID, [ORG, "ancestor_id"], kinds), below)
-        .groupBy(ORG, "ancestor_id")
-        .agg(F.count("role_id").alias("descendants"), *(F.sum(name).alias(name) for name in kinds))
-        .withColumnRenamed("ancestor_id", "role_id")
+    hierarchy = AcyclicHierarchy.of(roles)
+    named = hierarchy.merged(roles.selectExpr(*ROLE_ID, "role_id AS own_id", "role_name"))
+    reach = hierarchy.lineage.union(named.where("role_id = own_id").select(*ROLE_ID, "own_id"))
+    assigned = hierarchy.merged(assignments(roles, credentials))
+    reached = stack(
+        assigned.selectExpr(*ROLE_ID, "principal_id AS id", "if(principal_kind = 'member', 1, 2) AS bits"),
+        named.selectExpr(*ROLE_ID, "own_id AS id", "4 AS bits"),
+    )
+    kinds = {"member_count": 1, "credential_count": 2, "role_count": 4}
+    counts = union_sizes(*materialize_all(reach, reached), ROLE_ID, [ORG, "ancestor_id"], kinds)
+    return match(named, counts.withColumnRenamed("ancestor_id", "role_id"), ROLE_ID).selectExpr(
+        ORG,
+        "own_id AS role_id",
+        "role_name",
+        "role_count - 1 AS descendants",
+        "member_count",
+        "credential_count",
+        "member_count + credential_count = 0 AS unused",
     )
-    counted = match(roles.select(*ROLE_ID, "role_name"), counts, ROLE_ID, "left")
-    return counted.fillna(0).withColumn("unused", F.expr("member_count + credential_count = 0"))
 
 
 def offboarding_impact(roles: DataFrame, credentials: DataFrame, role_grants: DataFrame) -> DataFrame:
@@ -124,11 +132,11 @@ def offboarding_impact(roles: DataFrame, credentials: DataFrame, role_grants: Da
     all holders of a role, and then of a permission, and access is never expanded.
     """
     extremes = (F.min("least").alias("least"), F.max("greatest").alias("greatest"))
-    principal = F.struct(*PRINCIPAL[1:])
+    hierarchy, principal = AcyclicHierarchy.of(roles), F.struct(*PRINCIPAL[1:])
     own = assignments(roles, credentials).withColumns({"least": principal, "greatest": principal})
-    own = materialize(own.groupBy(*ROLE_ID).agg(*extremes))
-    of_role = passed_up(own, ancestors(roles)).groupBy(*ROLE_ID).agg(*extremes)
-    of_permission = match(role_grants, of_role, ROLE_ID).groupBy(ORG, *PERMISSION).agg(*extremes)
+    own = materialize(hierarchy.merged(own).groupBy(*ROLE_ID).agg(*extremes))
+    of_role = passed_up(own, hierarchy.lineage).groupBy(*ROLE_ID).agg(*extremes)
+    of_permission = match(hierarchy.merged(role_grants), of_role, ROLE_ID).groupBy(ORG, *PERMISSION).agg(*extremes)
     sole_holders = of_permission.where("least = greatest AND least.principal_kind = 'member'")
 
     admins = as_set(F.filter("role_members", lambda entry: flag(entry["with_admin"]))["member_id"])
@@ -146,6 +154,6 @@ def offboarding_impact(roles: DataFrame, credentials: DataFrame, role_grants: Da
 def role_paths(roles: DataFrame, credentials: DataFrame) -> DataFrame:
     """For each principal and role that it holds, the shortest `chain` of roles that explains it."""
     assigned = assignments(roles, credentials).selectExpr(*PRINCIPAL, "role_name AS start")
-    chains = match(assigned, upward_chains(roles), [ORG, "start"])
+    chains = fan_out(materialize(assigned.distinct()), upward_chains(roles), [ORG, "start"])
     shortest = first_per_key(chains, [*PRINCIPAL, "role_name"], ["hops", "chain"])
     return shortest.select(*PRINCIPAL, "role_name", "hops", F.array_join("chain", " > ").alias("chain"))

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.audit import masks
-from grantscope.audit.hierarchy import strict_ancestors
+from grantscope.audit.hierarchy import AcyclicHierarchy
 from grantscope.catalog.grants import observed_grants
 from grantscope.functions.columns import scope_of_target
 from grantscope.model import GRANT, ORG, PERMISSION, ROLE_ID
-from grantscope.operators.joins import match, stack
+from grantscope.operators.joins import fan_out, match, stack
 from grantscope.operators.ordering import top_per_key
 from grantscope.operators.sets import equal_sets
 from grantscope.operators.similarity import similar_sets
+from grantscope.session import materialize
 
 
 def grants_of_catalog_roles(roles: DataFrame, role_grants: DataFrame) -> DataFrame:
@@ -21,14 +22,16 @@ def grants_of_catalog_roles(roles: DataFrame, role_grants: DataFrame) -> DataFra
 
 def redundant_grants(roles: DataFrame, role_grants: DataFrame) -> DataFrame:
     """The grants that their role inherits with at least the same flag; `covered_by` names the first such ancestor."""
-    names = roles.selectExpr(ORG, "role_id AS ancestor_id", "role_name AS covered_by")
-    above = match(strict_ancestors(roles), names, [ORG, "ancestor_id"])
+    hierarchy = AcyclicHierarchy.of(roles)
     grants = masks.with_bit(role_grants).groupBy(*ROLE_ID, *masks.MASK_TARGET).agg(F.bit_or("bit").alias("bits"))
-    cover = masks.implying_held(F.col("bits")).alias("cover")
-    covers = grants.select(ORG, F.col("role_id").alias("ancestor_id"), *masks.MASK_TARGET, cover)
-    paired = match(match(grants, above, ROLE_ID), covers.hint("merge"), [ORG, "ancestor_id", *masks.MASK_TARGET])
+    named = match(grants, roles.selectExpr(*ROLE_ID, "role_id AS own_id", "role_name"), ROLE_ID)
+    grants, offer = materialize(hierarchy.merged(named)), [ORG, "ancestor_id", *masks.MASK_TARGET]
+    covers = grants.withColumns({"ancestor_id": F.col("role_id"), "cover": masks.implying_held(F.col("bits"))})
+    covers = covers.groupBy(*offer, "cover").agg(F.min("role_name").alias("covered_by"))
+    paired = match(fan_out(grants.drop("role_name"), hierarchy.lineage, ROLE_ID), covers.hint("merge"), offer)
     covered = masks.per_bit(paired.withColumn("bits", F.expr("bits & cover")).where("bits != 0"))
-    return covered.groupBy(*ROLE_ID, *PERMISSION, "with_grant").agg(F.min("covered_by").alias("covered_by"))
+    per_grant = covered.groupBy(ORG, F.col("own_id").alias("role_id"), *PERMISSION, "with_grant")
+    return per_grant.agg(F.min("covered_by").alias("covered_by"))
 
 
 def duplicate_roles(roles: DataFrame, role_grants: DataFrame) -> DataFrame:

@@ -1,16 +1,17 @@
 """The role hierarchy as a graph (Sandhu et al., "Role-Based Access Control Models", 1996)."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.catalog.edges import observed_edges
-from grantscope.model import EDGE, ORG, ROLE_NAME
+from grantscope.model import EDGE, ORG, ROLE_ID, ROLE_NAME
 from grantscope.operators import graph
 from grantscope.operators.components import connected_components, cyclic_components
 from grantscope.operators.joins import match
-from grantscope.session import materialize
+from grantscope.session import materialize, materialize_table
 
 _AS_GRAPH = {"parent_role_name": "source", "child_role_name": "target"}
 _AS_EDGE = {node: name for name, node in _AS_GRAPH.items()}
@@ -38,12 +39,7 @@ def role_closure(roles: DataFrame, heir: str) -> DataFrame:
     return own.union(paths.select(ORG, "target", "source", "hops"))
 
 
-def ancestors(roles: DataFrame, edges: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
-    """Each catalog role's `role_id` with the `ancestor_id` of every other role from which edges lead to it.
-
-    `edges` replaces the observed ones. Its extra columns `by` tell several versions of the graph apart.
-    """
-
+def _graph_of_ids(roles: DataFrame, edges: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
     def with_id(rows: DataFrame, end: str) -> DataFrame:
         return match(rows, roles.selectExpr(ORG, f"role_name AS {end}", f"role_id AS {_AS_GRAPH[end]}"), [ORG, end])
 
@@ -51,15 +47,46 @@ def ancestors(roles: DataFrame, edges: DataFrame | None = None, by: Sequence[str
         from_parents = roles.selectExpr(ORG, "role_id AS source", "explode(children) AS child_role_name")
     else:
         from_parents = with_id(edges, "parent_role_name")
-    paths = graph.shortest_paths(with_id(from_parents, "child_role_name").select(ORG, *by, "source", "target"))
-    return paths.selectExpr(ORG, *by, "target AS role_id", "source AS ancestor_id")
+    return with_id(from_parents, "child_role_name").select(ORG, *by, "source", "target")
+
+
+def _lineage(edges: DataFrame) -> DataFrame:
+    return graph.shortest_paths(edges).selectExpr(*graph.graph_key(edges), "target AS role_id", "source AS ancestor_id")
+
+
+def ancestors(roles: DataFrame, edges: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Each catalog role's `role_id` with the `ancestor_id` of every other role from which edges lead to it.
+
+    `edges` replaces the observed ones. Its extra columns `by` tell several versions of the graph apart.
+    """
+    return _lineage(_graph_of_ids(roles, edges, by))
+
+
+def _led_by(rows: DataFrame, leaders: DataFrame, column: str) -> DataFrame:
+    found = match(rows, leaders.withColumnRenamed("role_id", column), [ORG, column], "left")
+    return found.withColumn(column, F.coalesce("leader", column)).drop("leader")
+
+
+@dataclass(frozen=True)
+class AcyclicHierarchy:
+    """The hierarchy with each cycle as one role: its `leader`, which has the smallest id.
+
+    The roles of a cycle have the same holders and give the same access, so nothing is lost, and the
+    pairs within a cycle are never listed. `lineage` holds the `ancestors` among the roles that remain.
+    """
+
+    leaders: DataFrame
+    lineage: DataFrame
 
+    @classmethod
+    def of(cls, roles: DataFrame) -> "AcyclicHierarchy":
+        edges = materialize(_graph_of_ids(roles))
+        leaders = materialize_table(cyclic_components(edges).select(ORG, "node", "component").toDF(*ROLE_ID, "leader"))
+        return cls(leaders, _lineage(_led_by(_led_by(edges, leaders, "source"), leaders, "target")))
 
-def strict_ancestors(roles: DataFrame) -> DataFrame:
-    """The `ancestors` that aren't also descendants, so that roles on one cycle don't cover for each other."""
-    pairs = ancestors(roles)
-    back = pairs.selectExpr(ORG, "ancestor_id AS role_id", "role_id AS ancestor_id")
-    return match(pairs, back, pairs.columns, "left_anti")
+    def merged(self, rows: DataFrame) -> DataFrame:
+        """The rows with each `role_id` on a cycle replaced by the cycle's leader."""
+        return _led_by(rows, self.leaders, "role_id")
 
 
 def upward_chains(roles: DataFrame) -> DataFrame:
@@ -91,6 +118,10 @@ def redundant_edges(roles: DataFrame) -> DataFrame:
 def new_cycles(next_edges: DataFrame) -> DataFrame:
     """The `added` edges that lie on a cycle of `next_edges`, with the shortest one's `cycle_length`."""
     edges = materialize(next_edges.withColumnsRenamed(_AS_GRAPH))
-    ways_back = graph.reversed_edges(edges.where("added").drop("added"))
-    closing = graph.reversed_edges(graph.distances(graph.inner_edges(edges.drop("added")), ways_back))
+    cycles = materialize(cyclic_components(edges.drop("added")).drop("size"))
+    inside = match(edges, cycles.withColumnRenamed("node", "source"), [ORG, "source"])
+    inside = match(inside, cycles.withColumnRenamed("node", "target"), [ORG, "target", "component"], "left_semi")
+    inside = materialize(inside.drop("component"))
+    ways_back = graph.reversed_edges(inside.where("added").drop("added"))
+    closing = graph.reversed_edges(graph.distances(inside.drop("added"), ways_back))
     return closing.withColumnsRenamed(_AS_EDGE).selectExpr(*EDGE, "hops + 1 AS cycle_length")

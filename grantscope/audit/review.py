@@ -8,11 +8,13 @@ grants aren't copied to each.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grantscope.audit.access import assignments, held_roles
+from grantscope.audit.hierarchy import AcyclicHierarchy
 from grantscope.model import GRANT_TARGET, ORG, PRINCIPAL, ROLE_ID, WAREHOUSE
 from grantscope.operators.joins import fan_out, match, spread_join, stack
 from grantscope.operators.sets import union_sizes
 from grantscope.operators.skew import hot_join_keys
-from grantscope.session import materialize_all
+from grantscope.session import materialize, materialize_all
 
 # Each group with the privilege that it takes on the database, and on the warehouse.
 GROUPS = {
@@ -23,9 +25,13 @@ GROUPS = {
 }
 
 
-def database_review(databases: DataFrame, held: DataFrame, role_grants: DataFrame) -> DataFrame:
+def database_review(
+    databases: DataFrame, roles: DataFrame, credentials: DataFrame, role_grants: DataFrame
+) -> DataFrame:
     """Count exactly, for every database, the principals in each of the `GROUPS`."""
-    databases, grants = databases.select(*GRANT_TARGET), _group_grants(role_grants)
+    hierarchy = AcyclicHierarchy.of(roles)
+    held = materialize(held_roles(hierarchy.merged(assignments(roles, credentials)), hierarchy.lineage))
+    databases, grants = databases.select(*GRANT_TARGET), hierarchy.merged(_group_grants(role_grants))
     direct = match(grants, databases, GRANT_TARGET, "left_semi").distinct()
     wide, wide_held = grants.where("database_id IS NULL").drop("database_id").distinct(), held
 

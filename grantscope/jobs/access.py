@@ -41,8 +41,7 @@ def plan_access_impact(spark: SparkSession, source: Source, *, remove_admins: bo
 def database_access_review(spark: SparkSession, source: Source) -> DataFrame:
     """Count who can read, write, drop and administer each database, by any grant that reaches it."""
     tables = Tables.of(spark, source)
-    held = access.held_roles(tables.catalog_roles, tables.role_credentials)
-    return review.database_review(tables.catalog_databases, held, tables.role_grants)
+    return review.database_review(tables.catalog_databases, *inputs.access(tables))
 
 
 def top_privileged_principals(spark: SparkSession, source: Source, *, count: int = 10) -> DataFrame:

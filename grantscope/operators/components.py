@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.operators.graph import graph_key, inner_edges, reversed_edges, sparse_shortest_paths
+from grantscope.operators.graph import graph_key, inner_edges, reversed_edges
 from grantscope.operators.joins import match, stack
 from grantscope.session import materialize, materialize_pass, materialize_table
 
@@ -40,17 +40,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def cyclic_components(edges: DataFrame) -> DataFrame:
     """Group the nodes that lie on a cycle with those that they both reach and are reached from.
 
-    In a sparse graph the groups are read off the list of paths, which takes few passes. Otherwise they
-    come from labels, which take more passes but only one row per node, however large a group is.
+    The groups come from labels, which take one row per node however large a group is.
     """
-    by = graph_key(edges)
-    edges = materialize(inner_edges(edges))
-    paths = sparse_shortest_paths(edges, tasks=20)
-    if paths is None:
-        return _named(_unscrambled(_cycle_labels(_scrambled(edges))))
-    paths = paths.drop("hops")
-    mutual = stack(match(paths, reversed_edges(paths), paths.columns, "left_semi"), edges.where("source = target"))
-    return _named(mutual.groupBy(*by, F.col("source").alias("node")).agg(F.expr("min(least(source, target)) AS label")))
+    return _named(_unscrambled(_cycle_labels(materialize(_scrambled(inner_edges(edges))))))
 
 
 def _cycle_labels(edges: DataFrame) -> DataFrame:

@@ -5,20 +5,15 @@ organization, separate independent graphs that are all processed in the same pas
 node, never by graph, and there is no limit on depth.
 """
 
-from collections import deque
-from collections.abc import Iterator
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.operators.joins import having, match, stack
+from grantscope.operators.joins import fan_out, having, lacking, marked, match, stack
 from grantscope.operators.ordering import first_per_key
-from grantscope.operators.skew import rows_per_task
 from grantscope.session import materialize, materialize_pass
 
-_PAIRS_PER_EDGE = 64
-
 
 def graph_key(edges: DataFrame) -> list[str]:
     """The columns that say which graph an edge belongs to."""
@@ -36,11 +31,12 @@ def inner_edges(edges: DataFrame) -> DataFrame:
     return having(having(edges, turned, [*by, "source"]), turned, [*by, "target"])
 
 
-def _doublings(edges: DataFrame, with_route: bool) -> Iterator[DataFrame]:
-    """The shortest paths of up to 1, 2, 4, ... hops, until there are no longer ones.
+def shortest_paths(edges: DataFrame, *, with_route: bool = False) -> DataFrame:
+    """One row per pair of different nodes with a path from `source` to `target`, and its least `hops`.
 
-    A longer shortest path starts with one of exactly the current reach, so only those are extended,
-    and each pass saves only the paths that it adds.
+    With `with_route`, `route` lists the nodes after the source; among shortest paths it is the smallest
+    list. The reach doubles in each pass. A longer shortest path starts with one of exactly the current
+    reach, so only those are extended, and each pass saves only the paths that it adds.
     """
     by = graph_key(edges)
     direct = edges.where("source != target").distinct().selectExpr(*by, "source", "target", "1 AS hops")
@@ -53,68 +49,58 @@ def _doublings(edges: DataFrame, with_route: bool) -> Iterator[DataFrame]:
 
     paths = added = materialize(direct)
     for number in count():
-        yield paths
         reach = 2**number
         longest = added.where(f"hops = {reach}")
         if longest.isEmpty():
-            return
+            return paths
         onward = paths.selectExpr(*by, "source AS target", f"struct({', '.join(carried)}) AS rest")
-        longer = match(longest, onward, [*by, "target"]).where("source != rest.target")
+        longer = fan_out(longest, onward, [*by, "target"]).where("source != rest.target")
         candidates = paths.union(longer.selectExpr(*by, "source", "rest.target", *extended))
         shortest = candidates.groupBy(*by, "source", "target").agg(*map(F.expr, best))
         added = materialize(shortest.where(f"hops > {reach}"))
         paths = paths.union(added)
 
 
-def shortest_paths(edges: DataFrame, *, with_route: bool = False) -> DataFrame:
-    """One row per pair of different nodes with a path from `source` to `target`, and its least `hops`.
-
-    With `with_route`, `route` lists the nodes after the source; among shortest paths it is the
-    smallest list. The number of passes is the logarithm of the longest path.
-    """
-    return deque(_doublings(edges, with_route), maxlen=1).pop()
-
-
-def sparse_shortest_paths(edges: DataFrame, tasks: int) -> DataFrame | None:
-    """`shortest_paths`, or None if listing them turns quadratic.
-
-    Each pass is sized before it runs. It may join a few dozen pairs per edge, or as many as `tasks` tasks take.
-    """
-    by, allowance = graph_key(edges), tasks * rows_per_task(edges.sparkSession)
-    for number, paths in enumerate(_doublings(edges, with_route=False)):
-        ends = f"stack(2, source, 1L, 0L, target, 0L, bigint(hops = {2**number})) AS (node, leaving, arriving)"
-        nodes = paths.selectExpr(*by, "hops", ends).groupBy(*by, "node")
-        nodes = nodes.agg(F.expr("double(sum(leaving)) * sum(arriving) AS pairs"), F.expr("count_if(hops = 1) AS ends"))
-        pairs, edge_count = nodes.selectExpr("coalesce(sum(pairs), 0)", "coalesce(sum(ends), 0) DIV 2").first()
-        if pairs > allowance + _PAIRS_PER_EDGE * edge_count:
-            return None
-    return paths
-
-
 def distances(edges: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of the distinct `pairs` of a source and a target that a path connects, with its least `hops`.
 
-    In a sparse graph they are looked up among all paths. In any other, a breadth-first search starts
-    from each source and ends when it has found its targets.
+    A search spreads from each source until no shorter way to its targets can turn up. It takes a pass
+    per fork on the way, and each pass saves only the distances that it improved.
     """
     by = graph_key(edges)
-    pair = [*by, "source", "target"]
-    found = pairs.where("source = target").withColumn("hops", F.lit(0))
-    # The search takes one pass per hop, so listing paths is worth a lot of work.
-    paths = sparse_shortest_paths(edges, tasks=200)
-    if paths is not None:
-        return found.unionByName(match(pairs, paths, pair))
-
-    steps = edges.selectExpr(*by, "source AS target", "target AS next")
-    reached = pairs.selectExpr(*by, "source", "source AS target", "0 AS hops").distinct()
-    for hops in count():
-        reached = materialize_pass(reached, hops)
-        frontier = reached.where(f"hops = {hops}")
+    start, pair = [*by, "source"], [*by, "source", "target"]
+    pairs = materialize(pairs)
+    strides = _forward_strides(edges.distinct(), pairs).selectExpr(*by, "source AS target", "(target, hops) AS stride")
+    frontier, reached = pairs.selectExpr(*start, "source AS target", "0 AS hops").distinct(), []
+    for number in count():
+        frontier = materialize_pass(frontier, number)
+        reached.append(frontier.withColumnRenamed("hops", "known"))
+        best = match(pairs, stack(*reached), pair, "left").groupBy(*pair).agg(F.min("known").alias("hops"))
         if frontier.isEmpty():
-            return match(pairs, reached, pair)
-        searching = having(frontier, match(pairs, reached.select(*pair), pair, "left_anti"), [*by, "source"])
-        further = match(searching, steps, [*by, "target"]).selectExpr(*by, "source", "next", "hops + 1")
-        reached = reached.union(further).groupBy(*pair).agg(F.min("hops").alias("hops"))
+            return best.where("hops IS NOT NULL")
+        limits = best.groupBy(*start).agg(F.expr("if(count(hops) = count(*), max(hops), NULL) AS enough"))
+        further = fan_out(frontier, strides, [*by, "target"])
+        further = further.selectExpr(*start, "stride.target", "hops + stride.hops AS hops")
+        least = stack(further, *reached).groupBy(*pair).agg(F.min("hops").alias("hops"), F.min("known").alias("known"))
+        improved = match(least.where("known IS NULL OR hops < known"), limits, start)
+        frontier = improved.where("enough IS NULL OR hops < enough").select(*pair, "hops")
+
+
+def _forward_strides(edges: DataFrame, stops: DataFrame) -> DataFrame:
+    """Each edge continued, by doubling, to the next fork, dead end or `target` of `stops`, with its `hops`."""
+    by = graph_key(edges)
+    end = [*by, "target"]
+    unforked = edges.groupBy(*by, "source").count().where("count = 1").withColumnRenamed("source", "target")
+    strides = materialize(marked(edges, lacking(unforked, stops, end), end, "goes_on").withColumn("hops", F.lit(1)))
+    # A stride that goes on for more hops than there are edges is circling a ring without a stop.
+    for number in range(strides.count().bit_length()):
+        if strides.where("goes_on").isEmpty():
+            break
+        onward = strides.selectExpr(*by, "source AS target", "(target, goes_on, hops) AS rest")
+        longer = match(strides.where("goes_on"), onward, end)
+        longer = longer.selectExpr(*by, "source", "rest.target", "rest.goes_on", "hops + rest.hops AS hops")
+        strides = materialize_pass(strides.where("NOT goes_on").unionByName(longer), number)
+    return strides.where("NOT goes_on")
 
 
 def detours(edges: DataFrame) -> DataFrame:
@@ -133,7 +119,7 @@ def detours(edges: DataFrame) -> DataFrame:
     strides = _backward_strides(proper, paths)
 
     last_edges = proper.selectExpr(*by, "source AS node", "target", "1 AS walked")
-    frontier = having(match(from_source, last_edges, [*by, "node"]), proper, edge)
+    frontier = having(fan_out(from_source, last_edges, [*by, "node"]), proper, edge)
     ways, visited = edges.where("source = target").selectExpr(*edge, "0 AS hops"), []
     for number in count():
         frontier = materialize_pass(match(frontier, from_target, [*by, "target", "node"], "left"), number)
@@ -144,7 +130,7 @@ def detours(edges: DataFrame) -> DataFrame:
             return ways.groupBy(*edge).agg(F.min("hops").alias("hops"))
 
         visited.append(frontier.selectExpr(*edge, "node", "walked AS known"))
-        earlier = match(doubtful, strides, [*by, "node"]).where("target NOT IN (junction, earlier)")
+        earlier = fan_out(doubtful, strides, [*by, "node"]).where("target NOT IN (junction, earlier)")
         improved = (
             stack(earlier.selectExpr(*edge, "earlier AS node", "walked + stride AS walked"), *visited)
             .groupBy(*edge, "node")
@@ -163,5 +149,5 @@ def _backward_strides(edges: DataFrame, paths: DataFrame) -> DataFrame:
     junctions = edges.groupBy(*by, "target").count().where("count > 1").selectExpr(*by, "target AS source")
     ways_in = match(paths, junctions, [*by, "source"], "left_semi").union(junctions.selectExpr("*", "source", "0"))
     nearest = first_per_key(ways_in, [*by, "target"], ["hops"])
-    nearest = nearest.selectExpr(*by, "target AS node", "source AS junction", "hops + 1 AS stride")
-    return match(nearest, edges.selectExpr(*by, "target AS junction", "source AS earlier"), [*by, "junction"])
+    nearest = materialize(nearest.selectExpr(*by, "target AS node", "source AS junction", "hops + 1 AS stride"))
+    return fan_out(nearest, edges.selectExpr(*by, "target AS junction", "source AS earlier"), [*by, "junction"])

@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from grantscope.operators.components import connected_components, cyclic_components
-from grantscope.operators.graph import detours, distances, shortest_paths, sparse_shortest_paths
+from grantscope.operators.graph import detours, distances, shortest_paths
 from tests.support.results import frame, rows
 
 SCHEMA = "graph int, source string, target string"
@@ -61,21 +61,6 @@ def test_depth_has_no_limit(spark):
     assert rows(shortest_paths(chain).selectExpr("count(*)", "max(hops)")) == {(150 * 151 // 2, 150)}
 
 
-def test_pairs_are_not_listed_through_a_node_with_many_edges_both_ways(spark):
-    inward = spark.range(1000).selectExpr("0 AS graph", "string(id) AS source", "'hub' AS target")
-    outward = inward.selectExpr("graph", "target", "'after ' || source")
-    assert sparse_shortest_paths(inward, tasks=1).count() == 1000
-    assert sparse_shortest_paths(inward.union(outward), tasks=1) is None
-
-
-@pytest.fixture(params=["sparse", "dense"])
-def either_method(request, monkeypatch):
-    """Runs a test with the method for sparse graphs and with the one for dense graphs."""
-    if request.param == "dense":
-        for module in ("graph", "components"):
-            monkeypatch.setattr(f"grantscope.operators.{module}.sparse_shortest_paths", lambda edges, tasks: None)
-
-
 def test_detours(spark):
     assert rows(detours(edge_table(spark))) == {
         (number, source, target, len(way[target]))
@@ -85,7 +70,7 @@ def test_detours(spark):
     }
 
 
-def test_distances(spark, either_method):
+def test_distances(spark):
     pairs = [(number, target, source) for number, edges in GRAPHS.items() for source, target in edges if number]
     assert rows(distances(edge_table(spark), frame(spark, pairs, SCHEMA))) == {
         (number, source, target, len(way[target]))
@@ -94,6 +79,12 @@ def test_distances(spark, either_method):
     }
 
 
+def test_a_search_crosses_a_long_ring_in_one_stride_and_ignores_a_ring_without_a_stop(spark):
+    ring = spark.range(5000).selectExpr("0 AS graph", "string(id) AS source", "string((id + 1) % 5000) AS target")
+    edges = ring.union(frame(spark, [(0, "7", "a"), (0, "a", "b"), (0, "b", "a")], SCHEMA))
+    assert rows(distances(edges, frame(spark, [(0, "1", "0")], SCHEMA))) == {(0, "1", "0", 4999)}
+
+
 def test_connected_components(spark):
     expected = set()
     for number, edges in GRAPHS.items():
@@ -108,7 +99,7 @@ def test_a_long_chain_in_name_order_is_one_component(spark):
     assert rows(connected_components(chain).select("component", "size").distinct()) == {("1000", 401)}
 
 
-def test_cyclic_components(spark, either_method):
+def test_cyclic_components(spark):
     expected = set()
     for number, edges in GRAPHS.items():
         reach = {node: routes(edges, node) for node in nodes(edges)}
