@@ -1,12 +1,12 @@
 """Exact similarity joins. Signatures propose few candidates, miss none, and every candidate is verified."""
 
 from collections.abc import Sequence
-from itertools import combinations, product
+from itertools import combinations, pairwise, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.operators.joins import fan_out, match, spread, spread_join
+from grantscope.operators.joins import fan_out, match, spread, stack
 from grantscope.operators.ordering import in_sequence
 from grantscope.operators.sets import equal_sets
 from grantscope.operators.skew import hot_keys
@@ -17,6 +17,11 @@ MAX_EDITS = 2
 _SEGMENTS = 8
 _ROUNDING_SLACK = 1e-9
 
+_HOLES = list(combinations(range(_SEGMENTS), 2))
+_STEPS = range(-MAX_EDITS, MAX_EDITS + 1)
+# By how much edits can have moved a probe's middle, and changed its length.
+_SHIFTS = [(early, early + late) for early, late in product(_STEPS, _STEPS) if abs(early) + abs(late) <= MAX_EDITS]
+
 
 def similar_sets(
     elements: DataFrame, by: Sequence[str], owner: str, item: Sequence[str], threshold: float
@@ -81,39 +86,67 @@ def _sharing_rare_items(
 
 
 def near_texts(probes: DataFrame, entries: DataFrame, by: Sequence[str]) -> DataFrame:
-    """All pairs of a `probe` and an `entry` within `by` that are at most two edits apart, with their `distance`.
+    """All pairs of a `probe` and an `entry` within `by` that are at most two edits apart, with their `distance`."""
+    pairs = text_candidates(probes, entries, by).withColumn("distance", F.levenshtein("probe", "entry", MAX_EDITS))
+    return pairs.where("distance >= 0").distinct()
+
+
+def text_candidates(probes: DataFrame, entries: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Pairs of a `probe` and an `entry`, with repeats, among which are all that are at most two edits apart.
 
     An entry is cut into segments. Two edits touch at most two of them, so the three stretches around
     those two occur unchanged in the probe: one at its start, one at its end, and one in between,
-    slightly shifted. A signature hashes all three, so only distinct texts that agree on three quarters
-    of their length share one. A common ending, such as a domain, is not enough.
+    slightly shifted. A signature hashes all three. Many texts can still share one, as addresses in a
+    long domain do. Where pairing those would cost more, they are signed again on the `rest` left out.
     """
-    holes = _inline_constants(("first", "second"), list(combinations(range(_SEGMENTS), 2)))
-    steps = range(-MAX_EDITS, MAX_EDITS + 1)
-    shifts = [(early, early + late) for early, late in product(steps, steps) if abs(early) + abs(late) <= MAX_EDITS]
-
-    def signed(texts: DataFrame, text: str, shifts: Sequence[tuple[int, int]]) -> DataFrame:
-        texts = spread(texts.select(*by, text).distinct(), text).withColumn("own_length", F.length(text))
-        variants = texts.select("*", _inline_constants(("shift", "growth"), shifts))
-        variants = variants.withColumn("entry_length", F.expr("own_length - growth")).where("entry_length >= 0")
-        return variants.select("*", holes).select(*by, text, _signature(text).alias("signature"))
-
-    candidates = spread_join(signed(probes, "probe", shifts), signed(entries, "entry", [(0, 0)]), [*by, "signature"])
-    candidates = candidates.drop("signature").distinct()
-    return candidates.withColumn("distance", F.levenshtein("probe", "entry", MAX_EDITS)).where("distance >= 0")
+    key = [*by, "signature"]
+    texts = stack(
+        probes.selectExpr(*by, "probe AS text", "true AS is_probe"),
+        entries.selectExpr(*by, "entry AS text", "false AS is_probe"),
+    )
+    texts, settled = materialize(texts.distinct()).selectExpr("*", "text AS rest", "0L AS signature"), []
+    costly = f"double(probes) * entries > {len(_HOLES)} * ({len(_SHIFTS)} * probes + entries)"
+    while not settled or not texts.isEmpty():
+        signed = stack(_signed(texts.where("is_probe"), _SHIFTS), _signed(texts.where("NOT is_probe"), [(0, 0)]))
+        sizes = signed.groupBy(*key).agg(
+            F.expr("count_if(is_probe) AS probes"),
+            F.expr("count_if(NOT is_probe) AS entries"),
+            F.expr("max(if(is_probe, 0, length(rest))) AS left_out"),
+        )
+        shared = sizes.where("probes > 0 AND entries > 0")
+        shared = shared.selectExpr(*key, f"{costly} AND left_out > {MAX_EDITS} AS heavy")
+        met = materialize(match(signed, shared, key).distinct())
+        settled.append(met.where("NOT heavy"))
+        texts = met.where("heavy").drop("heavy")
+    asking = stack(*settled).where("is_probe").selectExpr(*key, "text AS probe")
+    listed = stack(*settled).where("NOT is_probe").selectExpr(*key, "text AS entry")
+    return fan_out(asking, listed, key).drop("signature")
 
 
 def _inline_constants(names: Sequence[str], rows: Sequence[tuple[int, ...]]) -> Column:
     return F.expr(f"inline(array({', '.join(f'struct{row}' for row in rows)}))").alias(*names)
 
 
-def _signature(text: str) -> Column:
-    """Hash what is left of a text when two segments of an entry of `entry_length` are cut out."""
+def _signed(texts: DataFrame, shifts: Sequence[tuple[int, int]]) -> DataFrame:
+    """For each shift and each two segments, hash all else in `rest` into the `signature`, and leave those two."""
 
     def border(segment: str) -> str:
         return f"int(({segment}) * entry_length DIV {_SEGMENTS})"
 
-    head = f"left({text}, {border('first')})"
-    middle = f"substr({text}, {border('first + 1')} + shift + 1, {border('second')} - {border('first + 1')})"
-    tail = f"right({text}, entry_length - {border('second + 1')})"
-    return F.expr(f"xxhash64(entry_length, first, second, {head}, {middle}, {tail})")
+    cuts = [
+        "0",
+        border("first"),
+        f"({border('first + 1')} + shift)",
+        f"({border('second')} + shift)",
+        f"({border('second + 1')} + growth)",
+        "(entry_length + growth)",
+    ]
+    head, early, middle, late, tail = (f"substr(rest, {start} + 1, {end} - {start})" for start, end in pairwise(cuts))
+    variants = spread(texts, "text").select("*", _inline_constants(("shift", "growth"), shifts))
+    variants = variants.withColumn("entry_length", F.expr("length(rest) - growth")).where("entry_length >= 0")
+    signing = {
+        "signature": F.expr(f"xxhash64(signature, entry_length, first, second, {head}, {middle}, {tail})"),
+        "rest": F.expr(f"concat({early}, {late})"),
+    }
+    holed = variants.select("*", _inline_constants(("first", "second"), _HOLES))
+    return holed.withColumns(signing).select(*texts.columns)

@@ -8,7 +8,7 @@ from random import Random
 import pytest
 
 from grantscope.jobs.checks import suggest_member_emails
-from grantscope.operators.similarity import near_texts, similar_sets
+from grantscope.operators.similarity import near_texts, similar_sets, text_candidates
 from tests.support.results import frame, rows
 from tests.support.tables import read_table
 
@@ -63,6 +63,20 @@ def test_near_texts(either_spark):
     }
 
 
+def test_addresses_in_one_long_domain_are_not_compared_pair_by_pair(spark):
+    random = Random(3)
+    names = ["".join(random.choices(string.ascii_lowercase, k=7)) for _ in range(2000)]
+    typos = [names[0][1:], f"_{names[1][:5]}_{names[1][6]}", f"{names[2][1:]}_"]
+
+    def addresses(local_parts, column):
+        return frame(spark, [(1, f"{name}@engineering.example.com") for name in local_parts], f"g int, {column} string")
+
+    candidates = text_candidates(addresses(names[1000:] + typos, "probe"), addresses(names[:1000], "entry"), ["g"])
+    pairs = [(row["probe"].split("@")[0], row["entry"].split("@")[0]) for row in candidates.toArrow().to_pylist()]
+    assert set(zip(typos, names[:3], strict=True)) <= set(pairs)
+    assert len(pairs) < 3 * len(names)
+
+
 @pytest.mark.parametrize("data", ["tangle", "medium_catalog"])
 def test_suggested_emails_are_the_closest(request, spark, data):
     folder = request.getfixturevalue(data)
