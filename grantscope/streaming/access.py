@@ -14,7 +14,7 @@ from grantscope.operators.sets import explode_lists
 from grantscope.operators.skew import hot_keys
 from grantscope.session import materialize
 from grantscope.sources import scans
-from grantscope.sources.responses import classify, documents
+from grantscope.sources.responses import classify, documents, latest
 from grantscope.streaming.store import StoredTable, StreamStore
 
 _RESPONSE = (*LISTING, "seq", "fetched_at")
@@ -22,15 +22,15 @@ _RESPONSE_SCHEMA = "organization_id string, target string, seq bigint, fetched_a
 _ROLE_MEMBER = (*ROLE_NAME, "member_id")
 
 
-def _fetched_since(stored: DataFrame, rows: DataFrame, time: str) -> DataFrame:
-    """The stored rows from the earliest `time` in `rows` on. As a constant, it lets the scan skip older files."""
-    since = rows.agg(F.unix_micros(F.min(time))).first()[0]
-    return stored.where(F.col("fetched_at") >= F.timestamp_micros(F.lit(since).cast("long")))
+def _from_earliest(rows: DataFrame) -> Column:
+    """Whether something was fetched no earlier than the first of `rows`. The constant lets scans skip files."""
+    since = rows.agg(F.unix_micros(F.min("fetched_at"))).first()[0]
+    return F.col("fetched_at") >= F.timestamp_micros(F.lit(since).cast("long"))
 
 
 def _closest_comparison(rows: DataFrame) -> DataFrame:
     """A late response can only come between two others, so the comparison with the latest predecessor is right."""
-    return first_per_key(rows, ["seq"], [F.desc("compared_with")])
+    return first_per_key(rows, POLL_ORDER, [F.desc("compared_with")])
 
 
 class GrantChanges:
@@ -38,11 +38,15 @@ class GrantChanges:
 
     A late listing is compared with its predecessor, and its successor is compared anew with it. The feed
     holds one row per response, so that a correction replaces all of that response's changes at once.
+
+    A batch reads each target's newest listing, and of the history only what is no older than the batch's
+    oldest response. The feed of that part names the listings just before it.
     """
 
     needs_distinct = False
     tables = {
         "listings": StoredTable(f"{_RESPONSE_SCHEMA}, grants array<string>"),
+        "newest": StoredTable(f"{_RESPONSE_SCHEMA}, grants array<string>", lambda rows: latest(rows, LISTING)),
         "feed": StoredTable(
             f"""{_RESPONSE_SCHEMA}, compared_with struct<fetched_at: timestamp, seq: bigint>,
             added array<{LISTED_GRANT}>, removed array<{LISTED_GRANT}>""",
@@ -56,15 +60,19 @@ class GrantChanges:
     def update(self, batch: DataFrame, store: StreamStore) -> dict[str, DataFrame]:
         stored = store.read("listings")
         batch = materialize(batch.distinct())
-        # The timeline reads only the keys of earlier listings. Their grants are fetched for the few that are compared.
-        earlier = having(stored.select(*_RESPONSE), batch, LISTING)
+        newest = materialize(having(store.read("newest"), batch, LISTING))
+        since = _from_earliest(batch)
+        before_those = store.read("feed").where(since).select(*LISTING, "compared_with.*")
+        earlier = having(stack(newest, stored.where(since), before_those).select(*_RESPONSE), batch, LISTING)
         timeline = materialize(presence(_RESPONSE, in_batch=batch, known=earlier))
         lined_up = in_poll_order(timeline, LISTING, hot_keys(timeline, LISTING), ["known"])
         pairs = lined_up.where("previous IS NOT NULL AND NOT (known AND previous.known)")
         pairs = materialize(pairs.select(*_RESPONSE, F.col("previous").dropFields("known").alias("compared_with")))
 
         arrived = match(batch, timeline.where("in_batch AND known").select("seq"), ["seq"], "left_anti")
-        grants = stack(arrived, _fetched_since(stored, pairs, "compared_with.fetched_at")).select("seq", "grants")
+        at_hand = stack(arrived, newest)
+        older = lacking(stack(pairs.select(*POLL_ORDER), pairs.select("compared_with.*")), at_hand, ["seq"])
+        grants = stack(at_hand, having(stored.where(_from_earliest(older)), older, ["seq"])).select("seq", "grants")
         before = grants.withColumnsRenamed({"seq": "seq_before", "grants": "grants_before"})
         pairs = match(pairs.withColumn("seq_before", F.col("compared_with.seq")), grants, ["seq"])
         feed = match(pairs, before, ["seq_before"]).select(
@@ -73,7 +81,7 @@ class GrantChanges:
             F.transform(F.array_except("grants", "grants_before"), typed_grant).alias("added"),
             F.transform(F.array_except("grants_before", "grants"), typed_grant).alias("removed"),
         )
-        return {"listings": arrived, "feed": feed}
+        return {"listings": arrived, "newest": latest(batch, LISTING), "feed": feed}
 
 
 def feed_rows(feed: DataFrame) -> DataFrame:
@@ -109,7 +117,7 @@ class DriftAlerts:
             "bigint(size(array_except(wanted, listed))) AS missing",
             "bigint(size(array_except(listed, wanted))) AS extra",
         )
-        raised_before = _fetched_since(store.read("alerts"), batch, "fetched_at")
+        raised_before = store.read("alerts").where(_from_earliest(batch))
         return {"alerts": lacking(alerts.where("missing + extra > 0"), raised_before, ["seq"])}
 
 

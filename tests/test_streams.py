@@ -69,6 +69,21 @@ def test_a_late_listing_corrects_the_feed(spark, feed, target):
     assert changes() == {(4, "A", "remove"), (4, "B", "add")}
 
 
+def test_history_is_read_only_for_a_late_listing_which_may_have_any_age(spark, feed, target, monkeypatch):
+    def changes():
+        return rows(streams.stream_grant_changes(spark, feed.folder, target), "seq", "privilege", "action")
+
+    feed.deliver([response(seq, "grants", listing("A"), hour=seq * 1000) for seq in (1, 2, 3)])
+    assert changes() == set()
+    read = StreamStore.read
+    with monkeypatch.context() as patch:
+        patch.setattr(StreamStore, "read", lambda store, name: read(store, name).where(str(name == "newest")))
+        feed.deliver([response(4, "grants", listing("A", "B"), hour=4000)])
+        streams.stream_grant_changes(spark, feed.folder, target)
+    feed.deliver([response(5, "grants", listing(), hour=1500)])
+    assert changes() == {(4, "B", "add"), (5, "A", "remove"), (2, "A", "add")}
+
+
 def test_a_late_document_does_not_revive_a_deleted_object(spark, feed, target):
     feed.deliver([response(5, "database", None, status=404)])
     streams.stream_current_catalog(spark, feed.folder, target)
