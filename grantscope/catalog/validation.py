@@ -43,6 +43,11 @@ def rejected_privileges(privileges: str, vocabulary: Vocabulary = ENFORCED_PRIVI
     return F.coalesce(F.array_except(privileges, F.coalesce(*known, anything)), F.array())
 
 
+def is_invalid(vocabulary: Vocabulary = ENFORCED_PRIVILEGES) -> Column:
+    """Whether either list of a grant_sets row has a rejected privilege."""
+    return F.size(F.concat(*(rejected_privileges(name, vocabulary) for name in PRIVILEGE_LISTS.values()))) > 0
+
+
 def validate_privileges(grant_sets: DataFrame, vocabulary: Vocabulary = ENFORCED_PRIVILEGES) -> DataFrame:
     """A `null_privilege` or `unknown_privilege` finding for every such element of either list."""
     lists = {name: rejected_privileges(name, vocabulary) for name in PRIVILEGE_LISTS.values()}

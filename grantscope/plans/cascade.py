@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.catalog.edges import declared_edges, has_both_ends, observed_edges
-from grantscope.catalog.grants import PRIVILEGE_LISTS, complete_sets, explode_grants, observed_grants
+from grantscope.catalog.grants import PRIVILEGE_LISTS, complete_sets, explode_grants, is_complete, observed_grants
 from grantscope.catalog.roles import vet_renames
 from grantscope.catalog.upgrade import backfill_database_ids, backfill_grant_ids
+from grantscope.catalog.validation import is_invalid
 from grantscope.functions.columns import (
     grant_id,
     grants_kind,
@@ -63,6 +64,7 @@ def plan_cascade(
     4. Create the replacements, or adopt those that someone has made already.
     5. Attach: put grants, credentials, memberships and edges on the new objects. Grants, members and
        edges that nobody declared are carried over too, with a null address, so that none is lost unnoticed.
+       So are the grants of a key that is declared with an invalid privilege, which gets a `hold_back` row.
 
     `subject` is the thing's identity now and `becomes` its identity afterwards. `causes` lists what
     set the row off, each as `cause:address`.
@@ -193,13 +195,22 @@ def _grant_steps(moves: DataFrame, grant_sets: DataFrame, legacy: DataFrame, rol
         grouped = grants.groupBy(*GRANT_KEY, "subject", "becomes", "causes")
         return grouped.agg(F.min("address").alias("address"), *sets).withColumn("kind", grants_kind(scope_of_target()))
 
-    wanted = explode_grants(complete_sets(grant_sets, DESIRED)).select(*GRANT, "address")
-    grants = materialize(touched(stack(wanted, observed_grants(role_grants))).distinct())
-    held = grants.where("address IS NULL")
-    undeclared = lacking(held, stack(complete_sets(grant_sets, DESIRED, RECORDED), legacy), GRANT_KEY)
+    # As in `GrantPlan`, a faulty declaration has no say, so that a typo takes nothing away.
+    desired = complete_sets(grant_sets, DESIRED)
+    invalid, unkeyed = desired.where(is_invalid()), grant_sets.where(on_side(DESIRED) & ~is_complete())
+    recorded = lacking(stack(complete_sets(grant_sets, RECORDED), legacy), unkeyed, [*ADDRESS, "scope"])
+    mentions = stack(
+        explode_grants(lacking(desired, invalid, GRANT_KEY)).select(*GRANT, "address"),
+        invalid.select(*GRANT_KEY, "address"),
+        observed_grants(role_grants),
+    )
+    grants = materialize(touched(mentions).distinct())
+    held, wanted = grants.where("address IS NULL"), grants.dropna(subset=["address", "privilege"])
+    carried = lacking(held, lacking(stack(desired, recorded), invalid, GRANT_KEY), GRANT_KEY)
     return stack(
         _step(per_key(held), DETACH, "revoke"),
-        _step(per_key(stack(grants.where("address IS NOT NULL"), undeclared)), ATTACH, "grant"),
+        _step(per_key(stack(wanted, carried)), ATTACH, "grant"),
+        _step(per_key(grants.where("privilege IS NULL")), ATTACH, "hold_back"),
     )
 
 

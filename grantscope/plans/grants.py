@@ -6,23 +6,17 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.catalog.grants import (
-    PRIVILEGE_LISTS,
-    comparable_sets,
-    explode_grants,
-    is_complete,
-    keyed,
-    observed_grants,
-)
+from grantscope.catalog.grants import comparable_sets, explode_grants, is_complete, keyed, observed_grants
 from grantscope.catalog.upgrade import unresolved_grants
-from grantscope.catalog.validation import Vocabulary, missing_attributes, rejected_privileges, validate_privileges
+from grantscope.catalog.validation import Vocabulary, is_invalid, missing_attributes, validate_privileges
 from grantscope.findings import findings
 from grantscope.functions.columns import grant_id, grants_kind, on_side
-from grantscope.model import ADDRESS, DESIRED, ENFORCED_PRIVILEGES, GRANT, GRANT_KEY, RECORDED
-from grantscope.operators.changes import action_and_phase, diff
+from grantscope.model import ADDRESS, DESIRED, ENFORCED_PRIVILEGES, GRANT, GRANT_KEY, LEGACY, RECORDED
+from grantscope.operators.changes import action_and_phase
 from grantscope.operators.joins import having, lacking, marked, stack
 from grantscope.operators.sets import explode_lists
 from grantscope.plans.plan import next_state
+from grantscope.session import materialize_table
 
 OBSERVED = "observed"
 
@@ -73,26 +67,24 @@ class GrantPlan:
     vocabulary: Vocabulary = field(default_factory=lambda: ENFORCED_PRIVILEGES)
 
     @cached_property
-    def _rows(self) -> DataFrame:
+    def _declared(self) -> DataFrame:
+        """All sides, validated and with legacy ids looked up. It is saved, so that no other table repeats that work."""
         rows = keyed(self.grant_sets.where(on_side(DESIRED, RECORDED)))
-        return rows if self.legacy is None else rows.unionByName(self.legacy.drop("resolved"))
+        rows = rows if self.legacy is None else rows.unionByName(self.legacy.drop("resolved"))
+        return materialize_table(rows.withColumn("invalid", is_invalid(self.vocabulary)))
 
     @cached_property
     def _desired(self) -> DataFrame:
-        return keyed(self.grant_sets.where(on_side(DESIRED)))
-
-    @cached_property
-    def _unkeyed(self) -> DataFrame:
-        return self._desired.where(~is_complete())
+        return self._declared.where(on_side(DESIRED))
 
     @cached_property
     def _invalid(self) -> DataFrame:
-        rejected = F.concat(*(rejected_privileges(name, self.vocabulary) for name in PRIVILEGE_LISTS.values()))
-        return self._desired.where(is_complete() & (F.size(rejected) > 0))
+        return self._desired.where(is_complete() & F.col("invalid"))
 
     @cached_property
     def changes(self) -> DataFrame:
-        recorded = lacking(self._rows.where(~on_side(DESIRED) & is_complete()), self._unkeyed, _SCOPED_ADDRESS)
+        unkeyed = self._desired.where(~is_complete())
+        recorded = lacking(self._declared.where(~on_side(DESIRED) & is_complete()), unkeyed, _SCOPED_ADDRESS)
         keys = _per_key(
             explode_grants(self._desired.where(is_complete())),
             _observed(self.role_grants),
@@ -105,24 +97,25 @@ class GrantPlan:
 
     @cached_property
     def findings(self) -> DataFrame:
-        skipped = having(self._rows, self._invalid, _SCOPED_KEY)
+        skipped = having(self._declared, self._invalid, _SCOPED_KEY)
         return stack(
-            missing_attributes(self.grant_sets.where(on_side(DESIRED, RECORDED) & ~is_complete()), grants_kind()),
-            validate_privileges(self._desired, self.vocabulary),
+            missing_attributes(self._declared.where(on_side(DESIRED, RECORDED) & ~is_complete()), grants_kind()),
+            validate_privileges(self._desired.where("invalid"), self.vocabulary),
             findings(skipped, "skipped_key", kind=grants_kind(), value=grant_id()),
-            *([] if self.legacy is None else [unresolved_grants(self.legacy)]),
+            unresolved_grants(self._declared.where(on_side(LEGACY))),
         ).distinct()
 
     @cached_property
     def state(self) -> DataFrame:
-        rows = marked(self._rows, self._invalid, _SCOPED_KEY, "skipped")
+        rows = marked(self._declared, self._invalid, _SCOPED_KEY, "skipped")
         return next_state(rows, self.grant_sets.columns, identified=is_complete(), held_back=F.col("skipped"))
 
 
 def diff_grants(grant_sets: DataFrame) -> DataFrame:
     """The changes from the recorded grants to the desired ones, without validation or a look at the catalog."""
-    grants = explode_grants(comparable_sets(grant_sets))
-    return diff(grants.where(on_side(DESIRED)), grants.where(on_side(RECORDED)), GRANT)
+    sides = explode_grants(comparable_sets(grant_sets)).groupBy(*GRANT)
+    sides = sides.agg(F.max(on_side(DESIRED)).alias(DESIRED), F.max(on_side(RECORDED)).alias(RECORDED))
+    return sides.where("desired != recorded").select(*GRANT, *action_and_phase(F.col(DESIRED)))
 
 
 def three_way_drift(grant_sets: DataFrame, role_grants: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ class MembershipPlan:
 
         mentions = stack(
             explode_memberships(desired).withColumn("wanted", F.lit(True)),
-            member_entries(self.roles).withColumn("wanted", F.lit(False)),
+            member_entries(having(self.roles, recorded, ROLE_NAME)).withColumn("wanted", F.lit(False)),
             self.membership_sets.select(*ROLE_NAME),
         )
         emails = mentions.groupBy(*ROLE_NAME, "email").agg(

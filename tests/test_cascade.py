@@ -65,6 +65,25 @@ def test_a_replaced_database_gets_its_desired_and_its_undeclared_grants_back(spa
     }
 
 
+def test_a_faulty_declaration_is_not_granted_and_loses_no_access(spark, catalog):
+    folder = catalog(
+        declared_objects=REPLACED_DATABASE,
+        grant_sets=[
+            grant_set("desired", ["list_tables"]),
+            grant_set("desired", [DROP], address="same-key"),
+            grant_set("desired", [LIST], address="b", role_id=None),
+            grant_set("recorded", [LIST], address="b", role_id="other"),
+        ],
+        role_grants=[grant(LIST), grant(LIST, role_id="other")],
+    )
+    attached = plan_cascading_changes(spark, folder).where("step = 5")
+    assert rows(attached, "action", "address", "becomes", "privileges") == {
+        ("grant", None, "w/${db}/r-id", LIST),
+        ("hold_back", "a", "w/${db}/r-id", None),
+        ("grant", None, "w/${db}/other", LIST),
+    }
+
+
 def test_grants_follow_a_database_into_another_warehouse(spark, catalog):
     moved = [REPLACED_DATABASE[0], declared("desired", "database", "db", name="old", parent_id="w2")]
     plan = plan_cascading_changes(spark, catalog(declared_objects=moved, role_grants=[grant(LIST)]))
