@@ -1,6 +1,4 @@
-"""What hangs on a role: whether it can be deleted, and what has to follow when it is renamed."""
-
-from dataclasses import dataclass
+"""What hangs on a role: whether it can be deleted, and whether it can be renamed."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +8,7 @@ from grantscope.catalog.grants import observed_grants
 from grantscope.catalog.memberships import observed_memberships
 from grantscope.findings import findings
 from grantscope.functions.columns import as_set, flag, on_side
-from grantscope.model import ADDRESS, DESIRED, ORG, RECORDED, ROLE_ID, ROLE_NAME
+from grantscope.model import ADDRESS, DESIRED, MEMBERSHIP, ORG, RECORDED, ROLE_ID, ROLE_NAME
 from grantscope.operators.joins import having, marked, match, stack
 from grantscope.session import materialize
 
@@ -46,14 +44,15 @@ def roles_in_use(roles: DataFrame, role_grants: DataFrame) -> DataFrame:
     return roles_with_ties(roles, observed_memberships(roles), observed_edges(roles), role_grants)
 
 
-@dataclass(frozen=True)
-class Renaming:
-    """The name-keyed tables after renaming, and the renames that were refused."""
-
-    roles: DataFrame
-    edges: DataFrame
-    memberships: DataFrame
-    findings: DataFrame
+def role_ties(names: DataFrame, roles: DataFrame, role_grants: DataFrame) -> DataFrame:
+    """Every membership, edge and grant of the named roles, in the columns of its changes, with its `tied_role`."""
+    named = having(roles, names, ROLE_NAME).withColumn("tied_role", F.col("role_name"))
+    edges = observed_edges(roles).withColumn("tied_role", F.explode(F.array("parent_role_name", "child_role_name")))
+    return stack(
+        observed_memberships(named).select(*MEMBERSHIP, "tied_role"),
+        having(edges, named, [ORG, "tied_role"]),
+        match(observed_grants(role_grants), named.select(*ROLE_ID, "tied_role"), ROLE_ID),
+    )
 
 
 def requested_renames(declared_objects: DataFrame) -> DataFrame:
@@ -82,19 +81,7 @@ def vet_renames(roles: DataFrame, renames: DataFrame) -> DataFrame:
     return materialize(vetted.select(*renames.columns, refusal.alias("refusal")))
 
 
-def rename_roles(roles: DataFrame, renames: DataFrame) -> Renaming:
-    """Apply at once all (`role_id`, `new_name`) that `vet_renames` accepts. Ids never change."""
-    vetted = vet_renames(roles, renames)
-    accepted, refused = vetted.where("refusal IS NULL"), vetted.where("refusal IS NOT NULL")
-
-    def renamed(rows: DataFrame, column: str) -> DataFrame:
-        found = match(rows, accepted.selectExpr(ORG, f"role_name AS {column}", "new_name"), [ORG, column], "left")
-        return found.withColumn(column, F.coalesce("new_name", column)).drop("new_name")
-
-    after = renamed(roles.withColumn("old_role_name", F.col("role_name")), "role_name")
-    return Renaming(
-        roles=after.select(*ROLE_ID, "old_role_name", "role_name"),
-        edges=renamed(observed_edges(after), "child_role_name").distinct(),
-        memberships=observed_memberships(after).select(*ROLE_NAME, "member_id", "email", "with_admin").distinct(),
-        findings=findings(refused, F.col("refusal"), kind="role", subject="role_id", value="new_name"),
-    )
+def refused_renames(vetted: DataFrame) -> DataFrame:
+    """A finding for each rename that `vet_renames` refused."""
+    refused = vetted.where("refusal IS NOT NULL")
+    return findings(refused, F.col("refusal"), kind="role", subject="role_id", value="new_name")

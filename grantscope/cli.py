@@ -23,7 +23,7 @@ from grantscope.jobs import (
     storage,
     streams,
 )
-from grantscope.jobs.publishing import open_version
+from grantscope.jobs.publishing import publish
 from grantscope.session import build_session
 from grantscope.sources.tables import Tables
 from grantscope.sources.versions import Output
@@ -94,7 +94,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     elif "target" in inspect.signature(job).parameters:
         job(spark, tables, given.target, **options)
     else:
-        with open_version(tables, given.target, given.job, **options) as version:
-            version.write(report=job(spark, tables, **options))
+        publish(tables, given.target, given.job, lambda: {"report": job(spark, tables, **options)}, **options)
     published = Output(spark, given.target).latest()
     print(published.folder.path if published else "nothing to process yet")

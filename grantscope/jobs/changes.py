@@ -2,21 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantscope.catalog.roles import roles_in_use
+from grantscope.catalog import nesting
 from grantscope.functions.columns import scope_of_target
 from grantscope.jobs import inputs
-from grantscope.jobs.publishing import by_phase, open_version
+from grantscope.jobs.publishing import Outputs, by_phase, open_version, publish
 from grantscope.model import GRANT, ORG
 from grantscope.plans import edges, grants, memberships, objects, requests
-from grantscope.session import materialize
 from grantscope.sources.tables import Source, Tables
-from grantscope.sources.versions import Layout, Version
-
-
-def _published(version: Version, name: str, table: DataFrame | Layout) -> DataFrame:
-    with version:
-        version.write(**{name: table})
-    return version.read(name)
 
 
 def diff_grants(spark: SparkSession, source: Source) -> DataFrame:
@@ -48,10 +40,13 @@ def grant_change_batches(
 
     Give a `batch_size` to have larger bodies split into numbered parts.
     """
-    tables = Tables.of(spark, source)
-    batches = requests.grant_requests(inputs.grant_plan(tables).changes, batch_size).drop("kind")
-    version = open_version(tables, target, "grant_change_batches", batch_size=batch_size)
-    return _published(version, "requests", by_phase(batches))
+    tables = Tables.of(spark, source, *inputs.GRANT_PLAN)
+
+    def build() -> Outputs:
+        batches = requests.grant_requests(inputs.grant_plan(tables).changes, batch_size)
+        return {"requests": by_phase(batches.drop("kind"))}
+
+    return publish(tables, target, "grant_change_batches", build, batch_size=batch_size).read("requests")
 
 
 def member_change_batches(
@@ -61,50 +56,60 @@ def member_change_batches(
 
     Give a `batch_size` to have larger bodies split into numbered parts.
     """
-    tables = Tables.of(spark, source)
-    batches = requests.member_requests(inputs.membership_plan(tables).changes, batch_size).drop("kind")
-    version = open_version(tables, target, "member_change_batches", batch_size=batch_size)
-    return _published(version, "requests", by_phase(batches))
+    tables = Tables.of(spark, source, *inputs.MEMBERSHIP_PLAN)
+
+    def build() -> Outputs:
+        batches = requests.member_requests(inputs.membership_plan(tables).changes, batch_size)
+        return {"requests": by_phase(batches.drop("kind"))}
+
+    return publish(tables, target, "member_change_batches", build, batch_size=batch_size).read("requests")
 
 
 def edge_change_batches(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Write the planned role relation changes as JSON `requests`, one per relation, addressed to the parent."""
-    tables = Tables.of(spark, source)
-    batches = requests.edge_requests(inputs.edge_plan(tables).changes).drop("kind")
-    return _published(open_version(tables, target, "edge_change_batches"), "requests", by_phase(batches))
+    tables = Tables.of(spark, source, *inputs.EDGE_PLAN)
+    with open_version(tables, target, "edge_change_batches") as version:
+        version.write(requests=by_phase(requests.edge_requests(inputs.edge_plan(tables).changes).drop("kind")))
+    return version.read("requests")
 
 
 def apply_grant_changes(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Merge the planned revokes and grants into the grants table, and publish its next version."""
-    tables = Tables.of(spark, source)
-    return _published(open_version(tables, target, "apply_grant_changes"), "role_grants", inputs.next_grants(tables))
+    tables = Tables.of(spark, source, *inputs.GRANT_PLAN)
+    version = publish(tables, target, "apply_grant_changes", lambda: {"role_grants": inputs.next_grants(tables)})
+    return version.read("role_grants")
 
 
 def apply_membership_changes(
     spark: SparkSession, source: Source, target: str | None = None, *, remove_admins: bool = False
 ) -> DataFrame:
-    """Merge the planned removals and additions into the memberships table, and publish its next version."""
-    tables = Tables.of(spark, source)
-    version = open_version(tables, target, "apply_membership_changes", remove_admins=remove_admins)
-    return _published(version, "memberships", inputs.next_memberships(tables, remove_admins))
+    """Merge the planned removals and additions into `memberships`, and publish `catalog_roles` with them."""
+    tables = Tables.of(spark, source, *inputs.MEMBERSHIP_PLAN)
+    with open_version(tables, target, "apply_membership_changes", remove_admins=remove_admins) as version:
+        if not version.committed:
+            applied = version.keep("memberships", inputs.next_memberships(tables, remove_admins))
+            version.write(catalog_roles=nesting.with_members(tables.catalog_roles, applied, tables.org_members))
+    return version.read("memberships")
 
 
 def apply_role_edge_changes(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Merge the planned role relation changes into the edges table, and publish its next version."""
-    tables = Tables.of(spark, source)
-    return _published(open_version(tables, target, "apply_role_edge_changes"), "role_edges", inputs.next_edges(tables))
+    """Merge the planned role relation changes into `role_edges`, and publish `catalog_roles` with them."""
+    tables = Tables.of(spark, source, *inputs.EDGE_PLAN)
+    with open_version(tables, target, "apply_role_edge_changes") as version:
+        applied = nesting.with_parent_ids(version.keep("role_edges", inputs.next_edges(tables)), tables.catalog_roles)
+        version.write(catalog_roles=nesting.with_children(tables.catalog_roles, applied))
+    return version.read("role_edges")
 
 
 def apply_object_changes(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Upsert the planned object changes into the recorded state, and list the objects that then exist.
 
-    Writes `declared_objects`, and `findings` for the changes held back: invalid, unsupported, or the
-    deletion of a role that is still in use.
+    Writes the `plan`, `declared_objects`, and `findings` for the changes held back: invalid, unsupported,
+    or the deletion of a role that is still in use.
     """
-    tables = Tables.of(spark, source)
-    in_use = roles_in_use(tables.catalog_roles, tables.role_grants)
-    plan = materialize(objects.block_roles_in_use(objects.plan_objects(tables.declared_objects), in_use))
+    tables = Tables.of(spark, source, *inputs.OBJECT_PLAN)
     with open_version(tables, target, "apply_object_changes") as version:
-        state = objects.apply_object_changes(tables.declared_objects, plan)
+        plan = version.keep("plan", inputs.object_plan(tables))
+        state = objects.apply_object_changes(tables.load("declared_objects"), plan)
         version.write(declared_objects=state, findings=objects.held_back(plan))
     return objects.outcomes(plan)

@@ -31,7 +31,7 @@ def _privilege_findings(tables: Tables, vocabulary: validation.Vocabulary) -> Da
 
 def validate_desired_state(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Write findings for missing attributes, bad privileges, and people listed as both admin and member."""
-    tables = Tables.of(spark, source)
+    tables = Tables.of(spark, source, *inputs.DECLARED)
     findings = validation.validate_desired_state(*inputs.declared(tables))
     return _by_address(_published(tables, target, "validate_desired_state", findings))
 
@@ -72,7 +72,7 @@ def suggest_member_emails(spark: SparkSession, source: Source) -> DataFrame:
 
 def check_references(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Write findings for ids and names in the catalog that point at nothing, and for wrong external ids."""
-    tables = Tables.of(spark, source)
+    tables = Tables.of(spark, source, *inputs.OBJECTS, "org_members", "role_grants")
     dangling = integrity.dangling_pointers(
         tables.storage_profiles,
         tables.warehouses,
@@ -89,7 +89,7 @@ def check_references(spark: SparkSession, source: Source, target: str | None = N
 
 def check_desired_references(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Write findings for desired rows that point at an object which doesn't exist, or which the plan destroys."""
-    tables = Tables.of(spark, source)
+    tables = Tables.of(spark, source, "declared_objects", "grant_sets", *inputs.OBJECTS)
     findings = integrity.broken_desired_pointers(
         tables.declared_objects, tables.grant_sets, inputs.objects(tables), plan_objects(tables.declared_objects)
     )

@@ -14,9 +14,10 @@ DEFAULT_INSTANTS = tuple(datetime(2025, 3, day, tzinfo=UTC) for day in (5, 8, 12
 
 def grant_history(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Rebuild the periods in which each grant existed, and write them as `grant_history`."""
-    tables = Tables.of(spark, source)
+    tables = Tables.of(spark, source, "api_responses")
     with open_version(tables, target, "grant_history") as version:
-        version.write(grant_history=history.grant_history(tables.api_responses))
+        if not version.committed:
+            version.write(grant_history=history.grant_history(tables.api_responses))
     return version.read("grant_history")
 
 

@@ -1,6 +1,6 @@
 """Load exported service responses into tables, and save snapshots of the catalog."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from grantscope.catalog import advance
 from grantscope.catalog.edges import observed_edges
 from grantscope.catalog.memberships import observed_memberships
-from grantscope.jobs.publishing import open_version
+from grantscope.jobs.publishing import Outputs, open_version, publish
 from grantscope.model import CREDENTIAL_KINDS, ROLE_NAME
 from grantscope.operators.joins import stack
 from grantscope.session import materialize
@@ -42,11 +42,11 @@ _EXPORT_TABLES: dict[str, tuple[tuple[str, ...], Scan]] = {
 }
 
 
-def _load(tables: Tables, target: str | None, *names: str, accounted: bool = False) -> Version:
-    """Publish the named tables from the current responses of their kinds, with the findings on those."""
+def _scanned(api_responses: DataFrame, names: Sequence[str], accounted: bool) -> Outputs:
+    """The named tables from the current responses of their kinds, with the findings on those, all from one scan."""
     kinds = sorted({kind for name in names for kind in _EXPORT_TABLES[name][0]})
-    classified = responses.classify(responses.of_kind(tables.api_responses, *kinds))
-    sifted = materialize(responses.sift(classified))
+    classified = responses.classify(responses.of_kind(api_responses, *kinds))
+    sifted = materialize(responses.sift(classified, with_receipts=accounted))
     documents, quarantine = responses.documents(sifted, *kinds), responses.quarantine(sifted)
     if len(names) > 1:
         documents = materialize(documents)
@@ -58,10 +58,13 @@ def _load(tables: Tables, target: str | None, *names: str, accounted: bool = Fal
     if "grants" in names:
         problems.append(scans.partial_grant_findings(documents))
     if accounted:
-        outputs.update(quarantine=quarantine, accounting=responses.account_for(classified))
-    with open_version(tables, target, "ingest", outputs=sorted(outputs)) as version:
-        version.write(findings=stack(*problems), **outputs)
-    return version
+        outputs.update(quarantine=quarantine, accounting=responses.account_for(sifted))
+    return {**outputs, "findings": stack(*problems)}
+
+
+def _load(spark: SparkSession, source: Source, target: str | None, *names: str, accounted: bool = False) -> Version:
+    tables = Tables.of(spark, source, "api_responses")
+    return publish(tables, target, "ingest", lambda: _scanned(tables.api_responses, names, accounted), outputs=names)
 
 
 def ingest_catalog_export(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -70,37 +73,37 @@ def ingest_catalog_export(spark: SparkSession, source: Source, target: str | Non
     Also writes `quarantine`, `findings` and the `accounting` that it returns: per organization and kind,
     how many responses were loaded, gone, superseded, malformed or failed.
     """
-    return _load(Tables.of(spark, source), target, *_EXPORT_TABLES, accounted=True).read("accounting")
+    return _load(spark, source, target, *_EXPORT_TABLES, accounted=True).read("accounting")
 
 
 def scan_storage_profiles(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the current storage profile documents, and write findings for malformed ones."""
-    return _load(Tables.of(spark, source), target, "storage_profiles").read("storage_profiles")
+    return _load(spark, source, target, "storage_profiles").read("storage_profiles")
 
 
 def scan_warehouses(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the current warehouse listings in their order, and write findings for malformed ones."""
-    return _load(Tables.of(spark, source), target, "warehouses").read("warehouses")
+    return _load(spark, source, target, "warehouses").read("warehouses")
 
 
 def scan_databases(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the current database documents, and write findings for malformed ones and absent locations."""
-    return _load(Tables.of(spark, source), target, "databases").read("databases")
+    return _load(spark, source, target, "databases").read("databases")
 
 
 def scan_members(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the current member listings in their order, and write findings for malformed ones."""
-    return _load(Tables.of(spark, source), target, "members").read("members")
+    return _load(spark, source, target, "members").read("members")
 
 
 def scan_grants(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the current grant listings, and write findings for malformed ones and for incomplete grants."""
-    return _load(Tables.of(spark, source), target, "grants").read("grants")
+    return _load(spark, source, target, "grants").read("grants")
 
 
 def scan_credentials(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the current service accounts and role mappings without their secrets, and write findings."""
-    return _load(Tables.of(spark, source), target, "credentials").read("credentials")
+    return _load(spark, source, target, "credentials").read("credentials")
 
 
 def scan_roles(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -109,7 +112,7 @@ def scan_roles(spark: SparkSession, source: Source, target: str | None = None) -
     Returns the rows of all three, told apart by `record`.
     """
     records = {"role": "roles", "edge": "role_edges", "membership": "memberships"}
-    version = _load(Tables.of(spark, source), target, *records.values())
+    version = _load(spark, source, target, *records.values())
     parts = (version.read(name).withColumn("record", F.lit(record)) for record, name in records.items())
     rows = stack(*(part.withColumnRenamed("parent_role_name", "role_name") for part in parts))
     return rows.select(*ROLE_NAME, "record", "role_id", "child_role_name", "member_id", "email", "with_admin")
@@ -120,12 +123,15 @@ def advance_catalog(spark: SparkSession, source: Source, target: str | None = No
 
     The tables are published under their own names, so any other job can run `after` this one.
     """
-    tables = Tables.of(spark, source)
+    tables = Tables.of(spark, source, "api_responses", *OBSERVED_TABLES)
     before = {name: tables.load(name) for name in OBSERVED_TABLES}
-    sifted = materialize(responses.sift(responses.classify(tables.api_responses)))
-    documents = materialize(responses.documents(sifted, *BODIES))
-    with open_version(tables, target, "advance_catalog") as version:
-        version.write(**advance.advance(before, documents, responses.with_verdict(sifted, responses.GONE)))
+
+    def build() -> Outputs:
+        sifted = materialize(responses.sift(responses.classify(tables.api_responses)))
+        documents = materialize(responses.documents(sifted, *BODIES))
+        return advance.advance(before, documents, responses.with_verdict(sifted, responses.GONE))
+
+    version = publish(tables, target, "advance_catalog", build)
     return advance.count_changes(before, {name: version.read(name) for name in before})
 
 
@@ -133,7 +139,7 @@ def snapshot_round_trip(
     spark: SparkSession, source: Source, target: str | None = None, *, shards: int = snapshots.DEFAULT_SHARDS
 ) -> DataFrame:
     """Save the observed catalog as a snapshot, load it again, and count the rows and nulls that came back."""
-    tables = Tables.of(spark, source)
+    tables = Tables.of(spark, source, *OBSERVED_TABLES)
     with open_version(tables, target, "snapshot", shards=shards) as version:
         snapshots.write_snapshot(version, {name: tables.load(name) for name in OBSERVED_TABLES}, shards)
     return snapshots.take_stock({name: snapshots.read_snapshot(version, name) for name in OBSERVED_TABLES})

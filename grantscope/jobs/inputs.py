@@ -7,15 +7,28 @@ from grantscope.catalog.edges import observed_edges
 from grantscope.catalog.grants import observed_grants
 from grantscope.catalog.memberships import member_directory, observed_memberships
 from grantscope.catalog.objects import observed_objects
+from grantscope.catalog.roles import roles_in_use
 from grantscope.catalog.upgrade import backfill_grant_ids
 from grantscope.model import EDGE, GRANT, MEMBERSHIP
 from grantscope.operators.changes import apply_changes
 from grantscope.plans.edges import EdgePlan
 from grantscope.plans.grants import GrantPlan
 from grantscope.plans.memberships import MembershipPlan
+from grantscope.plans.objects import block_roles_in_use, plan_objects
 from grantscope.plans.plan import Plan
+from grantscope.sources.schemas import DECLARED_TABLES
 from grantscope.sources.tables import Tables
 
+# The tables that the views below read.
+DECLARED = tuple(DECLARED_TABLES)
+OBJECTS = ("storage_profiles", "warehouses", "catalog_databases", "catalog_roles", "role_credentials")
+ACCESS = ("catalog_roles", "role_credentials", "role_grants")
+WAREHOUSE_GRANT_PLAN = ("grant_sets", "role_grants")
+GRANT_PLAN = (*WAREHOUSE_GRANT_PLAN, "catalog_roles", "catalog_databases")
+MEMBERSHIP_PLAN = ("membership_sets", "catalog_roles", "org_members")
+EDGE_PLAN = ("declared_objects", "catalog_roles")
+OBJECT_PLAN = ("declared_objects", "catalog_roles", "role_grants")
+
 
 def declared(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The three declared tables."""
@@ -61,6 +74,12 @@ def edge_plan(tables: Tables) -> Plan:
     return EdgePlan(tables.declared_objects, tables.catalog_roles)
 
 
+def object_plan(tables: Tables) -> DataFrame:
+    """The plan for all objects, in which a role that is in use now isn't deleted."""
+    in_use = roles_in_use(tables.catalog_roles, tables.role_grants)
+    return block_roles_in_use(plan_objects(tables.declared_objects), in_use)
+
+
 def next_grants(tables: Tables) -> DataFrame:
     """The grants as they will be after their plan."""
     return apply_changes(observed_grants(tables.role_grants), grant_plan(tables).changes, GRANT).drop("added")

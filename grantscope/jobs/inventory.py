@@ -94,7 +94,7 @@ def render_bucket_policies(
     signer: str = policies.SERVICE_SIGNER,
 ) -> DataFrame:
     """Write the three policy `documents` of every bucket in use or asked for, and list what they allow."""
-    tables = Tables.of(spark, source)
+    tables = Tables.of(spark, source, "lookup_requests", "storage_profiles")
     asked = lookups.lookups_of(tables.lookup_requests, "iam_policy").select(ORG, "ref_name")
     documents = policies.bucket_policies(tables.storage_profiles.select(ORG, "bucket").union(asked), principal, signer)
     with open_version(tables, target, "render_bucket_policies", principal=principal, signer=signer) as version:
@@ -109,7 +109,7 @@ def render_compute_configs(
 
     Requests for a warehouse that doesn't exist go to `findings`.
     """
-    tables = Tables.of(spark, source)
+    tables = Tables.of(spark, source, "lookup_requests", "warehouses")
     requests = lookups.lookups_of(tables.lookup_requests, "compute_config")
     answers = lookups.resolve_warehouses(requests, tables.warehouses)
     unresolved = answers.where("NOT resolved")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantscope.jobs.publishing import open_version
+from grantscope.jobs import inputs
+from grantscope.jobs.publishing import Outputs, publish
 from grantscope.learning import drift, mining, outliers, recommend
 from grantscope.learning.clusters import PROFILE, cluster_profiles, role_profiles
 from grantscope.model import ORG, PERMISSION, PRINCIPAL
@@ -45,11 +46,14 @@ def mine_roles(spark: SparkSession, source: Source, target: str | None = None) -
     Writes `grants`, `assignments` and the `savings` per organization. Returns the rows of the first two,
     told apart by `record`.
     """
-    tables = Tables.of(spark, source)
-    proposal = mining.mine_roles(tables.catalog_roles, tables.role_credentials, tables.role_grants)
-    with open_version(tables, target, "mine_roles") as version:
+    tables = Tables.of(spark, source, *inputs.ACCESS)
+
+    def build() -> Outputs:
+        proposal = mining.mine_roles(*inputs.access(tables))
         savings = mining.savings(proposal, tables.catalog_roles, tables.role_credentials)
-        version.write(grants=proposal.grants, assignments=proposal.assignments, savings=savings)
+        return {"grants": proposal.grants, "assignments": proposal.assignments, "savings": savings}
+
+    version = publish(tables, target, "mine_roles", build)
     records = stack(
         version.read("assignments").withColumn("record", F.lit("assignment")),
         version.read("grants").withColumn("record", F.lit("grant")),

@@ -1,21 +1,24 @@
 """Where a job's files go."""
 
 import hashlib
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 
 from grantscope.functions.columns import on_side
 from grantscope.model import LEGACY, RECORDED
 from grantscope.session import scratch_folder
-from grantscope.sources.tables import Tables
+from grantscope.sources.tables import Tables, is_known
 from grantscope.sources.versions import Layout, Output, Version
 
+Outputs = Mapping[str, DataFrame | Layout]
+
 
 def open_version(tables: Tables, target: str | None, job: str, **options: object) -> Version:
     """The version that this run writes in `target`, or in a new scratch folder if there is no target.
 
-    A run is identified by its job, options and input files. Starting it again finishes what a stop
-    left open, or does nothing if it was complete, so no change is ever published twice.
+    A run is identified by its job, its options and the files of the tables that it reads. Starting it
+    again finishes what a stop left open, or does nothing if it was complete, so nothing is published twice.
     """
     if target is None:
         return Version(tables.spark, scratch_folder(tables.spark))
@@ -23,12 +26,21 @@ def open_version(tables: Tables, target: str | None, job: str, **options: object
     return Output(tables.spark, target).open(hashlib.sha256(identity.encode()).hexdigest()[:16])
 
 
+def publish(tables: Tables, target: str | None, job: str, build: Callable[[], Outputs], **options: object) -> Version:
+    """Publish the tables that `build` gives. For a run that is complete already, it isn't even called."""
+    with open_version(tables, target, job, **options) as version:
+        if not version.committed:
+            version.write(**build())
+    return version
+
+
 def by_phase(requests: DataFrame, *then_by: str) -> Layout:
     """Requests as JSON lines, in one folder per phase."""
     return Layout(requests, partition_by=["phase", *then_by], format="json")
 
 
-def state_with(declared: DataFrame, replaced: Column, rows: DataFrame) -> DataFrame:
-    """A declared table's whole recorded state, with `rows` in place of those that meet `replaced`."""
-    untouched = declared.where(on_side(RECORDED, LEGACY) & ~replaced).distinct()
+def state_with(tables: Tables, name: str, replaced: Column, rows: DataFrame) -> DataFrame:
+    """A declared table's whole recorded state, with `rows` in place of the known rows that meet `replaced`."""
+    declared = tables.load(name)
+    untouched = declared.where(on_side(RECORDED, LEGACY) & ~(is_known(name) & replaced)).distinct()
     return untouched.union(rows.select(*declared.columns))

@@ -1,21 +1,23 @@
 """Plan the changes that bring the catalog to its desired state.
 
 The reconcile jobs write `changes`, the `requests` that make them, `findings`, and the state to record
-afterwards, under the name of the declared table that it belongs to.
+afterwards, under the name of the declared table that it belongs to. A target with more than `batch_size`
+changes gets its requests in numbered parts of about that size.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantscope.catalog import validation
-from grantscope.catalog.roles import roles_in_use
-from grantscope.functions.columns import grants_kind, scope_of_target
+from grantscope.catalog.roles import role_ties
+from grantscope.functions.columns import grants_kind, on_side, scope_of_target
 from grantscope.jobs import inputs
 from grantscope.jobs.publishing import by_phase, open_version, state_with
-from grantscope.model import ORG
-from grantscope.operators.joins import stack
+from grantscope.model import DESIRED, ORG, REMOVE
+from grantscope.operators.joins import lacking, stack
 from grantscope.plans import objects, requests
 from grantscope.plans.cascade import plan_cascade
 from grantscope.plans.plan import Plan
@@ -27,55 +29,68 @@ from grantscope.sources.versions import Layout, Version
 
 def _publish(
     version: Version,
-    plan: Plan,
+    planner: Callable[[Tables], Plan],
     to_requests: Callable[[DataFrame], DataFrame],
     tables: Tables,
     table: str,
     covered: Column,
 ) -> DataFrame:
     """Publish a plan for the `covered` rows of a declared table, and return its changes as written."""
-    with version:
-        state = state_with(getattr(tables, table), covered, plan.state)
-        version.write(changes=Layout(plan.changes, ["phase"]), findings=plan.findings, **{table: state})
-        version.write(requests=by_phase(to_requests(version.read("changes"))))
+    if not version.committed:
+        with version:
+            plan = planner(tables)
+            state = state_with(tables, table, covered, plan.state)
+            version.write(changes=Layout(plan.changes, ["phase"]), findings=plan.findings, **{table: state})
+            version.write(requests=by_phase(to_requests(version.read("changes"))))
     return version.read("changes")
 
 
-def _reconcile_grants(tables: Tables, target: str | None, scope: str) -> DataFrame:
-    version = open_version(tables, target, "reconcile_grants", scope=scope)
-    plan = inputs.grant_plan(tables, scope)
-    return _publish(version, plan, requests.grant_requests, tables, "grant_sets", F.col("scope") == scope)
+def _reconcile_grants(tables: Tables, target: str | None, scope: str, batch_size: int) -> DataFrame:
+    version = open_version(tables, target, "reconcile_grants", scope=scope, batch_size=batch_size)
+    planner = partial(inputs.grant_plan, scope=scope)
+    to_requests = partial(requests.grant_requests, batch_size=batch_size)
+    return _publish(version, planner, to_requests, tables, "grant_sets", F.col("scope") == scope)
 
 
-def reconcile_database_grants(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def reconcile_database_grants(
+    spark: SparkSession, source: Source, target: str | None = None, *, batch_size: int = requests.DEFAULT_BATCH_SIZE
+) -> DataFrame:
     """Find the grants to revoke and to add on databases."""
-    return _reconcile_grants(Tables.of(spark, source), target, "database")
+    return _reconcile_grants(Tables.of(spark, source, *inputs.GRANT_PLAN), target, "database", batch_size)
 
 
-def reconcile_warehouse_grants(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def reconcile_warehouse_grants(
+    spark: SparkSession, source: Source, target: str | None = None, *, batch_size: int = requests.DEFAULT_BATCH_SIZE
+) -> DataFrame:
     """Find the grants to revoke and to add on warehouses."""
-    return _reconcile_grants(Tables.of(spark, source), target, "warehouse").drop("database_id")
+    tables = Tables.of(spark, source, *inputs.WAREHOUSE_GRANT_PLAN)
+    return _reconcile_grants(tables, target, "warehouse", batch_size).drop("database_id")
 
 
 def reconcile_memberships(
-    spark: SparkSession, source: Source, target: str | None = None, *, remove_admins: bool = False
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    *,
+    remove_admins: bool = False,
+    batch_size: int = requests.DEFAULT_BATCH_SIZE,
 ) -> DataFrame:
     """Find the people to remove from and add to each managed role.
 
     With `remove_admins`, a role whose membership is no longer declared loses its admins as well.
     """
-    tables = Tables.of(spark, source)
-    version = open_version(tables, target, "reconcile_memberships", remove_admins=remove_admins)
-    plan = inputs.membership_plan(tables, remove_admins)
-    return _publish(version, plan, requests.member_requests, tables, "membership_sets", F.lit(True))
+    tables = Tables.of(spark, source, *inputs.MEMBERSHIP_PLAN)
+    version = open_version(tables, target, "reconcile_memberships", remove_admins=remove_admins, batch_size=batch_size)
+    planner = partial(inputs.membership_plan, remove_admins=remove_admins)
+    to_requests = partial(requests.member_requests, batch_size=batch_size)
+    return _publish(version, planner, to_requests, tables, "membership_sets", F.lit(True))
 
 
 def reconcile_role_edges(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Find the relations between roles to remove and to add."""
-    tables = Tables.of(spark, source)
-    version = open_version(tables, target, "reconcile_role_edges")
-    plan = inputs.edge_plan(tables)
-    return _publish(version, plan, requests.edge_requests, tables, "declared_objects", F.col("kind") == "role_edge")
+    tables = Tables.of(spark, source, *inputs.EDGE_PLAN)
+    version, covered = open_version(tables, target, "reconcile_role_edges"), F.col("kind") == "role_edge"
+    return _publish(version, inputs.edge_plan, requests.edge_requests, tables, "declared_objects", covered)
 
 
 def plan_object_changes(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -83,7 +98,7 @@ def plan_object_changes(spark: SparkSession, source: Source, target: str | None
 
     Writes the `plan`, with each row's old and desired attributes, and `findings` for what can't be done.
     """
-    tables = Tables.of(spark, source)
+    tables = Tables.of(spark, source, "declared_objects")
     with open_version(tables, target, "plan_object_changes") as version:
         version.write(plan=objects.plan_objects(tables.declared_objects))
         version.write(findings=objects.held_back(version.read("plan")))
@@ -101,10 +116,10 @@ def reconcile_catalog(
     """Validate, plan and record all ten kinds as one version, and count the changes by organization, kind and action.
 
     Writes the four plans, one `findings` table, `requests` by phase and kind, and the next recorded state
-    of the three declared tables. Requests are to be sent in the order of their `phase` and `step`. A
-    restart keeps the tables that were finished and writes the rest.
+    of the three declared tables. Requests are to be sent in the order of their `phase` and `step`, so a
+    role is deleted if the plan's own removals free it. A restart keeps the tables that were finished.
     """
-    tables = Tables.of(spark, source)
+    tables = Tables.of(spark, source, *inputs.GRANT_PLAN, *inputs.MEMBERSHIP_PLAN, *inputs.OBJECT_PLAN)
     version = open_version(tables, target, "reconcile_catalog", remove_admins=remove_admins, batch_size=batch_size)
     if not version.committed:
         with version:
@@ -124,45 +139,58 @@ def _write_catalog_plan(version: Version, tables: Tables, remove_admins: bool, b
     grants, edges = inputs.grant_plan(tables), inputs.edge_plan(tables)
     members = inputs.membership_plan(tables, remove_admins)
 
-    def write_plan(plan: Plan, changes: str, state: str | None = None) -> DataFrame:
-        version.write(**{changes: plan.changes}, **({state: plan.state} if state else {}))
+    def write_plan(plan: Plan, changes: str, *states: str) -> DataFrame:
+        recorded = {name: state_with(tables, name, F.lit(True), plan.state) for name in states}
+        version.write(**{changes: plan.changes}, **recorded)
         return plan.findings
 
     def write_object_plan() -> DataFrame:
-        version.write(object_plan=objects.plan_objects(tables.declared_objects))
-        in_use = roles_in_use(tables.catalog_roles, tables.role_grants)
-        return materialize(objects.block_roles_in_use(version.read("object_plan").where("action != 'same'"), in_use))
+        plan = version.keep("object_plan", objects.plan_objects(tables.declared_objects))
+        going = plan.where("kind = 'role' AND action = 'delete'").selectExpr(ORG, "old.name AS role_name")
+        return materialize(role_ties(going, tables.catalog_roles, tables.role_grants))
 
-    object_changes, *problems = in_parallel(
+    ties, *problems = in_parallel(
         tables.spark,
         [
             write_object_plan,
             lambda: write_plan(grants, "grant_changes", "grant_sets"),
             lambda: write_plan(members, "member_changes", "membership_sets"),
             lambda: write_plan(edges, "edge_changes"),
-            lambda: validation.validate_desired_state(*inputs.declared(tables)),
+            lambda: _unplanned_findings(tables),
         ],
     )
+    removals = stack(*map(version.read, ("grant_changes", "member_changes", "edge_changes")))
+    lasting = lacking(ties, removals.where(F.col("action") == REMOVE), ties.drop("tied_role").columns)
+    in_use = lasting.selectExpr(ORG, "tied_role AS role_name")
+    changing = version.read("object_plan").where("action != 'same'")
+    object_changes = materialize(objects.block_roles_in_use(changing, in_use))
     all_requests = stack(
         requests.object_requests(object_changes),
         requests.grant_requests(version.read("grant_changes"), batch_size),
         requests.member_requests(version.read("member_changes"), batch_size),
         requests.edge_requests(version.read("edge_changes")),
     )
-    next_objects = objects.apply_object_changes(tables.declared_objects.where("kind != 'role_edge'"), object_changes)
+    not_edges = tables.load("declared_objects").where("kind != 'role_edge'")
     version.write(
-        findings=stack(*problems, objects.held_back(object_changes)).distinct(),
+        findings=stack(*problems, objects.held_back(object_changes)),
         requests=by_phase(requests.with_steps(all_requests), "kind"),
-        declared_objects=next_objects.unionByName(edges.state),
+        declared_objects=objects.apply_object_changes(not_edges, object_changes).unionByName(edges.state),
     )
 
 
+def _unplanned_findings(tables: Tables) -> DataFrame:
+    """The errors in the desired state that no plan reports itself."""
+    desired_objects = tables.declared_objects.where(on_side(DESIRED)).where("kind != 'role_edge'")
+    conflicts = validation.membership_conflicts(tables.membership_sets.where(on_side(DESIRED)))
+    return stack(validation.missing_attributes(desired_objects), conflicts).distinct()
+
+
 def destroy_managed_state(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Plan the deletion of everything recorded, in four phases, and flag the roles that would be refused.
 
     Writes the `plan`, the `requests` by phase without the blocked roles, and `findings`.
     """
-    tables = Tables.of(spark, source)
+    tables = Tables.of(spark, source, *inputs.DECLARED, "catalog_roles", "role_grants")
     with open_version(tables, target, "destroy_managed_state") as version:
         version.write(plan=plan_teardown(*inputs.declared(tables), tables.catalog_roles, tables.role_grants))
         plan = version.read("plan")

@@ -6,17 +6,17 @@ State is written under the name of its declared table, and always holds that tab
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantscope.catalog import imports, refresh, roles, upgrade
-from grantscope.catalog.edges import edge_id
+from grantscope.catalog import imports, nesting, refresh, roles, upgrade
+from grantscope.catalog.edges import edge_id, observed_edges
 from grantscope.catalog.grants import PRIVILEGE_LISTS
 from grantscope.catalog.lookups import REQUEST
-from grantscope.catalog.memberships import MEMBER_LISTS
+from grantscope.catalog.memberships import MEMBER_LISTS, observed_memberships
 from grantscope.catalog.objects import OBSERVED_ATTRIBUTES
 from grantscope.findings import findings
 from grantscope.functions.columns import as_set, grant_id, joined, joined_or_null
 from grantscope.jobs import inputs
-from grantscope.jobs.publishing import open_version, state_with
-from grantscope.model import ADDRESS, ROLE_NAME
+from grantscope.jobs.publishing import Outputs, open_version, publish, state_with
+from grantscope.model import ADDRESS, ROLE_ID, ROLE_NAME
 from grantscope.operators.joins import match
 from grantscope.session import materialize
 from grantscope.sources.tables import Source, Tables
@@ -24,12 +24,12 @@ from grantscope.sources.tables import Source, Tables
 
 def refresh_objects(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Update recorded objects from the catalog, and write findings for those that are gone or have no location."""
-    tables = Tables.of(spark, source)
-    refreshed = materialize(refresh.refresh_objects(tables.declared_objects, inputs.objects(tables)))
-    kept = refreshed.where("status != 'dropped'")
+    tables = Tables.of(spark, source, "declared_objects", *inputs.OBJECTS)
     with open_version(tables, target, "refresh_objects") as version:
+        refreshed = version.keep("refreshed", refresh.refresh_objects(tables.declared_objects, inputs.objects(tables)))
+        kept = refreshed.where("status != 'dropped'")
         version.write(
-            declared_objects=state_with(tables.declared_objects, refresh.is_refreshed_object(), kept),
+            declared_objects=state_with(tables, "declared_objects", refresh.is_refreshed_object(), kept),
             findings=findings(refreshed.where("status NOT IN ('same', 'drifted')"), F.col("status"), value="object_id"),
         )
     return kept.select(*ADDRESS, "kind", "status", "object_id", *OBSERVED_ATTRIBUTES)
@@ -37,20 +37,21 @@ def refresh_objects(spark: SparkSession, source: Source, target: str | None = No
 
 def refresh_grant_sets(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Replace the privilege sets of each recorded grant by what the catalog holds, and say which had drifted."""
-    tables = Tables.of(spark, source)
-    refreshed = materialize(refresh.refresh_grant_sets(tables.grant_sets, tables.role_grants))
+    tables = Tables.of(spark, source, "grant_sets", "role_grants")
     with open_version(tables, target, "refresh_grant_sets") as version:
-        version.write(grant_sets=state_with(tables.grant_sets, refresh.is_refreshed_grant_set(), refreshed))
+        refreshed = version.keep("refreshed", refresh.refresh_grant_sets(tables.grant_sets, tables.role_grants))
+        version.write(grant_sets=state_with(tables, "grant_sets", refresh.is_refreshed_grant_set(), refreshed))
     sets = (joined(name).alias(name) for name in PRIVILEGE_LISTS.values())
     return refreshed.select(*ADDRESS, "scope", grant_id().alias("id"), *sets, "drifted")
 
 
 def refresh_membership_sets(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Replace the e-mail sets of each recorded membership by the role's, and write findings for missing roles."""
-    tables = Tables.of(spark, source)
-    refreshed = materialize(refresh.refresh_membership_sets(tables.membership_sets, tables.catalog_roles))
+    tables = Tables.of(spark, source, "membership_sets", "catalog_roles")
+    refreshed = refresh.refresh_membership_sets(tables.membership_sets, tables.catalog_roles)
     missing = F.col("status") == "missing"
     with open_version(tables, target, "refresh_membership_sets") as version:
+        refreshed = version.keep("refreshed", refreshed)
         version.write(
             membership_sets=refreshed.drop("status"),
             findings=findings(refreshed.where(missing), "absent_role", kind="membership", value="role_name"),
@@ -61,9 +62,9 @@ def refresh_membership_sets(spark: SparkSession, source: Source, target: str | N
 
 def refresh_role_edges(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Report the recorded role relations that the catalog no longer has, and write them as findings."""
-    tables = Tables.of(spark, source)
-    gone = materialize(refresh.missing_role_edges(tables.declared_objects, tables.catalog_roles))
+    tables = Tables.of(spark, source, "declared_objects", "catalog_roles")
     with open_version(tables, target, "refresh_role_edges") as version:
+        gone = version.keep("missing", refresh.missing_role_edges(tables.declared_objects, tables.catalog_roles))
         version.write(findings=findings(gone, F.col("code"), kind="role_edge", value=edge_id()))
     return gone
 
@@ -74,10 +75,10 @@ def import_objects(spark: SparkSession, source: Source, target: str | None = Non
     The rows go to `imported_<declared table>`, apart from the state: the next plan would delete an
     object that is recorded before it has a desired row at the same address.
     """
-    tables = Tables.of(spark, source)
-    adoptions = materialize(imports.adopt_objects(tables.lookup_requests, inputs.objects(tables)))
-    imported = imports.imported_state(adoptions, tables.catalog_roles, tables.role_grants)
+    tables = Tables.of(spark, source, "lookup_requests", "role_grants", *inputs.OBJECTS)
     with open_version(tables, target, "import_objects") as version:
+        adoptions = version.keep("adoptions", imports.adopt_objects(tables.lookup_requests, inputs.objects(tables)))
+        imported = imports.imported_state(adoptions, tables.catalog_roles, tables.role_grants)
         recorded = {f"imported_{name}": rows for name, rows in imported.items()}
         version.write(findings=imports.refusals(adoptions), **recorded)
     return adoptions.select(*REQUEST, "kind", "status", "object_id")
@@ -85,9 +86,10 @@ def import_objects(spark: SparkSession, source: Source, target: str | None = Non
 
 def upgrade_legacy_databases(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Fill in the ids of databases recorded in the old schema, and write findings for those not found."""
-    tables = Tables.of(spark, source)
-    backfilled = materialize(upgrade.backfill_database_ids(tables.declared_objects, tables.catalog_databases))
+    tables = Tables.of(spark, source, "declared_objects", "catalog_databases")
+    backfilled = upgrade.backfill_database_ids(tables.declared_objects, tables.catalog_databases)
     with open_version(tables, target, "upgrade_legacy_databases") as version:
+        backfilled = version.keep("backfilled", backfilled)
         version.write(
             declared_objects=upgrade.upgraded_state(tables.load("declared_objects"), backfilled),
             findings=upgrade.unresolved_databases(backfilled),
@@ -104,10 +106,10 @@ def upgrade_legacy_databases(spark: SparkSession, source: Source, target: str |
 
 def upgrade_legacy_grants(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Key grants recorded by role and database name by their ids instead, and write findings for unknown names."""
-    tables = Tables.of(spark, source)
+    tables = Tables.of(spark, source, "grant_sets", "catalog_roles", "catalog_databases")
     backfilled = upgrade.backfill_grant_ids(tables.grant_sets, tables.catalog_roles, tables.catalog_databases)
-    backfilled = materialize(backfilled)
     with open_version(tables, target, "upgrade_legacy_grants") as version:
+        backfilled = version.keep("backfilled", backfilled)
         version.write(
             grant_sets=upgrade.upgraded_state(tables.load("grant_sets"), backfilled),
             findings=upgrade.unresolved_grants(backfilled),
@@ -120,11 +122,24 @@ def upgrade_legacy_grants(spark: SparkSession, source: Source, target: str | Non
 def rename_roles(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Rename roles as desired, and list each role with its children under the new names.
 
-    Writes `roles`, `role_edges` and `memberships`, and `findings` for refused renames.
+    Writes the next `catalog_roles`, the same as flat `roles`, `role_edges` and `memberships`, and
+    `findings` for refused renames.
     """
-    tables = Tables.of(spark, source)
-    after = roles.rename_roles(tables.catalog_roles, roles.requested_renames(tables.declared_objects))
-    with open_version(tables, target, "rename_roles") as version:
-        version.write(roles=after.roles, role_edges=after.edges, memberships=after.memberships, findings=after.findings)
+    tables = Tables.of(spark, source, "declared_objects", "catalog_roles")
+
+    def build() -> Outputs:
+        vetted = roles.vet_renames(tables.catalog_roles, roles.requested_renames(tables.declared_objects))
+        before = tables.catalog_roles.withColumn("old_role_name", F.col("role_name"))
+        after = materialize(nesting.with_renames(before, vetted.where("refusal IS NULL")))
+        people = observed_memberships(after).select(*ROLE_NAME, "member_id", "email", "with_admin")
+        return {
+            "catalog_roles": after.drop("old_role_name"),
+            "roles": after.select(*ROLE_ID, "old_role_name", "role_name"),
+            "role_edges": observed_edges(after),
+            "memberships": people.distinct(),
+            "findings": roles.refused_renames(vetted),
+        }
+
+    version = publish(tables, target, "rename_roles", build)
     children = version.read("role_edges").withColumnRenamed("parent_role_name", "role_name")
     return match(version.read("roles"), children, ROLE_NAME, "left")

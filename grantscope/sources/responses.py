@@ -5,7 +5,7 @@ Everything starts with `classify`. The other functions take its result.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.functions.columns import evaluated_once, record
@@ -15,6 +15,7 @@ from grantscope.operators.ordering import first_per_key
 from grantscope.sources.schemas import BODIES, CREDENTIAL_BODY, LISTING_KINDS
 
 GOOD, MALFORMED, GONE, FAILED = VERDICTS = ("good", "malformed", "gone", "failed")
+_RECEIPT = "receipt"
 
 
 def of_kind(responses: DataFrame, *kinds: str) -> DataFrame:
@@ -28,7 +29,7 @@ def with_verdict(classified: DataFrame, *verdicts: str) -> DataFrame:
 
 
 def classify(responses: DataFrame) -> DataFrame:
-    """Add each response's `verdict`, the `reason` if it is malformed, and its number of `entries`.
+    """Add each response's `verdict`, and the `reason` if it is malformed.
 
     A response is good if it succeeded with valid JSON: an array for listings, an object for the other
     kinds. Only good responses keep their body, and a credential's is cut down to the fields that are
@@ -46,12 +47,15 @@ def classify(responses: DataFrame) -> DataFrame:
                        WHEN reason IS NULL THEN '{GOOD}' ELSE '{MALFORMED}' END"""
     is_bad = F.col("verdict") != GOOD
     scrubbed = F.to_json(read_json("body", CREDENTIAL_BODY))
-    derived = {
-        "entries": F.when(is_bad, 0).when(is_listing, F.json_array_length("body")).otherwise(1).cast("long"),
-        "body": F.when(is_bad, None).when(F.col("kind").isin(*CREDENTIAL_KINDS), scrubbed).otherwise(F.col("body")),
-    }
+    body = F.when(is_bad, None).when(F.col("kind").isin(*CREDENTIAL_KINDS), scrubbed).otherwise(F.col("body"))
     reasoned = responses.withColumn("reason", evaluated_once(reason))
-    return reasoned.withColumn("verdict", F.expr(verdict)).withColumns(derived)
+    return reasoned.withColumn("verdict", F.expr(verdict)).withColumn("body", body)
+
+
+def entry_count() -> Column:
+    """The length of a good listing, 1 for another good document, and else 0."""
+    of_listing = F.when(F.col("kind").isin(*LISTING_KINDS), F.json_array_length("body")).otherwise(1)
+    return F.when(F.col("verdict") == GOOD, of_listing).otherwise(0).cast("long")
 
 
 def documents(classified: DataFrame, *kinds: str) -> DataFrame:
@@ -65,9 +69,19 @@ def latest(responses: DataFrame, keys: Sequence[str] = POLLED_OBJECT) -> DataFra
     return first_per_key(responses, keys, [F.desc(column) for column in POLL_ORDER])
 
 
-def sift(classified: DataFrame) -> DataFrame:
-    """Keep, in one pass, each object's last response that is good or gone, and every malformed response once."""
-    rows = with_verdict(classified, GOOD, GONE, MALFORMED).withColumn("_apart", F.expr("if(reason IS NULL, NULL, seq)"))
+def sift(classified: DataFrame, *, with_receipts: bool = False) -> DataFrame:
+    """Keep, in one pass, each object's last response that is good or gone, and every malformed response once.
+
+    With `with_receipts`, every other response also leaves one row without a body, for `account_for`.
+    """
+    is_answer = F.col("verdict").isin(GOOD, GONE)
+    if with_receipts:
+        verdicts = F.when(is_answer, F.array("verdict", F.lit(_RECEIPT))).otherwise(F.array("verdict"))
+        rows = classified.withColumn("verdict", F.explode(verdicts))
+        rows = rows.withColumn("body", F.when(is_answer, F.col("body")))
+    else:
+        rows = with_verdict(classified, GOOD, GONE, MALFORMED)
+    rows = rows.withColumn("_apart", F.when(~is_answer, F.col("seq")))
     return latest(rows, [*POLLED_OBJECT, "_apart"]).drop("_apart")
 
 
@@ -76,24 +90,19 @@ def quarantine(sifted: DataFrame) -> DataFrame:
     return with_verdict(sifted, MALFORMED).select("seq", *POLLED_OBJECT, "fetched_at", "reason")
 
 
-def account_for(classified: DataFrame) -> DataFrame:
+def account_for(sifted: DataFrame) -> DataFrame:
     """Count the distinct responses per organization, kind and `outcome`, and the `entries` that were loaded.
 
     An object's last good or gone response is loaded or gone, and its earlier ones are superseded.
     """
-    distinct = classified.select(*POLLED_OBJECT, *POLL_ORDER, "verdict", "entries").distinct()
-    per_object = distinct.groupBy(*POLLED_OBJECT).agg(
-        *(F.count_if(F.col("verdict") == name).alias(name) for name in VERDICTS),
-        F.max(F.when(F.col("verdict").isin(GOOD, GONE), F.struct(*POLL_ORDER, "verdict", "entries"))).alias("last"),
+    per_kind = sifted.groupBy(ORG, "kind").agg(
+        *(F.count_if(F.col("verdict") == name).alias(name) for name in (*VERDICTS, _RECEIPT)),
+        F.sum(entry_count()).alias("entries"),
     )
-    outcomes = F.expr(f"""stack(4,
+    outcomes = F.expr("""stack(5,
         'failed', failed, 0L,
         'malformed', malformed, 0L,
-        'superseded', good + gone - 1, 0L,
-        if(last.verdict = '{GOOD}', 'loaded', 'gone'), least(good + gone, 1), last.entries)""")
-    return (
-        per_object.select(ORG, "kind", outcomes.alias("outcome", "responses", "entries"))
-        .where("responses > 0")
-        .groupBy(ORG, "kind", "outcome")
-        .agg(F.sum("responses").alias("responses"), F.sum("entries").alias("entries"))
-    )
+        'superseded', receipt - good - gone, 0L,
+        'gone', gone, 0L,
+        'loaded', good, entries)""")
+    return per_kind.select(ORG, "kind", outcomes.alias("outcome", "responses", "entries")).where("responses > 0")

@@ -1,17 +1,17 @@
 """The input tables of a job, read with their fixed schemas."""
 
+import copy
 import os
 from collections.abc import Sequence
-from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantscope.functions.columns import on_side
 from grantscope.model import CREDENTIAL_KINDS, DESIRED, OBJECT_KINDS, SCOPES, SIDES
 from grantscope.sources.files import Folder
 from grantscope.sources.schemas import BODIES, DECLARED_TABLES, TABLES, conformed, schema_of
-from grantscope.sources.versions import Output
+from grantscope.sources.versions import Output, Version
 
 # Rows with any other value in these columns come from a newer service or tool, and are ignored.
 KNOWN_VALUES = {
@@ -23,15 +23,16 @@ KNOWN_VALUES = {
 }
 
 
-def known_rows(rows: DataFrame, table: str) -> DataFrame:
-    """The rows of an input table whose kind, side and scope this library understands."""
+def is_known(table: str) -> Column:
+    """Whether this library understands the kind, side and scope of an input table's row."""
+    known = F.lit(True)
     for column, values in KNOWN_VALUES.get(table, {}).items():
-        rows = rows.where(F.col(column).isin(*values))
-    return rows
+        known &= F.col(column).isin(*values)
+    return known
 
 
-def _table(name: str) -> cached_property:
-    return cached_property(lambda tables: known_rows(tables.load(name), name))
+def _table(name: str) -> property:
+    return property(lambda tables: tables.load(name).where(is_known(name)))
 
 
 class Tables:
@@ -59,15 +60,29 @@ class Tables:
         self.spark = spark
         self.path = os.fspath(path).rstrip("/")
         self.earlier = [Output(spark, target).current() for target in after]
+        self.names = tuple(TABLES)
+        self._opened: dict[str, DataFrame] = {}
 
     @classmethod
-    def of(cls, spark: SparkSession, source: "Source") -> "Tables":
-        return source if isinstance(source, Tables) else cls(spark, source)
+    def of(cls, spark: SparkSession, source: "Source", *names: str) -> "Tables":
+        """A source's tables. With `names`, only those can be read, and only those count for the `fingerprint`."""
+        tables = copy.copy(source) if isinstance(source, Tables) else cls(spark, source)
+        tables.names = tuple(sorted(set(names))) or tables.names
+        return tables
+
+    def _published(self, name: str) -> Version | None:
+        return next((version for version in reversed(self.earlier) if name in version.tables), None)
 
     def load(self, name: str) -> DataFrame:
         """Every row of a table, including those of unknown kinds."""
-        schema = schema_of(name)
-        published = next((version for version in reversed(self.earlier) if name in version.tables), None)
+        if name not in self.names:
+            raise KeyError(f"{name} is not among this job's inputs: {', '.join(self.names)}")
+        if name not in self._opened:
+            self._opened[name] = self._open(name)
+        return self._opened[name]
+
+    def _open(self, name: str) -> DataFrame:
+        schema, published = schema_of(name), self._published(name)
         if published and name not in DECLARED_TABLES:
             return conformed(published.read(name), schema, name)
         rows = conformed(self.spark.read.parquet(f"{self.path}/{name}.parquet"), schema, name)
@@ -79,15 +94,16 @@ class Tables:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
-        return known_rows(reader.parquet(f"{self.path}/{{{name}.parquet}}"), name)
+        return reader.parquet(f"{self.path}/{{{name}.parquet}}").where(is_known(name))
 
     def fingerprint(self) -> str:
-        """Text that changes whenever an input file is added, removed or rewritten. No content is read."""
-        folder = Folder(self.spark, self.path)
-        paths = [f"{self.path}/{name}.parquet" for name in TABLES if folder.has(f"{name}.parquet")]
+        """Text that changes whenever a file of these tables is added, removed or rewritten. No content is read."""
+        folder, versions = Folder(self.spark, self.path), {name: self._published(name) for name in self.names}
+        in_folder = (name for name, version in versions.items() if not version or name in DECLARED_TABLES)
+        paths = [f"{self.path}/{name}.parquet" for name in in_folder if folder.has(f"{name}.parquet")]
         files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
         digest = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-        return " ".join([str(digest), *(version.folder.path for version in self.earlier)])
+        return " ".join([str(digest), *(version.folder.path for version in versions.values() if version)])
 
 
 Source = str | os.PathLike | Tables

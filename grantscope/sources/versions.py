@@ -62,6 +62,11 @@ class Version:
         writes = [partial(self._write_table, name, table) for name, table in tables.items()]
         self.tables.update(zip(tables, in_parallel(self.spark, writes), strict=True))
 
+    def keep(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write a table that others are derived from, and return it as written."""
+        self.write(**{name: rows})
+        return self.read(name)
+
     def _write_table(self, name: str, table: DataFrame | Layout) -> dict:
         layout = table if isinstance(table, Layout) else Layout(table)
         # A folder that a stopped attempt left unfinished is passed over rather than cleared.

@@ -6,7 +6,17 @@ from pyspark.sql import functions as F
 from grantscope.functions.json import read_json
 from grantscope.model import ORG, POLLED_OBJECT
 from grantscope.session import materialize
-from grantscope.sources.responses import GONE, GOOD, VERDICTS, classify, latest, quarantine, sift, with_verdict
+from grantscope.sources.responses import (
+    GONE,
+    GOOD,
+    VERDICTS,
+    classify,
+    entry_count,
+    latest,
+    quarantine,
+    sift,
+    with_verdict,
+)
 from grantscope.sources.schemas import BODIES
 from grantscope.streaming.store import StoredTable, StreamStore
 
@@ -39,7 +49,7 @@ class CurrentCatalog:
             "seq",
             "fetched_at",
             (F.col("verdict") == GOOD).alias("present"),
-            "entries",
+            entry_count().alias("entries"),
             "warehouse_id",
             F.coalesce(*cleaned).alias("document"),
         )

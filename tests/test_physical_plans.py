@@ -5,7 +5,7 @@ import re
 import pytest
 
 from grantscope.audit import policies
-from grantscope.jobs import access, inputs, inventory
+from grantscope.jobs import access, ingest, inputs, inventory, reconcile
 from grantscope.operators.changes import apply_changes, diff
 from grantscope.operators.joins import having, marked
 from grantscope.sources.responses import classify, sift
@@ -29,6 +29,19 @@ def test_planning_reads_the_grants_once_and_only_for_its_scope(tables):
     assert re.findall(r"role_grants.parquet\]\nPushedFilters: (.*)", text) == ["[IsNull(database_id)]"]
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "most"),
+    [(ingest.ingest_catalog_export, "api_responses", 1), (reconcile.reconcile_database_grants, "grant_sets", 3)],
+)
+def test_a_whole_job_scans_its_largest_table_few_times(spark, small_catalog, monkeypatch, job, table, most):
+    frames, computed = type(spark.range(0)), []
+    checkpoint, write = frames.checkpoint, frames.write.fget
+    monkeypatch.setattr(frames, "checkpoint", lambda rows: computed.append(rows) or checkpoint(rows))
+    monkeypatch.setattr(frames, "write", property(lambda rows: computed.append(rows) or write(rows)))
+    job(spark, small_catalog)
+    assert 1 <= sum(plan_text(rows.select("*"), "formatted").count(f"/{table}.parquet") for rows in computed) <= most
+
+
 def test_lookups_push_their_filters_down_and_skip_nested_columns(spark, tables):
     text = plan_text(inventory.resolve_roles(spark, tables), "formatted")
     assert "EqualTo(kind,role)" in text

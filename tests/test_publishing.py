@@ -8,13 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from grantscope.jobs import changes, checks, reconcile
+from grantscope.jobs import changes, checks, ingest, reconcile, state
 from grantscope.session import shared_folder
 from grantscope.sources.schemas import SchemaError
 from grantscope.sources.tables import Tables
 from grantscope.sources.versions import Output, Version
 from tests.support.results import bag, rows
-from tests.support.tables import declared, grant, grant_set, role, write_table
+from tests.support.tables import declared, directory, grant, grant_set, membership_set, response, role, write_table
 
 
 class Stopped(Exception):
@@ -51,6 +51,56 @@ def test_the_same_run_again_writes_nothing(spark, folder, target):
     assert files_in(target) == written
 
 
+def test_a_stopped_job_resumes_although_a_table_that_it_does_not_read_has_changed(spark, folder, target, monkeypatch):
+    def stop(version):
+        raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Version, "commit", stop)
+        reconcile.reconcile_database_grants(spark, folder, target)
+    write_table(folder / "api_responses.parquet", "api_responses", [response(1, "role", {})])
+    assert reconcile.reconcile_database_grants(spark, folder, target).count() == 2
+    assert len(list(Path(target).iterdir())) == 1
+
+
+@pytest.mark.parametrize(
+    "job", [ingest.scan_roles, reconcile.reconcile_memberships, state.rename_roles, state.refresh_grant_sets]
+)
+def test_a_finished_job_computes_nothing_when_it_is_run_again(spark, folder, target, monkeypatch, job):
+    first = bag(job(spark, folder, target))
+    for action in ("checkpoint", "write"):
+        monkeypatch.setattr(type(spark.range(0)), action, None)
+    assert bag(job(spark, folder, target)) == first
+
+
+def test_large_requests_are_split_by_the_given_batch_size(spark, catalog, target):
+    sets = [grant_set("desired", ["ANY"], scope="warehouse", address=str(at), role_id=str(at)) for at in range(30)]
+    reconcile.reconcile_warehouse_grants(spark, catalog(grant_sets=sets), target, batch_size=10)
+    parts = dict(rows(Output(spark, target).read("requests"), "part", "entries"))
+    assert set(parts) == {1, 2, 3} and sum(parts.values()) == 30
+
+
+def test_a_role_is_deleted_if_the_same_plan_frees_it_and_unknown_rows_stay_recorded(spark, catalog, target):
+    folder = catalog(
+        declared_objects=[
+            *(declared("recorded", "role", name, name=name) for name in ("r", "administered")),
+            declared("recorded", "role_edge", "edge", name="r", child_name="other"),
+            declared("recorded", "newer_kind", "unknown"),
+        ],
+        grant_sets=[grant_set("recorded", ["LIST_TABLES"]), grant_set("recorded", address="unknown", scope="table")],
+        membership_sets=[membership_set("recorded", name) for name in ("r", "administered")],
+        catalog_roles=[role("r", ["other"], ["ann"]), role("administered", admins=["ann"])],
+        org_members=directory("ann"),
+        role_grants=[grant("LIST_TABLES", None)],
+    )
+    reconcile.reconcile_catalog(spark, folder, target)
+    written = Output(spark, target)
+    assert rows(written.read("requests").where("kind = 'role'"), "address", "action") == {("r", "delete")}
+    assert rows(written.read("findings"), "subject", "code") == {("administered", "blocked")}
+    assert rows(written.read("declared_objects"), "address") == {("administered",), ("unknown",)}
+    assert rows(written.read("grant_sets"), "address") == {("unknown",)}
+
+
 def test_new_input_gives_a_new_version_and_leaves_the_old_one_readable(spark, folder, target):
     old = changes.apply_grant_changes(spark, folder, target)
     write_table(folder / "grant_sets.parquet", "grant_sets", [grant_set("desired", ["FUTURE_SELECT"])])
@@ -111,8 +161,8 @@ def test_the_recorded_state_carries_into_the_next_run(spark, small_catalog, tmp_
 def test_a_job_for_one_scope_keeps_the_state_of_the_other(spark, catalog, target):
     sets = [grant_set("recorded", ["LIST_TABLES"]), grant_set("desired", ["ANY"], scope="warehouse", address="b")]
     reconcile.reconcile_warehouse_grants(spark, catalog(grant_sets=sets), target)
-    state = Output(spark, target).read("grant_sets")
-    assert rows(state, "side", "scope") == {("recorded", "database"), ("recorded", "warehouse")}
+    recorded = Output(spark, target).read("grant_sets")
+    assert rows(recorded, "side", "scope") == {("recorded", "database"), ("recorded", "warehouse")}
 
 
 def test_only_a_wrong_schema_stops_a_job(spark, folder):
