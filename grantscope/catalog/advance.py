@@ -2,6 +2,7 @@
 
 The service is the authority on whatever it was asked about: a current document replaces its object, and a
 404 deletes it. Objects that weren't polled, or whose document lacks an id or a name, stay as they were.
+A deleted database or role takes its grants along, and unpolled parents follow a renamed child.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,9 +10,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantscope.catalog.nesting import with_children_renamed
 from grantscope.model import CREDENTIAL_KINDS, GRANT_TARGET, ORG, POLL_ORDER, ROLE_ID, ROLE_NAME, WAREHOUSE
 from grantscope.operators.changes import presence
-from grantscope.operators.joins import lacking, match, stack
+from grantscope.operators.joins import having, lacking, match, stack
 from grantscope.operators.ordering import first_per_key, in_sequence
 from grantscope.operators.skew import hot_keys
 from grantscope.session import materialize
@@ -28,6 +30,10 @@ def advance(observed: Mapping[str, DataFrame], documents: DataFrame, gone: DataF
 
     profiles = surviving("storage_profiles", "storage_profile_id", "storage_profile")
     databases = scans.databases(documents, *POLL_ORDER).dropna(subset=["warehouse_id", "database_name"])
+    polled_roles = scans.roles(documents, *POLL_ORDER).dropna(subset="role_id")
+    roles = materialize(_upserted(surviving("catalog_roles", "role_name", "role"), polled_roles, [ROLE_NAME, ROLE_ID]))
+    gone_names = of_kind(gone, "role").withColumnRenamed("target", "role_name")
+    deleted_roles = lacking(having(observed["catalog_roles"], gone_names, ROLE_NAME), roles, ROLE_ID)
     tables = {
         "storage_profiles": _profiles(profiles, documents),
         "warehouses": _listed(observed["warehouses"], scans.warehouses(documents), "warehouse_id"),
@@ -37,17 +43,13 @@ def advance(observed: Mapping[str, DataFrame], documents: DataFrame, gone: DataF
             databases,
             unique=[(ORG, "database_id"), (*WAREHOUSE, "database_name")],
         ),
-        "catalog_roles": _upserted(
-            surviving("catalog_roles", "role_name", "role"),
-            scans.roles(documents, *POLL_ORDER).dropna(subset="role_id"),
-            unique=[ROLE_NAME, ROLE_ID],
-        ),
+        "catalog_roles": _following_renames(observed["catalog_roles"], roles),
         "role_credentials": _upserted(
             surviving("role_credentials", "credential_id", *CREDENTIAL_KINDS),
             scans.credentials(documents, *POLL_ORDER),
             unique=[(ORG, "credential_id")],
         ),
-        "role_grants": _grants(observed["role_grants"], documents, gone),
+        "role_grants": _grants(lacking(observed["role_grants"], deleted_roles, ROLE_ID), documents, gone),
     }
     return {name: shaped_as(rows, name) for name, rows in tables.items()}
 
@@ -60,6 +62,13 @@ def _upserted(table: DataFrame, polled: DataFrame, unique: Sequence[Sequence[str
     return rows
 
 
+def _following_renames(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Point unpolled parents at the new names of their children. A polled parent's own list is the authority."""
+    renames = match(before.select(*ROLE_ID, "role_name"), after.selectExpr(*ROLE_ID, "role_name AS new_name"), ROLE_ID)
+    unpolled = with_children_renamed(after.where("seq IS NULL"), renames.where("new_name != role_name"))
+    return stack(after.where("seq IS NOT NULL"), unpolled)
+
+
 def _profiles(table: DataFrame, documents: DataFrame) -> DataFrame:
     """The service doesn't report the deployed policies, so a polled profile keeps its own."""
     key, polled = [ORG, "storage_profile_id"], scans.storage_profiles(documents)
@@ -86,9 +95,10 @@ def _listed(table: DataFrame, listings: DataFrame, id_column: str) -> DataFrame:
 
 
 def _grants(table: DataFrame, documents: DataFrame, gone: DataFrame) -> DataFrame:
-    """A listing holds all grants on its target, and so replaces them all."""
+    """A listing holds all grants on its target, and so replaces them all. A deleted database has none."""
     polled = scans.with_grant_target(of_kind(stack(documents, gone), "grants"))
-    return stack(lacking(table, polled, GRANT_TARGET), scans.grants(documents).dropna(subset="warehouse_id"))
+    grants = stack(lacking(table, polled, GRANT_TARGET), scans.grants(documents).dropna(subset="warehouse_id"))
+    return lacking(grants, of_kind(gone, "database").withColumnRenamed("target", "database_id"), [ORG, "database_id"])
 
 
 def count_changes(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:

@@ -44,6 +44,28 @@ def test_polls_replace_delete_and_add(spark, catalog, target):
     assert {("role_grants", 1, 2, 1), ("role_credentials", 0, 1, 0)} <= summary
 
 
+def test_deletions_and_renames_reach_what_was_not_polled(spark, catalog, target):
+    folder = catalog(
+        catalog_databases=[{"database_id": "dropped", "warehouse_id": "w", "database_name": "dropped"}],
+        catalog_roles=[role("r", ["child", "unknown"]), role("child"), role("deleted")],
+        role_grants=[
+            grant("INHERITED"),
+            grant("OWN", role_id="child-id"),
+            grant("LOST", database_id="dropped"),
+            grant("LOST", role_id="deleted-id"),
+        ],
+        api_responses=[
+            response(1, "database", None, target="dropped", status=404),
+            response(2, "role", {"id": "child-id", "members": [{"id": "ann"}]}, target="heir"),
+            *(response(seq, "role", None, target=name, status=404) for seq, name in ((3, "child"), (4, "deleted"))),
+        ],
+    )
+    advance_catalog(spark, folder, target)
+    later = Tables(spark, folder, after=[target])
+    assert rows(later.role_grants, "privilege") == {("INHERITED",), ("OWN",)}
+    assert rows(later.catalog_roles, "role_name", "children") == {("r", ("unknown", "heir")), ("heir", None)}
+
+
 def test_without_polls_nothing_changes(spark, tangle, catalog, target):
     folder = catalog(**{name: read_table(tangle, name) for name in OBSERVED_TABLES})
     assert set(bag(advance_catalog(spark, folder, target), "removed", "added")) == {(0, 0)}
