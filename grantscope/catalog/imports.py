@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.catalog.grants import PRIVILEGE_LISTS, collect_grants
+from grantscope.catalog.declarations import HANDLE, IDENTITY, as_declared, is_whole, with_handles
 from grantscope.catalog.lookups import REQUEST
-from grantscope.catalog.memberships import collect_memberships
 from grantscope.catalog.objects import OBSERVED_ATTRIBUTES
 from grantscope.findings import findings
-from grantscope.functions.columns import null_if_empty, translated
+from grantscope.functions.columns import on_side, translated
 from grantscope.functions.text import is_uuid
-from grantscope.model import GRANT_KEY, MANAGED_KINDS, OBJECT_KINDS, ORG, RECORDED, ROLE_NAME
-from grantscope.operators.joins import having, match
+from grantscope.model import ADDRESS, DESIRED, MANAGED_KINDS, ORG, RECORDED, ROLE_NAME
+from grantscope.operators.joins import lacking, marked, match, stack
 from grantscope.operators.ordering import first_per_key
-from grantscope.sources.schemas import shaped_as
+from grantscope.session import materialize
 
 IMPORTED = "imported"
 
@@ -96,27 +95,34 @@ def refusals(adoptions: DataFrame) -> DataFrame:
     return findings(refused, F.col("status"), subject="request_id", attribute="ref_id", value="ref_id")
 
 
+def imported_things(adoptions: DataFrame) -> DataFrame:
+    """Each imported thing once, `with_handles` and its number of successful `requests`."""
+    imported = adoptions.where(F.col("status") == IMPORTED).drop("request_id", "ref_id", "status")
+    counted = imported.groupBy(*imported.columns).agg(F.count("*").alias("requests"))
+    return with_handles(counted.selectExpr("*", "name AS role_name", "parent_id AS warehouse_id"))
+
+
 def imported_state(adoptions: DataFrame, roles: DataFrame, role_grants: DataFrame) -> dict[str, DataFrame]:
-    """The imported objects as recorded rows of the three declared tables, each object once.
+    """The imported things as recorded rows of the three declared tables.
 
-    An address is made from the kind and the id, so importing an object again gives the same row.
+    An address is made from the kind and the id, so importing a thing again gives the same row.
     """
     address = F.concat_ws(".", F.lit("import"), "kind", "object_id")
-    imported = adoptions.where(F.col("status") == IMPORTED).drop("request_id", "ref_id").distinct()
-    own_id = F.expr("if(kind = 'role_edge', NULL, object_id)")
-    imported = imported.withColumns({"address": address, "side": F.lit(RECORDED), "object_id": own_id})
-
-    memberships = imported.where("kind = 'membership'").withColumnRenamed("name", "role_name")
-    memberships = match(memberships, collect_memberships(roles), ROLE_NAME)
-
-    keys = imported.where("kind = 'database_grants'")
-    keys = keys.selectExpr("*", "'database' AS scope", "parent_id AS warehouse_id")
-    grants = match(keys, collect_grants(having(role_grants, keys, GRANT_KEY)), GRANT_KEY, "left")
-    grants = grants.withColumns({name: null_if_empty(name) for name in PRIVILEGE_LISTS.values()})
-
-    tables = {
-        "declared_objects": imported.where(F.col("kind").isin(*OBJECT_KINDS)),
-        "grant_sets": grants,
-        "membership_sets": memberships,
-    }
-    return {name: shaped_as(rows, name) for name, rows in tables.items()}
+    return as_declared(imported_things(adoptions).withColumn("address", address), RECORDED, roles, role_grants)
+
+
+def claim_imports(things: DataFrame, declared: DataFrame, recorded: DataFrame) -> DataFrame:
+    """Give each of the `imported_things` a `status`, and if it is adopted the `address` at which to record it.
+
+    A desired row claims the things that it names, unless its address has some state already. A thing
+    is already_recorded, unclaimed, adopted if it and its claimant have only each other, or else ambiguous.
+    """
+    things = materialize(marked(things, recorded, IDENTITY, "recorded"))
+    desired = declared.where(on_side(DESIRED) & is_whole("handle"))
+    free = lacking(desired, declared.where(~on_side(DESIRED)), [*ADDRESS, "table"]).select(*HANDLE, "address")
+    claims = stack(free.distinct(), things.where("NOT recorded").select(*HANDLE)).groupBy(*HANDLE)
+    claims = claims.agg(F.min("address").alias("claimant"), F.count("*").alias("parties"))
+    status = """CASE WHEN recorded THEN 'already_recorded' WHEN claimant IS NULL THEN 'unclaimed'
+                     WHEN parties > 2 THEN 'ambiguous' ELSE 'adopted' END"""
+    judged = match(things, claims, HANDLE, "left").withColumn("status", F.expr(status))
+    return judged.withColumn("address", F.expr("if(status = 'adopted', claimant, NULL)")).drop("claimant", "parties")

@@ -13,6 +13,7 @@ from grantscope.jobs import (
     access,
     changes,
     checks,
+    handover,
     history,
     ingest,
     inventory,
@@ -29,11 +30,12 @@ from grantscope.sources.tables import Tables
 from grantscope.sources.versions import Output
 from grantscope.streaming.runner import StreamOptions
 
-_MODULES = (ingest, checks, reconcile, changes, state, inventory, roles, access, storage, history, streams, learning)
+_MANAGING = (ingest, checks, reconcile, changes, state, handover, inventory)
+_REPORTING = (roles, access, storage, history, streams, learning)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in _MODULES
+    for module in (*_MANAGING, *_REPORTING)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }

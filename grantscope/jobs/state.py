@@ -73,7 +73,7 @@ def import_objects(spark: SparkSession, source: Source, target: str | None = Non
     """Answer all import requests, and write the imported objects as recorded rows and the refusals as findings.
 
     The rows go to `imported_<declared table>`, apart from the state: the next plan would delete an
-    object that is recorded before it has a desired row at the same address.
+    object that is recorded before it has a desired row at the same address. `record_imports` enters them.
     """
     tables = Tables.of(spark, source, "lookup_requests", "role_grants", *inputs.OBJECTS)
     with open_version(tables, target, "import_objects") as version:

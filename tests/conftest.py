@@ -40,13 +40,20 @@ def either_spark(request):
 
 
 @pytest.fixture(scope="session")
-def small_catalog():
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
+def sample_data():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_catalog():
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+def small_catalog(sample_data):
+    return sample_data / "sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_catalog(sample_data):
+    return sample_data / "sf0.01"
 
 
 @pytest.fixture(scope="session")
