@@ -10,7 +10,7 @@ from grantscope.jobs.roles import role_blast_radius
 from grantscope.operators import graph
 from grantscope.operators.skew import ROWS_PER_TASK_SETTING
 from grantscope.sources.tables import Tables
-from tests.support.results import bag, rows
+from tests.support.results import bag, frame, rows
 from tests.support.tables import grant, role
 
 
@@ -42,8 +42,9 @@ def test_the_pairs_through_a_hub_are_made_in_all_partitions(session, monkeypatch
 
 
 def test_a_role_with_many_members_and_many_ancestors_is_spread_too(session):
-    members = session.range(1000).selectExpr("'org' AS organization_id", "'hub' AS role_id", "id AS principal_id")
-    lineage = members.selectExpr("organization_id", "role_id", "string(principal_id) AS ancestor_id")
+    on_hub = [("org", "hub", str(number)) for number in range(1000)]
+    members = frame(session, on_hub, "organization_id string, role_id string, principal_id string")
+    lineage = members.withColumnRenamed("principal_id", "ancestor_id")
     made = rows_by_task(access.passed_up(members, lineage).where("role_id != 'hub'"))
     assert sum(made) == 1_000_000 and len(made) == 8 and max(made) < 300_000
 

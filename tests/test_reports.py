@@ -200,7 +200,7 @@ CASES = {
         HIERARCHY,
         "principal_id privilege impact",
         [
-            ("ann", READ, "grant_option_lost"),
+            *((who, READ, "grant_option_lost") for who in ("ann", "bob", "bot")),
             *((who, LIST, "gained") for who in ("ann", "bob", "bot")),
             *((who, "MODIFY_DATABASE", "lost") for who in ("bob", "bot")),
             *((who, WRITE, "grant_option_gained") for who in ("bob", "bot")),
