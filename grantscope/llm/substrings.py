@@ -39,6 +39,7 @@ from grantscope.session import materialize_table
 WINDOW = 50
 
 _ENTRY = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("position", "<i4")])
+_PARCELS = "shard int, role byte, data binary"
 # A task holds about this many index entries, and streams the probes past them.
 _INDEX_PER_SHARD = 1_000_000
 _PROBES_AT_ONCE = 250_000
@@ -80,7 +81,7 @@ def _thinned(entries: np.ndarray, pick: np.ufunc) -> tuple[np.ndarray, np.ndarra
 def _parcels(entries: np.ndarray, role: _Role, shards: int) -> pa.RecordBatch:
     """Pack sorted entries by range of keys. Entries known to be hits need no key, and are spread by document."""
     if role in (_Role.INDEX_HIT, _Role.PROBE_HIT):
-        entries = entries.take(np.lexsort((entries["position"], entries["doc_id"], entries["doc_id"] % shards)))
+        entries = entries.take(np.argsort(entries["doc_id"] % shards))
         entries["key"], shard = 0, entries["doc_id"] % shards
     else:
         shard = (entries["key"] >> 32) * shards >> 32
@@ -129,30 +130,50 @@ class _Index:
         return self._entries.compress(self._entries["doc_id"] < np.repeat(self._latest, np.diff(self._bounds)))
 
 
-def _by_document(hits: np.ndarray, indexed: bool) -> pa.RecordBatch:
-    hits = hits.take(np.argsort(hits["doc_id"]))
-    bounds = _runs(hits["doc_id"])
-    columns = {"doc_id": hits["doc_id"][bounds[:-1]], "indexed": np.full(len(bounds) - 1, indexed)}
-    return pa.record_batch({**columns, "positions": as_lists(hits["position"].copy(), bounds)})
+def _by_role(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[_Role, Iterator[np.ndarray]]]:
+    """The entries of a shard's parcels, one role after the other."""
+    rows = (row for batch in batches for row in zip(batch["role"].to_pylist(), batch["data"], strict=True))
+    for role, group in groupby(rows, itemgetter(0)):
+        yield _Role(role), _unpacked(data.as_py() for _, data in group)
+
+
+def _by_document(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for role, parts in _by_role(batches):
+        for hits in parts:
+            hits = hits.take(np.argsort(hits["doc_id"]))
+            bounds = _runs(hits["doc_id"])
+            columns = {
+                "doc_id": hits["doc_id"][bounds[:-1]],
+                "indexed": np.full(len(bounds) - 1, role == _Role.INDEX_HIT),
+                "positions": as_lists(hits["position"].copy(), bounds),
+            }
+            yield pa.record_batch(columns)
+
+
+def _delivered(parcels: DataFrame, shards: int) -> DataFrame:
+    return parcels.repartitionById(shards, "shard").sortWithinPartitions("role")
 
 
 def _hits(parcels: DataFrame, shards: int, *, in_index: bool) -> DataFrame:
-    """Per document, the positions of the `probes` that hit, and with `in_index` of the `anchors` that were hit."""
+    """Per document, the positions of the `probes` that hit, and with `in_index` of the `anchors` that were hit.
+
+    A document's hits turn up in all shards. They travel back in parcels too, and become rows where they meet.
+    """
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(batch["role"].to_pylist(), batch["data"], strict=True))
         index = _Index(np.empty(0, _ENTRY))
-        for role, group in groupby(rows, itemgetter(0)):
-            parts = _unpacked(data.as_py() for _, data in group)
+        for role, parts in _by_role(batches):
             if role == _Role.INDEX:
                 index = _Index(np.concatenate(list(parts)))
-            for part in parts:
-                yield _by_document(index.probe(part) if role == _Role.PROBE else part, role == _Role.INDEX_HIT)
+            elif role == _Role.PROBE:
+                yield from (_parcels(index.probe(part), _Role.PROBE_HIT, shards) for part in parts)
+            else:
+                yield from (_parcels(part, role, shards) for part in parts)
         if in_index:
-            yield _by_document(index.hit_entries(), True)
+            yield _parcels(index.hit_entries(), _Role.INDEX_HIT, shards)
 
-    found = parcels.repartitionById(shards, "shard").sortWithinPartitions("role")
-    found = found.mapInArrow(look_up, "doc_id long, indexed boolean, positions array<int>")
+    hits = _delivered(parcels, shards).mapInArrow(look_up, _PARCELS)
+    found = _delivered(hits, shards).mapInArrow(_by_document, "doc_id long, indexed boolean, positions array<int>")
     return found.groupBy("doc_id").agg(
         F.expr("sort_array(flatten(collect_list(positions) FILTER (WHERE indexed))) AS anchors"),
         F.expr("sort_array(flatten(collect_list(positions) FILTER (WHERE NOT indexed))) AS probes"),
@@ -178,7 +199,7 @@ def _anchor_hits(docs: DataFrame, block: int) -> DataFrame:
         for role, entries in zip(_Role, (index, probes, index_hits, probe_hits), strict=True):
             yield _parcels(entries, role, shards)
 
-    return _hits(map_slices(docs, send, "shard int, role byte, data binary"), shards, in_index=True)
+    return _hits(map_slices(docs, send, _PARCELS), shards, in_index=True)
 
 
 def _extended(anchored: DataFrame, shards: int, block: int, window: int) -> DataFrame:
@@ -203,7 +224,7 @@ def _extended(anchored: DataFrame, shards: int, block: int, window: int) -> Data
         for role, entries in ((_Role.INDEX, index), (_Role.PROBE, probes), (_Role.PROBE_HIT, repeated_here)):
             yield _parcels(entries, role, shards)
 
-    return _hits(map_slices(anchored, send, "shard int, role byte, data binary"), shards, in_index=False)
+    return _hits(map_slices(anchored, send, _PARCELS), shards, in_index=False)
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
