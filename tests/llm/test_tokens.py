@@ -106,7 +106,8 @@ def test_a_character_split_between_tokens_decodes_whole_or_is_replaced(spark, co
 def test_the_round_trip_job_digests_ids_and_bytes(spark, small_catalog, sample_texts, ranked):
     def digests(text):
         ids = ranked.encode_ordinary(text)
-        return len(ids), *(hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), text.encode()))
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        return len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(text.encode()).hexdigest()
 
     expected = {(number, *digests(text)) for number, text in sample_texts.items()}
     assert rows(jobs.encode_and_decode(spark, small_catalog)) == expected
