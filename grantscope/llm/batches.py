@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_SIZE = 2**21
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _MEMO_BYTES = 24 * 2**20
 # Any odd number serves as the base of the rolling hash. This is 2**64 divided by the golden ratio.
 _BASE = 0x9E3779B97F4A7C15
@@ -40,11 +41,23 @@ def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
     """Cut strings or lists into runs of about `size` bytes or elements, to bound memory. No value is cut."""
     length = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
-    ends = np.cumsum(length(values).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // size)) + 1
+    starts = bounds_of(length(values).fill_null(0).to_numpy())[:-1]
+    cuts = np.flatnonzero(np.diff(starts // size)) + 1
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(values)]))
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit, send two slices at a time. Both sides hold several copies of a batch."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * SLICE_SIZE)
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and would keep the peak of every operator."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_slices(
     rows: DataFrame,
     work: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],
@@ -59,7 +72,9 @@ def map_slices(
         for batch in batches:
             for part in slices(batch[by], size):
                 yield from work(batch[part])
+            _release_memory()
 
+    _limit_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -71,8 +86,11 @@ def text_function(
 
     @F.arrow_udf(returns)
     def on_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([shared.value(texts[part]) for part in slices(texts, size)])
+        results = pa.concat_arrays([shared.value(texts[part]) for part in slices(texts, size)])
+        _release_memory()
+        return results
 
+    _limit_batches(spark)
     return on_texts
 
 
