@@ -32,7 +32,7 @@ def plan_access_impact(spark: SparkSession, source: Source, *, remove_admins: bo
     tables = Tables.of(spark, source)
     return impact.access_impact(
         *inputs.access(tables),
-        grant_changes=inputs.grant_plan(tables).changes,
+        grant_changes=inputs.grant_changes(tables),
         next_memberships=inputs.next_memberships(tables, remove_admins),
         next_edges=inputs.next_edges(tables),
     )

@@ -43,7 +43,7 @@ def grant_change_batches(
     tables = Tables.of(spark, source, *inputs.GRANT_PLAN)
 
     def build() -> Outputs:
-        batches = requests.grant_requests(inputs.grant_plan(tables).changes, batch_size)
+        batches = requests.grant_requests(inputs.grant_changes(tables), batch_size)
         return {"requests": by_phase(batches.drop("kind"))}
 
     return publish(tables, target, "grant_change_batches", build, batch_size=batch_size).read("requests")

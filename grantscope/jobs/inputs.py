@@ -1,5 +1,7 @@
 """Views of the input tables that several jobs start from."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,7 +53,7 @@ def access(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
     return tables.catalog_roles, tables.role_credentials, tables.role_grants
 
 
-def grant_plan(tables: Tables, scope: str | None = None) -> Plan:
+def grant_plan(tables: Tables, scope: str | None = None) -> GrantPlan:
     """The plan for the grants of one scope, or of both."""
     grant_sets, role_grants = tables.grant_sets, tables.role_grants
     if scope is not None:
@@ -63,6 +65,11 @@ def grant_plan(tables: Tables, scope: str | None = None) -> Plan:
     return GrantPlan(grant_sets, role_grants, legacy)
 
 
+def grant_changes(tables: Tables) -> DataFrame:
+    """The planned changes to all grants, for a job that needs nothing else of the plan."""
+    return replace(grant_plan(tables), changes_only=True).changes
+
+
 def membership_plan(tables: Tables, remove_admins: bool = False) -> Plan:
     """The plan for all memberships."""
     directory = member_directory(tables.org_members)
@@ -82,7 +89,7 @@ def object_plan(tables: Tables) -> DataFrame:
 
 def next_grants(tables: Tables) -> DataFrame:
     """The grants as they will be after their plan."""
-    return apply_changes(observed_grants(tables.role_grants), grant_plan(tables).changes, GRANT).drop("added")
+    return apply_changes(observed_grants(tables.role_grants), grant_changes(tables), GRANT).drop("added")
 
 
 def next_memberships(tables: Tables, remove_admins: bool = False) -> DataFrame:

@@ -16,7 +16,7 @@ from grantscope.operators.changes import action_and_phase
 from grantscope.operators.joins import having, lacking, marked, stack
 from grantscope.operators.sets import explode_lists
 from grantscope.plans.plan import next_state
-from grantscope.session import materialize_table
+from grantscope.session import materialize
 
 OBSERVED = "observed"
 
@@ -59,19 +59,23 @@ class GrantPlan:
 
     A mistake must not revoke anything, so two things are held back: a key for which any address wants
     an invalid privilege, and an address whose desired row lacks an id.
+
+    The declared rows are saved once for all three tables, unless the caller wants the `changes_only`.
     """
 
     grant_sets: DataFrame
     role_grants: DataFrame
     legacy: DataFrame | None = None
     vocabulary: Vocabulary = field(default_factory=lambda: ENFORCED_PRIVILEGES)
+    changes_only: bool = False
 
     @cached_property
     def _declared(self) -> DataFrame:
-        """All sides, validated and with legacy ids looked up. It is saved, so that no other table repeats that work."""
+        """All sides, validated and with legacy ids looked up."""
         rows = keyed(self.grant_sets.where(on_side(DESIRED, RECORDED)))
         rows = rows if self.legacy is None else rows.unionByName(self.legacy.drop("resolved"))
-        return materialize_table(rows.withColumn("invalid", is_invalid(self.vocabulary)))
+        rows = rows.withColumn("invalid", is_invalid(self.vocabulary))
+        return rows if self.changes_only else materialize(rows)
 
     @cached_property
     def _desired(self) -> DataFrame:
