@@ -1,7 +1,8 @@
 """Who can do what. A principal is a member or a credential; it holds its assigned roles and their ancestors.
 
 Only `effective_access` lists every pair of principal and permission, by far the largest table in the
-catalog. The reports that just count never multiply a large role by its holders, or a cycle by itself.
+catalog. The reports that just count never multiply a large role by its holders. All but `role_paths`
+take a cycle as one role.
 """
 
 from collections.abc import Sequence
@@ -10,14 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.audit import masks
-from grantscope.audit.hierarchy import AcyclicHierarchy, ancestors, upward_chains
+from grantscope.audit.hierarchy import AcyclicHierarchy, upward_chains
 from grantscope.catalog.memberships import observed_memberships
 from grantscope.functions.columns import as_set, flag
 from grantscope.model import ORG, PERMISSION, PRINCIPAL, ROLE_ID, ROLE_NAME, WAREHOUSE
 from grantscope.operators.joins import fan_out, match, stack
 from grantscope.operators.ordering import first_per_key, top_per_key
 from grantscope.operators.sets import union_sizes
-from grantscope.session import in_parallel, materialize, materialize_all
+from grantscope.session import materialize, materialize_all
 
 # 2^14 buckets give a standard error of 0.8%, in at most 16 kB.
 _SKETCH_BITS = 14
@@ -51,13 +52,11 @@ def held_roles(assigned: DataFrame, lineage: DataFrame) -> DataFrame:
 
 def effective_access(roles: DataFrame, credentials: DataFrame, role_grants: DataFrame) -> DataFrame:
     """Every permission of every principal; `with_grant` if any of its roles has it so."""
-    steps = [
-        lambda: ancestors(roles),
-        lambda: materialize(assignments(roles, credentials)),
-        lambda: materialize(masks.pack(role_grants)),
-    ]
-    lineage, assigned, packed = in_parallel(roles.sparkSession, steps)
-    reached = fan_out(materialize(held_roles(assigned, lineage)), packed, ROLE_ID)
+    hierarchy = AcyclicHierarchy.of(roles)
+    assigned, packed = materialize_all(
+        hierarchy.merged(assignments(roles, credentials)), masks.pack(hierarchy.merged(role_grants))
+    )
+    reached = fan_out(materialize(held_roles(assigned, hierarchy.lineage)), packed, ROLE_ID)
     united = reached.groupBy(*PRINCIPAL, *masks.MASK_TARGET).agg(F.bit_or("bits").alias("bits"))
     return masks.unpack(united, PRINCIPAL)
 

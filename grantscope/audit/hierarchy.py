@@ -39,7 +39,7 @@ def role_closure(roles: DataFrame, heir: str) -> DataFrame:
     return own.union(paths.select(ORG, "target", "source", "hops"))
 
 
-def _graph_of_ids(roles: DataFrame, edges: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
+def _graph_of_ids(roles: DataFrame, edges: DataFrame | None, by: Sequence[str]) -> DataFrame:
     def with_id(rows: DataFrame, end: str) -> DataFrame:
         return match(rows, roles.selectExpr(ORG, f"role_name AS {end}", f"role_id AS {_AS_GRAPH[end]}"), [ORG, end])
 
@@ -54,16 +54,10 @@ def _lineage(edges: DataFrame) -> DataFrame:
     return graph.shortest_paths(edges).selectExpr(*graph.graph_key(edges), "target AS role_id", "source AS ancestor_id")
 
 
-def ancestors(roles: DataFrame, edges: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
-    """Each catalog role's `role_id` with the `ancestor_id` of every other role from which edges lead to it.
-
-    `edges` replaces the observed ones. Its extra columns `by` tell several versions of the graph apart.
-    """
-    return _lineage(_graph_of_ids(roles, edges, by))
-
-
-def _led_by(rows: DataFrame, leaders: DataFrame, column: str) -> DataFrame:
-    found = match(rows, leaders.withColumnRenamed("role_id", column), [ORG, column], "left")
+def led_by(rows: DataFrame, leaders: DataFrame, column: str = "role_id") -> DataFrame:
+    """The rows with each role in `column` replaced by its `leader`, if it has one."""
+    leaders = leaders.withColumnRenamed("role_id", column)
+    found = match(rows, leaders, leaders.drop("leader").columns, "left")
     return found.withColumn(column, F.coalesce("leader", column)).drop("leader")
 
 
@@ -72,21 +66,24 @@ class AcyclicHierarchy:
     """The hierarchy with each cycle as one role: its `leader`, which has the smallest id.
 
     The roles of a cycle have the same holders and give the same access, so nothing is lost, and the
-    pairs within a cycle are never listed. `lineage` holds the `ancestors` among the roles that remain.
+    pairs within a cycle are never listed. Among the roles that remain, `lineage` pairs each `role_id`
+    with the `ancestor_id` of every other role from which edges lead to it.
     """
 
     leaders: DataFrame
     lineage: DataFrame
 
     @classmethod
-    def of(cls, roles: DataFrame) -> "AcyclicHierarchy":
-        edges = materialize(_graph_of_ids(roles))
-        leaders = materialize_table(cyclic_components(edges).select(ORG, "node", "component").toDF(*ROLE_ID, "leader"))
-        return cls(leaders, _lineage(_led_by(_led_by(edges, leaders, "source"), leaders, "target")))
+    def of(cls, roles: DataFrame, edges: DataFrame | None = None, by: Sequence[str] = ()) -> "AcyclicHierarchy":
+        """`edges` replaces the observed ones. Its extra columns `by` tell several versions of the graph apart."""
+        edges = materialize(_graph_of_ids(roles, edges, by))
+        cycles = cyclic_components(edges)
+        leaders = materialize_table(cycles.selectExpr(ORG, *by, "node AS role_id", "component AS leader"))
+        return cls(leaders, _lineage(led_by(led_by(edges, leaders, "source"), leaders, "target")))
 
     def merged(self, rows: DataFrame) -> DataFrame:
         """The rows with each `role_id` on a cycle replaced by the cycle's leader."""
-        return _led_by(rows, self.leaders, "role_id")
+        return led_by(rows, self.leaders)
 
 
 def upward_chains(roles: DataFrame) -> DataFrame:

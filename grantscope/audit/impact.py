@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from grantscope.audit import masks
 from grantscope.audit.access import assignments, passed_up
-from grantscope.audit.hierarchy import ancestors
+from grantscope.audit.hierarchy import AcyclicHierarchy, led_by
 from grantscope.catalog.edges import observed_edges
 from grantscope.model import ADD, ORG, PERMISSION, PRINCIPAL, REMOVE, ROLE_ID
-from grantscope.operators.joins import fan_out, having, marked, stack
-from grantscope.session import in_parallel, materialize
+from grantscope.operators.joins import fan_out, having, marked, match, stack
+from grantscope.session import materialize, materialize_all
 
 
 def access_impact(
@@ -24,18 +24,23 @@ def access_impact(
     """The `impact` on each principal's permissions of the grant changes and the next memberships and edges.
 
     Access to a target can differ only if the principal's roles or the target's grants do. Just those
-    pairs are expanded, once for both states, so the cost follows the plan and not the catalog.
+    pairs are expanded, once for both states, so the cost follows the plan and not the catalog. Roles
+    that are on one cycle in both states count as one role.
     """
     assigned = _both_states(assignments(roles, credentials), assignments(roles, credentials, next_memberships))
-    lineage, assigned, grants = in_parallel(
-        roles.sparkSession,
-        [
-            lambda: ancestors(roles, _both_states(observed_edges(roles), next_edges), ["planned"]),
-            lambda: materialize(assigned.drop("role_name")),
-            lambda: _grants_now_and_next(role_grants, grant_changes),
-        ],
+    hierarchy = AcyclicHierarchy.of(roles, _both_states(observed_edges(roles), next_edges), ["planned"])
+    lasting = materialize(_lasting_leaders(hierarchy.leaders))
+    on_cycles = hierarchy.leaders.selectExpr(ORG, "planned", "leader AS role_id", "role_id AS ancestor_id")
+    assigned, cycle_mates, grants = materialize_all(
+        hierarchy.merged(assigned.drop("role_name")),
+        led_by(on_cycles, lasting, "ancestor_id").where("role_id != ancestor_id").distinct(),
+        _grants_now_and_next(role_grants, grant_changes, lasting),
     )
-    held = passed_up(assigned, lineage, ["planned"]).groupBy(*PRINCIPAL, "role_id")
+    held, grants = materialize_all(
+        passed_up(assigned, hierarchy.lineage, ["planned"]).distinct(),
+        marked(grants, grants.where("now != next"), [ORG, *masks.MASK_TARGET], "regranted"),
+    )
+    held = passed_up(held, cycle_mates, ["planned"]).groupBy(*PRINCIPAL, "role_id")
     held = materialize(held.agg(F.expr("NOT min(planned) AS holds_now"), F.expr("max(planned) AS holds_next")))
     reassigned = having(held, held.where("holds_now != holds_next"), PRINCIPAL)
     concerned = stack(held.withColumn("regranted", F.lit(True)), reassigned.withColumn("regranted", F.lit(False)))
@@ -60,16 +65,27 @@ def _both_states(now: DataFrame, planned: DataFrame) -> DataFrame:
     return stack(now.withColumn("planned", F.lit(False)), planned.withColumn("planned", F.lit(True)))
 
 
-def _grants_now_and_next(role_grants: DataFrame, grant_changes: DataFrame) -> DataFrame:
-    """Per role and target, its mask `now` and `next`; `regranted` if the target's changes for any role."""
+def _lasting_leaders(leaders: DataFrame) -> DataFrame:
+    """For each role on a cycle in either state, the smallest that shares its cycle in both, or else itself."""
+    cycles = leaders.groupBy(*ROLE_ID).agg(
+        F.expr("coalesce(min(if(planned, NULL, leader)), role_id) AS now"),
+        F.expr("coalesce(min(if(planned, leader, NULL)), role_id) AS next"),
+    )
+    both = [ORG, "now", "next"]
+    return match(cycles, cycles.groupBy(*both).agg(F.min("role_id").alias("leader")), both).select(*ROLE_ID, "leader")
+
+
+def _grants_now_and_next(role_grants: DataFrame, grant_changes: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Per target, each role's mask `now` and `next`. Changes apply before those of one leader are united."""
 
     def bits_of(action: str | None) -> Column:
         return F.bit_or(F.when(F.col("action").eqNullSafe(action), F.col("bit")).otherwise(0))
 
     after = bits_of(None).bitwiseAND(F.bitwise_not(bits_of(REMOVE))).bitwiseOR(bits_of(ADD))
-    grants = materialize(
+    grants = (
         masks.with_bit(stack(role_grants, grant_changes))
         .groupBy(*ROLE_ID, *masks.MASK_TARGET)
         .agg(masks.implying_held(bits_of(None)).alias("now"), masks.implying_held(after).alias("next"))
     )
-    return materialize(marked(grants, grants.where("now != next"), [ORG, *masks.MASK_TARGET], "regranted"))
+    united = led_by(grants, leaders).groupBy(*ROLE_ID, *masks.MASK_TARGET)
+    return united.agg(F.bit_or("now").alias("now"), F.bit_or("next").alias("next"))

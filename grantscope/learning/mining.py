@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from grantscope.audit import masks
 from grantscope.audit.access import assignments
-from grantscope.audit.hierarchy import ancestors
+from grantscope.audit.hierarchy import AcyclicHierarchy
 from grantscope.model import ORG, PRINCIPAL, ROLE_ID
 from grantscope.operators.joins import fan_out, having, lacking, match, stack
 from grantscope.operators.sets import equal_sets
@@ -36,10 +36,11 @@ def mine_roles(roles: DataFrame, credentials: DataFrame, role_grants: DataFrame)
     3. An assignment goes if another role of the same principal inherits from that role.
     4. Roles with the same principals become one, with the grants of all.
     """
-    lineage = ancestors(roles)
+    hierarchy = AcyclicHierarchy.of(roles)
+    lineage = hierarchy.lineage
     assigned, offered = materialize_all(
-        assignments(roles, credentials).drop("role_name").distinct(),
-        masks.pack(role_grants).withColumnRenamed("role_id", "ancestor_id"),
+        hierarchy.merged(assignments(roles, credentials).drop("role_name")).distinct(),
+        masks.pack(hierarchy.merged(role_grants)).withColumnRenamed("role_id", "ancestor_id"),
     )
     sources = having(lineage.union(roles.selectExpr(*ROLE_ID, "role_id AS ancestor_id")), assigned, ROLE_ID)
     grants = materialize(_united(fan_out(sources, offered, [ORG, "ancestor_id"])))
@@ -47,7 +48,7 @@ def mine_roles(roles: DataFrame, credentials: DataFrame, role_grants: DataFrame)
     same_access = _leaders(grants, [*masks.MASK_TARGET, "bits"])
     assigned = materialize(_merged(assigned, same_access).distinct())
 
-    # Roles on a cycle give the same access and are now one, so what remains of the lineage is acyclic.
+    # An heir now gives strictly more than each of its ancestors, so no two assignments can imply each other.
     lineage = _merged(_merged(lineage, same_access), same_access, "ancestor_id").where("role_id != ancestor_id")
     implied = fan_out(assigned, materialize(lineage.distinct()), ROLE_ID).withColumn("role_id", F.col("ancestor_id"))
     assigned = materialize(lacking(assigned, implied, assigned.columns))

@@ -1,4 +1,4 @@
-"""Joins whose output is huge on one key are spread over all tasks, and counts never list a cycle's pairs."""
+"""Joins whose output is huge on one key are spread over all tasks, and access reports never list a cycle's pairs."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from grantscope.audit import access
 from grantscope.audit.hierarchy import AcyclicHierarchy
 from grantscope.jobs import access as access_jobs
+from grantscope.jobs.learning import mine_roles
 from grantscope.jobs.roles import role_blast_radius
 from grantscope.operators import graph
 from grantscope.operators.skew import ROWS_PER_TASK_SETTING
 from grantscope.sources.tables import Tables
 from tests.support.results import bag, frame, rows
-from tests.support.tables import grant, role
+from tests.support.tables import declared, grant, grant_set, role
 
 
 @pytest.fixture(scope="module")
@@ -22,6 +23,10 @@ def session(spark):
     return session
 
 
+def ring(size: int) -> list[dict]:
+    return [role(f"r{at}", [f"r{(at + 1) % size}"], [f"p{at}"]) for at in range(size)]
+
+
 def rows_by_task(table) -> list[int]:
     return [count for _, count in rows(table.groupBy(F.spark_partition_id()).count())]
 
@@ -52,7 +57,7 @@ def test_a_role_with_many_members_and_many_ancestors_is_spread_too(session):
 def test_counting_reports_take_a_ring_of_roles_as_one(spark, catalog, monkeypatch):
     size = 5000
     folder = catalog(
-        catalog_roles=[role(f"r{at}", [f"r{(at + 1) % size}"], [f"p{at}"]) for at in range(size)],
+        catalog_roles=ring(size),
         role_grants=[grant("FUTURE_SELECT", role_id=f"r{at}-id", database_id=f"d{at}") for at in range(size)],
         catalog_databases=[{"database_id": "d7", "warehouse_id": "w", "database_name": "seven"}],
     )
@@ -62,3 +67,40 @@ def test_counting_reports_take_a_ring_of_roles_as_one(spark, catalog, monkeypatc
     assert bag(role_blast_radius(spark, folder), "descendants", "member_count") == {(size - 1, size): size}
     assert bag(access_jobs.top_privileged_principals(spark, folder), "permissions") == {(size,): 10}
     assert rows(access_jobs.database_access_review(spark, folder), "readers") == {(size,)}
+
+
+def test_access_and_mining_take_a_ring_of_roles_as_one(spark, catalog, monkeypatch):
+    size = 50
+    grants = [grant("LIST_TABLES", with_grant=at == 7, role_id=f"r{at}-id") for at in range(size)]
+    folder = catalog(catalog_roles=ring(size), role_grants=grants)
+    hierarchy, fan_out, pairs = AcyclicHierarchy.of(Tables(spark, folder).catalog_roles), access.fan_out, []
+
+    def counted(*sides):
+        joined = fan_out(*sides)
+        pairs.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(AcyclicHierarchy, "of", lambda roles: hierarchy)
+    monkeypatch.setattr(access, "fan_out", counted)
+    found = access_jobs.effective_access(spark, folder)
+    assert bag(found, "privilege", "with_grant") == {("LIST_TABLES", True): size}
+    assert sum(pairs) == size
+    assert bag(mine_roles(spark, folder), "record", "role_id") == {("assignment", "r0-id"): size, ("grant", "r0-id"): 1}
+
+
+def test_a_plan_that_parts_a_cycle_costs_only_the_access_that_no_longer_arrives(spark, catalog):
+    # a and b stay a cycle, and c, which was on it, is left as an heir. b loses a grant that a also has.
+    folder = catalog(
+        catalog_roles=[role("a", ["b"], ["ann"]), role("b", ["a", "c"], ["bo"]), role("c", ["a"], ["cy"])],
+        role_grants=[
+            grant("LIST_TABLES", role_id="a-id"),
+            grant("LIST_TABLES", role_id="b-id"),
+            grant("CREATE_TABLE", role_id="c-id"),
+        ],
+        declared_objects=[declared("recorded", "role_edge", "back", name="c", child_name="a")],
+        grant_sets=[grant_set("desired", ["FUTURE_SELECT"], role_id="b-id")],
+    )
+    assert rows(access_jobs.plan_access_impact(spark, folder), "principal_id", "privilege", "impact") == {
+        *((person, "CREATE_TABLE", "lost") for person in ("ann", "bo")),
+        *((person, "FUTURE_SELECT", "gained") for person in ("ann", "bo", "cy")),
+    }
