@@ -30,6 +30,7 @@ from grantscope.llm.batches import (
     id_and_text,
     is_space,
     map_slices,
+    mixed,
     numbered,
     utf8,
 )
@@ -81,8 +82,10 @@ def _thinned(entries: np.ndarray, pick: np.ufunc) -> tuple[np.ndarray, np.ndarra
 def _parcels(entries: np.ndarray, role: _Role, shards: int) -> pa.RecordBatch:
     """Pack sorted entries by range of keys. Entries known to be hits need no key, and are spread by document."""
     if role in (_Role.INDEX_HIT, _Role.PROBE_HIT):
-        entries = entries.take(np.argsort(entries["doc_id"] % shards))
-        entries["key"], shard = 0, entries["doc_id"] % shards
+        shard = (mixed(entries["doc_id"].astype(np.uint64)) >> 32) * shards >> 32
+        order = np.argsort(shard)
+        entries, shard = entries.take(order), shard[order]
+        entries["key"] = 0
     else:
         shard = (entries["key"] >> 32) * shards >> 32
     bounds = _runs(shard)

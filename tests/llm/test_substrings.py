@@ -1,7 +1,9 @@
 import random
 
+import numpy as np
 import pytest
 
+from grantscope.llm import substrings
 from grantscope.llm.substrings import remove_repeats, repeated_spans
 from tests.llm.corpus import ODD_TEXTS, documents, prose, split
 from tests.support.results import bag, rows
@@ -62,3 +64,16 @@ def test_layout_stays_and_odd_rows_have_defined_results(spark):
 
 def test_an_empty_table_has_no_repeats(spark):
     assert cleaned(spark, {}, 50) == set()
+
+
+@pytest.mark.parametrize("step", [1, -1000, 2**33])
+def test_hits_return_through_all_shards_however_the_ids_are_spaced(step):
+    size, shards = 8000, 8
+    ids = np.arange(size).repeat(2) * step
+    hits = substrings._entries(np.arange(2 * size, dtype=np.uint64), ids, np.tile([3, 7], size))
+    parcels = substrings._parcels(hits, substrings._Role.PROBE_HIT, shards)
+    assert parcels["shard"].to_pylist() == list(range(shards))
+    received = [np.concatenate(list(substrings._unpacked([data])))["doc_id"] for data in parcels["data"].to_pylist()]
+    assert sorted(np.concatenate(received)) == sorted(ids)
+    documents = [len(set(part)) for part in received]
+    assert sum(documents) == size and max(documents) < 1.2 * size / shards
