@@ -67,10 +67,10 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     return in_parallel(tables[0].sparkSession, [partial(materialize, rows) for rows in tables])
 
 
-def materialize_table(rows: DataFrame) -> DataFrame:
+def materialize_table(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Like `materialize`, but as Parquet: slower to write, and read back with pruning and its true size."""
     path = scratch_folder(rows.sparkSession)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
