@@ -1,4 +1,4 @@
-"""Entry points that apply each corpus operator to a folder's `documents` or `conversations` table."""
+"""Entry points that apply each corpus operator to a folder's `documents`, `conversations` or `embeddings` table."""
 
 import hashlib
 import os
@@ -9,11 +9,27 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantscope.llm import exact, language, minhash, packing, pii, quality, quotes, substrings, token_counts
+from grantscope.llm import (
+    alignment,
+    exact,
+    language,
+    licenses,
+    minhash,
+    negatives,
+    packing,
+    pii,
+    quality,
+    quotes,
+    substrings,
+    token_counts,
+)
 from grantscope.llm.batches import broadcast_model, flattened, id_and_text, map_slices
 from grantscope.llm.byte_bpe import ByteCodec
 from grantscope.llm.columns import single_spaced
+from grantscope.llm.license_rules import CORE_RULES
+from grantscope.llm.spelling import ByteLevelSpeller, PieceSpeller
 
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 COUNTING_MODEL = "piece_bpe_32k.model"
 ENCODING_RANKS = "byte_bpe_50k.tiktoken"
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -127,3 +143,45 @@ def packing_plan(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
 def pack_documents(spark: SparkSession, source: str, *, tokenizers: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and list where each piece goes."""
     return packing_plan(read_table(spark, source), tokenizers)
+
+
+def _aligner(tokenizers: str | None) -> alignment.Aligner:
+    byte_level, pieces = (vocabulary_file(name, tokenizers) for name in ALIGNED_TOKENIZERS)
+    return alignment.Aligner(ByteLevelSpeller(byte_level), PieceSpeller(pieces))
+
+
+def align_tokenizers(spark: SparkSession, source: str, *, tokenizers: str | None = None) -> DataFrame:
+    """Align every document's tokens under two tokenizers, say how usual its links are, and digest its groups."""
+
+    def digests(aligner: alignment.Aligner, aligned: alignment.Alignment) -> list[str]:
+        return [hashlib.sha256(groups).hexdigest() if groups else "" for groups in aligner.written_groups(aligned)]
+
+    scores = alignment.CorpusLinks(read_table(spark, source), _aligner(tokenizers), {"groups_sha256": digests}).scores()
+    return scores.select(*scores.drop("groups_sha256").columns, "groups_sha256")
+
+
+def report_licenses(spark: SparkSession, source: str) -> DataFrame:
+    """List the licenses that each document names or quotes, and locate the plain names of MIT, Apache and GPL."""
+    base = F.filter("detections", lambda found: found["rule"] < len(CORE_RULES))
+    scanned = licenses.scan_licenses(read_table(spark, source)).withColumn("base", base)
+    base_labels = licenses.labels_of(F.col("base"))
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.start").cast("long").alias("first_word"),
+        F.array_max("base.start").cast("long").alias("last_word"),
+        F.array_join(base_labels, ",").alias("base_labels"),
+        F.array_join(F.sort_array(F.array_union(base_labels, "labels")), ",").alias("labels"),
+        "score",
+    )
+
+
+def training_triples(embeddings: DataFrame, anchor_step: int = 50) -> DataFrame:
+    """The positives and hard negatives, among all rows, of each row whose id is divisible by `anchor_step`."""
+    return negatives.hard_negatives(embeddings, F.col("vec_id") % anchor_step == 0)
+
+
+def mine_hard_negatives(spark: SparkSession, source: str, *, anchor_step: int = 50) -> DataFrame:
+    """Build `training_triples` from the folder's `embeddings`."""
+    return training_triples(read_table(spark, source, "embeddings"), anchor_step)

@@ -8,12 +8,15 @@ CASES = {
     jobs.judge_quality: statements.TEXT_COUNTS,
     jobs.find_exact_duplicates: statements.EQUAL_TEXTS,
     jobs.remove_repeated_passages: statements.REPEATED_PASSAGES,
+    jobs.report_licenses: statements.LICENSE_NAMES,
+    jobs.mine_hard_negatives: statements.TRAINING_TRIPLES,
 }
 
 
 @pytest.mark.parametrize("job", CASES, ids=lambda job: job.__name__)
 def test_job_returns_what_its_sql_states(spark, medium_catalog, job):
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS FROM '{medium_catalog}/documents.parquet'")
+        for table in ("documents", "embeddings"):
+            connection.execute(f"CREATE VIEW {table} AS FROM '{medium_catalog}/{table}.parquet'")
         expected = connection.sql(CASES[job]).to_arrow_table()
     assert_same(job(spark, medium_catalog).select(expected.column_names).toArrow(), expected)
