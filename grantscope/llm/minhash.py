@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from grantscope.llm.batches import WordRuns, as_lists, bounds_of, id_and_text, map_slices, mixed, numbered
 from grantscope.llm.joins import Sieve, join_groups
 from grantscope.llm.stars import star_components
-from grantscope.operators.joins import fan_out, match, with_partner
+from grantscope.operators.joins import fan_out, match
 from grantscope.session import materialize_table
 
 # Signatures are compared on this many bits of each minimum. Fewer bits only let more pairs through.
@@ -146,6 +146,11 @@ def _at_both_ends(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return match(match(pairs, _as_end(nodes, "b"), ["b"]), _as_end(nodes, "a"), ["a"])
 
 
+def _promising(pairs: DataFrame, signatures: DataFrame, method: MinHash) -> DataFrame:
+    """The pairs whose signatures agree."""
+    return _at_both_ends(pairs, signatures).where(_signatures_agree(method)).select(*pairs.columns)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
     """The pairs whose full sets reach the threshold."""
     similar = _suffices("size(array_intersect(shingles_a, shingles_b))", "size(shingles_a) + size(shingles_b)", method)
@@ -164,8 +169,7 @@ def _hub_pairs(members: DataFrame, signatures: DataFrame, method: MinHash) -> Da
     mates = members.groupBy("node").agg(F.sum(F.col("size") - 1).alias("mates"))
     hubs = members.join(mates, "node").groupBy("bucket", "size").agg(F.expr("min_by(node, (-mates, node)) AS b"))
     spokes = join_groups(members.selectExpr("bucket", "node AS a"), materialize_table(hubs), ["bucket"])
-    pairs = spokes.where("a != b").select("a", "b").distinct()
-    return _at_both_ends(pairs, signatures).where(_signatures_agree(method)).select("a", "b")
+    return _promising(spokes.where("a != b").select("a", "b").distinct(), signatures, method)
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
@@ -179,20 +183,12 @@ def _unsettled(members: DataFrame) -> DataFrame:
     return mixed_buckets.selectExpr(*members.columns, "component != largest AS outside")
 
 
-def _doubtful(members: DataFrame, signatures: DataFrame, method: MinHash) -> DataFrame:
-    """The `node` and `component` of those whose signature agrees with that of a bucket mate in another component."""
-    unsettled, keys = materialize_table(_unsettled(members).join(signatures, "node")), ["bucket", "outside"]
-    partners = unsettled.withColumn("outside", F.expr("explode(array_distinct(array(true, NOT outside)))"))
-    close = F.expr("component_a != component_b") & _signatures_agree(method)
-    found = with_partner(_as_end(unsettled, "a", *keys), _as_end(partners, "b", *keys), keys, close)
-    return found.selectExpr("a AS node", "component_a AS component").distinct()
-
-
 def _open_pairs(sets: DataFrame, method: MinHash) -> DataFrame:
     """The pairs of sets in different components that could be similar, by prefix filtering (Xiao and others, 2008).
 
-    Signatures can't tell apart variants just under the threshold, and would pair them all. But with
-    shingles ordered from rare to common, both sets need enough `remaining` from their first common one on.
+    With shingles ordered from rare to common, both sets need enough `remaining` from their first common
+    one on. A set drops out of a shingle's list if that isn't so even beside the smallest set there. So pages
+    that only share a template, and variants just under the threshold, are never paired.
     """
     tokens = sets.selectExpr("node", "component", "size(shingles) AS n", "explode(shingles) AS bucket")
     across = F.expr("min(component) < max(component) AS across")
@@ -202,7 +198,9 @@ def _open_pairs(sets: DataFrame, method: MinHash) -> DataFrame:
     prefix = f"slice(buckets, 1, greatest(size(buckets) - int(n * {method.threshold}) + 1, 0))"
     prefixes = ordered.selectExpr("node", "component", "n", "size(buckets) AS shared", f"posexplode({prefix})")
     prefixes = prefixes.selectExpr("node", "component", "n", "col AS bucket", "shared - pos AS remaining")
-    prefixes = materialize_table(_unsettled(materialize_table(prefixes)))
+    prefixes = materialize_table(prefixes)
+    prefixes = match(prefixes, prefixes.groupBy("bucket").agg(F.min("n").alias("fewest")), ["bucket"])
+    prefixes = materialize_table(_unsettled(prefixes.where(_suffices("remaining", "n + fewest", method))))
     pairs = fan_out(_as_end(prefixes.where("outside"), "b", "bucket"), _as_end(prefixes, "a", "bucket"), ["bucket"])
     pairs = pairs.where("NOT outside_a OR component_a < component_b")
     pairs = pairs.where(_suffices("least(remaining_a, remaining_b)", "n_a + n_b", method))
@@ -219,8 +217,9 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     """For every row: `doc_id`, `n_shingles`, its group's smallest id as `component_id`, and `kept` if its own.
 
     Equal sets become one node first. A first round then compares each bucket's members with one hub,
-    which connects nearly everything in linear work. A second finds every link among the bucket mates
-    that are still apart. So nothing is lost that comparing every pair of every bucket would find.
+    which connects nearly everything in linear work. In a second, an exact prefix filter proposes pairs
+    among the bucket mates that are still apart. So nothing is lost that comparing every pair of every
+    bucket would find, and no bucket is ever paired with itself.
 
     A text that is null or has no word is linked with nothing. So is a row without an id, which is
     kept and has no `component_id`. Repeated rows are all listed, and are kept or not together.
@@ -238,9 +237,9 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     around_hubs = star_components(_confirmed(spokes, sets, method))
 
     placed = materialize_table(_merged(members.selectExpr("bucket", "node", "node AS component"), around_hubs))
-    doubtful = materialize_table(_doubtful(placed, signatures, method))
-    sets = _full_sets(docs, doubtful, method)
-    bridges = _confirmed(_open_pairs(sets.join(doubtful, "node"), method), sets, method)
+    apart = materialize_table(_unsettled(placed).select("node", "component").distinct())
+    sets = _full_sets(docs, apart, method)
+    bridges = _confirmed(_promising(_open_pairs(sets.join(apart, "node"), method), signatures, method), sets, method)
     bridged = star_components(bridges.selectExpr("component_a AS a", "component_b AS b"))
 
     groups = _merged(_merged(nodes.selectExpr("fingerprint", "size", "node AS component"), around_hubs), bridged)

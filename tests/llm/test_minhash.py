@@ -98,3 +98,22 @@ def test_stars_label_paths_hubs_and_random_graphs(spark):
     expected = smallest_reachable({node for link in links for node in link}, links)
     found = rows(star_components(frame(spark, links, "a long, b long")))
     assert found == {(node, first) for node, first in expected.items() if node != first}
+
+
+def test_pages_that_share_only_a_template_cost_comparisons_in_proportion(spark, monkeypatch):
+    fan_out, compared = minhash.fan_out, []
+
+    def counted(*sides):
+        pairs = fan_out(*sides)
+        compared.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(minhash, "fan_out", counted)
+    monkeypatch.setattr(minhash, "_hub_pairs", lambda members, *_: members.selectExpr("node a", "node b").limit(0))
+    for size in (500, 2000):
+        # With 15 words of their own, two pages are just under the threshold. Every tenth has a true copy.
+        pages = {at: f"{prose(0, 100)} {prose(at + 1, 15 + at % 4 * 15, 10**9)}" for at in range(size)}
+        copies = {size + at: f"{pages[at]} more" for at in range(0, size, 10)}
+        found = minhash.near_duplicates(documents(spark, (pages | copies).items()), minhash.MinHash(2))
+        assert rows(found, "doc_id", "component_id") == {(at, at % size) for at in pages | copies}
+    assert 0 < compared[1] < 5 * compared[0] < 5 * 10 * 500
