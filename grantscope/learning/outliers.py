@@ -14,8 +14,7 @@ from grantscope.functions.columns import joined, scope_of_target
 from grantscope.functions.text import name_suffix
 from grantscope.model import GRANT_KEY, GRANT_TARGET, ORG, PERMISSION, ROLE_ID
 from grantscope.operators.joins import match
-from grantscope.operators.ordering import in_sequence
-from grantscope.operators.skew import hot_keys
+from grantscope.operators.ordering import in_order
 from grantscope.session import materialize
 
 # The opinion of a role's peers weighs as much as this many of its own targets.
@@ -84,8 +83,5 @@ def score_grants(roles: DataFrame, role_grants: DataFrame, databases: DataFrame)
 def review_queue(scored: DataFrame) -> DataFrame:
     """All scored grants with their `place` in their organization, from the highest score down."""
     order = ["plausibility", "role_id", *PERMISSION]
-    # Sampled ranges are even, however many grants share one score or one role.
-    ranged = materialize(scored).withColumn("plausibility", -F.col("score")).repartitionByRange(ORG, *order)
-    ranged = materialize(ranged.withColumn("range", F.spark_partition_id()))
-    ranked = in_sequence(ranged, [ORG], order, hot=hot_keys(ranged, [ORG]), stretch=F.col("range"))
+    ranked = in_order(materialize(scored).withColumn("plausibility", -F.col("score")), [ORG], order)
     return ranked.select(ORG, F.col("position").alias("place"), *scored.columns[1:])

@@ -6,8 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.operators.skew import hot_join_keys, rows_per_task
+from grantscope.operators.skew import heavy_join_keys, rows_per_task
 
+FILTER_WORDS_SETTING = "spark.grantscope.filterWords"
+# This bounds the broadcast of a Bloom filter: so many rows of two longs.
+DEFAULT_FILTER_WORDS = 2**21
+
+_FILTER_BITS_PER_KEY = 4
 _CELLS_PER_TASK = 4
 
 
@@ -33,6 +38,22 @@ def having(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame
     return match(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
+def probably_having(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in `others`, and a few more, without moving any row. Keys compare as text.
+
+    This is a blocked Bloom filter (Putze et al., 2007), built and broadcast within the plan. A key sets
+    a few bits of one word, and only words with a bit set are sent. Of the other rows, under 1% pass at
+    four keys per word and about a sixth at sixteen. A full filter saves nothing, and loses nothing.
+    """
+    words = int(rows.sparkSession.conf.get(FILTER_WORDS_SETTING, str(DEFAULT_FILTER_WORDS)))
+    hashed = f"xxhash64({', '.join(f'string(`{key}`)' for key in keys)}) AS _hash"
+    word = f"(_hash >>> {6 * _FILTER_BITS_PER_KEY}) % {words}"
+    bits = " | ".join(f"shiftleft(1L, int((_hash >> {6 * at}) & 63))" for at in range(_FILTER_BITS_PER_KEY))
+    bitmap = others.selectExpr(hashed).groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    passes = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+    return rows.selectExpr("*", hashed).join(F.broadcast(bitmap), passes).drop("_hash", "_word", "_bits")
+
+
 def lacking(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key doesn't occur in `others`."""
     return match(rows, others.select(*keys).distinct(), keys, "left_anti")
@@ -50,45 +71,25 @@ def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame
     Adaptive execution weighs a join's input and so misses keys whose output is huge. Here the
     pairs of such a key are cut into a grid: a left row goes to one row of cells, a right row to one
     column, and each pair meets in exactly one cell. Equal rows share their cells, so remove repeats
-    first. Both inputs are read twice.
-    """
-    return spread_join(*_in_cells(left, right, keys)).drop("_rows", "_columns")
-
-
-def with_partner(left: DataFrame, right: DataFrame, keys: Sequence[str], condition: Column) -> DataFrame:
-    """The left rows that meet `condition` with some right row of their key, without listing the pairs.
-
-    Heavy keys are split as in `fan_out`, so a row may come more than once.
+    first. Nothing is computed yet: the plan itself counts the keys, and so reads both inputs twice.
     """
-    left, right, cell = _in_cells(left, right, keys)
-    partners = spread(right, *cell).withColumnsRenamed({key: f"_right_{key}" for key in cell})
-    same_cell = F.expr(" AND ".join(f"`{key}` = `_right_{key}`" for key in cell))
-    found = spread(left, *cell).hint("merge").join(partners, same_cell & condition, "left_semi")
-    return found.drop("_rows", "_columns")
-
-
-def _in_cells(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides placed in the grid of their key, and the columns that name a cell."""
-    hot = hot_join_keys(left, right, keys)
-    if hot is None:
-        return left, right, list(keys)
-
     tasks = f"ceil(double(left_rows) * right_rows / {rows_per_task(left.sparkSession)})"
     # Cells are hashed to partitions, so several small ones balance better than one per task.
-    cells = f"least({tasks}, {_partitions(left)}) * {_CELLS_PER_TASK}"
+    cells = f"least({tasks}, {partitions(left)}) * {_CELLS_PER_TASK}"
     # Square cells copy the fewest rows.
-    grid = hot.withColumn("_rows", F.expr(f"least(ceil(sqrt({cells} * left_rows / right_rows)), {cells})"))
-    grid = grid.select(*keys, "_rows", F.expr(f"ceil({cells} / _rows)").alias("_columns"))
-    cell = [*keys, "_rows", "_columns"]
+    height = f"least(ceil(sqrt({cells} * left_rows / right_rows)), {cells})"
+    grid = heavy_join_keys(left, right, keys).selectExpr(*keys, f"{height} _height", f"ceil({cells} / {height}) _width")
 
-    def placed(side: DataFrame, hashed_over: str, copied_over: str) -> DataFrame:
-        return (
-            side.join(grid, list(keys), "left")
-            .withColumn(hashed_over, F.pmod(F.xxhash64(*side.columns), F.coalesce(hashed_over, F.lit(1))))
-            .withColumn(copied_over, F.expr(f"explode(sequence(0, coalesce({copied_over}, 1) - 1))"))
-        )
+    def placed(side: DataFrame, own: str, other: str, cell: str) -> DataFrame:
+        columns = [f"`{name}`" for name in side.columns]
+        line = f"coalesce(pmod(xxhash64({', '.join(columns)}), {own}), 0) AS _own"
+        copies = f"explode(if({other} IS NULL, array(0L), sequence(0L, {other} - 1))) AS _other"
+        sized = side.join(F.broadcast(grid), list(keys), "left")
+        return sized.selectExpr(*columns, line, copies).selectExpr(*columns, f"{cell} AS _cell")
 
-    return placed(left, "_rows", "_columns"), placed(right, "_columns", "_rows"), cell
+    in_rows = placed(left, "_height", "_width", "shiftleft(_own, 32) | _other")
+    in_columns = placed(right, "_width", "_height", "shiftleft(_other, 32) | _own")
+    return spread_join(in_rows, in_columns, [*keys, "_cell"]).drop("_cell")
 
 
 def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -98,8 +99,9 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash rows over all shuffle partitions, before a step that multiplies them."""
-    return rows.repartition(_partitions(rows), *keys)
+    return rows.repartition(partitions(rows), *keys)
 
 
-def _partitions(rows: DataFrame) -> int:
+def partitions(rows: DataFrame) -> int:
+    """The number of shuffle partitions in the session of `rows`."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

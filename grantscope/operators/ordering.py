@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantscope.operators.joins import match
+from grantscope.operators.joins import match, partitions
+from grantscope.operators.skew import hot_keys
 from grantscope.session import materialize
 
 _SALTS = 256
@@ -86,3 +87,15 @@ def in_sequence(
         F.coalesce("previous", "_entering").alias("previous"),
     )
     return lined_up(match(rows, hot, hot.columns, "left_anti"), keys).unionByName(connected)
+
+
+def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add the `position` and `length` of `in_sequence`, for an order that offers no natural stretches.
+
+    Hot keys are cut at sampled ranges, which are even however the values crowd together. `rows` is read
+    more than once.
+    """
+    hot = hot_keys(rows, keys)
+    if hot is not None:
+        rows = rows.repartitionByRange(partitions(rows), *keys, *order).withColumn("_range", F.spark_partition_id())
+    return in_sequence(rows, keys, order, hot=hot, stretch=F.col("_range")).drop("_range", "previous")

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantscope.session import materialize
+from grantscope.session import materialize_counting
 
 ROWS_PER_TASK_SETTING = "spark.grantscope.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 250_000
@@ -22,25 +22,32 @@ def rows_per_task(spark: SparkSession) -> int:
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys with too many rows for one task, ready to broadcast, or None if there are none."""
-    hot = _heaviest(rows.groupBy(*keys).count(), F.col("count"))
-    return None if hot is None else hot.select(*keys)
+    return _if_any(_heaviest(rows.groupBy(*keys).count(), keys, "count").drop("count"))
 
 
-def hot_join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys on which a join would read or produce too many rows for one task, or None.
+def heavy_join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys on which a join would read or produce too many rows for one task, with `left_rows` and `right_rows`.
 
-    They come ready to broadcast, with a unique `key_number` and their counts as `left_rows` and `right_rows`.
+    Nothing is computed yet. There are at most `MAX_HOT_KEYS`, and every evaluation picks the same ones.
     """
     tagged = left.select(*keys, F.lit(True).alias("on_left")).union(right.select(*keys, F.lit(False)))
     sizes = tagged.groupBy(*keys).agg(
-        F.expr("greatest(count_if(on_left), 1)").alias("left_rows"),
-        F.expr("greatest(count_if(NOT on_left), 1)").alias("right_rows"),
+        F.expr("greatest(count_if(on_left), 1) AS left_rows"),
+        F.expr("greatest(count_if(NOT on_left), 1) AS right_rows"),
     )
-    return _heaviest(sizes, F.expr("double(left_rows) * right_rows"))
+    return _heaviest(sizes, keys, "double(left_rows) * right_rows")
+
+
+def hot_join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The `heavy_join_keys` with a unique `key_number`, ready to broadcast, or None if there are none."""
+    return _if_any(heavy_join_keys(left, right, keys).withColumn("key_number", F.monotonically_increasing_id()))
+
+
+def _heaviest(sizes: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
+    heavy = sizes.where(f"{weight} > {rows_per_task(sizes.sparkSession)}")
+    return heavy.orderBy(F.expr(weight).desc(), *keys).limit(MAX_HOT_KEYS)
 
 
-def _heaviest(sizes: DataFrame, weight: Column) -> DataFrame | None:
-    heavy = sizes.where(weight > rows_per_task(sizes.sparkSession))
-    heaviest = heavy.orderBy(weight.desc()).limit(MAX_HOT_KEYS)
-    hot = materialize(heaviest.withColumn("key_number", F.monotonically_increasing_id()))
-    return None if hot.isEmpty() else F.broadcast(hot)
+def _if_any(hot: DataFrame) -> DataFrame | None:
+    hot, found = materialize_counting(hot, "true")
+    return F.broadcast(hot) if found else None

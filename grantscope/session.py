@@ -8,7 +8,8 @@ from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
@@ -83,6 +84,13 @@ def materialize_pass(rows: DataFrame, number: int) -> DataFrame:
     return materialize(rows) if (number + 1) % _PASSES_PER_TABLE else materialize_table(rows)
 
 
+def materialize_counting(rows: DataFrame, *conditions: str, number: int = 0) -> tuple[DataFrame, *tuple[int, ...]]:
+    """`materialize_pass`, and then how many rows meet each condition. They are counted during that same write."""
+    observation = Observation()
+    counters = (F.expr(f"count_if({condition}) AS count_{at}") for at, condition in enumerate(conditions))
+    return materialize_pass(rows.observe(observation, *counters), number), *observation.get.values()
+
+
 def in_parallel(spark: SparkSession, tasks: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side, so that the tail of one doesn't idle the cluster."""
     with ThreadPoolExecutor(_PARALLEL_ACTIONS) as pool:

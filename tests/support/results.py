@@ -1,6 +1,8 @@
 """Bring results from Spark and DuckDB into one comparable form."""
 
+import uuid
 from collections import Counter
+from collections.abc import Callable
 from contextlib import redirect_stdout
 from datetime import datetime
 from io import StringIO
@@ -74,3 +76,15 @@ def plan_text(result: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(StringIO()) as printed:
         result.explain(mode)
     return printed.getvalue() if mode == "formatted" else printed.getvalue().split("== Initial Plan ==")[0]
+
+
+def spark_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many Spark jobs an action starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))

@@ -9,11 +9,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from grantscope.operators.changes import apply_changes, diff
-from grantscope.operators.joins import fan_out, having, lacking, marked, match
-from grantscope.operators.ordering import in_sequence, top_per_key
+from grantscope.operators.joins import FILTER_WORDS_SETTING, fan_out, having, lacking, marked, match, probably_having
+from grantscope.operators.ordering import in_order, in_sequence, top_per_key
 from grantscope.operators.sets import equal_sets, union_sizes
 from grantscope.operators.skew import hot_keys
-from tests.support.results import bag, frame, rows
+from grantscope.session import materialize_counting
+from tests.support.results import bag, frame, rows, spark_jobs
 
 
 def skewed(random, size, values):
@@ -44,6 +45,37 @@ def test_fan_out_spreads_one_key_over_all_tasks(splitting_spark):
     assert max(per_task.values()) < per_task.total() / 3
 
 
+def test_fan_out_computes_nothing_until_it_is_used(splitting_spark):
+    side = splitting_spark.range(300).selectExpr("id DIV 300 AS k", "id")
+    assert spark_jobs(splitting_spark, lambda: fan_out(side, side.withColumnRenamed("id", "other"), ["k"])) == 0
+
+
+@pytest.mark.parametrize(("words", "most"), [(2**21, 2001), (500, 2500), (1, 50_000)])
+def test_a_bloom_filter_of_any_size_keeps_every_wanted_row_and_moves_none(spark, words, most):
+    session = spark.newSession()
+    session.conf.set(FILTER_WORDS_SETTING, words)
+    table = session.range(50_000).selectExpr("id", "nullif(id % 3, 0) AS k", "spark_partition_id() AS home")
+    wanted = table.where("id % 25 = 0").selectExpr("int(id) AS id", "k")
+    passed = probably_having(table, wanted.union(wanted), ["id", "k"])
+    found = bag(passed.selectExpr("id % 25 = 0 AS is_wanted", "home = spark_partition_id() AS stayed"))
+    assert found[True, True] == 2000 and found[True, True] + found[False, True] == found.total() <= most
+
+
+@pytest.mark.parametrize("number", [0, 5])
+def test_rows_are_counted_by_the_job_that_saves_them(spark, number):
+    table, results = spark.range(9), []
+    assert spark_jobs(spark, lambda: results.extend(materialize_counting(table, "id < 4", "true", number=number))) == 1
+    assert results[0].count() == 9 and results[1:] == [4, 9]
+    for empty in (table.where("false"), table.where("id < 0").groupBy(F.expr("id % 2")).count()):
+        assert materialize_counting(empty, "true", number=number)[1] == 0
+
+
+def test_in_order_needs_no_spread_in_the_values(either_spark):
+    table = either_spark.range(200).selectExpr("id % 50 = 0 AS k", "'same prefix ' || (1000 + id) AS t", "id")
+    expected = {(n, n // 50 + 1, 4) if n % 50 == 0 else (n, n - n // 50, 196) for n in range(200)}
+    assert rows(in_order(table, ["k"], ["t"]), "id", "position", "length") == expected
+
+
 def test_hot_keys_beyond_the_broadcast_bound_lose_no_rows(splitting_spark, monkeypatch):
     monkeypatch.setattr("grantscope.operators.skew.MAX_HOT_KEYS", 2)
     side = splitting_spark.range(60).selectExpr("id DIV 10 AS k", "id")
