@@ -18,7 +18,7 @@ from grantscope.model import ORG, PERMISSION, PRINCIPAL, ROLE_ID, ROLE_NAME, WAR
 from grantscope.operators.joins import fan_out, match, stack
 from grantscope.operators.ordering import first_per_key, top_per_key
 from grantscope.operators.sets import union_sizes
-from grantscope.session import materialize, materialize_all
+from grantscope.session import in_parallel, materialize, materialize_all
 
 # 2^14 buckets give a standard error of 0.8%, in at most 16 kB.
 _SKETCH_BITS = 14
@@ -53,10 +53,10 @@ def held_roles(assigned: DataFrame, lineage: DataFrame) -> DataFrame:
 def effective_access(roles: DataFrame, credentials: DataFrame, role_grants: DataFrame) -> DataFrame:
     """Every permission of every principal; `with_grant` if any of its roles has it so."""
     hierarchy = AcyclicHierarchy.of(roles)
-    assigned, packed = materialize_all(
-        hierarchy.merged(assignments(roles, credentials)), masks.pack(hierarchy.merged(role_grants))
-    )
-    reached = fan_out(materialize(held_roles(assigned, hierarchy.lineage)), packed, ROLE_ID)
+    inputs = hierarchy.merged(assignments(roles, credentials)), masks.pack(hierarchy.merged(role_grants))
+    steps = [lambda: hierarchy.lineage, lambda: materialize_all(*inputs)]
+    lineage, (assigned, packed) = in_parallel(roles.sparkSession, steps)
+    reached = fan_out(materialize(held_roles(assigned, lineage)), packed, ROLE_ID)
     united = reached.groupBy(*PRINCIPAL, *masks.MASK_TARGET).agg(F.bit_or("bits").alias("bits"))
     return masks.unpack(united, PRINCIPAL)
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from grantscope.catalog.edges import observed_edges
 from grantscope.model import EDGE, ORG, ROLE_ID, ROLE_NAME
 from grantscope.operators import graph
-from grantscope.operators.components import connected_components, cyclic_components
+from grantscope.operators.components import connected_components, cyclic_components, strong_components
 from grantscope.operators.joins import match
 from grantscope.session import materialize, materialize_table
 
@@ -50,10 +51,6 @@ def _graph_of_ids(roles: DataFrame, edges: DataFrame | None, by: Sequence[str])
     return with_id(from_parents, "child_role_name").select(ORG, *by, "source", "target")
 
 
-def _lineage(edges: DataFrame) -> DataFrame:
-    return graph.shortest_paths(edges).selectExpr(*graph.graph_key(edges), "target AS role_id", "source AS ancestor_id")
-
-
 def led_by(rows: DataFrame, leaders: DataFrame, column: str = "role_id") -> DataFrame:
     """The rows with each role in `column` replaced by its `leader`, if it has one."""
     leaders = leaders.withColumnRenamed("role_id", column)
@@ -66,20 +63,25 @@ class AcyclicHierarchy:
     """The hierarchy with each cycle as one role: its `leader`, which has the smallest id.
 
     The roles of a cycle have the same holders and give the same access, so nothing is lost, and the
-    pairs within a cycle are never listed. Among the roles that remain, `lineage` pairs each `role_id`
-    with the `ancestor_id` of every other role from which edges lead to it.
+    pairs within a cycle are never listed. `edges` are those between the roles that remain.
     """
 
     leaders: DataFrame
-    lineage: DataFrame
+    edges: DataFrame
 
     @classmethod
     def of(cls, roles: DataFrame, edges: DataFrame | None = None, by: Sequence[str] = ()) -> "AcyclicHierarchy":
         """`edges` replaces the observed ones. Its extra columns `by` tell several versions of the graph apart."""
         edges = materialize(_graph_of_ids(roles, edges, by))
-        cycles = cyclic_components(edges)
+        cycles = strong_components(edges)
         leaders = materialize_table(cycles.selectExpr(ORG, *by, "node AS role_id", "component AS leader"))
-        return cls(leaders, _lineage(led_by(led_by(edges, leaders, "source"), leaders, "target")))
+        return cls(leaders, led_by(led_by(edges, leaders, "source"), leaders, "target"))
+
+    @cached_property
+    def lineage(self) -> DataFrame:
+        """Each remaining `role_id` with the `ancestor_id` of every other role from which edges lead to it."""
+        paths = graph.shortest_paths(self.edges)
+        return paths.selectExpr(*graph.graph_key(self.edges), "target AS role_id", "source AS ancestor_id")
 
     def merged(self, rows: DataFrame) -> DataFrame:
         """The rows with each `role_id` on a cycle replaced by the cycle's leader."""

@@ -1,6 +1,6 @@
 """Connected and strongly connected components of the graphs in `grantscope.operators.graph`.
 
-Both return one row per `node` with its group's smallest node as `component`, and the group's `size`.
+All return one row per `node` with its group's smallest node as `component`, and the group's `size`.
 """
 
 from functools import reduce
@@ -9,11 +9,15 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.operators.graph import graph_key, inner_edges, reversed_edges
+from grantscope.operators.graph import graph_key
 from grantscope.operators.joins import match, stack
-from grantscope.session import materialize, materialize_pass, materialize_table
+from grantscope.session import materialize, materialize_counting, materialize_table
 
 _HASH_DIGITS = 16
+# The ways in which a node hears from another: along an edge, against one, or from itself.
+_ALONG, _AGAINST, _OWN = 1, 2, 4
+# So many steps run in one plan before it is saved. Results don't depend on either number.
+_PEELING_STEPS, _STEPS_PER_PASS = 8, 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -32,59 +36,83 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for end in ("source", "target"):
             merged = match(edges, merges[-1].withColumnRenamed("node", end), [*by, end])
             edges = merged.withColumn(end, F.col("label")).drop("label")
-        edges = materialize_pass(edges.where("source != target").distinct(), number)
-        if edges.isEmpty():
+        edges, remaining = materialize_counting(edges.where("source != target").distinct(), "true", number=number)
+        if not remaining:
             return _named(_unscrambled(reduce(lambda later, earlier: _chained(earlier, later), reversed(merges))))
 
 
 def cyclic_components(edges: DataFrame) -> DataFrame:
-    """Group the nodes that lie on a cycle with those that they both reach and are reached from.
-
-    The groups come from labels, which take one row per node however large a group is.
-    """
-    return _named(_unscrambled(_cycle_labels(materialize(_scrambled(inner_edges(edges))))))
+    """The `strong_components`, and as a group of one each other node that has an edge to itself."""
+    by = graph_key(edges)
+    loops = edges.where("source = target").selectExpr(*by, "source AS node", "source AS component", "1L AS size")
+    groups = stack(strong_components(edges), loops).groupBy(*by, "node")
+    return groups.agg(F.min("component").alias("component"), F.max("size").alias("size"))
 
 
-def _cycle_labels(edges: DataFrame) -> DataFrame:
-    """Label each node on a cycle with the smallest of its group.
+def strong_components(edges: DataFrame) -> DataFrame:
+    """Group the nodes that both reach and are reached from others. A group takes one row per node, however large.
 
-    Nodes of one group agree on their smallest ancestor and on their smallest descendant, and those
-    for which the two are the same node form a whole group. Each pass takes these groups out and cuts
-    the edges whose ends disagree.
+    Nodes get random numbers. Those of one group agree on the smallest number `above` and the smallest
+    `below` them, and those for which the two are equal form a whole group. Each round takes these groups
+    out and cuts the edges whose ends disagree.
     """
+    by, groups = graph_key(edges), []
+    for turn in count():
+        wires = materialize_table(_wires(edges))
+        labels, unsettled = _labels(wires)
+        groups.append(labels.where("above = below").selectExpr(*by, "node", f"{turn} AS turn", "above AS label"))
+        if not unsettled:
+            return _named(stack(*groups)).where("size > 1").drop("turn")
+        ends = labels.where("above != below").select(*by, "node", "above", "below")
+        edges = match(wires.where(f"(way & {_ALONG}) != 0"), ends, [*by, "node"])
+        edges = match(edges, ends.withColumnRenamed("node", "listener"), [*by, "listener", "above", "below"])
+        edges = edges.selectExpr(*by, "node AS source", "listener AS target")
+
+
+def _wires(edges: DataFrame) -> DataFrame:
+    """Each `node` with every `listener`, and the bits of the `way` in which that hears from it."""
     by = graph_key(edges)
-    found = edges.where("source = target").selectExpr(*by, "source AS node", "source AS label")
-    remaining = edges.where("source != target")
-    while not remaining.isEmpty():
-        both_ways = stack(remaining.withColumn("forward", F.lit(True)), reversed_edges(remaining))
-        ends = _smallest_upstream(both_ways).groupBy(*by, "node")
-        ends = ends.agg(F.expr("array(min(if(forward, label, NULL)), min(if(forward, NULL, label))) AS ends"))
-        agreeing = match(remaining, ends.withColumnRenamed("node", "source"), [*by, "source"])
-        agreeing = match(agreeing, ends.withColumnRenamed("node", "target"), [*by, "target", "ends"], "left_semi")
-        agreeing = materialize_table(agreeing)
-        found = found.union(agreeing.where("ends[0] = ends[1]").selectExpr(*by, "source", "ends[0]"))
-        remaining = materialize(inner_edges(agreeing.where("ends[0] != ends[1]").drop("ends")))
-    return found.groupBy(*by, "node").agg(F.min("label").alias("label"))
-
-
-def _smallest_upstream(edges: DataFrame) -> DataFrame:
-    """Label each node with the smallest node that reaches it, itself included.
-
-    A node learns from its predecessors and also from its current label, which may be far upstream.
-    That never takes more passes than the longest shortest path, and on chains and rings far fewer.
+    ways = f"""stack(4, source, target, {_ALONG}, target, source, {_AGAINST},
+                        source, source, {_OWN}, target, target, {_OWN}) AS (node, listener, way)"""
+    wires = edges.where("source != target").selectExpr(*by, ways)
+    return wires.groupBy(*by, "node", "listener").agg(F.expr("bit_or(way) AS way"))
+
+
+def _labels(wires: DataFrame) -> tuple[DataFrame, int]:
+    """The labels `above` and `below` of the nodes that may be on a cycle, and for how many the two differ.
+
+    Nodes without a predecessor or a successor are peeled off first, which leaves little of a hierarchy.
+    Then labels spread along the wires, and only a node whose label has just changed sends it on. Between
+    passes each node also asks the owners of its labels, which may be far away, so a ring takes few passes.
     """
-    by = graph_key(edges)
-    node = [*by, "node"]
-    ends = edges.selectExpr(*by, "stack(2, source, source, target, least(source, target)) AS (node, label)")
-    labels = materialize(ends.groupBy(*node).agg(F.min("label").alias("label")))
+    by = wires.drop("node", "listener", "way").columns
+    node, listener = [*by, "node"], [*by, F.expr("listener AS node")]
+
+    def lowered(heard: DataFrame, still_changed: str) -> DataFrame:
+        own = f"FILTER (WHERE way = {_OWN})"
+        above, below = f"min(above) FILTER (WHERE way != {_AGAINST})", f"min(below) FILTER (WHERE way != {_ALONG})"
+        changed = f"{above} < min(above) {own} OR {below} < min(below) {own} OR max({still_changed}) {own}"
+        columns = (f"min(number) {own} AS number", f"{above} AS above", f"{below} AS below", f"{changed} AS changed")
+        return heard.groupBy(*listener).agg(*map(F.expr, columns)).where("number IS NOT NULL")
+
+    heard = wires
+    for _ in range(_PEELING_STEPS):
+        inner = heard.groupBy(*listener).agg(F.expr("bit_or(way) AS ways")).where(f"ways = {_ALONG | _AGAINST | _OWN}")
+        heard = match(wires, inner, node)
+    # On longs this hash is one to one, so no two nodes get the same number.
+    numbered = inner.selectExpr(*node, "xxhash64(monotonically_increasing_id()) AS number")
+    labels, changing = materialize_counting(numbered, "true")
+    labels, unsettled = labels.selectExpr("*", "number AS above", "number AS below", "true AS changed"), 0
+
+    shortcuts = f"stack(3, above, {_ALONG}, below, {_AGAINST}, number, {_OWN}) AS (number, way)"
     for number in count():
-        listeners = edges.selectExpr(*by, "source AS node", "target").union(labels.select(*by, "label", "node"))
-        offers = match(listeners, labels, node).selectExpr(*by, "target AS node", "label")
-        merged = stack(labels.withColumn("before", F.col("label")), offers).groupBy(*node)
-        merged = materialize_pass(merged.agg(F.min("label").alias("label"), F.min("before").alias("before")), number)
-        labels = merged.drop("before")
-        if merged.where("label != before").isEmpty():
-            return labels
+        if not changing:
+            return labels, unsettled
+        if number:
+            labels = lowered(match(labels.selectExpr("node AS listener", shortcuts), labels, ["number"]), "changed")
+        for _ in range(_STEPS_PER_PASS):
+            labels = lowered(match(wires, labels, node).where(f"changed OR way = {_OWN}"), "false")
+        labels, changing, unsettled = materialize_counting(labels, "changed", "above != below", number=number)
 
 
 def _chained(first: DataFrame, then: DataFrame) -> DataFrame:

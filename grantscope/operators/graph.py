@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from grantscope.operators.joins import fan_out, having, lacking, marked, match, stack
 from grantscope.operators.ordering import first_per_key
-from grantscope.session import materialize, materialize_pass
+from grantscope.session import materialize, materialize_counting
 
 
 def graph_key(edges: DataFrame) -> list[str]:
@@ -25,12 +25,6 @@ def reversed_edges(edges: DataFrame) -> DataFrame:
     return edges.withColumns({"source": F.col("target"), "target": F.col("source")})
 
 
-def inner_edges(edges: DataFrame) -> DataFrame:
-    """The edges that follow some edge and lead to some edge. No other edge can be on a cycle."""
-    by, turned = graph_key(edges), reversed_edges(edges)
-    return having(having(edges, turned, [*by, "source"]), turned, [*by, "target"])
-
-
 def shortest_paths(edges: DataFrame, *, with_route: bool = False) -> DataFrame:
     """One row per pair of different nodes with a path from `source` to `target`, and its least `hops`.
 
@@ -47,18 +41,16 @@ def shortest_paths(edges: DataFrame, *, with_route: bool = False) -> DataFrame:
         best.append("min_by(route, struct(hops, route)) AS route")
         extended.append("concat(route, rest.route)")
 
-    paths = added = materialize(direct)
-    for number in count():
-        reach = 2**number
-        longest = added.where(f"hops = {reach}")
-        if longest.isEmpty():
-            return paths
+    added, unfinished = materialize_counting(direct, "true")
+    paths, reach = added, 1
+    while unfinished:
         onward = paths.selectExpr(*by, "source AS target", f"struct({', '.join(carried)}) AS rest")
-        longer = fan_out(longest, onward, [*by, "target"]).where("source != rest.target")
+        longer = fan_out(added.where(f"hops = {reach}"), onward, [*by, "target"]).where("source != rest.target")
         candidates = paths.union(longer.selectExpr(*by, "source", "rest.target", *extended))
         shortest = candidates.groupBy(*by, "source", "target").agg(*map(F.expr, best))
-        added = materialize(shortest.where(f"hops > {reach}"))
-        paths = paths.union(added)
+        added, unfinished = materialize_counting(shortest.where(f"hops > {reach}"), f"hops = {2 * reach}")
+        paths, reach = paths.union(added), 2 * reach
+    return paths
 
 
 def distances(edges: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -73,10 +65,10 @@ def distances(edges: DataFrame, pairs: DataFrame) -> DataFrame:
     strides = _forward_strides(edges.distinct(), pairs).selectExpr(*by, "source AS target", "(target, hops) AS stride")
     frontier, reached = pairs.selectExpr(*start, "source AS target", "0 AS hops").distinct(), []
     for number in count():
-        frontier = materialize_pass(frontier, number)
+        frontier, improving = materialize_counting(frontier, "true", number=number)
         reached.append(frontier.withColumnRenamed("hops", "known"))
         best = match(pairs, stack(*reached), pair, "left").groupBy(*pair).agg(F.min("known").alias("hops"))
-        if frontier.isEmpty():
+        if not improving:
             return best.where("hops IS NOT NULL")
         limits = best.groupBy(*start).agg(F.expr("if(count(hops) = count(*), max(hops), NULL) AS enough"))
         further = fan_out(frontier, strides, [*by, "target"])
@@ -91,15 +83,17 @@ def _forward_strides(edges: DataFrame, stops: DataFrame) -> DataFrame:
     by = graph_key(edges)
     end = [*by, "target"]
     unforked = edges.groupBy(*by, "source").count().where("count = 1").withColumnRenamed("source", "target")
-    strides = materialize(marked(edges, lacking(unforked, stops, end), end, "goes_on").withColumn("hops", F.lit(1)))
+    strides = marked(edges, lacking(unforked, stops, end), end, "goes_on").withColumn("hops", F.lit(1))
+    strides, size, going_on = materialize_counting(strides, "true", "goes_on")
     # A stride that goes on for more hops than there are edges is circling a ring without a stop.
-    for number in range(strides.count().bit_length()):
-        if strides.where("goes_on").isEmpty():
+    for number in range(size.bit_length()):
+        if not going_on:
             break
         onward = strides.selectExpr(*by, "source AS target", "(target, goes_on, hops) AS rest")
         longer = match(strides.where("goes_on"), onward, end)
         longer = longer.selectExpr(*by, "source", "rest.target", "rest.goes_on", "hops + rest.hops AS hops")
-        strides = materialize_pass(strides.where("NOT goes_on").unionByName(longer), number)
+        strides = strides.where("NOT goes_on").unionByName(longer)
+        strides, going_on = materialize_counting(strides, "goes_on", number=number)
     return strides.where("NOT goes_on")
 
 
@@ -122,13 +116,14 @@ def detours(edges: DataFrame) -> DataFrame:
     frontier = having(fan_out(from_source, last_edges, [*by, "node"]), proper, edge)
     ways, visited = edges.where("source = target").selectExpr(*edge, "0 AS hops"), []
     for number in count():
-        frontier = materialize_pass(match(frontier, from_target, [*by, "target", "node"], "left"), number)
+        frontier = match(frontier, from_target, [*by, "target", "node"], "left")
+        frontier, in_doubt = materialize_counting(frontier, "from_target < from_source", number=number)
         settled = frontier.where("from_target IS NULL OR from_target >= from_source")
         ways = ways.union(settled.selectExpr(*edge, "from_source + walked"))
-        doubtful = frontier.where("from_target < from_source")
-        if doubtful.isEmpty():
+        if not in_doubt:
             return ways.groupBy(*edge).agg(F.min("hops").alias("hops"))
 
+        doubtful = frontier.where("from_target < from_source")
         visited.append(frontier.selectExpr(*edge, "node", "walked AS known"))
         earlier = fan_out(doubtful, strides, [*by, "node"]).where("target NOT IN (junction, earlier)")
         improved = (
