@@ -10,6 +10,8 @@ from grantscope.functions.columns import let
 SPACE = r"[\x20\x09-\x0D]"
 NOT_SPACE = r"[^\x20\x09-\x0D]"
 
+_CHUNK_CHARS = 256
+
 
 def text_or_empty(name: str = "text") -> Column:
     """A text column with null as the empty text."""
@@ -35,3 +37,31 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         return F.aggregate(F.transform(passes, lambda number: F.pow(2, number).cast("int")), bound, widened)
 
     return let(values, scanned)
+
+
+def among_sorted(values: Column, ordered: Column) -> Column:
+    """For each of `values`, whether the sorted array holds it, by binary search. That must be bound and not empty."""
+
+    def searched(steps: Column) -> Column:
+        def found(value: Column) -> Column:
+            def advanced(at: Column, step: Column) -> Column:
+                return F.when(F.get(ordered, at + step) <= value, at + step).otherwise(at)
+
+            return ordered[F.aggregate(steps, F.lit(0), advanced)] == value
+
+        return F.transform(values, found)
+
+    powers = F.sequence(F.floor(F.log2(F.size(ordered))), F.lit(0))
+    return let(F.transform(powers, lambda power: F.pow(2, power).cast("int")), searched)
+
+
+def in_chunks(text: Column) -> Column:
+    """A text as chunks of equal length, from which `excerpt` can cut without counting from the start."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}+"), 0)
+
+
+def excerpt(chunks: Column, start: Column, end: Column) -> Column:
+    """The code points from `start` to before `end`, counted from 0, of a text `in_chunks`."""
+    first, last = (F.floor(offset / _CHUNK_CHARS).cast("int") for offset in (start, end))
+    around = F.array_join(F.slice(chunks, first + 1, last - first + 1), "")
+    return F.substr(around, start % _CHUNK_CHARS + 1, end - start)

@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.llm.columns import NOT_SPACE, single_spaced, text_or_empty
+from grantscope.functions.columns import let
+from grantscope.llm.columns import NOT_SPACE, among_sorted, single_spaced, text_or_empty
 from grantscope.llm.joins import join_groups
 from grantscope.session import materialize_table
 
@@ -14,19 +15,24 @@ RULES = ("too_short", "repetitive", "symbol_heavy", "repeats_lines")
 _SYMBOL = "[#*$%&|<>]"
 _WINDOW = 3
 _HOST = r"^(?:[a-z][a-z0-9+.-]*+://)?(?:[^/?#@]*+@)?(?:www\.)?(\[[^\]]*+\]|[^/?#:]*+)"
-# The prior weighs as much as this many documents, at least and at most.
-_PRIOR_WEIGHTS = (2.0, 1000.0)
+# Words and lines exist as strings only for about so many characters at a time.
+_CHUNK_CHARS = 2**16
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """What a document must keep to, and the failure rate above which its whole host is blocked."""
+    """What a document must keep to, and the failure rate above which its whole host is blocked.
+
+    The prior of the hosts' rates weighs as much as some number of documents, which is estimated and
+    then held within `prior_weights`. The upper bound applies where hosts differ no more than by chance.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_symbols_per_100_words: int = 25
     max_duplicate_line_percent: int = 50
     max_host_failure_rate: float = 0.5
+    prior_weights: tuple[float, float] = (2.0, 1000.0)
 
 
 def host_of(source: Column) -> Column:
@@ -34,37 +40,66 @@ def host_of(source: Column) -> Column:
     return F.nullif(F.regexp_extract(F.lower(F.trim(source)), _HOST, 1), F.lit(""))
 
 
+def _window_hashes(spaced: Column) -> Column:
+    """The 64-bit hash of each run of `_WINDOW` words, in order. A chunk looks ahead to finish its last runs."""
+
+    def hashed(words: Column) -> Column:
+        openers = F.slice(words, 1, F.greatest(F.size(words) - (_WINDOW - 1), F.lit(0)))
+        return F.transform(openers, lambda word, at: F.xxhash64(word, *(words[at + n] for n in range(1, _WINDOW))))
+
+    chunk = rf"[^ ].{{0,{_CHUNK_CHARS}}}+[^ ]*+"
+    chunks = F.regexp_extract_all(spaced, F.lit(rf"(?s)(?=({chunk}(?: [^ ]++){{0,{_WINDOW - 1}}})){chunk}"))
+    return F.flatten(F.transform(chunks, lambda part: let(F.split(part, " "), hashed)))
+
+
+def _repeated_words(hashes: Column) -> Column:
+    """How many words lie in a run whose hash occurs more than once."""
+
+    def twins(ordered: Column) -> Column:
+        return F.filter(ordered, lambda value, at: value == F.get(ordered, at + 1))
+
+    def covered(repeated: Column) -> Column:
+        def near(here: Column, at: Column) -> Column:
+            return F.greatest(here, *(F.get(repeated, at - back) for back in range(1, _WINDOW)))
+
+        return F.size(F.filter(F.concat(repeated, F.lit([False] * (_WINDOW - 1))), near))
+
+    def counted(found: Column) -> Column:
+        return F.when(F.size(found) > 0, let(among_sorted(hashes, found), covered)).otherwise(0)
+
+    return let(let(F.sort_array(hashes), twins), counted)
+
+
+def _line_groups(text: Column) -> Column:
+    """For each chunk, the `size` of its list of lines that have a word, and the `distinct` ones."""
+
+    def summary(lines: Column) -> Column:
+        return F.struct(F.size(lines).alias("size"), F.array_distinct(lines).alias("distinct"))
+
+    def of_chunk(chunk: Column) -> Column:
+        return let(F.filter(F.split(chunk, "\n"), lambda line: line.rlike(NOT_SPACE)), summary)
+
+    return F.transform(F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{_CHUNK_CHARS}}}+[^\n]*+"), 0), of_chunk)
+
+
 def measure(docs: DataFrame) -> DataFrame:
     """Count what the rules look at, for every row.
 
     `word_chars` are the code points in words, and `n_lines` the lines with a word, of which `n_dup_lines`
     equal an earlier one. `n_repeat_words` lie in a run of three words that the text has more than once.
-    Those runs are found by sorting their 64-bit hashes.
+    Every text is taken apart chunk by chunk, so a long one costs little more than one number per word.
     """
-    text, words, windows, starts = map(F.col, ("text", "words", "windows", "starts"))
     rows = docs.select("doc_id", host_of(F.col("source")).alias("host"), text_or_empty().alias("text"))
-    rows = rows.withColumn("spaced", F.trim(single_spaced(text)))
-    rows = rows.withColumn("words", F.when(F.col("spaced") != "", F.split("spaced", " ")).otherwise(F.array()))
-
-    def window(word: Column, at: Column) -> Column:
-        following = (words[at + step] for step in range(1, _WINDOW))
-        return F.struct(F.xxhash64(word, *following).alias("hash"), at.alias("at"))
-
-    def has_twin(item: Column, at: Column) -> Column:
-        return (item["hash"] == F.get(windows, at - 1)["hash"]) | (item["hash"] == F.get(windows, at + 1)["hash"])
-
-    openers = F.slice(words, 1, F.greatest(F.size(words) - (_WINDOW - 1), F.lit(0)))
-    rows = rows.withColumn("windows", F.sort_array(F.transform(openers, window)))
-    rows = rows.withColumn("starts", F.sort_array(F.filter(windows, has_twin)["at"]))
-    rows = rows.withColumn("lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(NOT_SPACE)))
-    newly_covered = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(_WINDOW)))
+    rows = rows.withColumns({"spaced": F.trim(single_spaced(F.col("text"))), "lines": _line_groups(F.col("text"))})
+    rows = rows.withColumn("gaps", F.expr("octet_length(spaced) - octet_length(replace(spaced, ' '))"))
+    n_lines = F.aggregate("lines.size", F.lit(0), lambda total, more: total + more)
     counts = {
-        "n_words": F.size(words),
-        "word_chars": F.length("spaced") - F.greatest(F.size(words) - 1, F.lit(0)),
-        "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
-        "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": F.aggregate(newly_covered, F.lit(0), lambda total, more: total + more),
-        "n_lines": F.size("lines"),
+        "n_words": F.expr("if(spaced = '', 0, gaps + 1)"),
+        "word_chars": F.length("spaced") - F.col("gaps"),
+        "n_symbols": F.octet_length("text") - F.octet_length(F.regexp_replace("text", _SYMBOL, "")),
+        "n_dup_lines": n_lines - F.size(F.array_distinct(F.flatten("lines.distinct"))),
+        "n_repeat_words": let(_window_hashes(F.col("spaced")), _repeated_words),
+        "n_lines": n_lines,
     }
     return rows.select("doc_id", *(count.cast("long").alias(name) for name, count in counts.items()), "host")
 
@@ -80,7 +115,7 @@ def apply_rules(measured: DataFrame, rules: QualityRules) -> DataFrame:
     return measured.withColumns(broken).withColumn("failed", F.greatest(*RULES))
 
 
-def beta_prior(hosts: DataFrame) -> tuple[float, float]:
+def beta_prior(hosts: DataFrame, rules: QualityRules = QualityRules()) -> tuple[float, float]:
     """Fit alpha and beta of the hosts' true failure rates, by the method of moments.
 
     Observed rates also vary by chance, and more so for small hosts. Only the variance beyond that
@@ -90,7 +125,7 @@ def beta_prior(hosts: DataFrame) -> tuple[float, float]:
     mean, variance, chance = moments.first()
     if mean is None:
         return 1.0, 1.0
-    lightest, heaviest = _PRIOR_WEIGHTS
+    lightest, heaviest = rules.prior_weights
     correlation = (variance / (mean * (1 - mean)) - chance) / (1 - chance) if 0 < mean < 1 and chance < 1 else 0
     weight = min(max(1 / correlation - 1, lightest), heaviest) if correlation > 0 else heaviest
     return mean * weight, (1 - mean) * weight
@@ -100,13 +135,14 @@ def host_verdicts(checked: DataFrame, rules: QualityRules) -> DataFrame:
     """One row per host with its `size`, its `failures` in all and by rule, its shrunken rate and its verdict.
 
     `host_failure_rate` is the posterior mean, so a host with few documents stays near the typical rate.
-    Documents without a host form one row that has no rate and is never blocked.
+    A host is blocked if that and its own observed rate are both over the limit, so the prior can clear a
+    host but never convict one. Documents without a host form one row that has no rate and is never blocked.
     """
     tallies = [F.count("*").alias("size"), F.count_if("failed").alias("failures")]
     hosts = materialize_table(checked.groupBy("host").agg(*tallies, *(F.count_if(rule).alias(rule) for rule in RULES)))
-    alpha, beta = beta_prior(hosts.where("host IS NOT NULL"))
+    alpha, beta = beta_prior(hosts.where("host IS NOT NULL"), rules)
     rate = F.when(F.isnotnull("host"), F.round((F.col("failures") + alpha) / (F.col("size") + alpha + beta), 9))
-    blocked = F.coalesce(rate > rules.max_host_failure_rate, F.lit(False))
+    blocked = F.isnotnull("host") & (F.least(rate, F.expr("failures / size")) > rules.max_host_failure_rate)
     return hosts.withColumns({"host_failure_rate": rate, "host_blocked": blocked})
 
 

@@ -1,8 +1,10 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from statistics import fmean, pvariance
 
 import pytest
 
+from grantscope.llm import jobs, quality
 from grantscope.llm.quality import beta_prior, judge_documents, measure
 from tests.llm.corpus import ODD_TEXTS, documents, prose, split
 from tests.support.results import bag, frame, plan_text, rows
@@ -79,3 +81,50 @@ def test_the_prior_recovers_the_spread_of_true_rates(spark):
 
 def test_an_empty_table_gives_no_verdicts(spark):
     assert judge_documents(documents(spark, [], SCHEMA)).count() == 0
+
+
+def test_counts_are_the_same_wherever_chunks_end(spark, monkeypatch):
+    monkeypatch.setattr(quality, "_CHUNK_CHARS", 3)
+    chance = random.Random(4)
+    texts = ["".join(chance.choices(["a", "bb", "🙂", "#", " ", " ", "\n", "\r"], k=size)) for size in range(150)]
+    found = measure(documents(spark, [(at, text, "a") for at, text in enumerate(texts)], SCHEMA))
+    assert rows(found, "doc_id", *COUNTS) == {(at, *counted_plainly(text)) for at, text in enumerate(texts)}
+
+
+def test_a_mostly_bad_corpus_blocks_no_host_without_a_failure(spark):
+    values = [(at, "short" if at < 550 else prose(0, 50), f"host{at}") for at in range(1000)]
+    judged = judge_documents(documents(spark, values, SCHEMA))
+    assert rows(judged.where("kept"), "doc_id") == {(at,) for at in range(550, 1000)}
+
+
+def judged_plainly(values):
+    checked, by_host = [], defaultdict(list)
+    for doc_id, text, host in values:
+        words, _, symbols, repeated_lines, repeated_words = counts = counted_plainly(text)
+        lines = sum(bool(split(line)) for line in (text or "").split("\n"))
+        base_failed = words < 50 or 2 * repeated_words > words
+        failed = base_failed or 4 * symbols > words or 2 * repeated_lines > lines
+        checked.append((doc_id, counts, base_failed, failed, host))
+        by_host[host].append(failed)
+    del by_host[None]
+    rates = [fmean(failures) for failures in by_host.values()]
+    mean, chance = fmean(rates), fmean(1 / len(failures) for failures in by_host.values())
+    weight = max((1 - chance) / (pvariance(rates) / (mean * (1 - mean)) - chance) - 1, 2)
+    shrunken = {host: (sum(failures) + mean * weight) / (len(failures) + weight) for host, failures in by_host.items()}
+    blocked = {host for host, rate in shrunken.items() if rate > 0.5 and fmean(by_host[host]) > 0.5}
+    for doc_id, counts, base_failed, failed, host in checked:
+        yield doc_id, *counts, base_failed, not failed and host not in blocked, host in blocked
+
+
+def test_the_job_judges_documents_and_hosts_as_a_plain_version_does(spark, tmp_path):
+    chance, bad, values = random.Random(6), [*ODD_TEXTS, "spam " * 60, prose(1, 50) + "#" * 20], []
+    for host in [None, *(f"host{number}" for number in range(80))]:
+        rate = chance.betavariate(1.5, 3)
+        for _ in range(chance.choice([1, 2, 5, 30])):
+            values.append((len(values), chance.choice(bad) if chance.random() < rate else prose(len(values), 55), host))
+    values += [values[-1], (None, *values[-2][1:])]
+    documents(spark, values, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = Counter(judged_plainly(values))
+    found = jobs.judge_quality(spark, tmp_path)
+    assert bag(found, "doc_id", *COUNTS, "base_failed", "kept", "host_blocked") == expected
+    assert any(row[-3:] == (False, False, True) for row in expected)
