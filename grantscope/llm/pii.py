@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.functions.columns import let
-from grantscope.llm.columns import running
+from grantscope.llm.columns import excerpt, in_chunks, running
 
 MIN_SCORE = 0.5
 
@@ -180,20 +180,18 @@ def personal_spans(
 def masked(text: Column, spans: Column) -> Column:
     """The text with a tag such as `[EMAIL]` for each of the sorted spans. Overlapping ones share the first's tag."""
 
-    def rebuilt(found: Column, characters: Column, reached: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, end - start), "")
-
+    def rebuilt(found: Column, chunks: Column, reached: Column) -> Column:
         def up_to(span: Column, at: Column) -> Column:
             done = F.coalesce(F.get(reached, at - 1), F.lit(0))
             tag = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-            return F.when(span["start"] >= done, F.concat(between(done, span["start"]), tag))
+            return F.when(span["start"] >= done, F.concat(excerpt(chunks, done, span["start"]), tag))
 
-        return F.concat(F.array_join(F.transform(found, up_to), ""), between(F.array_max(reached), F.size(characters)))
+        rest = excerpt(chunks, F.array_max(reached), F.length(text))
+        return F.concat(F.array_join(F.transform(found, up_to), ""), rest)
 
     def replaced(found: Column) -> Column:
         ends = running(found["end"], F.greatest)
-        changed = let(F.split(text, ""), lambda characters: let(ends, lambda ends: rebuilt(found, characters, ends)))
+        changed = let(in_chunks(text), lambda chunks: let(ends, lambda ends: rebuilt(found, chunks, ends)))
         return F.when(F.size(found) > 0, changed).otherwise(text)
 
     return let(spans, replaced)

@@ -1,8 +1,11 @@
 """All addresses, numbers and keys in this file are made up, or are published test values."""
 
+import hashlib
 import random
 import re
+from collections import Counter
 
+from grantscope.llm import jobs
 from grantscope.llm.pii import CORE_RECOGNIZERS, find_personal_data, redact
 from tests.llm.corpus import ODD_TEXTS, documents
 from tests.support.results import bag, plan_text
@@ -92,3 +95,28 @@ def test_very_long_runs_and_very_many_spans(spark):
 
 def test_an_empty_table_has_no_spans(spark):
     assert spans_of(spark, []) == []
+
+
+def test_redaction_cuts_at_any_offset(spark):
+    texts = [f"{'é🙂 ' * 200:.{size}} a@b.example {'é' * size} 10.0.0.1{'é' * size}" for size in range(240, 270)]
+    masked = redact(documents(spark, enumerate(texts))).toArrow().sort_by("doc_id")["text"].to_pylist()
+    assert masked == [text.replace("a@b.example", "[EMAIL]").replace("10.0.0.1", "[IP]") for text in texts]
+
+
+def test_the_job_counts_digests_and_lists_spans_as_a_plain_version_does(spark, tmp_path):
+    chance, account = random.Random(8), "GB82 WEST 1234 5698 7654 32"
+    bits = [*"@.-+ (é🙂\n", "a@b.c", "10.0.0.1", "256", CARD, "+1 555 0100 22", f",{account},"]
+    texts = [*ODD_TEXTS, "10.0.0.1@b.c", *("".join(chance.choices(bits, k=15)) for _ in range(200))]
+    values = [*enumerate(texts), *[(None, texts[-1])] * 2]
+    documents(spark, values).write.parquet(str(tmp_path / "documents.parquet"))
+
+    def listed(spans):
+        return ",".join(":".join(map(str, span)) for span in sorted(spans, key=lambda span: span[1]))
+
+    def reported(text):
+        base, added = found_plainly(text), [("iban", *match.span()) for match in re.finditer(account, text or "")]
+        counts = (sum(span[0] == kind for span in base) for kind in PLAIN)
+        return *counts, hashlib.sha256(listed(base).encode()).hexdigest(), listed(base + added)
+
+    expected = Counter((doc_id, *reported(text)) for doc_id, text in values)
+    assert bag(jobs.report_personal_data(spark, tmp_path)) == expected
