@@ -1,6 +1,7 @@
 """Count the tokens of a SentencePiece byte-pair model by merging, without ever producing token ids."""
 
 import os
+from array import array
 from collections.abc import Mapping
 from heapq import heapify, heappop, heappush
 
@@ -14,29 +15,38 @@ from grantscope.llm.batches import Memo, bounds_of, fragments, text_function
 from grantscope.llm.columns import text_or_empty
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
-_MERGED = -1
+_NO_PAIR = -1
+_PLACE_BITS = 32
 
 
 def count_merges(text: str, ranks: Mapping[str, int]) -> int:
     """How often the adjacent pair of lowest rank, the leftmost of equals, can be merged.
 
-    Symbols form a linked list, each named by where it starts. A heap holds the pairs as (rank, left,
-    right, end); one that a merge has made stale no longer fits the list, and is skipped when popped.
+    Symbols form a linked list, each named by where it starts. The heap holds a pair as one number, its
+    rank above its left symbol. An entry is stale, and skipped, if that symbol now opens another pair.
     """
     size, rank_of, merges = len(text), ranks.get, 0
-    heap = [(rank, at, at + 1, at + 2) for at in range(size - 1) if (rank := rank_of(text[at : at + 2])) is not None]
+    opens = array("i", [rank_of(text[at : at + 2], _NO_PAIR) for at in range(size - 1)])
+    opens.append(_NO_PAIR)
+    heap = [rank << _PLACE_BITS | at for at, rank in enumerate(opens) if rank != _NO_PAIR]
     heapify(heap)
-    following, preceding = list(range(1, size + 1)), list(range(-1, size))
+    following, preceding = array("i", range(1, size + 1)), array("i", range(-1, size))
     while heap:
-        _, left, right, end = heappop(heap)
-        if following[left] != right or following[right] != end:
+        rank, left = divmod(heappop(heap), 1 << _PLACE_BITS)
+        if opens[left] != rank:
             continue
-        following[left], following[right], preceding[end] = end, _MERGED, left
+        right = following[left]
+        end = following[left] = following[right]
+        preceding[end], opens[right] = left, _NO_PAIR
         merges += 1
-        if left and (rank := rank_of(text[preceding[left] : end])) is not None:
-            heappush(heap, (rank, preceding[left], left, end))
-        if end < size and (rank := rank_of(text[left : following[end]])) is not None:
-            heappush(heap, (rank, left, end, following[end]))
+        opens[left] = rank = rank_of(text[left : following[end]], _NO_PAIR) if end < size else _NO_PAIR
+        if rank != _NO_PAIR:
+            heappush(heap, rank << _PLACE_BITS | left)
+        if left:
+            before = preceding[left]
+            opens[before] = rank = rank_of(text[before:end], _NO_PAIR)
+            if rank != _NO_PAIR:
+                heappush(heap, rank << _PLACE_BITS | before)
     return merges
 
 

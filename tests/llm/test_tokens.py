@@ -1,6 +1,7 @@
 import base64
 import hashlib
 import struct
+import tracemalloc
 from pathlib import Path
 
 import pyarrow as pa
@@ -52,6 +53,15 @@ def test_the_lowest_rank_merges_first_and_the_leftmost_of_equals():
     assert count_merges("", {}) == 0
 
 
+def test_merging_an_unbroken_run_takes_little_memory_per_character():
+    size = 100_000
+    tracemalloc.start()
+    merges = count_merges("ab" * (size // 2), {"ab": 300, "ba": 400, "abab": 500})
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert merges == size * 3 // 4 and peak < 80 * size
+
+
 @settings(deadline=None, max_examples=300)
 @given(TEXTS)
 def test_counts_equal_those_of_the_library(counter, pieces, texts):
