@@ -86,12 +86,14 @@ def find_exact_duplicates(spark: SparkSession, source: str) -> DataFrame:
     return exact.exact_duplicates(docs, carry=["text_sha256"])
 
 
-def predict_languages(spark: SparkSession, source: str) -> DataFrame:
+def predict_languages(
+    spark: SparkSession, source: str, *, max_languages: int | None = language.DEFAULT_MAX_LANGUAGES
+) -> DataFrame:
     """Predict every document's language. A third of them is `held_out` from training, to measure accuracy on."""
     docs = read_table(spark, source)
     held_out = F.expr("crc32(string(doc_id)) % 3 <=> 1")
-    found = language.identify_languages(docs, language.train_languages(docs.where(~held_out)))
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    model = language.train_languages(docs.where(~held_out), max_languages=max_languages)
+    return language.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def find_near_duplicates(spark: SparkSession, source: str, *, shingle_words: int = 2) -> DataFrame:

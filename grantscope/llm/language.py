@@ -18,8 +18,7 @@ from grantscope.llm.columns import text_or_empty
 
 UNDETERMINED = "und"
 DIMENSIONS = 2048
-# This bounds what training collects and prediction broadcasts: so many vectors.
-MAX_LANGUAGES = 2000
+DEFAULT_MAX_LANGUAGES = 2000
 
 _ORDER = 3
 _LETTER_BITS = 21
@@ -100,10 +99,14 @@ class LanguageModel:
         return pa.StructArray.from_arrays([pa.array(labels, pa.string()), pa.array(scores)], ["lang_pred", "score"])
 
 
-def train_languages(docs: DataFrame, dimensions: int = DIMENSIONS) -> LanguageModel:
+def train_languages(
+    docs: DataFrame, dimensions: int = DIMENSIONS, max_languages: int | None = DEFAULT_MAX_LANGUAGES
+) -> LanguageModel:
     """Learn a prototype for each `lang` from all its texts. The sums are exact, so partitioning doesn't matter.
 
-    Rows without a label or a letter teach nothing, and repeated rows count each time.
+    Rows without a label or a letter teach nothing, and repeated rows count each time. The model is one
+    vector per label, and is collected and broadcast. So a column with more than `max_languages` values,
+    which is probably no language label, is refused before any work. None accepts any number.
     """
 
     def bundle(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -113,8 +116,8 @@ def train_languages(docs: DataFrame, dimensions: int = DIMENSIONS) -> LanguageMo
         yield pa.record_batch({"lang": coded.dictionary, "vector": vectors})
 
     labelled = docs.select(F.col("lang").cast("string"), text_or_empty().alias("text")).where("lang IS NOT NULL")
-    if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values, so it can't be a language label")
+    if max_languages is not None and labelled.select("lang").distinct().count() > max_languages:
+        raise ValueError(f"lang has more than {max_languages} values; raise max_languages if it is a language label")
     parts = map_slices(labelled, bundle, "lang string, vector array<long>")
     cells = parts.select("lang", F.posexplode("vector")).groupBy("lang", "pos").agg(F.sum("col").alias("total"))
     table = cells.toArrow().sort_by([("lang", "ascending"), ("pos", "ascending")])

@@ -1,7 +1,12 @@
+import hashlib
+import random
+import re
+from collections import Counter, defaultdict
+
 from pyspark.sql import functions as F
 
-from grantscope.llm import exact
-from tests.llm.corpus import documents, prose
+from grantscope.llm import exact, jobs
+from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support.results import bag
 
 LONG = prose(0, 200_000)
@@ -56,3 +61,18 @@ def test_texts_that_differ_in_length_or_start_are_hardly_ever_hashed_in_full(spa
 
 def test_an_empty_table_has_no_duplicates(spark):
     assert exact.exact_duplicates(documents(spark, [])).count() == 0
+
+
+def test_the_job_groups_as_comparing_whole_texts_does(spark, tmp_path):
+    chance = random.Random(9)
+    endings = ("".join(chance.choices("ab \t\n\xa0", k=chance.randrange(5))) for _ in range(600))
+    texts = [*ODD_TEXTS, *ODD_TEXTS, *(chance.choice(["", "x" * 255, "é" * 400]) + ending for ending in endings)]
+    values, groups = list(zip(chance.sample(range(-500, 500), len(texts)), texts, strict=True)), defaultdict(list)
+    for doc_id, text in values:
+        groups[re.sub(r"[\x20\x09-\x0D]+", " ", text or "")].append(doc_id)
+    documents(spark, values).write.parquet(str(tmp_path / "documents.parquet"))
+    assert bag(jobs.find_exact_duplicates(spark, tmp_path)) == Counter(
+        (doc_id, min(ids), len(ids), doc_id == min(ids), hashlib.sha256(text.encode()).hexdigest())
+        for text, ids in groups.items()
+        for doc_id in ids
+    )

@@ -1,11 +1,13 @@
+import random
 import re
+import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from grantscope.llm import jobs, language
-from tests.llm.corpus import documents
+from tests.llm.corpus import ODD_TEXTS, documents
 from tests.support.results import bag, rows
 
 SCHEMA = "doc_id long, text string, lang string"
@@ -18,19 +20,20 @@ LABELLED = [
 ]
 
 
-def test_a_profile_is_the_sum_of_bound_rotated_letter_vectors(monkeypatch):
-    def plainly(text):
-        total = np.zeros(64)
-        for word in re.findall(r"[^\W\d_]+", text.lower()):
-            vectors = language.letter_vectors(np.array([0, *map(ord, word), 0]), 64)
-            for first, second, third in zip(vectors, vectors[1:], vectors[2:]):
-                total += np.roll(first, 2) * np.roll(second, 1) * third
-        return total
+def plain_profile(text, dimensions=64):
+    total = np.zeros(dimensions)
+    for word in re.findall(r"[^\W\d_]+", (text or "").lower()):
+        vectors = language.letter_vectors(np.array([0, *map(ord, word), 0]), dimensions)
+        for first, second, third in zip(vectors, vectors[1:], vectors[2:]):
+            total += np.roll(first, 2) * np.roll(second, 1) * third
+    return total
+
 
+def test_a_profile_is_the_sum_of_bound_rotated_letter_vectors(monkeypatch):
     monkeypatch.setattr(language, "_LETTERS_AT_ONCE", 7)
     monkeypatch.setattr(language, "_GRAMS_AT_ONCE", 3)
     texts = ["", "A banana, 12 Bananas!", "...", "é", "日本語 ok", " 1 "]
-    assert np.array_equal(language.profiles(texts, np.arange(len(texts)), 64), list(map(plainly, texts)))
+    assert np.array_equal(language.profiles(texts, np.arange(len(texts)), 64), list(map(plain_profile, texts)))
 
 
 def test_held_out_documents_are_recognized(spark, medium_catalog):
@@ -79,3 +82,27 @@ def test_without_labels_nothing_is_identified_and_only_letterless_texts_go(spark
 def test_a_column_with_too_many_values_is_refused_as_a_label(spark):
     with pytest.raises(ValueError, match="language label"):
         language.train_languages(spark.range(3000).selectExpr("'text' AS text", "id AS lang"))
+
+
+def test_the_number_of_labels_can_be_unlimited(spark):
+    docs = spark.range(3000).selectExpr("'text' AS text", "id AS lang")
+    assert len(language.train_languages(docs, 64, max_languages=None).languages) == 3000
+
+
+def test_the_job_trains_and_predicts_as_a_plain_version_does(spark, tmp_path):
+    chance, alphabets = random.Random(7), {"x": "abc ", "y": "bcd ", "z": "cdé ", None: "ade "}
+    labels = chance.choices(list(alphabets), k=90)
+    texts = [*ODD_TEXTS, *("".join(chance.choices(alphabets[lang], k=12)) for lang in labels[len(ODD_TEXTS) :])]
+    values = list(zip(range(90), texts, labels, strict=True))
+    documents(spark, values, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+
+    held_out = [zlib.crc32(str(doc_id).encode()) % 3 == 1 for doc_id in range(90)]
+    vectors = [plain_profile(text, language.DIMENSIONS) for text in texts]
+    prototypes = {lang: sum(vectors[at] for at, _, own in values if own == lang and not held_out[at]) for lang in "xyz"}
+    found = {doc_id: rest for doc_id, *rest in rows(jobs.predict_languages(spark, tmp_path))}
+    assert len(found) == 90
+    for doc_id, vector in enumerate(vectors):
+        length = np.linalg.norm(vector)
+        cosines = {lang: vector @ own / length / np.linalg.norm(own) for lang, own in prototypes.items() if length}
+        nearest, score = max(cosines, key=cosines.get, default="und"), max([0, *cosines.values()])
+        assert found[doc_id] == [held_out[doc_id], nearest, pytest.approx(score, abs=1e-8)]
