@@ -9,74 +9,113 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.functions.columns import let
+from grantscope.functions.columns import let, record
 from grantscope.llm.columns import text_or_empty
 from grantscope.operators.joins import match, stack
-from grantscope.operators.ordering import first_per_key, in_sequence
+from grantscope.operators.ordering import in_order, in_sequence
 from grantscope.operators.skew import hot_keys
 from grantscope.session import materialize_pass, materialize_table
 
 _MARKS = r"[\x20\t]*+>[>\x20\t]*+"
 # A line such as "Sam wrote:" right above a quote, in English, French, German or Spanish.
-_ATTRIBUTION = r"(?md)^.*+(?<=(?:wrote|writes|écrit|écrit\x20|schrieb|escribió):\r?)\n(?=\s*+>)"
-_QUOTED_LINE = rf"(?md)^{_MARKS}.*+\n?"
+_ATTRIBUTION = r".*+(?<=(?:wrote|writes|écrit|écrit\x20|schrieb|escribió):\r?)\n(?:[^\S\n]*+\n)*+(?=[\x20\t]*+>)"
+# Code between two lines of backticks or tildes. A fence that is never closed runs to the end.
+_FENCE = r"\x20{0,3}(?<fence>`{3,}+(?!.*`)|~{3,}+)(?s:.*?)(?:\n\x20{0,3}\k<fence>[`~]*+[^\S\n]*+$\n?|\z)"
+# The author's own lines as group 1, and as group 3 the quoted lines that follow, with their attribution.
+_SECTION = (
+    rf"(?md)\G(?!\z)((?:{_FENCE}|(?!{_MARKS}|{_ATTRIBUTION})(?:.++\n?|\n))*+)"
+    rf"((?:{_ATTRIBUTION})?+(?:{_MARKS}.*+\n?)*+)"
+)
+_OWN, _QUOTED = 1, 3
 _SENTENCE_BREAK = r"(?<=[.!?])\s|\n\r?\n"
 _STRETCH = 4096
 
 
-def without_quotes(text: Column) -> Column:
-    """What the author wrote: the text without quoted lines, their attributions, and blank lines at its ends."""
-    own = F.regexp_replace(F.regexp_replace(text, _ATTRIBUTION, ""), _QUOTED_LINE, "")
-    return F.btrim(own, F.lit("\r\n"))
+def _sections(text: Column, group: int) -> Column:
+    return F.regexp_extract_all(text, F.lit(_SECTION), group)
 
 
-def passages(text: Column, min_chars: int) -> Column:
-    """The lines and sentences of a text as (level, hash, chars), where `level` counts the quote marks.
+def without_quotes(text: Column, kept: Column) -> Column:
+    """The text without blank lines at its ends, and without its quotes except those numbered in `kept`, from 0.
 
-    Case, punctuation and spacing are ignored. Sentences run across the lines of one level, so a quote
-    is recognized after it was wrapped anew or trimmed. Passages under `min_chars` prove nothing.
+    A quote is a run of lines that begin with `>`, outside any code fence, together with its attribution.
     """
 
-    def parsed(line: Column) -> Column:
-        level = F.regexp_count(F.regexp_extract(line, f"^{_MARKS}", 0), F.lit(">"))
-        return F.struct(level.alias("level"), F.regexp_replace(line, f"^{_MARKS}", "").alias("content"))
+    def placed(place: Column, part: Column) -> Column:
+        return record(place=place, part=part)
+
+    own = F.transform(_sections(text, _OWN), lambda part, at: placed(2 * at, part))
+    quoted = let(_sections(text, _QUOTED), lambda quotes: F.transform(kept, lambda at: placed(2 * at + 1, quotes[at])))
+    parts = F.when(F.size(kept) > 0, F.sort_array(F.concat(own, quoted))["part"]).otherwise(_sections(text, _OWN))
+    return F.btrim(F.array_join(parts, ""), F.lit("\r\n"))
+
+
+def _quote_sizes(text: Column) -> Column:
+    """The number of marked lines in each of a text's quotes."""
+    sizes = F.transform(_sections(text, _QUOTED), lambda quote: F.regexp_count(quote, F.lit(f"(?md)^{_MARKS}")))
+    return F.array_remove(sizes, 0)
 
-    def of_block(block: Column) -> Column:
-        parts = F.concat(block["content"], F.split(F.array_join(block["content"], "\n"), _SENTENCE_BREAK))
+
+def passages(text: Column) -> Column:
+    """The lines and sentences of a text as (quote, level, hash, chars).
+
+    `level` counts the quote marks, and `quote` is the number of the quote, or null for the author's own
+    text. Case, punctuation and spacing are ignored. Sentences run across the lines of one level, so a
+    quote is recognized after it was wrapped anew or trimmed.
+    """
+
+    def hashed(content: Column, quote: Column, level: Column) -> Column:
+        parts = F.concat(F.split(content, "\n"), F.split(content, _SENTENCE_BREAK))
         plain = F.transform(parts, lambda part: F.regexp_replace(F.lower(part), r"[^\p{L}\p{N}]++", ""))
         return F.transform(
-            F.filter(F.array_distinct(plain), lambda part: F.length(part) >= min_chars),
-            lambda part: F.struct(
-                block[0]["level"].alias("level"), F.xxhash64(part).alias("hash"), F.length(part).alias("chars")
-            ),
+            F.array_except(plain, F.lit([""])),
+            lambda part: record(quote=quote, level=level, hash=F.xxhash64(part), chars=F.length(part)),
         )
 
-    def of_lines(lines: Column) -> Column:
+    def parsed(line: Column) -> Column:
+        level = F.regexp_count(F.regexp_extract(line, f"^{_MARKS}", 0), F.lit(">"))
+        return record(level=level, content=F.regexp_replace(line, f"^{_MARKS}", ""))
+
+    def of_lines(lines: Column, quote: Column) -> Column:
         def level(at: Column) -> Column:
             return F.get(lines, at)["level"]
 
-        def blocks(borders: Column) -> Column:
-            starts = F.slice(borders, 1, F.size(borders) - 1)
-            return F.transform(starts, lambda start, at: F.slice(lines, start + 1, borders[at + 1] - start))
+        def by_level(borders: Column) -> Column:
+            def of_run(start: Column, at: Column) -> Column:
+                content = F.array_join(F.slice(lines, start + 1, borders[at + 1] - start)["content"], "\n")
+                return hashed(content, quote, level(start))
+
+            return F.flatten(F.transform(F.slice(borders, 1, F.size(borders) - 1), of_run))
 
         changes = F.filter(F.sequence(F.lit(0), F.size(lines)), lambda at: ~level(at).eqNullSafe(level(at - 1)))
-        return F.flatten(F.transform(let(changes, blocks), of_block))
+        return let(changes, by_level)
 
-    return let(F.transform(F.split(F.regexp_replace(text, _ATTRIBUTION, ""), "\n"), parsed), of_lines)
+    def of_quote(quote: Column, number: Column) -> Column:
+        marked = F.regexp_extract_all(quote, F.lit(f"(?md)^{_MARKS}.*+"), 0)
+        return let(F.transform(marked, parsed), lambda lines: of_lines(lines, number))
 
+    own = F.transform(_sections(text, _OWN), lambda part: hashed(part, F.lit(None).cast("int"), F.lit(0)))
+    return F.flatten(F.concat(own, F.transform(F.array_remove(_sections(text, _QUOTED), ""), of_quote)))
 
-def _quoted_parents(outline: DataFrame) -> DataFrame:
-    """For each message that quotes an earlier one, the `parent` that it answers and the `quote_level` of that quote.
 
-    A passage belongs to the first message that has it unquoted, so each quote has one partner however
-    common it is. The outermost level wins, then the most quoted characters, then the latest message.
+def _quoted_parents(outline: DataFrame, min_chars: int) -> DataFrame:
+    """For each message that quotes an earlier one: its `linked` quotes, the `parent` answered, and its `quote_level`.
+
+    A passage belongs to the first message that has it unquoted, so each has one partner however common
+    it is. The outermost level wins, then the most quoted characters, then the latest message. Passages
+    under `min_chars` show that something is a quote, but not whom it answers.
     """
     parts = outline.select("conv_id", "message", F.inline("passages"))
     originals = parts.where("level = 0").groupBy("conv_id", "hash").agg(F.min("message").alias("parent"))
     links = match(parts.where("level > 0"), originals, ["conv_id", "hash"]).where("parent < message")
-    votes = links.groupBy("conv_id", "message", "parent", "level").agg(F.sum("chars").alias("chars"))
-    best = first_per_key(votes, ["conv_id", "message"], ["level", F.desc("chars"), F.desc("parent")])
-    return best.select("conv_id", "message", "parent", F.col("level").alias("quote_level"))
+    votes = links.groupBy("conv_id", "message", "parent", "level").agg(
+        F.expr(f"sum(chars) FILTER (WHERE chars >= {min_chars}) AS chars"), F.collect_set("quote").alias("quotes")
+    )
+    chosen = votes.groupBy("conv_id", "message").agg(
+        F.expr("max((-level AS outer, chars, parent)) FILTER (WHERE chars IS NOT NULL) AS best"),
+        F.flatten(F.collect_list("quotes")).alias("linked"),
+    )
+    return chosen.selectExpr("conv_id", "message", "linked", "best.parent", "-best.outer AS quote_level")
 
 
 def _reply_order(replies: DataFrame) -> DataFrame:
@@ -113,37 +152,42 @@ def _reply_order(replies: DataFrame) -> DataFrame:
     )
 
 
-def thread_messages(messages: DataFrame, *, min_chars: int = 10) -> DataFrame:
-    """One row per message, with its `text` free of quotes and its place in the reply order.
+def thread_messages(messages: DataFrame, *, min_chars: int = 10, keep_unlinked: bool = True) -> DataFrame:
+    """One row per message, with its `text` free of what it quotes and its place in the reply order.
 
     `message` numbers a conversation's messages from 1 by turn, and `parent` is the number of the one
     answered: the one quoted, at `quote_level`, or else the one before. `position` puts each message
     after its parent and after everything that answers an earlier reply to that parent.
 
+    A quote goes if any of its passages stands in an earlier message. Otherwise it may be the author's own
+    text, so it stays unless `keep_unlinked` is off. Either way its lines count as `n_unlinked_lines`.
+
     Repeated rows count once. Messages without a turn come last, and equal turns are ordered by a hash
     of the row. Those without a `conv_id` form one conversation. A null role stays null. A message that
-    is null, empty or all quote stays, with an empty text. A quote without an original is just removed.
+    is null, empty or all quote stays, with an empty text.
     """
-    given = messages.select("conv_id", "turn", "role", text_or_empty().alias("text"))
+    given, text = messages.select("conv_id", "turn", "role", text_or_empty().alias("text")), F.col("text")
     keyed = given.withColumn("key", F.unhex(F.md5(F.to_json(F.struct(*given.columns)))))
-    sent = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("sent")
-    parsed = keyed.select("key", "conv_id", sent, passages(F.col("text"), min_chars).alias("passages"))
-    outline = in_sequence(
-        parsed.dropDuplicates(["key"]),
-        ["conv_id"],
-        ["sent", "key"],
-        hot=hot_keys(given, ["conv_id"]),
-        stretch=F.expr(f"sent DIV {_STRETCH}"),
-    )
-    outline = materialize_table(outline.select("key", "conv_id", F.col("position").alias("message"), "passages"))
+    keyed = materialize_table(keyed.dropDuplicates(["key"]))
+    sent = keyed.select("key", "conv_id", F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("sent"))
+    numbers = in_order(sent, ["conv_id"], ["sent", "key"]).select("key", F.col("position").alias("message"))
+    parsed = keyed.select("key", "conv_id", passages(text).alias("passages"), _quote_sizes(text).alias("sizes"))
+    outline = materialize_table(parsed.join(numbers, "key"))
 
     identity = ["conv_id", "message"]
-    replies = match(outline.drop("passages"), _quoted_parents(outline), identity, "left")
-    replies = materialize_table(replies.withColumn("parent", F.expr("coalesce(parent, nullif(message - 1, 0))")))
+    replies = match(outline.drop("passages"), _quoted_parents(outline, min_chars), identity, "left").selectExpr(
+        "key",
+        *identity,
+        "quote_level",
+        "coalesce(parent, nullif(message - 1, 0)) AS parent",
+        "array_except(transform(sizes, (size, at) -> at), coalesce(linked, array())) AS unlinked",
+        "aggregate(unlinked, 0L, (total, at) -> total + sizes[at]) AS n_unlinked_lines",
+    )
+    replies = materialize_table(replies)
     placed = match(replies, _reply_order(replies.select(*identity, "parent")), identity)
-    texts = keyed.select("key", "turn", "role", without_quotes(F.col("text")).alias("text")).dropDuplicates(["key"])
-    columns = ["conv_id", "position", "message", "parent", "depth", "quote_level", "turn", "role", "text"]
-    return placed.join(texts, "key").select(*columns)
+    cleaned = without_quotes(text, F.col("unlinked") if keep_unlinked else F.array().cast("array<int>"))
+    columns = ["conv_id", "position", "message", "parent", "depth", "quote_level", "n_unlinked_lines", "turn", "role"]
+    return placed.join(keyed.drop("conv_id"), "key").select(*columns, cleaned.alias("text"))
 
 
 def as_conversations(threaded: DataFrame, *, messages_per_part: int = 256) -> DataFrame:
@@ -155,5 +199,6 @@ def as_conversations(threaded: DataFrame, *, messages_per_part: int = 256) -> Da
     return threaded.groupBy("conv_id", part).agg(
         F.count("*").alias("n_messages"),
         F.count("quote_level").alias("n_linked_by_quote"),
+        F.sum("n_unlinked_lines").alias("n_unlinked_lines"),
         F.sort_array(F.collect_list(F.struct(*threaded.drop("conv_id").columns))).alias("messages"),
     )

@@ -1,10 +1,16 @@
 """All messages in this file are made up."""
 
 import random
+import re
+from collections import Counter
+from itertools import groupby
+
+from pyspark.sql import functions as F
 
 from grantscope.llm.quotes import as_conversations, thread_messages
-from tests.llm.corpus import documents, prose
-from tests.support.results import plan_text, rows
+from grantscope.operators import ordering
+from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.support.results import bag, plan_text, rows
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 QUESTION = "Which printer should we buy? The old one jams\nevery single day."
@@ -27,7 +33,7 @@ def test_replies_follow_what_they_quote_and_lose_the_quote(spark):
         (None, 1, "ida", "Unrelated."),
         (None, 2, "jo", f"> {prose(19_999, 8)}\nYes."),
     ]
-    threaded = thread_messages(documents(spark, messages, SCHEMA))
+    threaded = thread_messages(documents(spark, messages, SCHEMA), keep_unlinked=False)
     assert rows(threaded, "conv_id", "position", "turn", "parent", "depth", "quote_level", "text") == {
         (1, 0, 0, None, 0, None, QUESTION),
         (1, 1, 1, 1, 1, 1, ANSWER),
@@ -74,3 +80,82 @@ def test_messages_with_equal_turns_get_the_same_places_in_any_input_order(spark)
 
 def test_an_empty_table_has_no_conversations(spark):
     assert as_conversations(thread_messages(documents(spark, [], SCHEMA))).count() == 0
+
+
+def test_what_the_author_wrote_stays_even_if_it_begins_with_a_mark(spark):
+    code = f"```python\n>>> sorted([3, 1, 2])\n> {ANSWER}\n```"
+    note = "As Sam wrote:\n> Note: never run\n> this as root."
+    texts = [f"{ANSWER}\nOK.", f"> {ANSWER}\n{code}\n{note}\nSo\n> ok\nit is.", f"~~~\n> {ANSWER}"]
+    threaded = thread_messages(documents(spark, [(1, turn, "user", text) for turn, text in enumerate(texts)], SCHEMA))
+    assert rows(threaded, "turn", "parent", "quote_level", "n_unlinked_lines", "text") == {
+        (0, None, None, 0, texts[0]),
+        (1, 1, 1, 2, f"{code}\n{note}\nSo\nit is."),
+        (2, 2, None, 0, texts[2]),
+    }
+
+
+def plain_sections(text):
+    """A text's runs of own and of quoted lines, each line as its level, its content and itself."""
+    lines, fenced = [], False
+    for line in re.findall(r"[^\n]*\n|[^\n]+", text or ""):
+        marks = "" if fenced else re.match(r"(?:[ \t]*>[> \t]*)?", line)[0]
+        fenced ^= line.strip() == "```"
+        lines.append((marks.count(">"), line.removeprefix(marks), line))
+    return [(quoted, list(run)) for quoted, run in groupby(lines, lambda line: line[0] > 0)]
+
+
+def plain_passages(lines):
+    for level, run in groupby(lines, lambda line: line[0]):
+        content = "".join(line[1] for line in run)
+        parts = content.split("\n") + re.split(r"(?<=[.!?])\s|\n\n", content)
+        yield from ((level, plain) for plain in {"".join(filter(str.isalnum, part.lower())) for part in parts} if plain)
+
+
+def threaded_plainly(texts):
+    authors = {}
+    for number, text in enumerate(texts, 1):
+        votes, kept, unlinked, own = Counter(), [], 0, []
+        for quoted, lines in plain_sections(text):
+            known = [(level, plain) for level, plain in plain_passages(lines) if quoted and plain in authors]
+            for level, plain in known:
+                votes[level, authors[plain]] += len(plain) * (len(plain) >= 10)
+            if not known:
+                kept += [line[2] for line in lines]
+                unlinked += quoted * len(lines)
+            own += [plain for level, plain in plain_passages(lines) if not level]
+        ranked = sorted((level, -chars, -parent) for (level, parent), chars in votes.items() if chars)
+        level, parent = (ranked[0][0], -ranked[0][2]) if ranked else (None, number - 1 or None)
+        yield number, parent, level, unlinked, "".join(kept).strip("\r\n")
+        authors = dict.fromkeys(own, number) | authors
+
+
+def test_random_threads_are_parsed_linked_and_cleaned_as_a_plain_version_does(spark):
+    chance = random.Random(6)
+    contents = ["", "ok", *(prose(seed, 3) + end for seed in range(8) for end in ("", "."))]
+
+    def line():
+        content = " ".join(chance.choices(contents, k=chance.choice([1, 1, 2])))
+        marks = chance.choice(["", "", "", "> ", ">", ">> ", " > > "])
+        return "```" if chance.random() < 0.05 else marks + chance.choice([content, content.upper()])
+
+    threads = [["\n".join(line() for _ in range(chance.randrange(9))) for _ in range(8)] for _ in range(60)]
+    threads.append(ODD_TEXTS)
+    messages = [(at, turn, "user", text) for at, texts in enumerate(threads) for turn, text in enumerate(texts)]
+    found = thread_messages(documents(spark, messages, SCHEMA))
+    assert rows(found, "conv_id", "message", "parent", "quote_level", "n_unlinked_lines", "text") == {
+        (at, *message) for at, texts in enumerate(threads) for message in threaded_plainly(texts)
+    }
+
+
+def test_a_large_conversation_without_id_or_turns_is_sorted_in_many_parts(splitting_spark, monkeypatch):
+    in_sequence, stretches = ordering.in_sequence, []
+
+    def watched(table, *given, stretch, **options):
+        stretches.extend(bag(table.select(stretch)).values())
+        return in_sequence(table, *given, stretch=stretch, **options)
+
+    monkeypatch.setattr(ordering, "in_sequence", watched)
+    messages = documents(splitting_spark, [(None, None, "user", str(number)) for number in range(64)], SCHEMA)
+    found = thread_messages(messages).select("position", F.col("message") - 1)
+    assert rows(found) == {(position, position) for position in range(64)}
+    assert len(stretches) == 8 and max(stretches) <= 16
