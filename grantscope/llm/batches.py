@@ -6,7 +6,7 @@ text `i` lie from `bounds[i]` to `bounds[i + 1]`.
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -154,15 +154,19 @@ def words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class WordRuns:
-    """A rolling 64-bit hash over the words of texts, which gives that of any run of words in constant time."""
+    """A rolling 64-bit hash over the words of texts, which gives that of any run of words in constant time.
 
-    def __init__(self, texts: pa.Array):
+    Each `seed` hashes the words and weighs their places differently, so two seeds give 128 bits.
+    """
+
+    def __init__(self, texts: pa.Array, seed: int = 0):
         items, self._bounds = words(texts)
         self.sizes = np.diff(self._bounds)
         coded = items.cast(pa.large_binary()).dictionary_encode()
-        distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(False)), np.uint64)
-        powers = np.cumprod(np.full(len(items), _BASE, np.uint64))
-        self._inverses = np.cumprod(np.full(len(items), pow(_BASE, -1, 2**64), np.uint64))
+        distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(False), repeat(seed)), np.uint64)
+        base = pow(_BASE, 2 * seed + 1, 2**64)
+        powers = np.cumprod(np.full(len(items), base, np.uint64))
+        self._inverses = np.cumprod(np.full(len(items), pow(base, -1, 2**64), np.uint64))
         self._sums = np.zeros(len(items) + 1, np.uint64)
         np.cumsum(distinct[coded.indices.to_numpy()] * powers, out=self._sums[1:])
 

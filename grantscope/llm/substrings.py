@@ -5,15 +5,17 @@
 3. Extend: each hit is grown to both sides, into every window around it, at the block and at the probe.
    Windows that agree chain up into maximal repeats.
 
-Extending compares 64-bit hashes, against all earlier documents at once. That keeps a passage which
+Extending compares 128-bit hashes, against all earlier documents at once. That keeps a passage which
 millions of documents share linear in cost, where extending pair by pair would be quadratic.
 
 There is an entry for every word of the corpus, so entries are shuffled as compressed parcels and not as rows.
+Parcels stay large at any number of shards, because they reach those in as many hops as that takes.
 """
 
 from collections.abc import Iterable, Iterator
 from enum import IntEnum
-from itertools import groupby, pairwise
+from functools import partial
+from itertools import count, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -39,11 +41,14 @@ from grantscope.session import materialize_table
 
 WINDOW = 50
 
-_ENTRY = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("position", "<i4")])
+# A run of words is known by its `key`, which decides the shard, together with its `check`.
+_ENTRY = np.dtype([("key", "<u8"), ("check", "<u8"), ("doc_id", "<i8"), ("position", "<i4")])
 _PARCELS = "shard int, role byte, data binary"
 # A task holds about this many index entries, and streams the probes past them.
 _INDEX_PER_SHARD = 1_000_000
 _PROBES_AT_ONCE = 250_000
+# Entries are never split into more parcels at once.
+_MAX_DESTINATIONS = 1024
 _BYTES_PER_WORD = 5
 # Anchor keys are this many bits longer than the index needs. A chance hit costs a little work, and extends to nothing.
 _SPARE_BITS = 12
@@ -58,36 +63,51 @@ class _Role(IntEnum):
     PROBE_HIT = 3
 
 
-def _entries(keys: np.ndarray, doc_ids: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    """Entries sorted by key."""
-    order, entries = np.argsort(keys), np.empty(len(keys), _ENTRY)
-    entries["key"], entries["doc_id"], entries["position"] = keys[order], doc_ids[order], positions[order]
+def _entries(
+    keys: np.ndarray, doc_ids: np.ndarray, positions: np.ndarray, checks: np.ndarray | None = None
+) -> np.ndarray:
+    """Entries sorted by key and check. Sorting by both is slow, and needed only if two checks share a key."""
+    order, entries = np.argsort(keys), np.zeros(len(keys), _ENTRY)
+    entries["key"] = keys[order]
+    if checks is not None:
+        if len(_runs(entries["key"], checks[order])) > len(_runs(entries["key"])):
+            order = np.lexsort((checks, keys))
+        entries["check"] = checks[order]
+    entries["doc_id"], entries["position"] = doc_ids[order], positions[order]
     return entries
 
 
-def _runs(values: np.ndarray) -> np.ndarray:
-    """The bounds of the runs of equal values."""
-    changes = np.ones(len(values) + 1, bool)
-    changes[1:-1] = values[1:] != values[:-1]
+def _runs(*columns: np.ndarray) -> np.ndarray:
+    """The bounds of the runs of rows that are equal in all columns."""
+    changes = np.ones(len(columns[0]) + 1, bool)
+    changes[1:-1] = np.any([values[1:] != values[:-1] for values in columns], axis=0)
     return np.flatnonzero(changes)
 
 
 def _thinned(entries: np.ndarray, pick: np.ufunc) -> tuple[np.ndarray, np.ndarray]:
     """Each key's entries from the one document that `pick` prefers, and the rest. So a hot key leaves a slice once."""
-    bounds = _runs(entries["key"])
+    bounds = _runs(entries["key"], entries["check"])
     picked = entries["doc_id"] == np.repeat(pick.reduceat(entries["doc_id"], bounds[:-1]), np.diff(bounds))
     return entries.compress(picked), entries.compress(~picked)
 
 
-def _parcels(entries: np.ndarray, role: _Role, shards: int) -> pa.RecordBatch:
+def _spans(shards: int) -> list[int]:
+    """For each hop, how many adjacent shards a parcel is bound for. In the last hop it is one."""
+    hops = next(hops for hops in count(1) if _MAX_DESTINATIONS**hops >= shards)
+    destinations = next(destinations for destinations in count(1) if destinations**hops >= shards)
+    return [destinations**remaining for remaining in reversed(range(hops))]
+
+
+def _parcels(entries: np.ndarray, role: _Role, shards: int, hop: int = 0) -> pa.RecordBatch:
     """Pack sorted entries by range of keys. Entries known to be hits need no key, and are spread by document."""
     if role in (_Role.INDEX_HIT, _Role.PROBE_HIT):
         shard = (mixed(entries["doc_id"].astype(np.uint64)) >> 32) * shards >> 32
         order = np.argsort(shard)
         entries, shard = entries.take(order), shard[order]
-        entries["key"] = 0
+        entries["key"] = entries["check"] = 0
     else:
         shard = (entries["key"] >> 32) * shards >> 32
+    shard -= shard % _spans(shards)[hop]
     bounds = _runs(shard)
     planes = entries.view(np.uint8).reshape(-1, _ENTRY.itemsize).T
     packer = zstandard.ZstdCompressor(level=1)
@@ -113,9 +133,9 @@ class _Index:
     """One shard's index entries, which remembers the latest document that hit each key."""
 
     def __init__(self, entries: np.ndarray):
-        self._entries = entries.take(np.argsort(entries["key"]))
-        self._bounds = _runs(self._entries["key"])
-        self._keys = self._entries["key"][self._bounds[:-1]]
+        self._entries = _entries(entries["key"], entries["doc_id"], entries["position"], entries["check"])
+        self._bounds = _runs(self._entries["key"], self._entries["check"])
+        self._keys, self._checks = (self._entries[half][self._bounds[:-1]] for half in ("key", "check"))
         self._earliest = np.minimum.reduceat(self._entries["doc_id"], self._bounds[:-1])
         self._latest = self._earliest.copy()
 
@@ -124,7 +144,13 @@ class _Index:
         if not len(self._keys):
             return probes[:0]
         slot = np.searchsorted(self._keys[:-1], probes["key"])
-        hit = (self._keys[slot] == probes["key"]) & (self._earliest[slot] < probes["doc_id"])
+        while True:
+            same_key, same_check = self._keys[slot] == probes["key"], self._checks[slot] == probes["check"]
+            further = same_key & ~same_check & (slot < len(self._keys) - 1)
+            if not further.any():
+                break
+            slot += further
+        hit = same_key & same_check & (self._earliest[slot] < probes["doc_id"])
         np.maximum.at(self._latest, slot[hit], probes["doc_id"][hit])
         return probes.compress(hit)
 
@@ -154,7 +180,23 @@ def _by_document(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _delivered(parcels: DataFrame, shards: int) -> DataFrame:
-    return parcels.repartitionById(shards, "shard").sortWithinPartitions("role")
+    """One partition per shard, with its parcels in the order of their roles.
+
+    A parcel for several shards goes to one of them, which splits it along with many others. Which one
+    depends on the sending task alone, so a task that runs again sends every entry the same way.
+    """
+
+    def relay(hop: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for role, parts in _by_role(batches):
+            yield from (_parcels(part.take(np.argsort(part["key"])), role, shards, hop) for part in parts)
+
+    def sent(rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(shards, "shard").sortWithinPartitions("role")
+
+    for hop, span in enumerate(_spans(shards)[:-1], 1):
+        stop = F.expr(f"shard + pmod(hash(spark_partition_id(), shard), least({span}, {shards} - shard))")
+        parcels = sent(parcels.withColumn("shard", stop)).mapInArrow(partial(relay, hop), _PARCELS)
+    return sent(parcels)
 
 
 def _hits(parcels: DataFrame, shards: int, *, in_index: bool) -> DataFrame:
@@ -208,9 +250,9 @@ def _anchor_hits(docs: DataFrame, block: int) -> DataFrame:
 def _extended(anchored: DataFrame, shards: int, block: int, window: int) -> DataFrame:
     """Extend hits to the windows around them. The `probes` that come back start a window of an earlier document."""
 
-    def around(batch: pa.RecordBatch, runs: WordRuns, hits: str) -> np.ndarray:
+    def around(batch: pa.RecordBatch, runs: list[WordRuns], hits: str) -> np.ndarray:
         positions, bounds = flattened(batch[hits])
-        windows = (runs.sizes - window + 1).clip(min=0)
+        windows = (runs[0].sizes - window + 1).clip(min=0)
         owner, (text, position) = numbered(np.diff(bounds))[0], numbered(windows)
         opening, closing = (
             np.bincount(bounds_of(windows)[owner] + edge.clip(0, windows[owner]), minlength=len(text) + 1)
@@ -218,10 +260,11 @@ def _extended(anchored: DataFrame, shards: int, block: int, window: int) -> Data
         )
         near = np.flatnonzero(np.cumsum(opening - closing))
         text, position = text[near], position[near]
-        return _entries(runs.hashes(text, position, window), batch["doc_id"].to_numpy()[text], position)
+        keys, checks = (half.hashes(text, position, window) for half in runs)
+        return _entries(keys, batch["doc_id"].to_numpy()[text], position, checks)
 
     def send(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        runs = WordRuns(batch["text"])
+        runs = [WordRuns(batch["text"], seed) for seed in (0, 1)]
         index, _ = _thinned(around(batch, runs, "anchors"), np.minimum)
         probes, repeated_here = _thinned(around(batch, runs, "probes"), np.minimum)
         for role, entries in ((_Role.INDEX, index), (_Role.PROBE, probes), (_Role.PROBE_HIT, repeated_here)):

@@ -77,3 +77,37 @@ def test_hits_return_through_all_shards_however_the_ids_are_spaced(step):
     assert sorted(np.concatenate(received)) == sorted(ids)
     documents = [len(set(part)) for part in received]
     assert sum(documents) == size and max(documents) < 1.2 * size / shards
+
+
+def test_entries_that_take_several_hops_all_arrive(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "_MAX_DESTINATIONS", 3)
+    assert substrings._spans(8) == [3, 1] and substrings._spans(10) == [9, 3, 1]
+    texts = {number * 7 % 80 - 9: prose(number, number % 45, vocabulary=2) for number in range(80)}
+    assert cleaned(spark, texts, 9) == set(cleaned_plainly(texts, 9))
+
+
+def test_with_the_shards_of_100_terabytes_parcels_stay_few_and_dense_in_each_hop():
+    words, shards, chance = 350_000, 800_000, np.random.default_rng(1)
+    doc_ids, positions = np.divmod(np.arange(words), 500)
+
+    def packed(bound_for, total, hop):
+        keys = chance.integers(2**52 * bound_for // total, size=words, dtype=np.uint64) << 12
+        return substrings._parcels(substrings._entries(keys, doc_ids, positions), substrings._Role.PROBE, total, hop)
+
+    spans, in_small_corpus = substrings._spans(shards), packed(64, 64, 0)
+    assert len(spans) == 2
+    for hop, bound_for in enumerate([shards, spans[0]]):
+        parcels = packed(bound_for, shards, hop)
+        assert 800 < len(parcels) <= 1024
+        assert parcels.nbytes < 1.2 * in_small_corpus.nbytes
+
+
+def test_windows_that_agree_in_only_half_of_their_hash_are_not_equal():
+    def entries(*values):
+        keys, checks, doc_ids = np.array(values, np.uint64).T
+        return substrings._entries(keys, doc_ids, np.zeros(len(values)), checks)
+
+    indexed = entries((7, 1, 1), (7, 2, 2), (7, 1, 3), (9, 1, 4))
+    assert sorted(substrings._thinned(indexed, np.minimum)[0]["doc_id"]) == [1, 2, 4]
+    probes = entries((7, 1, 10), (7, 2, 11), (7, 3, 12), (7, 2, 2), (8, 1, 13), (9, 2, 14))
+    assert sorted(substrings._Index(indexed).probe(probes)["doc_id"]) == [10, 11]
