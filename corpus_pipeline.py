@@ -11,13 +11,16 @@ from grantscope.llm import exact, jobs, language, minhash, pii
 from grantscope.session import materialize_table
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, *, max_languages: int | None = language.DEFAULT_MAX_LANGUAGES
+) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that resemble none of them.
 
     Null, empty and letterless texts go. A null label only keeps a row out of training; without any
-    label, every text with a letter stays. Repeated rows stay or go together.
+    label, every text with a letter stays. Repeated rows stay or go together, and a tie between
+    languages doesn't matter. More than `max_languages` labels are an error, unless that is None.
     """
-    return language.keep_languages(docs, language.train_languages(docs))
+    return language.keep_languages(docs, language.train_languages(docs, max_languages=max_languages))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +37,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags, and recount `n_chars` if there is one. Every row stays, and null stays null."""
+    """Replace personal data by tags, and recount `n_chars` if there is one.
+
+    Every row stays, repeated or not, and a null or empty text stays as it is. Spans that overlap become
+    one tag: that of the one which starts first, or on a tie that of the recognizer listed first.
+    """
     masked = pii.redact(docs)
     if "n_chars" not in docs.columns:
         return masked
@@ -42,7 +49,11 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 2,048, one result row per piece. An empty text is just its end token."""
+    """Place every row's tokens in sequences of 2,048, with one result row per piece.
+
+    A null or empty text is just its end token. Repeated rows and rows without an id are each packed.
+    Pieces of equal length are placed by id and start, so the result doesn't depend on the cluster.
+    """
     return jobs.packing_plan(docs)
 
 
