@@ -38,9 +38,10 @@ def implying_held(bits: Column) -> Column:
     return bits.bitwiseOR(F.shiftright(bits, len(_SLOTS)))
 
 
-def pack(role_grants: DataFrame) -> DataFrame:
-    """One row per role and `MASK_TARGET`, with its `bits`."""
-    return with_bit(role_grants).groupBy(*ROLE_ID, *MASK_TARGET).agg(implying_held(F.bit_or("bit")).alias("bits"))
+def pack(role_grants: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per role, `MASK_TARGET` and value of `by`, with its `bits`."""
+    targets = with_bit(role_grants).groupBy(*ROLE_ID, *MASK_TARGET, *by)
+    return targets.agg(implying_held(F.bit_or("bit")).alias("bits"))
 
 
 def unpack(masks: DataFrame, holder: Sequence[str]) -> DataFrame:
@@ -58,7 +59,12 @@ def per_slot(masks: DataFrame) -> DataFrame:
 def per_bit(masks: DataFrame) -> DataFrame:
     """Undo `with_bit`: one row with `privilege` and `with_grant` for every bit set in `bits`."""
     flagged = per_slot(masks).withColumn("with_grant", F.explode(F.lit([False, True])))
-    return flagged.where(f"getbit(bits, slot + if(with_grant, {len(_SLOTS)}, 0)) = 1")
+    return flagged.where(has_bit("bits"))
+
+
+def has_bit(bits: str) -> Column:
+    """Whether a mask has the bit of the row's `slot` and `with_grant`."""
+    return F.expr(f"getbit({bits}, slot + if(with_grant, {len(_SLOTS)}, 0)) = 1")
 
 
 def level(bits: str) -> Column:

@@ -36,12 +36,18 @@ def _publish(
     covered: Column,
 ) -> DataFrame:
     """Publish a plan for the `covered` rows of a declared table, and return its changes as written."""
+
+    def write_changes() -> None:
+        version.write(requests=by_phase(to_requests(version.keep("changes", changes))))
+
+    def write_rest() -> None:
+        version.write(findings=plan.findings, **{table: state_with(tables, table, covered, plan.state)})
+
     if not version.committed:
         with version:
             plan = planner(tables)
-            state = state_with(tables, table, covered, plan.state)
-            version.write(changes=Layout(plan.changes, ["phase"]), findings=plan.findings, **{table: state})
-            version.write(requests=by_phase(to_requests(version.read("changes"))))
+            changes = Layout(plan.changes, ["phase"])
+            in_parallel(tables.spark, [write_changes, write_rest])
     return version.read("changes")
 
 

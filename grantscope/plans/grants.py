@@ -3,9 +3,10 @@
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantscope.audit import masks
 from grantscope.catalog.grants import comparable_sets, explode_grants, is_complete, keyed, observed_grants
 from grantscope.catalog.upgrade import unresolved_grants
 from grantscope.catalog.validation import Vocabulary, is_invalid, missing_attributes, validate_privileges
@@ -13,7 +14,7 @@ from grantscope.findings import findings
 from grantscope.functions.columns import grant_id, grants_kind, on_side
 from grantscope.model import ADDRESS, DESIRED, ENFORCED_PRIVILEGES, GRANT, GRANT_KEY, LEGACY, RECORDED
 from grantscope.operators.changes import action_and_phase
-from grantscope.operators.joins import having, lacking, marked, stack
+from grantscope.operators.joins import having, lacking, marked, probably_having, stack
 from grantscope.operators.sets import explode_lists
 from grantscope.plans.plan import next_state
 from grantscope.session import materialize
@@ -43,12 +44,6 @@ def _observed(role_grants: DataFrame) -> DataFrame:
     return observed_grants(role_grants).withColumn("side", F.lit(OBSERVED))
 
 
-def _changes(keys: DataFrame, wanted: str, current: Column | str) -> DataFrame:
-    """One change per grant that is in only one of a key's two sets."""
-    lists = {True: F.array_except(wanted, current), False: F.array_except(current, wanted)}
-    return explode_lists(keys, lists, "adds", "grant").select(*GRANT_KEY, "grant.*", *action_and_phase(F.col("adds")))
-
-
 @dataclass(frozen=True)
 class GrantPlan:
     """Compares each declared key's wanted grants with those it has.
@@ -60,6 +55,7 @@ class GrantPlan:
     A mistake must not revoke anything, so two things are held back: a key for which any address wants
     an invalid privilege, and an address whose desired row lacks an id.
 
+    Only the grants on recorded keys matter, so a Bloom filter of those keys drops the others at the scan.
     The declared rows are saved once for all three tables, unless the caller wants the `changes_only`.
     """
 
@@ -88,16 +84,22 @@ class GrantPlan:
     @cached_property
     def changes(self) -> DataFrame:
         unkeyed = self._desired.where(~is_complete())
-        recorded = lacking(self._declared.where(~on_side(DESIRED) & is_complete()), unkeyed, _SCOPED_ADDRESS)
-        keys = _per_key(
+        recorded = self._declared.where(~on_side(DESIRED) & is_complete())
+        grants = stack(
             explode_grants(self._desired.where(is_complete())),
-            _observed(self.role_grants),
-            _flagged(recorded, "managed"),
-            _flagged(self._invalid, "skipped"),
-            sides=(DESIRED, OBSERVED),
-            flags=("managed", "skipped"),
+            _observed(probably_having(self.role_grants, recorded, GRANT_KEY)),
+        )
+        managed = _flagged(lacking(recorded, unkeyed, _SCOPED_ADDRESS), "managed")
+        # Bit masks are combined in place before the shuffle, where sets would have to be sorted and copied.
+        packed = stack(masks.with_bit(grants), managed, _flagged(self._invalid, "skipped"))
+        packed = packed.groupBy(*GRANT_KEY, "other_privilege").agg(
+            *(F.expr(f"bit_or(if(side = '{side}', bit, 0)) AS {side}") for side in (DESIRED, OBSERVED)),
+            *(F.expr(f"count({name}) > 0 AS {name}") for name in ("managed", "skipped")),
         )
-        return _changes(keys.where("NOT skipped"), DESIRED, F.expr("if(managed, observed, array())"))
+        whole_key = f"OVER (PARTITION BY {', '.join(GRANT_KEY)})"
+        bits = f"if(max(skipped) {whole_key}, 0, desired ^ if(max(managed) {whole_key}, observed, 0)) AS bits"
+        differing = masks.per_bit(packed.selectExpr("*", bits).where("bits != 0"))
+        return differing.select(*GRANT, *action_and_phase(masks.has_bit(DESIRED)))
 
     @cached_property
     def findings(self) -> DataFrame:

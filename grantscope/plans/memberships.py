@@ -16,7 +16,7 @@ from grantscope.catalog.memberships import (
 )
 from grantscope.catalog.validation import missing_attributes
 from grantscope.findings import findings
-from grantscope.functions.columns import as_set, on_side
+from grantscope.functions.columns import as_set, flag, on_side
 from grantscope.model import ADDRESS, DESIRED, MEMBERSHIP, RECORDED, ROLE_NAME
 from grantscope.operators.changes import action_and_phase, diff, presence
 from grantscope.operators.joins import having, lacking, marked, match, stack
@@ -57,8 +57,9 @@ class MembershipPlan:
             desired=desired,
             recorded=lacking(recorded, _unnamed(self.membership_sets), ADDRESS),
             null_list=desired.where("admin_members IS NULL OR members IS NULL"),
-            in_catalog=self.roles,
-        ).where("desired OR recorded")
+        )
+        managed = match(managed, self.roles.selectExpr(*ROLE_NAME, "true AS in_catalog"), ROLE_NAME, "left")
+        managed = managed.withColumn("in_catalog", flag("in_catalog"))
 
         mentions = stack(
             explode_memberships(desired).withColumn("wanted", F.lit(True)),

@@ -62,7 +62,7 @@ class Version:
         writes = [partial(self._write_table, name, table) for name, table in tables.items()]
         self.tables.update(zip(tables, in_parallel(self.spark, writes), strict=True))
 
-    def keep(self, name: str, rows: DataFrame) -> DataFrame:
+    def keep(self, name: str, rows: DataFrame | Layout) -> DataFrame:
         """Write a table that others are derived from, and return it as written."""
         self.write(**{name: rows})
         return self.read(name)

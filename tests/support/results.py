@@ -78,8 +78,7 @@ def plan_text(result: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue() if mode == "formatted" else printed.getvalue().split("== Initial Plan ==")[0]
 
 
-def spark_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
-    """How many Spark jobs an action starts."""
+def _job_ids(spark: SparkSession, action: Callable[[], object]) -> list[int]:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -87,4 +86,23 @@ def spark_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    return len(context.statusTracker().getJobIdsForGroup(group))
+    return context.statusTracker().getJobIdsForGroup(group)
+
+
+def spark_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many Spark jobs an action starts."""
+    return len(_job_ids(spark, action))
+
+
+def shuffled_rows(result: DataFrame) -> int:
+    """Compute a result, and add up the rows that its plan wrote to shuffles."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(at)) for at in range(children.size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan().executedPlan())

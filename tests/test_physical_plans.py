@@ -5,12 +5,13 @@ import re
 import pytest
 
 from grantscope.audit import policies
-from grantscope.jobs import access, ingest, inputs, inventory, reconcile
+from grantscope.jobs import access, ingest, inputs, inventory, reconcile, roles
 from grantscope.operators.changes import apply_changes, diff
 from grantscope.operators.joins import having, marked
 from grantscope.sources.responses import classify, sift
 from grantscope.sources.tables import Tables
-from tests.support.results import plan_text
+from tests.support.results import plan_text, rows, shuffled_rows, spark_jobs
+from tests.support.tables import grant, grant_set
 
 
 @pytest.fixture
@@ -29,6 +30,23 @@ def test_planning_reads_the_grants_once_and_only_for_its_scope(tables):
     assert re.findall(r"role_grants.parquet\]\nPushedFilters: (.*)", text) == ["[IsNull(database_id)]"]
 
 
+@pytest.mark.parametrize(("scope", "database_id"), [("database", "d"), ("warehouse", None)])
+def test_the_grants_of_undeclared_keys_never_reach_a_shuffle(spark, catalog, scope, database_id):
+    undeclared = [grant("LIST_TABLES", database_id=database_id, role_id=f"other{at}") for at in range(20_000)]
+    folder = catalog(
+        role_grants=[*undeclared, grant("FUTURE_UPDATE", database_id=database_id)],
+        grant_sets=[grant_set(side, ["FUTURE_SELECT"], scope=scope) for side in ("desired", "recorded")],
+    )
+    changes = inputs.grant_plan(Tables(spark, folder), scope).changes
+    assert 0 < shuffled_rows(changes) < 100
+    assert rows(changes, "privilege", "action") == {("FUTURE_UPDATE", "remove"), ("FUTURE_SELECT", "add")}
+
+
+@pytest.mark.parametrize(("job", "most"), [(roles.role_closure, 30), (access.effective_access, 73)])
+def test_walking_the_hierarchy_takes_few_spark_jobs(spark, sample_data, job, most):
+    assert spark_jobs(spark, lambda: job(spark, sample_data / "sf0.1").write.save(format="noop", mode="append")) <= most
+
+
 @pytest.mark.parametrize(
     ("job", "table", "most"),
     [(ingest.ingest_catalog_export, "api_responses", 1), (reconcile.reconcile_database_grants, "grant_sets", 3)],
