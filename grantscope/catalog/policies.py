@@ -18,6 +18,10 @@ TRUST_ACTIONS = ("sts:AssumeRole", "sts:TagSession")
 SERVICE_PRINCIPAL = "arn:aws:iam::000000000000:root"
 SERVICE_SIGNER = "arn:aws:iam::000000000000:role/CatalogSigner*"
 
+_RENDERED = """Version string, Statement array<struct<
+    Effect: string, Action: array<string>, Resource: array<string>, Principal: struct<AWS: string>,
+    Condition: struct<StringEquals: struct<`sts:ExternalId`: string>, ArnLike: struct<`aws:PrincipalArn`: string>>>>"""
+
 
 @dataclass(frozen=True)
 class BucketAccess:
@@ -101,20 +105,20 @@ def statements(document: Column | str) -> Column:
 
 
 def policy_actions(documents: DataFrame) -> DataFrame:
-    """Flatten the result of `bucket_policies` into one row per policy and action."""
-    return (
-        documents.select("*", F.get_json_object("document", "$.Version").alias("version"))
-        .select("*", F.inline(statements("document")))
-        .selectExpr(
-            ORG,
-            "bucket",
-            "policy",
-            "explode(actions) AS action",
-            "version",
-            "effect",
-            "get(resources, 0) AS resource",
-            "get(principals, 0) AS principal",
-            "external_id",
-            "signer",
-        )
+    """Flatten the result of `bucket_policies` into one row per policy and action.
+
+    These documents have one known shape, so a single typed parse does what `statements` needs many for.
+    """
+    parsed = documents.selectExpr("*", f"inline(array(from_json(document, '{_RENDERED}')))")
+    return parsed.selectExpr("*", "inline(Statement)").selectExpr(
+        ORG,
+        "bucket",
+        "policy",
+        "explode(Action) AS action",
+        "Version AS version",
+        "Effect AS effect",
+        "get(Resource, 0) AS resource",
+        "Principal.AWS AS principal",
+        "Condition.StringEquals.`sts:ExternalId` AS external_id",
+        "Condition.ArnLike.`aws:PrincipalArn` AS signer",
     )

@@ -30,27 +30,28 @@ def shortest_paths(edges: DataFrame, *, with_route: bool = False) -> DataFrame:
 
     With `with_route`, `route` lists the nodes after the source; among shortest paths it is the smallest
     list. The reach doubles in each pass. A longer shortest path starts with one of exactly the current
-    reach, so only those are extended, and each pass saves only the paths that it adds.
+    reach, so only those are extended. They are counted while the pass before is saved.
     """
     by = graph_key(edges)
-    direct = edges.where("source != target").distinct().selectExpr(*by, "source", "target", "1 AS hops")
+    paths = edges.where("source != target").distinct().selectExpr(*by, "source", "target", "1 AS hops")
     carried, best, extended = ["target", "hops"], ["min(hops) AS hops"], ["hops + rest.hops"]
     if with_route:
-        direct = direct.selectExpr("*", "array(target) AS route")
+        paths = paths.selectExpr("*", "array(target) AS route")
         carried.append("route")
         best.append("min_by(route, struct(hops, route)) AS route")
         extended.append("concat(route, rest.route)")
 
-    added, unfinished = materialize_counting(direct, "true")
-    paths, reach = added, 1
-    while unfinished:
+    for number in count():
+        # With the reach as a saved flag, all passes share their generated code.
+        flagged = paths.selectExpr("*", f"hops = {2**number} AS longest")
+        saved, unfinished = materialize_counting(flagged, "longest", number=number)
+        paths = saved.drop("longest")
+        if not unfinished:
+            return paths
         onward = paths.selectExpr(*by, "source AS target", f"struct({', '.join(carried)}) AS rest")
-        longer = fan_out(added.where(f"hops = {reach}"), onward, [*by, "target"]).where("source != rest.target")
+        longer = fan_out(saved.where("longest"), onward, [*by, "target"]).where("source != rest.target")
         candidates = paths.union(longer.selectExpr(*by, "source", "rest.target", *extended))
-        shortest = candidates.groupBy(*by, "source", "target").agg(*map(F.expr, best))
-        added, unfinished = materialize_counting(shortest.where(f"hops > {reach}"), f"hops = {2 * reach}")
-        paths, reach = paths.union(added), 2 * reach
-    return paths
+        paths = candidates.groupBy(*by, "source", "target").agg(*map(F.expr, best))
 
 
 def distances(edges: DataFrame, pairs: DataFrame) -> DataFrame:
