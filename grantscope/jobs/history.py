@@ -5,8 +5,10 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantscope.audit import history
-from grantscope.jobs.publishing import open_version
+from grantscope.audit import history, replay
+from grantscope.jobs import inputs
+from grantscope.jobs.publishing import Outputs, open_version, publish
+from grantscope.session import materialize
 from grantscope.sources.tables import Source, Tables
 
 DEFAULT_INSTANTS = tuple(datetime(2025, 3, day, tzinfo=UTC) for day in (5, 8, 12))
@@ -31,3 +33,18 @@ def memberships_as_of(
 def role_identity_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Detect the roles that were renamed or made anew between polls."""
     return history.role_identity_changes(Tables.of(spark, source).api_responses)
+
+
+def access_history(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Replay the polls over the snapshot, and tell from when to when each principal had each permission.
+
+    Writes `access_history`, and `findings` for the responses that were malformed or lacked an id.
+    """
+    tables = Tables.of(spark, source, "api_responses", *inputs.ACCESS)
+
+    def build() -> Outputs:
+        responses = materialize(replay.access_responses(tables.api_responses))
+        timeline = replay.Timeline.of(*inputs.access(tables), responses)
+        return {"access_history": timeline.access(), "findings": replay.replay_findings(responses)}
+
+    return publish(tables, target, "access_history", build).read("access_history")
