@@ -22,12 +22,17 @@ def location_audit(databases: DataFrame, warehouses: DataFrame, profiles: DataFr
     return located.selectExpr(ORG, "database_id", "location", "bucket", f"{status} AS status")
 
 
+def with_paths(databases: DataFrame) -> DataFrame:
+    """The databases that have a `path`: a location that isn't empty without its trailing slashes."""
+    return databases.withColumn("path", F.rtrim("location", F.lit("/"))).where("path != ''")
+
+
 def overlapping_locations(databases: DataFrame) -> DataFrame:
     """The pairs of databases whose paths are the `same` or `nested`.
 
     Each path looks up its own few prefixes in an equi-join, so only pairs that do overlap are formed.
     """
-    paths = databases.withColumn("path", F.rtrim("location", F.lit("/"))).where("path != ''")
+    paths = with_paths(databases)
     outer = paths.selectExpr("path", "database_id AS outer_database_id", f"{ORG} AS outer_organization")
     inner = paths.selectExpr("path AS inner_path", "database_id AS inner_database_id", ORG)
     inner = inner.withColumn("path", F.explode(enclosing_paths("inner_path")))

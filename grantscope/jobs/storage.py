@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantscope.audit import locations, policies
+from grantscope.audit import exposure, locations, policies
 from grantscope.catalog.policies import SERVICE_PRINCIPAL, SERVICE_SIGNER
+from grantscope.jobs import inputs
 from grantscope.sources.tables import Source, Tables
 
 
@@ -33,3 +34,9 @@ def database_location_audit(spark: SparkSession, source: Source) -> DataFrame:
 def overlapping_database_locations(spark: SparkSession, source: Source) -> DataFrame:
     """Find the databases that are stored at or inside another's location."""
     return locations.overlapping_locations(Tables.of(spark, source).catalog_databases)
+
+
+def storage_exposure(spark: SparkSession, source: Source) -> DataFrame:
+    """Find who can read or write a database's files without a grant on it, because another's location covers them."""
+    tables = Tables.of(spark, source)
+    return exposure.storage_exposure(tables.catalog_databases, *inputs.access(tables))

@@ -10,6 +10,7 @@ from tests.support.results import assert_same, query
 
 # The jobs that take another path when a key is hot, or that could depend on the session's time zone.
 SPLITTING_JOBS = [
+    "access_history",
     "database_access_review",
     "effective_access",
     "expand_future_grants",
@@ -20,6 +21,7 @@ SPLITTING_JOBS = [
     "role_blast_radius",
     "role_identity_changes",
     "similar_roles",
+    "storage_exposure",
     "stream_drift_alerts",
     "stream_export_health",
     "stream_grant_changes",
