@@ -15,13 +15,14 @@ from grantscope.catalog.memberships import observed_memberships
 from grantscope.findings import findings
 from grantscope.functions.columns import grant_id, grants_kind, scope_of_target
 from grantscope.jobs import inputs
-from grantscope.jobs.publishing import Outputs, publish, state_with
+from grantscope.jobs.publishing import Outputs, by_phase, open_version, publish, state_with
 from grantscope.model import DESIRED, GRANT, ORG, RECORDED, ROLE_ID
 from grantscope.operators.joins import lacking, stack
-from grantscope.plans import objects
+from grantscope.plans import objects, requests
+from grantscope.plans.departures import Departures
 from grantscope.session import in_parallel, materialize
 from grantscope.sources.schemas import shaped_as
-from grantscope.sources.tables import Source, Tables
+from grantscope.sources.tables import AMENDS_DESIRED, Source, Tables
 
 
 def _recorded(tables: Tables) -> DataFrame:
@@ -158,3 +159,26 @@ def confirm_planned_changes(
         return {"confirmations": checked, "findings": unmet}
 
     return publish(tables, target, "confirm_planned_changes", build, remove_admins=remove_admins).read("confirmations")
+
+
+def offboard_departed_members(
+    spark: SparkSession, source: Source, target: str | None = None, *, batch_size: int = requests.DEFAULT_BATCH_SIZE
+) -> DataFrame:
+    """Remove the people who have left from all roles and declared lists, and flag the roles left without an admin.
+
+    Writes the `removals`, the `requests` that make them, `findings`, and the next `catalog_roles` and
+    `membership_sets`. The latter includes the desired rows, and a later job reads these in place of its own.
+    """
+    tables = Tables.of(spark, source, *inputs.MEMBERSHIP_PLAN)
+    with open_version(tables, target, "offboard_departed_members", batch_size=batch_size) as version:
+        if not version.committed:
+            plan = Departures(tables.catalog_roles, tables.org_members, tables.load("membership_sets"))
+            version.notes[AMENDS_DESIRED] = ["membership_sets"]
+            version.write(
+                removals=plan.removals,
+                requests=by_phase(requests.member_requests(plan.changes, batch_size)),
+                findings=plan.findings,
+                catalog_roles=plan.next_roles,
+                membership_sets=plan.next_membership_sets,
+            )
+    return version.read("removals")

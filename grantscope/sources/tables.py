@@ -22,6 +22,9 @@ KNOWN_VALUES = {
     "api_responses": {"kind": tuple(BODIES)},
 }
 
+# The note in which a version lists the declared tables whose desired rows it replaces too.
+AMENDS_DESIRED = "amends_desired"
+
 
 def is_known(table: str) -> Column:
     """Whether this library understands the kind, side and scope of an input table's row."""
@@ -40,7 +43,7 @@ class Tables:
 
     A table is opened on first use, so a job needs only those that it reads. `after` names the target
     folders of earlier jobs, oldest first. The observed tables and the recorded state that they
-    published take the place of those in `path`; the desired rows always come from `path`.
+    published take the place of those in `path`. The desired rows come from `path`, unless a job amended them.
     """
 
     storage_profiles = _table("storage_profiles")
@@ -70,8 +73,11 @@ class Tables:
         tables.names = tuple(sorted(set(names))) or tables.names
         return tables
 
-    def _published(self, name: str) -> Version | None:
-        return next((version for version in reversed(self.earlier) if name in version.tables), None)
+    def _origins(self, name: str) -> tuple[Version | None, Version | None]:
+        """The versions that hold a table's desired rows and its other rows. None stands for the folder."""
+        versions = [version for version in reversed(self.earlier) if name in version.tables]
+        amending = [version for version in versions if name in version.notes.get(AMENDS_DESIRED, ())]
+        return next(iter(amending if name in DECLARED_TABLES else versions), None), next(iter(versions), None)
 
     def load(self, name: str) -> DataFrame:
         """Every row of a table, including those of unknown kinds."""
@@ -82,11 +88,14 @@ class Tables:
         return self._opened[name]
 
     def _open(self, name: str) -> DataFrame:
-        schema, published = schema_of(name), self._published(name)
-        if published and name not in DECLARED_TABLES:
-            return conformed(published.read(name), schema, name)
-        rows = conformed(self.spark.read.parquet(f"{self.path}/{name}.parquet"), schema, name)
-        return rows.where(on_side(DESIRED)).union(conformed(published.read(name), schema, name)) if published else rows
+        def read(version: Version | None) -> DataFrame:
+            rows = version.read(name) if version else self.spark.read.parquet(f"{self.path}/{name}.parquet")
+            return conformed(rows, schema_of(name), name)
+
+        of_desired, of_others = self._origins(name)
+        if of_desired is of_others:
+            return read(of_others)
+        return read(of_desired).where(on_side(DESIRED)).union(read(of_others).where(~on_side(DESIRED)))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that arrive in it."""
@@ -98,12 +107,13 @@ class Tables:
 
     def fingerprint(self) -> str:
         """Text that changes whenever a file of these tables is added, removed or rewritten. No content is read."""
-        folder, versions = Folder(self.spark, self.path), {name: self._published(name) for name in self.names}
-        in_folder = (name for name, version in versions.items() if not version or name in DECLARED_TABLES)
+        folder, origins = Folder(self.spark, self.path), {name: self._origins(name) for name in self.names}
+        in_folder = (name for name, versions in origins.items() if None in versions)
         paths = [f"{self.path}/{name}.parquet" for name in in_folder if folder.has(f"{name}.parquet")]
         files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
         digest = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-        return " ".join([str(digest), *(version.folder.path for version in versions.values() if version)])
+        published = (version.folder.path for pair in origins.values() for version in dict.fromkeys(pair) if version)
+        return " ".join([str(digest), *published])
 
 
 Source = str | os.PathLike | Tables
