@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from grantscope.catalog.memberships import observed_memberships
 from grantscope.model import ORG, ROLE_ID
-from grantscope.operators.joins import fan_out, match, stack
-from grantscope.operators.ordering import in_sequence, top_per_key
-from grantscope.operators.skew import hot_keys
-from grantscope.session import materialize
+from grantscope.operators.joins import fan_out, having, match, stack
+from grantscope.operators.ordering import in_order, top_per_key
+from grantscope.session import materialize, materialize_counting, materialize_table
 
 MEMBER = (ORG, "member_id")
 
 # Added to a role's member count, so that one or two members can't vouch for a companion with certainty.
 _SHRINKAGE = 2
+# Each pass reads this many times deeper into the lists of companions.
+_DEEPENING = 8
 
 
 def hold_out(roles: DataFrame) -> DataFrame:
@@ -22,8 +23,7 @@ def hold_out(roles: DataFrame) -> DataFrame:
     Which one follows from the member's id alone, so every run and every model faces the same test.
     """
     memberships = observed_memberships(roles).select(*MEMBER, "role_id")
-    hot = hot_keys(memberships, MEMBER)
-    lined_up = in_sequence(memberships.distinct(), MEMBER, ["role_id"], hot=hot, stretch=F.expr("left(role_id, 3)"))
+    lined_up = in_order(memberships.distinct(), MEMBER, ["role_id"])
     code_points = "aggregate(split(member_id, ''), 0L, (total, character) -> total + ascii(character))"
     return lined_up.selectExpr(*MEMBER, "role_id", f"length >= 3 AND position - 1 = {code_points} % length AS hidden")
 
@@ -40,28 +40,52 @@ def recommend_roles(roles: DataFrame, memberships: DataFrame, count: int) -> Dat
     clues = materialize(match(memberships, popularity, ROLE_ID).withColumnRenamed("role_id", "clue"))
 
     together = fan_out(memberships, clues, MEMBER).where("role_id != clue").groupBy(ORG, "clue", "members", "role_id")
-    shares = together.agg((F.count("*") / (F.col("members") + _SHRINKAGE)).alias("evidence"))
+    # Summing decimals makes a score independent of the order of the rows.
+    shares = together.agg(F.expr(f"cast(count(*) / (members + {_SHRINKAGE}) AS decimal(8, 6)) AS evidence"))
 
     candidates = stack(
-        fan_out(clues.drop("members"), materialize(shares.drop("members")), [ORG, "clue"]),
+        _best_supported(clues.drop("members"), materialize(shares.drop("members")), count),
         _popular_roles(memberships, popularity, count),
         memberships.withColumn("held", F.lit(True)),
     )
-    # Summing decimals makes the score independent of the order of the rows.
-    score = F.expr("coalesce(double(sum(cast(evidence AS decimal(8, 6)))), -1 / (max(members) + 1))").alias("score")
+    score = F.expr("coalesce(double(max(evidence)), -1 / (max(members) + 1))").alias("score")
     scored = candidates.groupBy(*MEMBER, "role_id").agg(score, F.max("held").alias("held")).where("held IS NULL")
     return top_per_key(scored, MEMBER, [F.desc("score"), "role_id"], count).select(*MEMBER, "place", "role_id", "score")
 
 
+def _best_supported(clues: DataFrame, shares: DataFrame, count: int) -> DataFrame:
+    """For each member, `count` new roles that no other beats in total `evidence`, or all that have any.
+
+    This is the threshold algorithm (Fagin et al., 2003). Only the strongest companions of each clue are
+    candidates, and they are scored in full. No role further down can score more than the next entries of
+    all the lists together. A member reads on only while that could still win, so a role that everyone
+    has doesn't pair everyone with every role.
+    """
+    clue = [ORG, "clue"]
+    lists = materialize_table(in_order(shares.selectExpr("*", "-evidence AS weakness"), clue, ["weakness", "role_id"]))
+    settled, depth = [], count
+    while True:
+        depth *= _DEEPENING
+        read = materialize(fan_out(clues, lists.where(f"position <= {depth + 1}").drop("weakness", "length"), clue))
+        heads, cut_short = read.where(f"position <= {depth}"), read.where(f"position > {depth}")
+        asked = fan_out(heads.select(*MEMBER, "role_id").distinct(), cut_short.select(*MEMBER, "clue"), MEMBER)
+        tails = match(asked, lists.where(f"position > {depth}"), [*clue, "role_id"])
+        totals = stack(heads, tails, clues.selectExpr(*MEMBER, "clue AS role_id", "true AS held"))
+        totals = totals.groupBy(*MEMBER, "role_id").agg(F.expr("sum(evidence) AS evidence"), F.expr("max(held) held"))
+        best = materialize(top_per_key(totals.where("held IS NULL"), MEMBER, [F.desc("evidence"), "role_id"], count))
+
+        to_beat = best.where(f"place = {count}").selectExpr(*MEMBER, "-evidence AS evidence")
+        unsure = stack(cut_short, to_beat).groupBy(*MEMBER).agg(F.sum("evidence").alias("lead")).where("lead > 0")
+        unsure, reading_on = materialize_counting(unsure, "true")
+        settled.append(match(best, unsure, MEMBER, "left_anti").select(*MEMBER, "role_id", "evidence"))
+        if not reading_on:
+            return stack(*settled)
+        clues = materialize(having(clues, unsure, MEMBER))
+
+
 def _popular_roles(memberships: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
     """For a member with n roles, the organization's n + `count` most popular, of which `count` must be new to it."""
-    ranked = in_sequence(
-        popularity.withColumn("rarity", -F.col("members")),
-        [ORG],
-        ["rarity", "role_id"],
-        hot=hot_keys(popularity, [ORG]),
-        stretch=F.expr("struct(rarity, left(role_id, 3))"),
-    )
+    ranked = in_order(popularity.withColumn("rarity", -F.col("members")), [ORG], ["rarity", "role_id"])
     positions = memberships.groupBy(*MEMBER).count()
     positions = positions.select(*MEMBER, F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("position"))
     return match(positions, ranked.select(*ROLE_ID, "members", "position"), [ORG, "position"]).drop("position")

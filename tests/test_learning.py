@@ -1,13 +1,14 @@
 """Models are scored on held-out data, and mined roles must give back exactly the same access."""
 
 from collections import Counter, defaultdict
+from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from grantscope.jobs import learning, sql
-from grantscope.learning import drift
+from grantscope.learning import drift, recommend
 from grantscope.learning.clusters import PROFILE
 from grantscope.learning.recommend import recommend_roles
 from grantscope.sources.tables import Tables
@@ -56,11 +57,47 @@ def test_a_members_commonest_role_and_that_roles_weakest_companion_still_count(s
     own = [f"own{number}" for number in range(25)]
     held = [(person, name) for person in ("ann", "twin") for name in (*own, "common")]
     held += [("bob", "common"), ("bob", "rare"), *((f"other{number}", "popular") for number in range(9))]
-    memberships = frame(spark, held, "member_id string, role_id string").selectExpr("'org' AS organization_id", "*")
+    memberships = membership_table(spark, held)
     found = recommend_roles(memberships.drop("member_id").distinct(), memberships, 1)
     assert rows(found.where("member_id = 'ann'"), "role_id", "score") == {("rare", 0.2)}
 
 
+def membership_table(spark, held):
+    return frame(spark, held, "member_id string, role_id string").selectExpr("'org' AS organization_id", "*")
+
+
+def test_stopping_early_gives_the_same_scores_as_scoring_every_role(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "_DEEPENING", 3)
+    chance, names = Random(1), [f"r{number}" for number in range(15)]
+    own = {f"p{number}": chance.sample(names, chance.randint(1, 6)) for number in range(60)}
+    members = {name: {person for person in own if name in own[person]} for name in names}
+    memberships = membership_table(spark, [(person, name) for person in own for name in own[person]])
+    found = rows(recommend_roles(memberships.drop("member_id").distinct(), memberships, 2))
+    assert len(found) == 2 * len(own)
+    for _, person, place, role_id, score in found:
+        scores = {
+            name: sum(len(members[clue] & members[name]) / (len(members[clue]) + 2) for clue in own[person])
+            for name in set(names) - set(own[person])
+        }
+        assert [score] * 2 == pytest.approx([scores[role_id], sorted(scores.values())[-place]], abs=1e-5)
+
+
+def test_a_role_that_everyone_has_makes_candidates_grow_only_in_proportion(spark, monkeypatch):
+    fan_out, made = recommend.fan_out, Counter()
+
+    def counted(*sides):
+        joined = fan_out(*sides)
+        made[size] += joined.count()
+        return joined
+
+    monkeypatch.setattr(recommend, "fan_out", counted)
+    for size in (500, 2000):
+        held = [(f"p{at}", f"role-{name}") for at in range(size) for name in ("everyone", at // 2)]
+        memberships = membership_table(spark, held)
+        assert recommend_roles(memberships.drop("member_id").distinct(), memberships, 5).count() == 5 * size
+    assert made[2000] <= 4 * made[500] <= 100 * 2000
+
+
 def test_drift_risk_ranks_and_is_calibrated(spark, medium_catalog):
     predicted = learning.predict_grant_drift(spark, medium_catalog).toArrow()
     label = ("organization_id", "address", "drifted")
