@@ -74,22 +74,23 @@ def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame
     first. Nothing is computed yet: the plan itself counts the keys, and so reads both inputs twice.
     """
     tasks = f"ceil(double(left_rows) * right_rows / {rows_per_task(left.sparkSession)})"
-    # Cells are hashed to partitions, so several small ones balance better than one per task.
-    cells = f"least({tasks}, {partitions(left)}) * {_CELLS_PER_TASK}"
-    # Square cells copy the fewest rows.
-    height = f"least(ceil(sqrt({cells} * left_rows / right_rows)), {cells})"
-    grid = heavy_join_keys(left, right, keys).selectExpr(*keys, f"{height} _height", f"ceil({cells} / {height}) _width")
-
-    def placed(side: DataFrame, own: str, other: str, cell: str) -> DataFrame:
+    grid = heavy_join_keys(left, right, keys).selectExpr(
+        *keys,
+        # Cells are hashed to partitions, so several small ones balance better than one per task.
+        f"least({tasks}, {partitions(left)}) * {_CELLS_PER_TASK} AS _cells",
+        # Square cells copy the fewest rows.
+        "least(ceil(sqrt(_cells * left_rows / right_rows)), _cells) AS _rows",
+        "ceil(_cells / _rows) AS _columns",
+    )
+
+    def placed(side: DataFrame, hashed_over: str, copied_over: str) -> DataFrame:
         columns = [f"`{name}`" for name in side.columns]
-        line = f"coalesce(pmod(xxhash64({', '.join(columns)}), {own}), 0) AS _own"
-        copies = f"explode(if({other} IS NULL, array(0L), sequence(0L, {other} - 1))) AS _other"
-        sized = side.join(F.broadcast(grid), list(keys), "left")
-        return sized.selectExpr(*columns, line, copies).selectExpr(*columns, f"{cell} AS _cell")
-
-    in_rows = placed(left, "_height", "_width", "shiftleft(_own, 32) | _other")
-    in_columns = placed(right, "_width", "_height", "shiftleft(_other, 32) | _own")
-    return spread_join(in_rows, in_columns, [*keys, "_cell"]).drop("_cell")
+        own = f"coalesce(pmod(xxhash64({', '.join(columns)}), {hashed_over}), 0) AS {hashed_over}"
+        copies = f"explode(coalesce(sequence(0L, {copied_over} - 1), array(0L))) AS {copied_over}"
+        return side.join(F.broadcast(grid), list(keys), "left").selectExpr(*columns, own, copies)
+
+    sides = placed(left, "_rows", "_columns"), placed(right, "_columns", "_rows")
+    return spread_join(*sides, [*keys, "_rows", "_columns"]).drop("_rows", "_columns")
 
 
 def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
