@@ -12,7 +12,7 @@ from grantscope.sources.tables import Source, Tables
 
 def effective_access(spark: SparkSession, source: Source) -> DataFrame:
     """List every permission that each person and credential holds, directly or by inheritance."""
-    return access.effective_access(*inputs.access(Tables.of(spark, source)))
+    return access.effective_access(*inputs.access(Tables.of(spark, source, *inputs.ACCESS)))
 
 
 def explain_role_paths(spark: SparkSession, source: Source) -> DataFrame:

@@ -38,5 +38,5 @@ def overlapping_database_locations(spark: SparkSession, source: Source) -> DataF
 
 def storage_exposure(spark: SparkSession, source: Source) -> DataFrame:
     """Find who can read or write a database's files without a grant on it, because another's location covers them."""
-    tables = Tables.of(spark, source)
+    tables = Tables.of(spark, source, "catalog_databases", *inputs.ACCESS)
     return exposure.storage_exposure(tables.catalog_databases, *inputs.access(tables))

@@ -20,7 +20,7 @@ DEFAULT_BATCH_SIZE = 10_000
 def _packed(
     changes: DataFrame, target: Sequence[str], order: Sequence[Column | str], element: Column, batch_size: int | None
 ) -> DataFrame:
-    """One body per target and action, with the JSON `element`s in `order`.
+    """One `body` per target and action: the list of its `element`s in `order`, for the caller to write as JSON.
 
     With a `batch_size`, a target with more changes is hashed into numbered parts of about that size,
     so that no task collects it whole. Without one, the body is as large as the target's changes.
@@ -31,7 +31,7 @@ def _packed(
         parts = entries.groupBy(*batch).agg(F.ceil(F.count("*") / batch_size).alias("parts")).where("parts > 1")
         part = F.expr("int(pmod(xxhash64(entry), coalesce(parts, 1))) + 1")
         entries, batch = match(entries, parts, batch, "left").withColumn("part", part), [*batch, "part"]
-    body = F.to_json(F.sort_array(F.collect_list("entry"))["element"])
+    body = F.sort_array(F.collect_list("entry"))["element"]
     return entries.groupBy(*batch).agg(F.count("*").alias("entries"), body.alias("body"))
 
 
@@ -39,18 +39,15 @@ def grant_requests(changes: DataFrame, batch_size: int | None = DEFAULT_BATCH_SI
     """Requests per warehouse or database: plain grants first, then by role and privilege."""
     element = F.expr("struct(role_id AS roleId, privilege, with_grant AS withGrant)")
     packed = _packed(changes, GRANT_TARGET, ["with_grant", "role_id", "privilege"], element, batch_size)
-    return packed.withColumn("kind", grants_kind(scope_of_target()))
+    return packed.withColumns({"body": F.to_json("body"), "kind": grants_kind(scope_of_target())})
 
 
 def member_requests(changes: DataFrame, batch_size: int | None = DEFAULT_BATCH_SIZE) -> DataFrame:
     """Requests per role: admins first, then by member id. A removal takes bare ids."""
-    elements = {ADD: F.expr("struct(member_id AS memberId, with_admin AS withAdmin)"), REMOVE: F.col("member_id")}
-    order = [(~F.col("with_admin")).alias("plain"), "member_id"]
-    packed = (
-        _packed(changes.where(F.col("action") == action), ROLE_NAME, order, element, batch_size)
-        for action, element in elements.items()
-    )
-    return stack(*packed).withColumn("kind", F.lit("membership"))
+    element = F.expr("struct(member_id AS memberId, with_admin AS withAdmin)")
+    packed = _packed(changes, ROLE_NAME, [(~F.col("with_admin")).alias("plain"), "member_id"], element, batch_size)
+    body = F.when(F.col("action") == ADD, F.to_json("body")).otherwise(F.to_json("body.memberId"))
+    return packed.withColumns({"body": body, "kind": F.lit("membership")})
 
 
 def with_steps(requests: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
 from typing import TypeVar
 
@@ -92,8 +92,12 @@ def materialize_counting(rows: DataFrame, *conditions: str, number: int = 0) ->
     return materialize_pass(rows.observe(observation, *counters), number), *observation.get.values()
 
 
+def outcomes(spark: SparkSession, tasks: Sequence[Callable[[], T]]) -> list[Future[T]]:
+    """Run tasks side by side to their end. A task's error is raised only when its result is asked for."""
+    with ThreadPoolExecutor(_PARALLEL_ACTIONS) as pool:
+        return [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+
+
 def in_parallel(spark: SparkSession, tasks: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side, so that the tail of one doesn't idle the cluster."""
-    with ThreadPoolExecutor(_PARALLEL_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
-    return [future.result() for future in futures]
+    return [outcome.result() for outcome in outcomes(spark, tasks)]

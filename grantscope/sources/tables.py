@@ -3,12 +3,15 @@
 import copy
 import os
 from collections.abc import Sequence
+from concurrent.futures import Future
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantscope.functions.columns import on_side
 from grantscope.model import CREDENTIAL_KINDS, DESIRED, OBJECT_KINDS, SCOPES, SIDES
+from grantscope.session import outcomes
 from grantscope.sources.files import Folder
 from grantscope.sources.schemas import BODIES, DECLARED_TABLES, TABLES, conformed, schema_of
 from grantscope.sources.versions import Output, Version
@@ -64,11 +67,14 @@ class Tables:
         self.path = os.fspath(path).rstrip("/")
         self.earlier = [Output(spark, target).current() for target in after]
         self.names = tuple(TABLES)
-        self._opened: dict[str, DataFrame] = {}
+        self._opened: dict[str, Future[DataFrame]] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, source: "Source", *names: str) -> "Tables":
-        """A source's tables. With `names`, only those can be read, and only those count for the `fingerprint`."""
+        """A source's tables. With `names`, only those can be read, and only those count for the `fingerprint`.
+
+        They are then also opened side by side, since each takes a listing and a Spark job for its schema.
+        """
         tables = copy.copy(source) if isinstance(source, Tables) else cls(spark, source)
         tables.names = tuple(sorted(set(names))) or tables.names
         return tables
@@ -84,8 +90,10 @@ class Tables:
         if name not in self.names:
             raise KeyError(f"{name} is not among this job's inputs: {', '.join(self.names)}")
         if name not in self._opened:
-            self._opened[name] = self._open(name)
-        return self._opened[name]
+            together = [name] if self.names == tuple(TABLES) else sorted(set(self.names) - set(self._opened))
+            opening = outcomes(self.spark, [partial(self._open, other) for other in together])
+            self._opened.update(zip(together, opening, strict=True))
+        return self._opened[name].result()
 
     def _open(self, name: str) -> DataFrame:
         def read(version: Version | None) -> DataFrame:
