@@ -50,6 +50,11 @@ def test_fan_out_computes_nothing_until_it_is_used(splitting_spark):
     assert spark_jobs(splitting_spark, lambda: fan_out(side, side.withColumnRenamed("id", "other"), ["k"])) == 0
 
 
+def test_both_sides_of_a_fan_out_share_one_count_and_one_broadcast(either_spark):
+    side = either_spark.range(300).selectExpr("id % 7 AS k", "id")
+    assert spark_jobs(either_spark, fan_out(side, side.selectExpr("k", "-id AS other"), ["k"]).collect) <= 5
+
+
 @pytest.mark.parametrize(("words", "most"), [(2**21, 2001), (500, 2500), (1, 50_000)])
 def test_a_bloom_filter_of_any_size_keeps_every_wanted_row_and_moves_none(spark, words, most):
     session = spark.newSession()
