@@ -8,7 +8,7 @@ from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 T = TypeVar("T")
@@ -86,10 +86,18 @@ def materialize_pass(rows: DataFrame, number: int) -> DataFrame:
 
 
 def materialize_counting(rows: DataFrame, *conditions: str, number: int = 0) -> tuple[DataFrame, *tuple[int, ...]]:
-    """`materialize_pass`, and then how many rows meet each condition. They are counted during that same write."""
-    observation = Observation()
-    counters = (F.expr(f"count_if({condition}) AS count_{at}") for at, condition in enumerate(conditions))
-    return materialize_pass(rows.observe(observation, *counters), number), *observation.get.values()
+    """Save pass `number` of a loop, and say how many rows meet each condition, as observed during that same write.
+
+    As in `materialize_pass`, a table resets the size estimate now and then. The counts are read by name,
+    since in Spark 4.1 an `Observation` object leaves the session unable to apply a fitted MLlib model.
+    """
+    counters = [F.expr(f"count_if({condition}) AS count_{at}") for at, condition in enumerate(conditions)]
+    observed = rows.observe("counts", *counters)
+    saved = materialize(observed)
+    counts = observed._jdf.queryExecution().observedMetrics().apply("counts")
+    if (number + 1) % _PASSES_PER_TABLE == 0:
+        saved = materialize_table(saved)
+    return saved, *map(counts.getLong, range(len(counters)))
 
 
 def outcomes(spark: SparkSession, tasks: Sequence[Callable[[], T]]) -> list[Future[T]]:

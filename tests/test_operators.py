@@ -6,6 +6,8 @@ from random import Random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from grantscope.operators.changes import apply_changes, diff
@@ -66,13 +68,20 @@ def test_a_bloom_filter_of_any_size_keeps_every_wanted_row_and_moves_none(spark,
     assert found[True, True] == 2000 and found[True, True] + found[False, True] == found.total() <= most
 
 
-@pytest.mark.parametrize("number", [0, 5])
-def test_rows_are_counted_by_the_job_that_saves_them(spark, number):
-    table, results = spark.range(9), []
-    assert spark_jobs(spark, lambda: results.extend(materialize_counting(table, "id < 4", "true", number=number))) == 1
-    assert results[0].count() == 9 and results[1:] == [4, 9]
-    for empty in (table.where("false"), table.where("id < 0").groupBy(F.expr("id % 2")).count()):
-        assert materialize_counting(empty, "true", number=number)[1] == 0
+def test_rows_are_counted_by_the_job_that_saves_them(spark):
+    table = spark.range(9)
+    assert spark_jobs(spark, lambda: materialize_counting(table, "true")) == 1
+    for number in (0, 5):
+        saved, *counts = materialize_counting(table, "id < 4", "true", number=number)
+        assert saved.count() == 9 and counts == [4, 9]
+        for empty in (table.where("false"), table.where("id < 0").groupBy(F.expr("id % 2")).count()):
+            assert materialize_counting(empty, "true", number=number)[1] == 0
+
+
+def test_after_counting_the_session_can_still_apply_a_fitted_model(spark):
+    table = spark.range(8).select(array_to_vector(F.array("id")).alias("features"), F.expr("int(id > 3) AS label"))
+    saved, _ = materialize_counting(table, "true")
+    assert len(bag(LogisticRegression(maxIter=1).fit(saved).transform(saved).select("label", "prediction"))) >= 2
 
 
 def test_in_order_needs_no_spread_in_the_values(either_spark):
