@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.catalog.edges import observed_edges
-from grantscope.catalog.grants import observed_grants
 from grantscope.catalog.memberships import member_directory, observed_memberships
 from grantscope.catalog.objects import observed_objects
 from grantscope.catalog.roles import roles_in_use
 from grantscope.catalog.upgrade import backfill_grant_ids
-from grantscope.model import EDGE, GRANT, MEMBERSHIP
+from grantscope.model import EDGE, MEMBERSHIP
 from grantscope.operators.changes import apply_changes
 from grantscope.plans.edges import EdgePlan
 from grantscope.plans.grants import GrantPlan
@@ -89,7 +88,7 @@ def object_plan(tables: Tables) -> DataFrame:
 
 def next_grants(tables: Tables) -> DataFrame:
     """The grants as they will be after their plan."""
-    return apply_changes(observed_grants(tables.role_grants), grant_changes(tables), GRANT).drop("added")
+    return replace(grant_plan(tables), changes_only=True).applied
 
 
 def next_memberships(tables: Tables, remove_admins: bool = False) -> DataFrame:

@@ -55,7 +55,7 @@ class GrantPlan:
     A mistake must not revoke anything, so two things are held back: a key for which any address wants
     an invalid privilege, and an address whose desired row lacks an id.
 
-    Only the grants on recorded keys matter, so a Bloom filter of those keys drops the others at the scan.
+    Only grants on recorded keys matter to the changes, so a Bloom filter drops the others at the scan.
     The declared rows are saved once for all three tables, unless the caller wants the `changes_only`.
     """
 
@@ -82,14 +82,13 @@ class GrantPlan:
         return self._desired.where(is_complete() & F.col("invalid"))
 
     @cached_property
-    def changes(self) -> DataFrame:
-        unkeyed = self._desired.where(~is_complete())
-        recorded = self._declared.where(~on_side(DESIRED) & is_complete())
-        grants = stack(
-            explode_grants(self._desired.where(is_complete())),
-            _observed(probably_having(self.role_grants, recorded, GRANT_KEY)),
-        )
-        managed = _flagged(lacking(recorded, unkeyed, _SCOPED_ADDRESS), "managed")
+    def _recorded(self) -> DataFrame:
+        return self._declared.where(~on_side(DESIRED) & is_complete())
+
+    def _compared(self, role_grants: DataFrame) -> DataFrame:
+        """Each key's masks of `desired` and `observed` grants, and the `bits` that the plan decides."""
+        grants = stack(explode_grants(self._desired.where(is_complete())), _observed(role_grants))
+        managed = _flagged(lacking(self._recorded, self._desired.where(~is_complete()), _SCOPED_ADDRESS), "managed")
         # Bit masks are combined in place before the shuffle, where sets would have to be sorted and copied.
         packed = stack(masks.with_bit(grants), managed, _flagged(self._invalid, "skipped"))
         packed = packed.groupBy(*GRANT_KEY, "other_privilege").agg(
@@ -98,8 +97,21 @@ class GrantPlan:
         )
         whole_key = f"OVER (PARTITION BY {', '.join(GRANT_KEY)})"
         bits = f"if(max(skipped) {whole_key}, 0, desired ^ if(max(managed) {whole_key}, observed, 0)) AS bits"
-        differing = masks.per_bit(packed.selectExpr("*", bits).where("bits != 0"))
-        return differing.select(*GRANT, *action_and_phase(masks.has_bit(DESIRED)))
+        return packed.selectExpr("*", bits)
+
+    @cached_property
+    def changes(self) -> DataFrame:
+        compared = self._compared(probably_having(self.role_grants, self._recorded, GRANT_KEY))
+        return masks.per_bit(compared.where("bits != 0")).select(*GRANT, *action_and_phase(masks.has_bit(DESIRED)))
+
+    @cached_property
+    def applied(self) -> DataFrame:
+        """The distinct grants as they will be after the `changes`, which are never listed on the way.
+
+        The grants are read once, and travel as one mask per key.
+        """
+        after = F.expr("(observed & ~bits) | (desired & bits)")
+        return masks.per_bit(self._compared(self.role_grants).withColumn("bits", after)).select(*GRANT)
 
     @cached_property
     def findings(self) -> DataFrame:

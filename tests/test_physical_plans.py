@@ -5,12 +5,14 @@ import re
 import pytest
 
 from grantscope.audit import policies
+from grantscope.catalog.grants import observed_grants
 from grantscope.jobs import access, ingest, inputs, inventory, reconcile, roles
+from grantscope.model import GRANT
 from grantscope.operators.changes import apply_changes, diff
 from grantscope.operators.joins import having, marked
 from grantscope.sources.responses import classify, sift
 from grantscope.sources.tables import Tables
-from tests.support.results import plan_text, rows, shuffled_rows, spark_jobs
+from tests.support.results import bag, plan_text, rows, shuffled_rows, spark_jobs
 from tests.support.tables import grant, grant_set
 
 
@@ -42,6 +44,14 @@ def test_the_grants_of_undeclared_keys_never_reach_a_shuffle(spark, catalog, sco
     assert rows(changes, "privilege", "action") == {("FUTURE_UPDATE", "remove"), ("FUTURE_SELECT", "add")}
 
 
+def test_the_next_grants_take_one_scan_and_fewer_shuffled_rows_than_applying_the_listed_changes(tables):
+    direct = inputs.next_grants(tables)
+    listed = apply_changes(observed_grants(tables.role_grants), inputs.grant_changes(tables), GRANT).drop("added")
+    assert plan_text(direct, "formatted").count("/role_grants.parquet") == 1
+    assert shuffled_rows(direct) < 0.7 * shuffled_rows(listed)
+    assert bag(direct) == bag(listed)
+
+
 @pytest.mark.parametrize(("job", "most"), [(roles.role_closure, 30), (access.effective_access, 73)])
 def test_walking_the_hierarchy_takes_few_spark_jobs(spark, sample_data, job, most):
     assert spark_jobs(spark, lambda: job(spark, sample_data / "sf0.1").write.save(format="noop", mode="append")) <= most
