@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import TypeVar
 
@@ -33,6 +34,9 @@ SETTINGS = {
 _PASSES_PER_TABLE = 6
 _PARALLEL_ACTIONS = 12
 
+# The folders of the tables that the running `in_stages` has written and not yet removed, oldest first.
+_stage_tables: ContextVar[list[str]] = ContextVar("stage_tables")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Results don't depend on any of them."""
@@ -73,9 +77,30 @@ def materialize_table(rows: DataFrame, compression: str | None = None) -> DataFr
     """Like `materialize`, but as Parquet: slower to write, and read back with pruning and its true size."""
     path = scratch_folder(rows.sparkSession)
     rows.write.parquet(path, compression=compression)
+    _stage_tables.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def in_stages(rows: DataFrame, stages: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Pass `rows` through the stages, with each result saved by `materialize_table` for the next one to read.
+
+    Once a result is whole, the one before it and the tables that the stage saved on the way are removed,
+    so the shared folder holds at most two results. A stage must not keep its tables for later use.
+    """
+    spark, written = rows.sparkSession, []
+    outer = _stage_tables.set(written)
+    try:
+        for stage in stages:
+            rows = materialize_table(stage(rows))
+            while len(written) > 1:
+                spent = spark._jvm.org.apache.hadoop.fs.Path(written.pop(0))
+                spent.getFileSystem(spark._jsc.hadoopConfiguration()).delete(spent, True)
+    finally:
+        _stage_tables.reset(outer)
+    _stage_tables.get([]).extend(written)
+    return rows
+
+
 def materialize_pass(rows: DataFrame, number: int) -> DataFrame:
     """Save the result of a loop's pass: as a checkpoint, and now and then as a table.
 
@@ -103,7 +128,7 @@ def materialize_counting(rows: DataFrame, *conditions: str, number: int = 0) ->
 def outcomes(spark: SparkSession, tasks: Sequence[Callable[[], T]]) -> list[Future[T]]:
     """Run tasks side by side to their end. A task's error is raised only when its result is asked for."""
     with ThreadPoolExecutor(_PARALLEL_ACTIONS) as pool:
-        return [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        return [pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks]
 
 
 def in_parallel(spark: SparkSession, tasks: Sequence[Callable[[], T]]) -> list[T]:
