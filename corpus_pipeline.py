@@ -4,11 +4,13 @@ Every stage takes (spark, docs, sf_dir) and works on `docs` alone. All but the l
 extra ones included. An empty table passes through all of them, and texts of any length are handled whole.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantscope.llm import exact, jobs, language, minhash, pii
-from grantscope.session import materialize_table
+from grantscope.session import in_stages
 
 
 def keep_known_languages(
@@ -67,8 +69,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each result is written to the shared folder and read again."""
-    docs = jobs.read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize_table(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the folder's `documents`.
+
+    Each result is written to the shared folder and read again, and is removed once the next one is whole.
+    """
+    return in_stages(jobs.read_table(spark, sf_dir), [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES])
