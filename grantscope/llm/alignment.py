@@ -15,7 +15,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.llm.batches import as_lists, bounds_of, broadcast_model, flattened, id_and_text, map_slices, utf8
+from grantscope.llm.batches import (
+    as_lists,
+    bounds_of,
+    broadcast_model,
+    flattened,
+    fragments,
+    id_and_text,
+    map_slices,
+    slices,
+    utf8,
+)
 from grantscope.llm.spelling import Speller
 from grantscope.session import materialize_table
 
@@ -26,6 +36,9 @@ _LANE_TOKENS = 500
 _SLICE_SIZE = 2**20
 _SEPARATORS = ",|;"
 
+# Says something about a text from its written groups, which come as consecutive runs of bytes.
+Note = Callable[[list[memoryview]], str]
+
 
 def merge_in_lockstep(offsets_a: np.ndarray, offsets_b: np.ndarray, bounds_a: np.ndarray) -> tuple[np.ndarray, ...]:
     """The A token and the B token of every link of a batch in reading order, and whether a cut follows it.
@@ -90,32 +103,78 @@ class Alignment:
         }
 
 
+def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    return np.diff(bounds_of(values)[bounds])
+
+
 class Aligner:
-    """Aligns two tokenizers on a space followed by the text, as SentencePiece models see it."""
+    """Aligns two tokenizers on a space followed by the text, as SentencePiece models see it.
+
+    `summaries` works on passages of about `passage_size` bytes at a time, which changes no result.
+    """
 
-    def __init__(self, a: Speller, b: Speller):
-        self.a, self.b = a, b
+    def __init__(self, a: Speller, b: Speller, passage_size: int = _SLICE_SIZE):
+        self.a, self.b, self.passage_size = a, b, passage_size
         self.pair_type = np.dtype("<i4" if len(a) * len(b) < 2**31 else "<i8")
         self._numerals = pa.array([f"{number}{mark}" for number in range(max(len(a), len(b))) for mark in _SEPARATORS])
 
     def align(self, texts: pa.Array) -> Alignment:
         """An empty text has no tokens, and neither has one that either tokenizer doesn't spell exactly."""
-        spaced = pc.binary_replace_slice(texts, 0, 0, " ")
-        encoded = self.a.encode(spaced), self.b.encode(spaced)
-        usable = pc.and_(pc.and_(*map(pc.is_valid, encoded)), pc.not_equal(texts, ""))
+        return self._align_spaced(self._spaced(texts))
+
+    def summaries(self, texts: pa.Array, notes: Mapping[str, Note]) -> dict[str, pa.Array]:
+        """Each text's `Alignment.sizes`, its linked id `pairs` as the bytes of one number each, and its `notes`.
+
+        Passages end where both tokenizers must end a token, so no link or group reaches across them, and
+        only these results grow with a text. A text has no tokens if any of its passages is misspelled.
+        """
+        passages, bounds = fragments(self._spaced(texts), self._passage_ends)
+        sizes, pairs, groups = [], [], []
+        for part in slices(passages, self.passage_size):
+            aligned = self._align_spaced(passages[part])
+            sizes.append(aligned.sizes())
+            pairs += self._packed_pairs(aligned)
+            groups += self._written_groups(aligned) if notes else []
+        sizes = {name: np.concatenate([part[name] for part in sizes]) for name in sizes[0]}
+        spelled = _sums(sizes["n_links"] == 0, bounds) == 0
+        runs = list(map(slice, bounds[:-1].tolist(), np.where(spelled, bounds[1:], bounds[:-1]).tolist()))
+
+        def written(run: slice) -> list[memoryview]:
+            parts = groups[run]
+            return parts and [*parts[:-1], parts[-1][:-1]]
+
+        return {
+            **{name: pa.array(_sums(values, bounds) * spelled) for name, values in sizes.items()},
+            "pairs": pa.array([b"".join(pairs[run]) for run in runs], pa.binary()),
+            **{name: pa.array([note(written(run)) for run in runs], pa.string()) for name, note in notes.items()},
+        }
+
+    @staticmethod
+    def _spaced(texts: pa.Array) -> pa.Array:
+        return pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+
+    def _passage_ends(self, data: np.ndarray) -> np.ndarray:
+        """Of the places where both sides can be cut, the first after each multiple of the passage size."""
+        ends = np.zeros(len(data[1:]), bool)
+        for start in range(self.passage_size, len(data), self.passage_size):
+            ahead = data[start : start + self.passage_size]
+            ends[start + np.flatnonzero(self.a.cuts(ahead) & self.b.cuts(ahead))[:1]] = True
+        return ends
+
+    def _align_spaced(self, texts: pa.Array) -> Alignment:
+        encoded = self.a.encode(texts), self.b.encode(texts)
+        usable = pc.and_(*map(pc.is_valid, encoded))
         (ids_a, bounds_a), (ids_b, bounds_b) = (flattened(pc.if_else(usable, ids, None)) for ids in encoded)
         ids_a, ids_b = ids_a.to_numpy(), ids_b.to_numpy()
         links = merge_in_lockstep(bounds_of(self.a.widths[ids_a]), bounds_of(self.b.widths[ids_b]), bounds_a)
         return Alignment(ids_a, ids_b, bounds_a, bounds_b, *links)
 
-    def packed_pairs(self, aligned: Alignment) -> pa.Array:
-        """Each text's linked id pairs, as the bytes of one number each."""
+    def _packed_pairs(self, aligned: Alignment) -> list[np.ndarray]:
         pairs = aligned.ids_a[aligned.link_a].astype(self.pair_type) * len(self.b) + aligned.ids_b[aligned.link_b]
-        buffers = [None, pa.py_buffer(aligned.link_bounds * pairs.itemsize), pa.py_buffer(pairs)]
-        return pa.Array.from_buffers(pa.large_binary(), len(aligned.link_bounds) - 1, buffers).cast(pa.binary())
+        return [pairs[start:end] for start, end in pairwise(aligned.link_bounds.tolist())]
 
-    def written_groups(self, aligned: Alignment) -> list[memoryview]:
-        """Each text's groups as decimal ids in ASCII, such as `7,8|30;9|31,32`."""
+    def _written_groups(self, aligned: Alignment) -> list[memoryview]:
+        """Each passage's groups as decimal ids in ASCII, such as `7,8|30;9|31,32;`."""
         last_a, last_b = aligned.link_a[aligned.cuts], aligned.link_b[aligned.cuts]
         runs = np.column_stack([np.diff(last_a, prepend=np.int32(-1)), np.diff(last_b, prepend=np.int32(-1))])
         from_a = np.repeat(np.tile([True, False], len(runs)), runs.ravel())
@@ -126,10 +185,7 @@ class Aligner:
             numerals[np.flatnonzero(side)] = coded
         data, offsets = utf8(self._numerals.take(numerals))
         bounds = offsets[aligned.bounds_a + aligned.bounds_b].tolist()
-        return [data[start:end][:-1].data for start, end in pairwise(bounds)]
-
-
-Note = Callable[[Aligner, Alignment], list[str]]
+        return [data[start:end].data for start, end in pairwise(bounds)]
 
 
 def align_documents(docs: DataFrame, aligner: Aligner) -> DataFrame:
@@ -147,21 +203,36 @@ def align_documents(docs: DataFrame, aligner: Aligner) -> DataFrame:
     return map_slices(id_and_text(docs), align, f"doc_id long, {numbers}, cuts array<boolean>", size=_SLICE_SIZE)
 
 
+def _looked_up(
+    pairs: np.ndarray, bounds: np.ndarray, known: np.ndarray, links: np.ndarray, best: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Look up a run of pairs among the sorted `known` ones. The texts' `bounds` may lie outside the run.
+
+    Gives each text's sums of `best`, of `links` and of unknown pairs as three rows, and those pairs.
+    """
+    coded, bounds = pa.array(pairs).dictionary_encode(), bounds.clip(0, len(pairs))
+    distinct, codes = coded.dictionary.to_numpy().astype(np.int64), coded.indices.to_numpy()
+    places = np.searchsorted(known, distinct)
+    found = np.searchsorted(known, distinct, "right") > places
+    weights = np.zeros((2, len(distinct)), np.int64)
+    weights[:, found] = best[places[found]], links[places[found]]
+    rare = np.flatnonzero(~found[codes])
+    sums = [*(_sums(row[codes], bounds) for row in weights), np.diff(np.searchsorted(rare, bounds))]
+    return np.stack(sums), distinct[codes[rare]]
+
+
 class CorpusLinks:
     """The links of a whole corpus. Texts are tokenized once, and their id pairs are saved in the shared folder.
 
     Texts are treated as in `align_documents`, and a repeated row counts each time. Each of `notes`
-    names a text column to compute from the alignment while it is at hand.
+    names a text column to compute from a text's groups, written like `7,8|30;9|31,32`, while they are at hand.
     """
 
     def __init__(self, docs: DataFrame, aligner: Aligner, notes: Mapping[str, Note] | None = None):
         shared, notes = broadcast_model(docs.sparkSession, aligner), notes or {}
 
         def link(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            aligned = shared.value.align(batch["text"])
-            columns = {"doc_id": batch["doc_id"], **aligned.sizes(), "pairs": shared.value.packed_pairs(aligned)}
-            noted = {name: pa.array(note(shared.value, aligned), pa.string()) for name, note in notes.items()}
-            yield pa.record_batch(columns | noted)
+            yield pa.record_batch({"doc_id": batch["doc_id"], **shared.value.summaries(batch["text"], notes)})
 
         schema = "doc_id long, n_a long, n_b long, n_groups long, n_links long, pairs binary"
         schema += "".join(f", {name} string" for name in notes)
@@ -204,19 +275,15 @@ class CorpusLinks:
         shared = broadcast_model(self._rows.sparkSession, [column.to_numpy() for column in frequent.columns])
 
         def look_up(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            known, links, best = shared.value
             data, bounds = utf8(batch["pairs"])
-            coded, bounds = pa.array(data.view(pair_type)).dictionary_encode(), bounds // pair_type.itemsize
-            distinct, codes = coded.dictionary.to_numpy().astype(np.int64), coded.indices.to_numpy()
-            places = np.searchsorted(known, distinct)
-            found = np.searchsorted(known, distinct, "right") > places
-            result = batch.drop_columns("pairs")
-            for name, values in (("n_best", best), ("count_sum", links)):
-                weights = np.zeros(len(distinct), np.int64)
-                weights[found] = values[places[found]]
-                result = result.append_column(name, pa.array(np.diff(bounds_of(weights[codes])[bounds])))
-            rare = np.flatnonzero(~found[codes])
-            yield result.append_column("rare", as_lists(distinct[codes[rare]], np.searchsorted(rare, bounds)))
+            pairs, bounds = data.view(pair_type), bounds // pair_type.itemsize
+            starts = range(0, len(pairs) + 1, _SLICE_SIZE)
+            runs = (_looked_up(pairs[at : at + _SLICE_SIZE], bounds - at, *shared.value) for at in starts)
+            sums, rare = zip(*runs, strict=True)
+            n_best, count_sum, n_rare = sum(sums)
+            result = batch.drop_columns("pairs").append_column("n_best", pa.array(n_best))
+            result = result.append_column("count_sum", pa.array(count_sum))
+            yield result.append_column("rare", as_lists(np.concatenate(rare), bounds_of(n_rare)))
 
         schema = self._rows.drop("pairs").schema.toDDL() + ", n_best long, count_sum long, rare array<long>"
         looked_up = map_slices(self._rows, look_up, schema, by="pairs")

@@ -152,13 +152,17 @@ def _aligner(tokenizers: str | None) -> alignment.Aligner:
     return alignment.Aligner(ByteLevelSpeller(byte_level), PieceSpeller(pieces))
 
 
-def align_tokenizers(spark: SparkSession, source: str, *, tokenizers: str | None = None) -> DataFrame:
-    """Align every document's tokens under two tokenizers, say how usual its links are, and digest its groups."""
+def _sha256_of_parts(parts: list[memoryview]) -> str:
+    digest = hashlib.sha256()
+    for part in parts:
+        digest.update(part)
+    return digest.hexdigest() if parts else ""
 
-    def digests(aligner: alignment.Aligner, aligned: alignment.Alignment) -> list[str]:
-        return [hashlib.sha256(groups).hexdigest() if groups else "" for groups in aligner.written_groups(aligned)]
 
-    scores = alignment.CorpusLinks(read_table(spark, source), _aligner(tokenizers), {"groups_sha256": digests}).scores()
+def align_tokenizers(spark: SparkSession, source: str, *, tokenizers: str | None = None) -> DataFrame:
+    """Align every document's tokens under two tokenizers, say how usual its links are, and digest its groups."""
+    notes = {"groups_sha256": _sha256_of_parts}
+    scores = alignment.CorpusLinks(read_table(spark, source), _aligner(tokenizers), notes).scores()
     return scores.select(*scores.drop("groups_sha256").columns, "groups_sha256")
 
 

@@ -33,7 +33,7 @@ class Speller(ABC):
         return len(self.widths)
 
     @abstractmethod
-    def _cuts(self, data: np.ndarray) -> np.ndarray:
+    def cuts(self, data: np.ndarray) -> np.ndarray:
         """For each two adjacent bytes, whether the text can be parted there without changing its tokens."""
 
     @abstractmethod
@@ -47,7 +47,7 @@ class Speller(ABC):
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text as it stands, or null if they don't spell exactly its bytes."""
-        parts, first_parts = fragments(texts, self._cuts)
+        parts, first_parts = fragments(texts, self.cuts)
         encoded = self._memo(parts)
         ids, bounds = flattened(encoded)
         misspelled = np.diff(bounds_of(encoded.is_null().to_numpy(False))[first_parts]) > 0
@@ -66,7 +66,7 @@ class ByteLevelSpeller(Speller):
         spellings = [entry.translate(to_byte).encode("latin-1", "replace") for entry in entries]
         super().__init__(spellings, given.encode(_TRIAL, add_special_tokens=False).ids)
 
-    def _cuts(self, data: np.ndarray) -> np.ndarray:
+    def cuts(self, data: np.ndarray) -> np.ndarray:
         """The split pattern starts anew at white space after a visible character, and at other ASCII after a letter."""
         visible = (data > 0x20) & (data < 0x7F)
         # These bytes open the characters from U+00C0 to U+07FF, of which none is white space.
@@ -95,7 +95,7 @@ class PieceSpeller(Speller):
             self._separable[list(spelling[:-1]), list(spelling[1:])] = False
         super().__init__(spellings, given.encode(_TRIAL.removeprefix(" ")))
 
-    def _cuts(self, data: np.ndarray) -> np.ndarray:
+    def cuts(self, data: np.ndarray) -> np.ndarray:
         """No merge joins two characters that are adjacent in no piece."""
         return self._separable[data[:-1], data[1:]]
 

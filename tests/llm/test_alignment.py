@@ -1,9 +1,11 @@
 """Alignment equals a plain version that asks the two libraries for whole texts and compares byte by byte."""
 
 import hashlib
+import tracemalloc
 from collections import Counter
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -88,6 +90,41 @@ def test_any_batch_is_aligned_as_its_texts_are_one_by_one(aligner, texts):
     assert [tuple(map(tuple, row.values())) for row in found.to_pylist()] == list(map(plain_alignment, texts))
 
 
+@pytest.fixture(scope="module")
+def short_passages(aligner):
+    return Aligner(aligner.a, aligner.b, passage_size=5)
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.lists(FRAGMENTS | st.text(max_size=3), max_size=20).map("".join), max_size=4))
+def test_a_text_in_many_passages_is_summed_up_as_if_it_were_whole(short_passages, texts):
+    notes = {"digest": lambda parts: hashlib.sha256(b"".join(parts)).hexdigest() if parts else ""}
+    found = pa.table(short_passages.summaries(pa.array(texts, pa.string()), notes))
+    expected = [(*row[1:5], row[-1]) for row in plain_report(list(enumerate(texts)))]
+    assert [tuple(row.values()) for row in found.drop_columns("pairs").to_pylist()] == expected
+    for text, packed in zip(texts, found["pairs"].to_pylist(), strict=True):
+        pairs = np.frombuffer(packed, short_passages.pair_type).tolist()
+        assert [divmod(pair, len(short_passages.b)) for pair in pairs] == plain_pairs(text)
+
+
+def test_the_arrays_for_a_long_text_take_little_more_than_its_pairs(aligner):
+    texts = pa.array([" ".join([prose(1, 20_000)] * 120)])
+    tracemalloc.start()
+    pairs = aligner.summaries(texts, {})["pairs"]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert texts.nbytes > 10_000_000
+    assert peak < 2 * pairs.nbytes + 30_000_000
+
+
+def test_a_text_with_millions_of_links_is_scored_whole(spark, aligner):
+    values, times = [(1, prose(1, 2000)), (2, prose(2, 2000))], 400
+    links = CorpusLinks(documents(spark, [(doc_id, " ".join([text] * times)) for doc_id, text in values]), aligner)
+    expected = {(row[0], *(size * times for size in row[1:6]), row[6] * times**2) for row in plain_report(values)}
+    assert rows(links.scores(1000)) == expected
+    assert min(n_links for *_, n_links, _, _ in expected) > 2**20
+
+
 def test_every_row_gets_its_tokens_links_and_cuts(spark, aligner):
     expected = Counter((doc_id, *plain_alignment(text)) for doc_id, text in ROWS)
     assert bag(align_documents(documents(spark, ROWS), aligner)) == expected
