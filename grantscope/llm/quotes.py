@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from grantscope.functions.columns import let, record
 from grantscope.llm.columns import text_or_empty
-from grantscope.operators.joins import match, stack
+from grantscope.operators.joins import having, match, stack
 from grantscope.operators.ordering import in_order, in_sequence
 from grantscope.operators.skew import hot_keys
-from grantscope.session import materialize_pass, materialize_table
+from grantscope.session import materialize_counting, materialize_table
 
 _MARKS = r"[\x20\t]*+>[>\x20\t]*+"
 # A line such as "Sam wrote:" right above a quote, in English, French, German or Spanish.
@@ -29,6 +29,7 @@ _SECTION = (
 _OWN, _QUOTED = 1, 3
 _SENTENCE_BREAK = r"(?<=[.!?])\s|\n\r?\n"
 _STRETCH = 4096
+_BLOCK_STEPS = 256
 
 
 def _sections(text: Column, group: int) -> Column:
@@ -118,11 +119,47 @@ def _quoted_parents(outline: DataFrame, min_chars: int) -> DataFrame:
     return chosen.selectExpr("conv_id", "message", "linked", "best.parent", "-best.outer AS quote_level")
 
 
+def _summed_in_blocks(steps: DataFrame) -> DataFrame:
+    """Each step with the nearest one `before` it outside its block, and with `entered` and `walked` summed since then.
+
+    A block is one short array of consecutive step numbers, so its pointers jump without a shuffle.
+    """
+
+    def jumped(block: Column, _: Column) -> Column:
+        def further(item: Column) -> Column:
+            rest = F.get(block, (item["before"] - block[0]["step"]).try_cast("int"))
+            sums = {name: item[name] + rest[name] for name in ("entered", "walked")}
+            return F.when(rest.isNull(), item).otherwise(record(step=item["step"], before=rest["before"], **sums))
+
+        return F.transform(block, further)
+
+    blocks = steps.groupBy("conv_id", F.expr(f"step DIV {_BLOCK_STEPS}"))
+    blocks = blocks.agg(F.expr("sort_array(collect_list((step, before, entered, walked))) AS block"))
+    doublings = F.expr("sequence(1, length(bin(size(block) - 1)))")
+    return blocks.select("conv_id", F.inline(F.aggregate(doublings, "block", jumped)))
+
+
+def _summed_from_start(steps: DataFrame) -> DataFrame:
+    """Each step with `entered` and `walked` summed over all before it, in a logarithmic number of one-to-one joins."""
+    finished = []
+    for number in count():
+        steps, unfinished = materialize_counting(steps, "before IS NOT NULL", number=number)
+        finished.append(steps.where("before IS NULL"))
+        if not unfinished:
+            return stack(*finished)
+        waiting = steps.where("before IS NOT NULL")
+        earlier = stack(waiting, *finished).selectExpr("conv_id", "step AS before", "(before, entered, walked) AS rest")
+        steps = match(waiting, earlier, ["conv_id", "before"]).selectExpr(
+            "conv_id", "step", "rest.before", "entered + rest.entered AS entered", "walked + rest.walked AS walked"
+        )
+
+
 def _reply_order(replies: DataFrame) -> DataFrame:
     """Each message's `position` and `depth` in a depth-first walk of its reply tree, both from 0.
 
     The walk enters message m at step 2m and leaves it at step 2m + 1. Each step knows the one `before`
-    it, and pointer jumping sums along that list in a logarithmic number of one-to-one joins.
+    it, and pointer jumping sums along that list: first within blocks, and then among only those steps
+    after which the walk goes on in another block.
     """
     family = ["conv_id", "parent"]
     stretch = F.expr(f"message DIV {_STRETCH}")
@@ -135,18 +172,12 @@ def _reply_order(replies: DataFrame) -> DataFrame:
     leaving = replies.selectExpr("conv_id", exits).where("step IS NOT NULL").groupBy("conv_id", "step")
     leaving = leaving.agg(F.max("before").alias("before"), F.expr("0L AS entered"))
 
-    steps, finished = stack(entering, leaving).selectExpr("*", "1L AS walked"), []
-    for number in count():
-        steps = materialize_pass(steps, number)
-        finished.append(steps.where("before IS NULL"))
-        waiting = steps.where("before IS NOT NULL")
-        if waiting.where("step % 2 = 0").isEmpty():
-            break
-        earlier = stack(waiting, *finished).selectExpr("conv_id", "step AS before", "(before, entered, walked) AS rest")
-        steps = match(waiting, earlier, ["conv_id", "before"]).selectExpr(
-            "conv_id", "step", "rest.before", "entered + rest.entered AS entered", "walked + rest.walked AS walked"
-        )
-    entries = stack(*finished).where("step % 2 = 0")
+    steps = materialize_table(_summed_in_blocks(stack(entering, leaving).selectExpr("*", "1L AS walked")))
+    crossings = steps.where("before IS NOT NULL").selectExpr("conv_id", "before AS step")
+    borders = _summed_from_start(having(steps, crossings, crossings.columns))
+    earlier = borders.selectExpr("conv_id", "step AS before", "(entered, walked) AS rest")
+    totals = {name: F.expr(f"{name} + coalesce(rest.{name}, 0)") for name in ("entered", "walked")}
+    entries = match(steps.where("step % 2 = 0"), earlier, ["conv_id", "before"], "left").withColumns(totals)
     return entries.selectExpr(
         "conv_id", "step DIV 2 AS message", "entered - 1 AS position", "2 * entered - walked - 1 AS depth"
     )

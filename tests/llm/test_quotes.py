@@ -7,6 +7,7 @@ from itertools import groupby
 
 from pyspark.sql import functions as F
 
+from grantscope.llm import quotes
 from grantscope.llm.quotes import as_conversations, thread_messages
 from grantscope.operators import ordering
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -59,8 +60,8 @@ def test_replies_follow_what_they_quote_and_lose_the_quote(spark):
 def test_a_large_thread_is_walked_depth_first(either_spark):
     chance = random.Random(5)
     parents = {turn: chance.choice([0, turn - 1, chance.randrange(turn)]) for turn in range(1, 60)}
-    quotes = {turn: f"> {prose(parent, 9)}\n" for turn, parent in parents.items()}
-    messages = [(1, turn * 1000, "user", quotes.get(turn, "") + prose(turn, 9)) for turn in range(60)]
+    quoted = {turn: f"> {prose(parent, 9)}\n" for turn, parent in parents.items()}
+    messages = [(1, turn * 1000, "user", quoted.get(turn, "") + prose(turn, 9)) for turn in range(60)]
 
     def walk(turn, depth):
         yield turn * 1000, depth
@@ -71,6 +72,32 @@ def test_a_large_thread_is_walked_depth_first(either_spark):
     assert found == {(position, *step) for position, step in enumerate(walk(0, 0))}
 
 
+def test_long_chains_stars_and_tangles_are_walked_across_blocks(spark, monkeypatch):
+    chance, summed, borders = random.Random(7), quotes._summed_from_start, Counter()
+    shapes = [lambda turn: turn - 1, lambda turn: 0, chance.randrange, lambda turn: max(turn - chance.randint(1, 3), 0)]
+    trees = [[None, *map(shape, range(1, size))] for size in (700, 128, 127) for shape in shapes]
+
+    def walk(parents):
+        paths = []
+        for turn, parent in enumerate(parents):
+            paths.append([*(paths[parent] if turn else []), turn])
+        return [(position, path[-1], len(path) - 1) for position, path in enumerate(sorted(paths))]
+
+    def watched(steps):
+        borders.update(bag(steps, "conv_id"))
+        return summed(steps)
+
+    monkeypatch.setattr(quotes, "_summed_from_start", watched)
+    messages = [
+        (at, turn, "user", f"> This is message {parent}\nThis is message {turn}")
+        for at, parents in enumerate(trees)
+        for turn, parent in enumerate(parents)
+    ]
+    found = rows(thread_messages(documents(spark, messages, SCHEMA)), "conv_id", "position", "turn", "depth")
+    assert found == {(at, *step) for at, parents in enumerate(trees) for step in walk(parents)}
+    assert max(borders[0,], borders[1,]) <= 10 and max(borders) == (7,)
+
+
 def test_messages_with_equal_turns_get_the_same_places_in_any_input_order(spark):
     messages = [(1, 0, "user", text) for text in "abc"]
     first, second = (rows(thread_messages(documents(spark, given, SCHEMA))) for given in (messages, messages[::-1]))
