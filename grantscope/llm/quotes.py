@@ -27,7 +27,8 @@ _SECTION = (
     rf"((?:{_ATTRIBUTION})?+(?:{_MARKS}.*+\n?)*+)"
 )
 _OWN, _QUOTED = 1, 3
-_SENTENCE_BREAK = r"(?<=[.!?])\s|\n\r?\n"
+# A stop before white space, or a line end before an empty line. Lines stay apart when it is taken out.
+_SENTENCE_BREAK = r"[.!?\n](?=(?<!\n)\s|\r?\n)"
 _STRETCH = 4096
 _BLOCK_STEPS = 256
 
@@ -51,14 +52,12 @@ def without_quotes(text: Column, kept: Column) -> Column:
     return F.btrim(F.array_join(parts, ""), F.lit("\r\n"))
 
 
-def _quote_sizes(text: Column) -> Column:
-    """The number of marked lines in each of a text's quotes."""
-    sizes = F.transform(_sections(text, _QUOTED), lambda quote: F.regexp_count(quote, F.lit(f"(?md)^{_MARKS}")))
-    return F.array_remove(sizes, 0)
+def _quotes(text: Column) -> Column:
+    return F.array_remove(_sections(text, _QUOTED), "")
 
 
-def passages(text: Column) -> Column:
-    """The lines and sentences of a text as (quote, level, hash, chars).
+def passages(text: Column, quotes: Column | None = None) -> Column:
+    """The lines and sentences of a text as (quote, level, hash, chars). Its `quotes` are found unless given.
 
     `level` counts the quote marks, and `quote` is the number of the quote, or null for the author's own
     text. Case, punctuation and spacing are ignored. Sentences run across the lines of one level, so a
@@ -66,8 +65,13 @@ def passages(text: Column) -> Column:
     """
 
     def hashed(content: Column, quote: Column, level: Column) -> Column:
-        parts = F.concat(F.split(content, "\n"), F.split(content, _SENTENCE_BREAK))
-        plain = F.transform(parts, lambda part: F.regexp_replace(F.lower(part), r"[^\p{L}\p{N}]++", ""))
+        def lines_and_sentences(sentences: Column) -> Column:
+            unwrapped = F.transform(sentences, lambda sentence: F.replace(sentence, F.lit("\n")))
+            return F.concat(F.split(F.array_join(sentences, ""), "\n"), unwrapped)
+
+        parts = F.split(F.lower(content), _SENTENCE_BREAK)
+        stripped = F.transform(parts, lambda part: F.regexp_replace(part, r"[^\p{L}\p{N}\n]++", ""))
+        plain = let(stripped, lines_and_sentences)
         return F.transform(
             F.array_except(plain, F.lit([""])),
             lambda part: record(quote=quote, level=level, hash=F.xxhash64(part), chars=F.length(part)),
@@ -96,7 +100,7 @@ def passages(text: Column) -> Column:
         return let(F.transform(marked, parsed), lambda lines: of_lines(lines, number))
 
     own = F.transform(_sections(text, _OWN), lambda part: hashed(part, F.lit(None).cast("int"), F.lit(0)))
-    return F.flatten(F.concat(own, F.transform(F.array_remove(_sections(text, _QUOTED), ""), of_quote)))
+    return F.flatten(F.concat(own, F.transform(_quotes(text) if quotes is None else quotes, of_quote)))
 
 
 def _quoted_parents(outline: DataFrame, min_chars: int) -> DataFrame:
@@ -202,7 +206,9 @@ def thread_messages(messages: DataFrame, *, min_chars: int = 10, keep_unlinked:
     keyed = materialize_table(keyed.dropDuplicates(["key"]))
     sent = keyed.select("key", "conv_id", F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("sent"))
     numbers = in_order(sent, ["conv_id"], ["sent", "key"]).select("key", F.col("position").alias("message"))
-    parsed = keyed.select("key", "conv_id", passages(text).alias("passages"), _quote_sizes(text).alias("sizes"))
+    sizes = F.transform("quotes", lambda quote: F.regexp_count(quote, F.lit(f"(?md)^{_MARKS}")))
+    parsed = keyed.withColumn("quotes", _quotes(text))
+    parsed = parsed.select("key", "conv_id", passages(text, F.col("quotes")).alias("passages"), sizes.alias("sizes"))
     outline = materialize_table(parsed.join(numbers, "key"))
 
     identity = ["conv_id", "message"]
