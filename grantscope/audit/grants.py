@@ -8,7 +8,7 @@ from grantscope.audit.hierarchy import AcyclicHierarchy
 from grantscope.catalog.grants import observed_grants
 from grantscope.functions.columns import scope_of_target
 from grantscope.model import GRANT, ORG, PERMISSION, ROLE_ID
-from grantscope.operators.joins import fan_out, match, stack
+from grantscope.operators.joins import fan_out, gathered, match, stack
 from grantscope.operators.ordering import top_per_key
 from grantscope.operators.sets import equal_sets
 from grantscope.operators.similarity import similar_sets
@@ -20,6 +20,11 @@ def grants_of_catalog_roles(roles: DataFrame, role_grants: DataFrame) -> DataFra
     return match(observed_grants(role_grants), roles.select(*ROLE_ID), ROLE_ID, "left_semi")
 
 
+def grants_by_role(role_grants: DataFrame) -> DataFrame:
+    """The observed grants, `gathered` by role. Those on one target always share a cell. Repeats remain."""
+    return gathered(observed_grants(role_grants), ROLE_ID, ["warehouse_id", "database_id"])
+
+
 def redundant_grants(roles: DataFrame, role_grants: DataFrame) -> DataFrame:
     """The grants that their role inherits with at least the same flag; `covered_by` names the first such ancestor."""
     hierarchy = AcyclicHierarchy.of(roles)
@@ -46,8 +51,8 @@ def duplicate_roles(roles: DataFrame, role_grants: DataFrame) -> DataFrame:
 
 def similar_roles(roles: DataFrame, role_grants: DataFrame, threshold: float) -> DataFrame:
     """All pairs of roles in one organization whose direct permissions overlap by at least `threshold`."""
-    permissions = grants_of_catalog_roles(roles, role_grants).drop("with_grant").distinct()
-    pairs = similar_sets(permissions, [ORG], "role_id", PERMISSION, threshold)
+    permissions = grants_by_role(role_grants).drop("with_grant").distinct()
+    pairs = similar_sets(permissions, [ORG], "role_id", PERMISSION, threshold, among=roles)
     return pairs.withColumnsRenamed({"owner_a": "role_id_a", "owner_b": "role_id_b"})
 
 

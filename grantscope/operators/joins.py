@@ -6,7 +6,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.operators.skew import heavy_join_keys, rows_per_task
+from grantscope.operators.skew import DEFAULT_ROWS_PER_TASK, heaviest, heavy_join_keys, rows_per_task
+from grantscope.session import materialize_measuring
+
+# Rows that agree in this column lie in one partition, so a grouping that includes it needs no shuffle.
+CELL = "_cell"
 
 FILTER_WORDS_SETTING = "spark.grantscope.filterWords"
 # This bounds the broadcast of a Bloom filter: so many rows of two longs.
@@ -102,6 +106,31 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(partitions(rows), *keys)
 
 
+def gathered(rows: DataFrame, keys: Sequence[str], finer: Sequence[str] = ()) -> DataFrame:
+    """Bring each key's rows into one `CELL`, over as many partitions as keep every task small.
+
+    A key with too many rows gets several cells, and only its rows that agree in `finer` stay together.
+    Rows that travel together repeat each other's ids, so this shuffle compresses far better than one
+    by a full key, and no hash table is filled before it. `rows` is counted now, and so is read twice.
+    """
+    rows, limit = rows.withColumn(CELL, F.expr(_hash(keys))), rows_per_task(rows.sparkSession)
+    sizes, total, most = materialize_measuring(rows.groupBy(CELL).count(), "sum(count)", "max(count)")
+    if most > limit:
+        parts = heaviest(sizes, [CELL], "count").selectExpr(CELL, f"ceil(count / {limit}) AS _parts")
+        cell = F.expr(f"{CELL} ^ coalesce(pmod({_hash(finer)}, _parts), 0)")
+        rows = rows.join(F.broadcast(parts), CELL, "left").withColumn(CELL, cell).select(*rows.columns)
+    return _by_cell(rows, total)
+
+
+def _hash(columns: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(['0', *(f'`{name}`' for name in columns)])})"
+
+
+def _by_cell(rows: DataFrame, work: int) -> DataFrame:
+    per_task = max(rows_per_task(rows.sparkSession), DEFAULT_ROWS_PER_TASK)
+    return rows.repartition(max(partitions(rows), work // per_task + 1), CELL)
+
+
 def partitions(rows: DataFrame) -> int:
     """The number of shuffle partitions in the session of `rows`."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -31,14 +31,18 @@ def fingerprints(elements: DataFrame, owner: Sequence[str], item: Sequence[str])
     )
 
 
-def equal_sets(elements: DataFrame, by: Sequence[str], owner: str, item: Sequence[str]) -> DataFrame:
+def equal_sets(
+    elements: DataFrame, by: Sequence[str], owner: str, item: Sequence[str], among: DataFrame | None = None
+) -> DataFrame:
     """Group the owners of equal sets within `by`. `elements` must be distinct.
 
     One row per owner, with the set's `size`, the group's smallest owner as `leader` and its number
-    of owners as `copies`.
+    of owners as `copies`. With `among`, only the owners that it lists take part.
     """
-    prints = materialize(fingerprints(elements, [*by, owner], item))
-    group = [*by, "fingerprint"]
+    prints = fingerprints(elements, [*by, owner], item)
+    if among is not None:
+        prints = match(materialize(prints), among.select(*by, owner), [*by, owner], "left_semi")
+    prints, group = materialize(prints), [*by, "fingerprint"]
     groups = prints.groupBy(*group).agg(F.min(owner).alias("leader"), F.count("*").alias("copies"))
     return match(prints, groups, group).drop("fingerprint")
 

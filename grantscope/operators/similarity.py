@@ -6,7 +6,7 @@ from itertools import combinations, pairwise, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.operators.joins import fan_out, match, spread, stack
+from grantscope.operators.joins import fan_out, match, probably_having, spread, stack
 from grantscope.operators.ordering import in_sequence
 from grantscope.operators.sets import equal_sets
 from grantscope.operators.skew import hot_keys
@@ -24,23 +24,42 @@ _SHIFTS = [(early, early + late) for early, late in product(_STEPS, _STEPS) if a
 
 
 def similar_sets(
-    elements: DataFrame, by: Sequence[str], owner: str, item: Sequence[str], threshold: float
+    elements: DataFrame,
+    by: Sequence[str],
+    owner: str,
+    item: Sequence[str],
+    threshold: float,
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """All pairs of owners within `by` whose sets have a Jaccard similarity of at least `threshold`.
 
     `elements` must be distinct. Returns `by`, `owner_a` below `owner_b`, `shared` and `similarity`.
-    Copies of a set are compared as one, and come apart again only in the result.
+    Copies of a set are compared as one, and come apart again only in the result. With `among`, only
+    the owners that it lists take part.
+
+    Spark judges the elements by the size of their compressed files, and would broadcast them whole.
+    So every join on them is marked as a merge.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
     elements = materialize(elements.select(*by, F.col(owner).alias("a"), *item))
-    owners = materialize(equal_sets(elements, by, "a", item))
+    among = None if among is None else among.select(*by, F.col(owner).alias("a"))
+    owners = materialize(equal_sets(elements, by, "a", item, among).withColumn("id", F.monotonically_increasing_id()))
     leaders = owners.where("a = leader")
-    sets = match(elements, leaders.select(*by, "a"), [*by, "a"], "left_semi")
 
-    candidates = _sharing_rare_items(sets, by, item, threshold, hot_keys(elements, [*by, "a"]))
+    # The search for candidates moves two longs for each element, instead of its names.
+    tokens = elements.select(*by, "a", F.xxhash64(*by, *item).alias("token")).hint("merge")
+    tokens = materialize(match(tokens, leaders, [*by, "a"]).selectExpr("id AS a", "token"))
+    candidates = _sharing_rare_items(tokens, threshold).withColumnsRenamed({"a": "id_a", "b": "id_b"})
+    candidates = match(candidates.hint("merge"), leaders.selectExpr(*by, "a", "id AS id_a"), ["id_a"])
+    candidates = match(candidates.hint("merge"), leaders.selectExpr(*by, "a AS b", "id AS id_b"), [*by, "id_b"])
+    candidates = materialize(candidates.drop("id_a", "id_b"))
+
+    def items(end: str) -> DataFrame:
+        return probably_having(elements.withColumnRenamed("a", end), candidates, [*by, end]).hint("merge")
+
     verified = (
-        match(match(candidates, elements, [*by, "a"]), elements.withColumnRenamed("a", "b"), [*by, "b", *item])
+        match(match(candidates, items("a"), [*by, "a"]), items("b"), [*by, "b", *item])
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("shared"))
         .selectExpr(*by, "a", "b", "shared", "shared / (size_a + size_b - shared) AS similarity")
@@ -57,30 +76,28 @@ def similar_sets(
     )
 
 
-def _sharing_rare_items(
-    sets: DataFrame, by: Sequence[str], item: Sequence[str], threshold: float, large_sets: DataFrame | None
-) -> DataFrame:
+def _sharing_rare_items(tokens: DataFrame, threshold: float) -> DataFrame:
     """Candidate pairs by prefix and position filtering (Xiao et al., WWW 2008), with the smaller set as `a`.
 
     With items ordered from rare to common, similar sets must share one of their first few, and both
     must have enough items left from there on to reach the overlap that the threshold demands.
     """
-    tokens = sets.select(*by, "a", F.xxhash64(*by, *item).alias("token"))
+    tokens, large_sets = tokens.hint("merge"), hot_keys(tokens, ["a"])
     tokens = match(tokens, tokens.groupBy("token").agg(F.count("*").alias("frequency")), ["token"])
     stretch = F.expr("struct(frequency, shiftright(token, 52))")
-    ranked = in_sequence(tokens, [*by, "a"], ["frequency", "token"], hot=large_sets, stretch=stretch)
+    ranked = in_sequence(tokens, ["a"], ["frequency", "token"], hot=large_sets, stretch=stretch)
     ranked = ranked.where("frequency > 1")
-    ranked = ranked.selectExpr(*by, "token", "a", "length AS size_a", "length - position + 1 AS left_a")
+    ranked = ranked.selectExpr("token", "a", "length AS size_a", "length - position + 1 AS left_a")
 
     floor = threshold - _ROUNDING_SLACK
     prefixes = materialize(ranked.where(F.col("left_a") >= F.col("size_a") * floor))
     smaller = prefixes.where(F.col("left_a") >= F.col("size_a") * (2 * floor / (1 + floor)))
     larger = prefixes.withColumnsRenamed({"a": "b", "size_a": "size_b", "left_a": "left_b"})
     return (
-        fan_out(smaller, larger, [*by, "token"])
+        fan_out(smaller, larger, ["token"])
         .where("size_a < size_b OR (size_a = size_b AND a < b)")
         .where(F.least("left_a", "left_b") >= F.expr("size_a + size_b") * (floor / (1 + floor)))
-        .select(*by, "a", "b", "size_a", "size_b")
+        .select("a", "b", "size_a", "size_b")
         .distinct()
     )
 

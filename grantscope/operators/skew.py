@@ -22,7 +22,7 @@ def rows_per_task(spark: SparkSession) -> int:
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys with too many rows for one task, ready to broadcast, or None if there are none."""
-    return _if_any(_heaviest(rows.groupBy(*keys).count(), keys, "count").drop("count"))
+    return _if_any(heaviest(rows.groupBy(*keys).count(), keys, "count").drop("count"))
 
 
 def heavy_join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -35,7 +35,7 @@ def heavy_join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
         F.expr("greatest(count_if(on_left), 1) AS left_rows"),
         F.expr("greatest(count_if(NOT on_left), 1) AS right_rows"),
     )
-    return _heaviest(sizes, keys, "double(left_rows) * right_rows")
+    return heaviest(sizes, keys, "double(left_rows) * right_rows")
 
 
 def hot_join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -43,7 +43,8 @@ def hot_join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     return _if_any(heavy_join_keys(left, right, keys).withColumn("key_number", F.monotonically_increasing_id()))
 
 
-def _heaviest(sizes: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
+def heaviest(sizes: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
+    """The at most `MAX_HOT_KEYS` rows of `sizes` whose `weight` is furthest beyond one task."""
     heavy = sizes.where(f"{weight} > {rows_per_task(sizes.sparkSession)}")
     return heavy.orderBy(F.expr(weight).desc(), *keys).limit(MAX_HOT_KEYS)
 

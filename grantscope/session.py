@@ -113,16 +113,25 @@ def materialize_pass(rows: DataFrame, number: int) -> DataFrame:
 def materialize_counting(rows: DataFrame, *conditions: str, number: int = 0) -> tuple[DataFrame, *tuple[int, ...]]:
     """Save pass `number` of a loop, and say how many rows meet each condition, as observed during that same write.
 
-    As in `materialize_pass`, a table resets the size estimate now and then. The counts are read by name,
-    since in Spark 4.1 an `Observation` object leaves the session unable to apply a fitted MLlib model.
+    As in `materialize_pass`, a table resets the size estimate now and then.
     """
-    counters = [F.expr(f"count_if({condition}) AS count_{at}") for at, condition in enumerate(conditions)]
-    observed = rows.observe("counts", *counters)
-    saved = materialize(observed)
-    counts = observed._jdf.queryExecution().observedMetrics().apply("counts")
+    saved, *counts = materialize_measuring(rows, *(f"count_if({condition})" for condition in conditions))
     if (number + 1) % _PASSES_PER_TABLE == 0:
         saved = materialize_table(saved)
-    return saved, *map(counts.getLong, range(len(counters)))
+    return saved, *counts
+
+
+def materialize_measuring(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, *tuple[int, ...]]:
+    """`materialize`, with whole-number aggregates of the rows as observed during that same write. Null counts as 0.
+
+    They are read by name, since in Spark 4.1 an `Observation` object leaves the session unable to apply
+    a fitted MLlib model.
+    """
+    measures = [F.expr(f"coalesce(bigint({aggregate}), 0) AS count_{at}") for at, aggregate in enumerate(aggregates)]
+    observed = rows.observe("counts", *measures)
+    saved = materialize(observed)
+    counts = observed._jdf.queryExecution().observedMetrics().apply("counts")
+    return saved, *map(counts.getLong, range(len(measures)))
 
 
 def outcomes(spark: SparkSession, tasks: Sequence[Callable[[], T]]) -> list[Future[T]]:
