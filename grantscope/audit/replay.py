@@ -16,7 +16,7 @@ from grantscope.functions.columns import evaluated_once
 from grantscope.functions.json import read_json
 from grantscope.model import CREDENTIAL_KINDS, GRANT_TARGET, ORG, PRINCIPAL, ROLE_ID, ROLE_NAME
 from grantscope.operators.components import strong_components
-from grantscope.operators.joins import match, spread, stack
+from grantscope.operators.joins import CELL, Grouping, gathered, match, stack
 from grantscope.operators.ordering import in_sequence
 from grantscope.operators.periods import (
     EARLIEST,
@@ -35,6 +35,8 @@ from grantscope.sources.responses import GONE, GOOD, MALFORMED, classify, docume
 from grantscope.sources.schemas import BODIES, CREDENTIAL_BODY
 
 _MINUTE = 60_000_000
+# About so many starts and ends of single privileges are sorted for one mask. It only sizes the tasks.
+_STEPS_PER_MASK = 4
 
 
 def access_responses(responses: DataFrame) -> DataFrame:
@@ -82,6 +84,11 @@ def _states(snapshot: DataFrame, answers: DataFrame, polled: DataFrame, key: Seq
     return stack(before.withColumns({"since": F.lit(EARLIEST), "until": F.coalesce("until", F.lit(LATEST))}), polled)
 
 
+def _unbroken_by_principal(rows: DataFrame) -> DataFrame:
+    """`unbroken` for facts about principals, in a single shuffle of the rows as they are."""
+    return unbroken(gathered(materialize(rows), [ORG], PRINCIPAL)).drop(CELL)
+
+
 @dataclass(frozen=True)
 class Timeline:
     """The facts from which access follows, each with its unbroken periods."""
@@ -107,18 +114,21 @@ class Timeline:
         about_grants = scans.with_grant_target(of_kind(answers, "grants"))
         listed = F.inline(scans.whole_grants("document.grants"))
         polled = documents(about_grants, "grants").select(*GRANT_TARGET, *PERIOD, listed)
-        grants = masks.pack(_states(role_grants, about_grants, polled, GRANT_TARGET), by=PERIOD)
+        grants = materialize(_states(role_grants, about_grants, polled, GRANT_TARGET))
+        grants = masks.pack(gathered(grants, GRANT_TARGET, ["role_id"]), by=[CELL, *PERIOD])
 
         def facts(states: DataFrame, *columns: str) -> DataFrame:
             return unbroken(states.selectExpr(ORG, *columns, *PERIOD).dropna())
 
+        people = "'member' AS principal_kind", "explode(role_members.member_id) AS principal_id"
+        members = roles.selectExpr(*ROLE_NAME, *people, *PERIOD).dropna()
         return cls(
             *materialize_all(
                 facts(roles, "role_name", "role_id"),
                 facts(roles, "role_name AS source", "explode(children) AS target"),
-                facts(roles, "role_name", "'member' principal_kind", "explode(role_members.member_id) principal_id"),
+                _unbroken_by_principal(members),
                 facts(credentials, "role_id", "'credential' AS principal_kind", "credential_id AS principal_id"),
-                unbroken(grants),
+                unbroken(grants).drop(CELL),
             )
         )
 
@@ -134,7 +144,7 @@ class Timeline:
         by_credential = meanwhile(self.credentials, self.role_ids, ROLE_ID).drop("role_id")
         assigned = materialize(merged(stack(self.members, by_credential)))
         inherited = meanwhile(assigned, paths, ROLE_NAME).drop("role_name").withColumnRenamed("source", "role_name")
-        held = materialize(unbroken(stack(assigned, inherited)))
+        held = materialize(_unbroken_by_principal(stack(assigned, inherited)))
         return meanwhile(held, merged(self.role_ids), ROLE_NAME).drop("role_name")
 
     def access(self) -> DataFrame:
@@ -143,9 +153,9 @@ class Timeline:
         `valid_from` is null if the access was there in the snapshot, and `valid_to` if it still is. A
         change of the path by which it arrives ends no period.
         """
-        reached = meanwhile(materialize(self.held_roles()), self.grants, ROLE_ID)
-        united = reached.groupBy(*PRINCIPAL, *masks.MASK_TARGET, *PERIOD).agg(F.bit_or("bits").alias("bits"))
-        # Masks are shuffled while they are still packed. Everything after that stays within these partitions.
-        by_target = spread(united, *PRINCIPAL, "warehouse_id", "database_id")
-        periods = unbroken(masks.unpack(by_target, PRINCIPAL + PERIOD), "with_grant")
+        grouping = Grouping(PRINCIPAL, ["warehouse_id", "database_id"], _STEPS_PER_MASK)
+        # Everything after this join stays within its cells, so no principal's access is ever shuffled.
+        reached = meanwhile(materialize(self.held_roles()), self.grants, ROLE_ID, grouping)
+        united = reached.groupBy(CELL, *PRINCIPAL, *masks.MASK_TARGET, *PERIOD).agg(F.bit_or("bits").alias("bits"))
+        periods = unbroken(masks.unpack(united, [CELL, *PRINCIPAL, *PERIOD]), "with_grant").drop(CELL)
         return periods.select(*periods.drop(*PERIOD).columns, *as_timestamps())

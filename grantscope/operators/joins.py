@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.operators.skew import DEFAULT_ROWS_PER_TASK, heaviest, heavy_join_keys, rows_per_task
+from grantscope.operators.skew import DEFAULT_ROWS_PER_TASK, heaviest, heavy_join_keys, join_key_sizes, rows_per_task
 from grantscope.session import materialize_measuring
 
 # Rows that agree in this column lie in one partition, so a grouping that includes it needs no shuffle.
@@ -18,6 +19,16 @@ DEFAULT_FILTER_WORDS = 2**21
 
 _FILTER_BITS_PER_KEY = 4
 _CELLS_PER_TASK = 4
+# A lane holds at most this many tasks' worth of left rows, all of which one right group might meet.
+_TASKS_PER_LANE = 8
+
+
+class Grouping(NamedTuple):
+    """The columns of each side by which a join's pairs will be grouped, and how many rows a pair becomes by then."""
+
+    left: Sequence[str]
+    right: Sequence[str]
+    growth: int = 1
 
 
 def stack(*tables: DataFrame) -> DataFrame:
@@ -69,14 +80,19 @@ def marked(rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str) -
     return match(rows, present, keys, "left").withColumn(name, F.isnotnull(name))
 
 
-def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str], grouping: Grouping | None = None) -> DataFrame:
     """Inner join for keys that repeat on both sides. Null keys match nothing.
 
     Adaptive execution weighs a join's input and so misses keys whose output is huge. Here the
     pairs of such a key are cut into a grid: a left row goes to one row of cells, a right row to one
     column, and each pair meets in exactly one cell. Equal rows share their cells, so remove repeats
     first. Nothing is computed yet: the plan itself counts the keys, and so reads both inputs twice.
+
+    With a `grouping`, the keys are counted at once, and the result is the distinct pairs with their `CELL`.
+    All pairs of a group, within all `keys` but the last, are made in one cell, and need never be shuffled.
     """
+    if grouping is not None:
+        return _paired_in_cells(left.dropna(subset=list(keys)), right.dropna(subset=list(keys)), keys, grouping)
     tasks = f"ceil(double(left_rows) * right_rows / {rows_per_task(left.sparkSession)})"
     # Cells are hashed to partitions, so several small ones balance better than one per task.
     cells = f"least({tasks}, {partitions(left)}) * {_CELLS_PER_TASK}"
@@ -96,6 +112,46 @@ def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame
     return spread_join(in_rows, in_columns, [*keys, "_cell"]).drop("_cell")
 
 
+def _paired_in_cells(left: DataFrame, right: DataFrame, keys: Sequence[str], grouping: Grouping) -> DataFrame:
+    """Shuffle the two sides to the cells of their groups, and pair them only there.
+
+    All keys but the last name a scope, such as an organization. A scope that fits a task is one cell.
+    A larger one is a grid, with left groups hashed to lanes and right groups to columns. A row is copied
+    only to the cells in which its key has a partner, so copies never outnumber pairs. The grid also
+    bounds the two lists that are collected for a key in a cell.
+    """
+    limit, scope = rows_per_task(left.sparkSession), f"{_hash(keys[:-1])} AS _scope"
+    loads = join_key_sizes(left, right, keys).groupBy(F.expr(scope))
+    loads = loads.agg(
+        F.expr(f"sum(double(left_rows) * right_rows) * {grouping.growth} AS work"),
+        F.expr(f"ceil(greatest(max(left_rows), sum(left_rows) / {_TASKS_PER_LANE}) / {limit}) AS _lanes"),
+    )
+    loads, work, most, lanes = materialize_measuring(loads, "sum(work)", "max(work)", "max(_lanes)")
+
+    def wrapped(side: DataFrame, name: str) -> DataFrame:
+        return side.select("*", F.expr(scope), F.struct(*side.drop(*keys).columns).alias(name))
+
+    def copied(side: DataFrame, other: DataFrame, line: str, lines: str) -> DataFrame:
+        cut = F.expr(f"coalesce({lines}, 1) > 1")
+        partners = other.where(cut).select(*keys, line).distinct()
+        return stack(side.where(~cut), fan_out(side.where(cut), partners, keys))
+
+    left, right = wrapped(left, "_left"), wrapped(right, "_right")
+    both, cell = stack(left, right), "_scope"
+    if most > limit:
+        columns = f"ceil(work / {limit} / _lanes) AS _columns"
+        grid = F.broadcast(heaviest(loads, ["_scope"], "work").selectExpr("_scope", "_lanes", columns))
+        left, right = (side.join(grid, "_scope", "left") for side in (left, right))
+        left = left.selectExpr(*keys, *grid.columns, "_left", f"pmod({_hash(grouping.left)}, _lanes) AS _lane")
+        right = right.selectExpr(*keys, *grid.columns, "_right", f"pmod({_hash(grouping.right)}, _columns) AS _column")
+        in_lanes = copied(right, left, "_lane", "_lanes") if lanes > 1 else right
+        both = stack(copied(left, right, "_column", "_columns"), in_lanes)
+        cell = "_scope ^ shiftleft(coalesce(_lane, 0L), 32) ^ coalesce(_column, 0L)"
+    placed = _by_cell(both.selectExpr(f"{cell} AS {CELL}", *keys, "_left", "_right"), work)
+    lists = placed.groupBy(CELL, *keys).agg(*(F.collect_set(name).alias(name) for name in ("_left", "_right")))
+    return lists.selectExpr("*", "inline(_left)").selectExpr("*", "inline(_right)").drop("_left", "_right")
+
+
 def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join over all shuffle partitions, which Spark would merge if the input is small, whatever the output."""
     return spread(left, *keys).hint("merge").join(spread(right, *keys), list(keys))

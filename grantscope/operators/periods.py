@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantscope.operators.joins import fan_out, stack
+from grantscope.operators.joins import Grouping, fan_out, stack
 from grantscope.session import materialize_counting
 
 PERIOD = ("since", "until")
@@ -48,9 +48,9 @@ def unbroken(rows: DataFrame, flag: str | None = None) -> DataFrame:
     return periods.withColumn(flag or "_flag", F.expr("_level = 2")).select(*rows.columns)
 
 
-def meanwhile(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def meanwhile(left: DataFrame, right: DataFrame, keys: Sequence[str], grouping: Grouping | None = None) -> DataFrame:
     """`fan_out` for periods: the pairs of rows that hold at the same time, with the period in which both do."""
-    pairs = fan_out(left, right.withColumnsRenamed({"since": "_since", "until": "_until"}), keys)
+    pairs = fan_out(left, right.withColumnsRenamed({"since": "_since", "until": "_until"}), keys, grouping)
     both = {"since": F.greatest("since", "_since"), "until": F.least("until", "_until")}
     return pairs.withColumns(both).where("since < until").drop("_since", "_until")
 

@@ -30,12 +30,16 @@ def heavy_join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
 
     Nothing is computed yet. There are at most `MAX_HOT_KEYS`, and every evaluation picks the same ones.
     """
+    return heaviest(join_key_sizes(left, right, keys), keys, "double(left_rows) * right_rows")
+
+
+def join_key_sizes(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key of either side with its `left_rows` and `right_rows`, which count as at least 1."""
     tagged = left.select(*keys, F.lit(True).alias("on_left")).union(right.select(*keys, F.lit(False)))
-    sizes = tagged.groupBy(*keys).agg(
+    return tagged.groupBy(*keys).agg(
         F.expr("greatest(count_if(on_left), 1) AS left_rows"),
         F.expr("greatest(count_if(NOT on_left), 1) AS right_rows"),
     )
-    return heaviest(sizes, keys, "double(left_rows) * right_rows")
 
 
 def hot_join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:

@@ -4,8 +4,9 @@ from dataclasses import dataclass
 
 import pytest
 
-from grantscope.jobs import roles
-from tests.support.results import rows
+from grantscope.jobs import history, roles
+from grantscope.operators import joins
+from tests.support.results import bag, frame, rows
 from tests.support.tables import grant, role
 
 SIZE = 40
@@ -83,3 +84,19 @@ def test_similar_roles_never_broadcasts_the_grants(session, run):
         ("b-id", "c-id", 120),
     }
     assert all(step.rows < SIZE for step in moved if not step.partitions)
+
+
+def test_access_history_shuffles_no_pairs_of_principal_and_target(run):
+    found, moved = run(history.access_history)
+    assert len(rows(found)) == SIZE * SIZE * len(PRIVILEGES)
+    assert max(step.rows for step in moved) < SIZE * SIZE
+
+
+def test_a_grouped_fan_out_makes_every_pair_once_and_each_group_in_one_cell(either_spark):
+    left = [(at % 2, at % 3 or None, at % 11) for at in range(60)]
+    right = [(at % 2, at % 5 or None, at % 7 or None) for at in range(60)]
+    sides = frame(either_spark, left, "g int, k int, a int"), frame(either_spark, right, "g int, k int, b int")
+    found = joins.fan_out(*sides, ["g", "k"], joins.Grouping(["a"], ["b"])).toArrow()
+    pairs = {(g, k, a, b) for g, k, a in left for *on, b in right if k and on == [g, k]}
+    assert rows(found, "g", "k", "a", "b") == pairs
+    assert len(bag(found, joins.CELL, "g", "a", "b")) == len(bag(found, "g", "a", "b"))
