@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.audit import masks
-from grantscope.audit.access import assignments, passed_up
+from grantscope.audit.access import assignments
 from grantscope.audit.hierarchy import AcyclicHierarchy, led_by
 from grantscope.catalog.edges import observed_edges
 from grantscope.model import ADD, ORG, PERMISSION, PRINCIPAL, REMOVE, ROLE_ID
-from grantscope.operators.joins import fan_out, having, marked, match, stack
+from grantscope.operators.joins import CELL, Grouping, fan_out, match, probably_having, stack, surely_lacking, suspected
 from grantscope.session import materialize, materialize_all
 
 
@@ -23,9 +23,9 @@ def access_impact(
 ) -> DataFrame:
     """The `impact` on each principal's permissions of the grant changes and the next memberships and edges.
 
-    Access to a target can differ only if the principal's roles or the target's grants do. Just those
-    pairs are expanded, once for both states, so the cost follows the plan and not the catalog. Roles
-    that are on one cycle in both states count as one role.
+    Access to a target can differ only if the principal's roles or the target's grants do. Bloom filters
+    pick those pairs and a few more. They are expanded once for both states, and compared where they are
+    made. Roles that are on one cycle in both states count as one role.
     """
     assigned = _both_states(assignments(roles, credentials), assignments(roles, credentials, next_memberships))
     hierarchy = AcyclicHierarchy.of(roles, _both_states(observed_edges(roles), next_edges), ["planned"])
@@ -36,18 +36,17 @@ def access_impact(
         led_by(on_cycles, lasting, "ancestor_id").where("role_id != ancestor_id").distinct(),
         _grants_now_and_next(role_grants, grant_changes, lasting),
     )
-    held, grants = materialize_all(
-        passed_up(assigned, hierarchy.lineage, ["planned"]).distinct(),
-        marked(grants, grants.where("now != next"), [ORG, *masks.MASK_TARGET], "regranted"),
-    )
-    held = passed_up(held, cycle_mates, ["planned"]).groupBy(*PRINCIPAL, "role_id")
-    held = materialize(held.agg(F.expr("NOT min(planned) AS holds_now"), F.expr("max(planned) AS holds_next")))
-    reassigned = having(held, held.where("holds_now != holds_next"), PRINCIPAL)
+    grants = suspected(grants, grants.where("now != next"), [ORG, *masks.MASK_TARGET], "regranted")
+    held = _held_now_and_next(assigned, hierarchy.lineage, cycle_mates)
+    reassigned = probably_having(held, held.where("holds_now != holds_next"), PRINCIPAL)
     concerned = stack(held.withColumn("regranted", F.lit(True)), reassigned.withColumn("regranted", F.lit(False)))
 
+    # A role's regranted targets meet all of its holders, and its other targets only the reassigned ones.
+    share = F.struct("role_id", "regranted")
+    sides = (rows.withColumn("share", share).drop("role_id", "regranted") for rows in (concerned, grants))
     differing = (
-        fan_out(concerned, grants, [*ROLE_ID, "regranted"])
-        .groupBy(*PRINCIPAL, *masks.MASK_TARGET)
+        fan_out(*materialize_all(*sides), [ORG, "share"], Grouping(PRINCIPAL, masks.MASK_TARGET))
+        .groupBy(CELL, *PRINCIPAL, *masks.MASK_TARGET)
         .agg(F.expr("bit_or(if(holds_now, now, 0)) AS now"), F.expr("bit_or(if(holds_next, next, 0)) AS next"))
         .where("now != next")
     )
@@ -65,6 +64,23 @@ def _both_states(now: DataFrame, planned: DataFrame) -> DataFrame:
     return stack(now.withColumn("planned", F.lit(False)), planned.withColumn("planned", F.lit(True)))
 
 
+def _held_now_and_next(assigned: DataFrame, lineage: DataFrame, cycle_mates: DataFrame) -> DataFrame:
+    """Each principal with every `role_id` that it `holds_now` or `holds_next`.
+
+    What each role leads to is worked out first, so that the principals take part in just one join.
+    """
+    state = [*ROLE_ID, "planned"]
+    reach = materialize(stack(lineage, assigned.select(*state).distinct().withColumn("ancestor_id", F.col("role_id"))))
+    mates = cycle_mates.selectExpr(ORG, "planned", "role_id AS ancestor_id", "ancestor_id AS mate")
+    on_cycle = [ORG, "ancestor_id", "planned"]
+    around = fan_out(probably_having(reach, mates, on_cycle), mates, on_cycle).selectExpr(*state, "mate AS ancestor_id")
+    reach = stack(reach, materialize(around)).withColumnRenamed("planned", "leads_next")
+    held = fan_out(reach, assigned, ROLE_ID, Grouping(["ancestor_id"], PRINCIPAL)).where("planned = leads_next")
+    held = held.groupBy(CELL, *PRINCIPAL, F.col("ancestor_id").alias("role_id"))
+    held = held.agg(F.expr("NOT min(planned) AS holds_now"), F.expr("max(planned) AS holds_next"))
+    return materialize(held.drop(CELL))
+
+
 def _lasting_leaders(leaders: DataFrame) -> DataFrame:
     """For each role on a cycle in either state, the smallest that shares its cycle in both, or else itself."""
     cycles = leaders.groupBy(*ROLE_ID).agg(
@@ -87,5 +103,7 @@ def _grants_now_and_next(role_grants: DataFrame, grant_changes: DataFrame, leade
         .groupBy(*ROLE_ID, *masks.MASK_TARGET)
         .agg(masks.implying_held(bits_of(None)).alias("now"), masks.implying_held(after).alias("next"))
     )
-    united = led_by(grants, leaders).groupBy(*ROLE_ID, *masks.MASK_TARGET)
-    return united.agg(F.bit_or("now").alias("now"), F.bit_or("next").alias("next"))
+    grants = materialize(grants)
+    united = led_by(probably_having(grants, leaders, ROLE_ID), leaders).groupBy(*ROLE_ID, *masks.MASK_TARGET)
+    united = united.agg(F.bit_or("now").alias("now"), F.bit_or("next").alias("next"))
+    return stack(surely_lacking(grants, leaders, ROLE_ID), united)

@@ -60,13 +60,27 @@ def probably_having(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
     a few bits of one word, and only words with a bit set are sent. Of the other rows, under 1% pass at
     four keys per word and about a sixth at sixteen. A full filter saves nothing, and loses nothing.
     """
+    return _sifted(rows, others, keys, "inner").drop("_bits")
+
+
+def suspected(rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """All rows, unmoved, with a boolean column `name` that is true for those that `probably_having` keeps."""
+    return _sifted(rows, others, keys, "left").withColumn(name, F.isnotnull("_bits")).drop("_bits")
+
+
+def surely_lacking(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows, unmoved, that `probably_having` leaves out."""
+    return _sifted(rows, others, keys, "left_anti")
+
+
+def _sifted(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     words = int(rows.sparkSession.conf.get(FILTER_WORDS_SETTING, str(DEFAULT_FILTER_WORDS)))
     hashed = f"xxhash64({', '.join(f'string(`{key}`)' for key in keys)}) AS _hash"
     word = f"(_hash >>> {6 * _FILTER_BITS_PER_KEY}) % {words}"
     bits = " | ".join(f"shiftleft(1L, int((_hash >> {6 * at}) & 63))" for at in range(_FILTER_BITS_PER_KEY))
     bitmap = others.selectExpr(hashed).groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
     passes = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
-    return rows.selectExpr("*", hashed).join(F.broadcast(bitmap), passes).drop("_hash", "_word", "_bits")
+    return rows.selectExpr("*", hashed).join(F.broadcast(bitmap), passes, how).drop("_hash", "_word")
 
 
 def lacking(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,10 +4,10 @@ from dataclasses import dataclass
 
 import pytest
 
-from grantscope.jobs import history, roles
+from grantscope.jobs import access, history, roles
 from grantscope.operators import joins
 from tests.support.results import bag, frame, rows
-from tests.support.tables import grant, role
+from tests.support.tables import grant, grant_set, role
 
 SIZE = 40
 PEOPLE = [f"p{at}" for at in range(SIZE)]
@@ -100,3 +100,10 @@ def test_a_grouped_fan_out_makes_every_pair_once_and_each_group_in_one_cell(eith
     pairs = {(g, k, a, b) for g, k, a in left for *on, b in right if k and on == [g, k]}
     assert rows(found, "g", "k", "a", "b") == pairs
     assert len(bag(found, joins.CELL, "g", "a", "b")) == len(bag(found, "g", "a", "b"))
+
+
+def test_a_plan_s_impact_shuffles_no_pairs_of_principal_and_target(run):
+    wanted = [grant_set("desired", ["CREATE_TABLE"], address=at, database_id=at, role_id="a-id") for at in DATABASES]
+    found, moved = run(access.plan_access_impact, grant_sets=wanted)
+    assert bag(found, "privilege", "impact") == {("CREATE_TABLE", "gained"): SIZE * SIZE}
+    assert max(step.rows for step in moved) < SIZE * SIZE
