@@ -41,9 +41,9 @@ def redundant_grants(roles: DataFrame, role_grants: DataFrame) -> DataFrame:
 
 def duplicate_roles(roles: DataFrame, role_grants: DataFrame) -> DataFrame:
     """The roles that share their exact set of direct grants with others of their organization."""
-    grants = grants_of_catalog_roles(roles, role_grants).distinct()
+    grants = grants_by_role(role_grants).distinct()
     return (
-        equal_sets(grants, [ORG], "role_id", [*PERMISSION, "with_grant"])
+        equal_sets(grants, [ORG], "role_id", [*PERMISSION, "with_grant"], among=roles)
         .where("copies > 1")
         .selectExpr(*ROLE_ID, "leader AS group_role_id", "copies AS group_size", "size AS grant_count")
     )

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 import pytest
 
 from grantscope.jobs import access, history, roles
-from grantscope.operators import joins
+from grantscope.operators import joins, skew
 from tests.support.results import bag, frame, rows
 from tests.support.tables import grant, grant_set, role
 
@@ -107,3 +107,16 @@ def test_a_plan_s_impact_shuffles_no_pairs_of_principal_and_target(run):
     found, moved = run(access.plan_access_impact, grant_sets=wanted)
     assert bag(found, "privilege", "impact") == {("CREATE_TABLE", "gained"): SIZE * SIZE}
     assert max(step.rows for step in moved) < SIZE * SIZE
+
+
+@pytest.fixture
+def small_tasks(session, monkeypatch):
+    session.conf.set(skew.ROWS_PER_TASK_SETTING, "20")
+    monkeypatch.setattr(joins, "DEFAULT_ROWS_PER_TASK", 20)
+    return 20
+
+
+def test_duplicate_roles_takes_more_tasks_for_more_grants(run, small_tasks):
+    found, moved = run(roles.duplicate_roles, catalog_roles=[role("b"), role("c")])
+    assert bag(found, "group_role_id", "group_size", "grant_count") == {("b-id", 2, 120): 2}
+    assert max(step.rows / step.partitions for step in moved if "privilege" in step.types) <= small_tasks
