@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from grantscope.catalog.memberships import observed_memberships
 from grantscope.model import ORG, ROLE_ID
-from grantscope.operators.joins import fan_out, having, match, stack
-from grantscope.operators.ordering import in_order, top_per_key
+from grantscope.operators.joins import CELL, Grouping, fan_out, having, match, stack
+from grantscope.operators.ordering import in_order, numbered, top_per_key
 from grantscope.session import materialize, materialize_counting, materialize_table
 
 MEMBER = (ORG, "member_id")
@@ -34,17 +34,33 @@ def recommend_roles(roles: DataFrame, memberships: DataFrame, count: int) -> Dat
     Each role that a member has is a clue. Another role scores the sum, over all clues, of the share of
     that clue's members who have it too. Roles without such evidence follow by popularity, with negative
     scores, so that everyone gets `count` roles if the organization has that many.
+
+    Candidates far outnumber memberships, so they are scored under numbers, and only the winners get their ids back.
     """
+    role_ids = numbered(stack(roles.select(*ROLE_ID), memberships), ROLE_ID, "role").hint("merge")
+    organizations = role_ids.groupBy(ORG).agg(F.min("role").alias("organization"))
+    role_ids = materialize(match(role_ids, organizations, [ORG])).hint("merge")
+    member_ids = numbered(memberships, MEMBER, "member").hint("merge")
+    as_role = (f"organization AS {ORG}", "role AS role_id")
+    held = match(match(memberships, role_ids, ROLE_ID), member_ids, MEMBER).selectExpr(*as_role, "member AS member_id")
+    best = _likeliest_roles(role_ids.selectExpr(*as_role), materialize(held), count)
+    best = best.selectExpr("member_id AS member", "role_id AS role", "place", "score")
+    named = match(match(best, role_ids.select("role", "role_id"), ["role"]), member_ids, ["member"])
+    return named.select(*MEMBER, "place", "role_id", "score")
+
+
+def _likeliest_roles(roles: DataFrame, memberships: DataFrame, count: int) -> DataFrame:
     popularity = stack(roles.select(*ROLE_ID), memberships).groupBy(*ROLE_ID).agg(F.count("member_id").alias("members"))
     popularity = materialize(popularity)
     clues = materialize(match(memberships, popularity, ROLE_ID).withColumnRenamed("role_id", "clue"))
 
-    together = fan_out(memberships, clues, MEMBER).where("role_id != clue").groupBy(ORG, "clue", "members", "role_id")
+    together = fan_out(memberships, clues, MEMBER, Grouping(["role_id"], ["clue"])).where("role_id != clue")
+    together = together.groupBy(CELL, ORG, "clue", "members", "role_id")
     # Summing decimals makes a score independent of the order of the rows.
     shares = together.agg(F.expr(f"cast(count(*) / (members + {_SHRINKAGE}) AS decimal(8, 6)) AS evidence"))
 
     candidates = stack(
-        _best_supported(clues.drop("members"), materialize(shares.drop("members")), count),
+        _best_supported(clues.drop("members"), materialize(shares.drop(CELL, "members")), count),
         _popular_roles(memberships, popularity, count),
         memberships.withColumn("held", F.lit(True)),
     )

@@ -33,6 +33,11 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return top_per_key(rows, keys, order, 1).drop("place")
 
 
+def numbered(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Each distinct key with a long `name` that sorts as the key does, and can stand in for it in shuffles."""
+    return materialize(rows.select(*keys).distinct().orderBy(*keys).withColumn(name, F.monotonically_increasing_id()))
+
+
 def in_sequence(
     rows: DataFrame,
     keys: Sequence[str],

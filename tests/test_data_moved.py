@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import pytest
 
-from grantscope.jobs import access, history, roles
+from grantscope.jobs import access, history, learning, roles
 from grantscope.operators import joins, skew
 from tests.support.results import bag, frame, rows
 from tests.support.tables import grant, grant_set, role
@@ -120,3 +120,10 @@ def test_duplicate_roles_takes_more_tasks_for_more_grants(run, small_tasks):
     found, moved = run(roles.duplicate_roles, catalog_roles=[role("b"), role("c")])
     assert bag(found, "group_role_id", "group_size", "grant_count") == {("b-id", 2, 120): 2}
     assert max(step.rows / step.partitions for step in moved if "privilege" in step.types) <= small_tasks
+
+
+def test_recommendations_are_scored_without_moving_ids(run):
+    found, moved = run(learning.recommend_memberships, catalog_roles=[role("a", [], PEOPLE), role("b", [], PEOPLE[1:])])
+    assert rows(found, "member_id", "role_id", "score") == {("p0", "b-id", round(39 / 42, 6))}
+    scoring = [step for step in moved if "evidence" in step.types]
+    assert scoring and not any("string" in step.types.values() for step in scoring)
