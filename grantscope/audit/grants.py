@@ -15,11 +15,6 @@ from grantscope.operators.similarity import similar_sets
 from grantscope.session import materialize
 
 
-def grants_of_catalog_roles(roles: DataFrame, role_grants: DataFrame) -> DataFrame:
-    """The observed grants whose role exists. Repeats remain."""
-    return match(observed_grants(role_grants), roles.select(*ROLE_ID), ROLE_ID, "left_semi")
-
-
 def grants_by_role(role_grants: DataFrame) -> DataFrame:
     """The observed grants, `gathered` by role. Those on one target always share a cell. Repeats remain."""
     return gathered(observed_grants(role_grants), ROLE_ID, ["warehouse_id", "database_id"])

@@ -9,11 +9,11 @@ targets answer first, and its peers fill in where those are few. The score is th
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantscope.audit.grants import grants_of_catalog_roles
+from grantscope.catalog.grants import observed_grants
 from grantscope.functions.columns import joined, scope_of_target
 from grantscope.functions.text import name_suffix
 from grantscope.model import GRANT_KEY, GRANT_TARGET, ORG, PERMISSION, ROLE_ID
-from grantscope.operators.joins import match
+from grantscope.operators.joins import CELL, gathered, match, stack
 from grantscope.operators.ordering import in_order
 from grantscope.session import materialize
 
@@ -28,14 +28,32 @@ _ROLE_SCOPE = (*ROLE_ID, "scope")
 _PEERS = ("scope", "habits")
 
 
-def _usage(grants: DataFrame) -> DataFrame:
-    """Per role, scope and privilege: on how many `targets` it is `used` and `optioned`, and the role's `habits`."""
-    targets = grants.select(*GRANT_KEY, "scope").distinct().groupBy(*_ROLE_SCOPE).agg(F.count("*").alias("targets"))
-    usage = grants.groupBy(*_ROLE_SCOPE, "privilege")
-    usage = usage.agg(F.count("*").alias("used"), F.count_if("with_grant").alias("optioned"))
-    # A partition holds one row per privilege name.
-    habits = F.collect_set(F.expr("if(2 * used >= targets, privilege, NULL)")).over(Window.partitionBy(*_ROLE_SCOPE))
-    return usage.join(targets, list(_ROLE_SCOPE)).withColumn("habits", joined(F.sort_array(habits)))
+def _per_key(role_grants: DataFrame, databases: DataFrame) -> DataFrame:
+    """Each role's `grants` on each target, with its `database_name`. Both tables meet in one shuffle."""
+    names = databases.select(*GRANT_TARGET, "database_name")
+    rows = gathered(stack(observed_grants(role_grants), names), [ORG], GRANT_TARGET)
+    key = [CELL, *GRANT_KEY, "database_name"]
+    grants = rows.groupBy(*key, "privilege").agg(F.max("with_grant").alias("with_grant"))
+    listed = F.expr("collect_list(struct(privilege, with_grant)) FILTER (WHERE with_grant IS NOT NULL) AS grants")
+    name = F.max("database_name").over(Window.partitionBy(CELL, *GRANT_TARGET))
+    keys = grants.groupBy(*key).agg(listed).withColumn("database_name", name).where("size(grants) > 0")
+    return keys.drop(CELL).sortWithinPartitions("role_id")
+
+
+def _usage(keys: DataFrame) -> DataFrame:
+    """Per role and scope: its `targets`, its `habits`, and the `usage`, in which each privilege has one entry.
+
+    An entry says on how many targets the privilege is `used` and `optioned`.
+    """
+    grants = keys.selectExpr(*_ROLE_SCOPE, "posexplode(grants) AS (index, grant)")
+    usage = grants.groupBy(*_ROLE_SCOPE, F.col("grant.privilege").alias("privilege")).agg(
+        F.count("*").alias("used"),
+        F.count_if("grant.with_grant").alias("optioned"),
+        F.expr("count_if(index = 0) AS first_on"),
+    )
+    return usage.groupBy(*_ROLE_SCOPE).agg(
+        F.sum("first_on").alias("targets"), F.collect_list(F.struct("privilege", "used", "optioned")).alias("usage")
+    ).withColumn("habits", joined(F.expr("sort_array(filter(usage, entry -> 2 * entry.used >= targets).privilege)")))
 
 
 def _surprise(hits: str, trials: str) -> Column:
@@ -45,26 +63,32 @@ def _surprise(hits: str, trials: str) -> Column:
 
 
 def score_grants(roles: DataFrame, role_grants: DataFrame, databases: DataFrame) -> DataFrame:
-    """Every permission of every catalog role, with its `score`, the main `reason`, and the role's `habits`."""
-    grants = grants_of_catalog_roles(roles, role_grants).groupBy(*ROLE_ID, *PERMISSION)
-    grants = materialize(grants.agg(F.max("with_grant").alias("with_grant"))).withColumn("scope", scope_of_target())
-    usage = materialize(_usage(grants))
+    """Every permission of every catalog role, with its `score`, the main `reason`, and the role's `habits`.
+
+    A role's grants on one target pass through the joins as one row. The privilege vocabulary bounds every list.
+    """
+    keys = materialize(_per_key(role_grants, databases)).withColumn("scope", scope_of_target())
+    by_role = materialize(match(materialize(_usage(keys)), roles.select(*ROLE_ID), ROLE_ID, "left_semi"))
+    usage = by_role.selectExpr("*", "inline(usage)").drop("usage")
 
-    peer_targets = usage.select(*_ROLE_SCOPE, "habits", "targets").distinct().groupBy(*_PEERS)
+    peer_targets = by_role.groupBy(*_PEERS)
     peer_usage = usage.groupBy(*_PEERS, "privilege")
     peer_usage = peer_usage.agg(F.sum("used").alias("peer_used"), F.sum("optioned").alias("peer_optioned"))
     peers = peer_usage.join(peer_targets.agg(F.sum("targets").alias("peer_targets")), list(_PEERS))
-    surprises = match(usage, peers, [*_PEERS, "privilege"]).select(
+    surprises = match(usage.hint("merge"), peers, [*_PEERS, "privilege"]).select(
         *_ROLE_SCOPE,
         "privilege",
         "habits",
         _surprise("used", "targets").alias("privilege_bits"),
         _surprise("optioned", "used").alias("option_bits"),
     )
-    surprises = match(surprises, roles.select(*ROLE_ID, "role_name"), ROLE_ID)
+    listed = F.collect_list(F.struct("privilege", "privilege_bits", "option_bits")).alias("surprises")
+    surprises = surprises.groupBy(*_ROLE_SCOPE, "habits").agg(listed)
+    surprises = match(surprises.hint("merge"), roles.select(*ROLE_ID, "role_name"), ROLE_ID)
 
-    scored = match(grants, surprises, [*_ROLE_SCOPE, "privilege"], "left")
-    scored = match(scored, databases.select(*GRANT_TARGET, "database_name"), GRANT_TARGET, "left")
+    scored = match(keys.hint("merge"), surprises, _ROLE_SCOPE).selectExpr("*", "inline(grants)")
+    scored = scored.selectExpr("*", "get(filter(surprises, entry -> entry.privilege <=> privilege), 0) AS surprise")
+    scored = scored.selectExpr("*", "surprise.privilege_bits", "surprise.option_bits")
     scored = scored.withColumn("option_bits", F.expr("if(with_grant, option_bits, 0)"))
     in_production = F.isnull("database_id") | name_suffix("database_name").eqNullSafe(_PRODUCTION_SUFFIX)
     score = F.col("privilege_bits") + F.col("option_bits") + F.when(in_production, _PRODUCTION_BITS).otherwise(0.0)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantscope.operators.joins import match, partitions
+from grantscope.operators.joins import match, partitions, stack
 from grantscope.operators.skew import hot_keys
 from grantscope.session import materialize
 
@@ -102,5 +102,6 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     """
     hot = hot_keys(rows, keys)
     if hot is not None:
-        rows = rows.repartitionByRange(partitions(rows), *keys, *order).withColumn("_range", F.spark_partition_id())
+        cut = match(rows, hot, keys, "left_semi").repartitionByRange(partitions(rows), *keys, *order)
+        rows = stack(cut.withColumn("_range", F.spark_partition_id()), match(rows, hot, keys, "left_anti"))
     return in_sequence(rows, keys, order, hot=hot, stretch=F.col("_range")).drop("_range", "previous")

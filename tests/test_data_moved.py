@@ -127,3 +127,10 @@ def test_recommendations_are_scored_without_moving_ids(run):
     assert rows(found, "member_id", "role_id", "score") == {("p0", "b-id", round(39 / 42, 6))}
     scoring = [step for step in moved if "evidence" in step.types]
     assert scoring and not any("string" in step.types.values() for step in scoring)
+
+
+def test_unusual_grants_move_one_by_one_only_to_be_grouped_and_ranked(run):
+    found, moved = run(learning.unusual_grants)
+    assert rows(found, "place") == {(at + 1,) for at in range(len(GRANTS))}
+    assert found["database_name"] == found["database_id"]
+    assert sum(step.rows >= len(GRANTS) for step in moved) == 2
