@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.audit import masks
+from grantscope.audit.grants import grants_by_role
 from grantscope.audit.hierarchy import AcyclicHierarchy, upward_chains
 from grantscope.catalog.memberships import observed_memberships
 from grantscope.functions.columns import as_set, flag
-from grantscope.model import ORG, PERMISSION, PRINCIPAL, ROLE_ID, ROLE_NAME, WAREHOUSE
-from grantscope.operators.joins import fan_out, match, stack
+from grantscope.model import GRANT_TARGET, ORG, PERMISSION, PRINCIPAL, ROLE_ID, ROLE_NAME, WAREHOUSE
+from grantscope.operators.joins import CELL, fan_out, gathered, match, stack
 from grantscope.operators.ordering import first_per_key, top_per_key
 from grantscope.operators.sets import union_sizes
 from grantscope.session import in_parallel, materialize, materialize_all
@@ -128,21 +129,30 @@ def offboarding_impact(roles: DataFrame, credentials: DataFrame, role_grants: Da
     """The members who are the only holder of some permission, or the only admin of some role, with both counts.
 
     A set has one element exactly if its least and greatest are equal. So two principals stand in for
-    all holders of a role, and then of a permission, and access is never expanded.
+    all holders of a role, and then of a permission, and access is never expanded. Grants travel as
+    masks, and of all roles without a sole member only one mask is left for each target.
     """
     extremes = (F.min("least").alias("least"), F.max("greatest").alias("greatest"))
     hierarchy, principal = AcyclicHierarchy.of(roles), F.struct(*PRINCIPAL[1:])
     own = assignments(roles, credentials).withColumns({"least": principal, "greatest": principal})
     own = materialize(hierarchy.merged(own).groupBy(*ROLE_ID).agg(*extremes))
     of_role = passed_up(own, hierarchy.lineage).groupBy(*ROLE_ID).agg(*extremes)
-    of_permission = match(hierarchy.merged(role_grants), of_role, ROLE_ID).groupBy(ORG, *PERMISSION).agg(*extremes)
-    sole_holders = of_permission.where("least = greatest AND least.principal_kind = 'member'")
+    sole_member = "if(least = greatest AND least.principal_kind = 'member', least.principal_id, NULL) AS member_id"
+    packed = hierarchy.merged(masks.pack(grants_by_role(role_grants), by=[CELL])).hint("merge")
+    reached = match(packed, of_role.selectExpr(*ROLE_ID, sole_member), ROLE_ID)
+    reached = materialize(reached.groupBy(ORG, *masks.MASK_TARGET, "member_id").agg(F.bit_or("bits").alias("bits")))
+    sole_holders = (
+        masks.unpack(gathered(reached, GRANT_TARGET, ["other_privilege"]), [CELL, ORG, "member_id"])
+        .groupBy(CELL, ORG, *PERMISSION)
+        .agg(F.count("*").alias("holders"), F.min("member_id").alias("member_id"))
+        .where("holders = 1 AND member_id IS NOT NULL")
+    )
 
     admins = as_set(F.filter("role_members", lambda entry: flag(entry["with_admin"]))["member_id"])
     sole_admins = roles.withColumn("admins", admins).where("size(admins) = 1")
     return (
         stack(
-            sole_holders.selectExpr(ORG, "least.principal_id AS member_id", "true AS permission"),
+            sole_holders.selectExpr(ORG, "member_id", "true AS permission"),
             sole_admins.selectExpr(ORG, "admins[0] AS member_id", "true AS role"),
         )
         .groupBy(ORG, "member_id")

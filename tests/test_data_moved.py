@@ -134,3 +134,11 @@ def test_unusual_grants_move_one_by_one_only_to_be_grouped_and_ranked(run):
     assert rows(found, "place") == {(at + 1,) for at in range(len(GRANTS))}
     assert found["database_name"] == found["database_id"]
     assert sum(step.rows >= len(GRANTS) for step in moved) == 2
+
+
+def test_offboarding_takes_more_tasks_for_more_grants(run, small_tasks):
+    people = [role("a", members=["ann"]), role("b", members=["ann"]), role("r", members=["ann", "bo"])]
+    shared = grant("LIST_TABLES", database_id="d0")
+    found, moved = run(access.offboarding_impact, catalog_roles=people, role_grants=[*GRANTS, shared])
+    assert rows(found, "member_id", "sole_permissions") == {("ann", 119)}
+    assert max(step.rows / step.partitions for step in moved if "privilege" in step.types) <= small_tasks
