@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from grantscope.audit.access import assignments, held_roles
 from grantscope.audit.hierarchy import AcyclicHierarchy
 from grantscope.model import GRANT_TARGET, ORG, PRINCIPAL, ROLE_ID, WAREHOUSE
-from grantscope.operators.joins import fan_out, match, spread_join, stack
+from grantscope.operators.joins import CELL, Grouping, fan_out, match, stack
 from grantscope.operators.sets import union_sizes
 from grantscope.operators.skew import hot_join_keys
 from grantscope.session import materialize, materialize_all
@@ -32,8 +32,8 @@ def database_review(
     hierarchy = AcyclicHierarchy.of(roles)
     held = materialize(held_roles(hierarchy.merged(assignments(roles, credentials)), hierarchy.lineage))
     databases, grants = databases.select(*GRANT_TARGET), hierarchy.merged(_group_grants(role_grants))
-    direct = match(grants, databases, GRANT_TARGET, "left_semi").distinct()
-    wide, wide_held = grants.where("database_id IS NULL").drop("database_id").distinct(), held
+    direct = match(grants, databases, GRANT_TARGET, "left_semi")
+    wide, wide_held = materialize(grants.where("database_id IS NULL").drop("database_id").distinct()), held
 
     # A role with very many holders and warehouses is cheaper to attach to each database than to copy.
     crowded = hot_join_keys(wide, held, ROLE_ID)
@@ -41,8 +41,9 @@ def database_review(
         direct = stack(direct, fan_out(match(wide, crowded, ROLE_ID, "left_semi"), databases, WAREHOUSE))
         wide, wide_held = (match(rows, crowded, ROLE_ID, "left_anti") for rows in (wide, held))
 
+    shared = fan_out(wide, wide_held, ROLE_ID, Grouping(["warehouse_id", "group"], PRINCIPAL))
     shared, reached_by = materialize_all(
-        spread_join(wide, wide_held, ROLE_ID).select(*PRINCIPAL, _warehouse_audience()).distinct(),
+        shared.select(CELL, *PRINCIPAL, _warehouse_audience()).distinct().drop(CELL),
         stack(
             direct.withColumnRenamed("role_id", "audience"),
             databases.withColumn("group", F.explode(F.lit(list(GROUPS)))).select("*", _warehouse_audience()),

@@ -5,9 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.operators.joins import fan_out, match, spread_join, stack
+from grantscope.operators.joins import CELL, Grouping, fan_out, match, stack
 from grantscope.operators.skew import hot_join_keys
-from grantscope.session import materialize
+from grantscope.session import materialize, materialize_all
 
 
 def explode_lists(rows: DataFrame, lists: Mapping[object, Column | str], label: str, value: str) -> DataFrame:
@@ -57,7 +57,8 @@ def union_sizes(
 
     A large set with many owners would be expanded once for each of them, so such hot sets are never
     expanded. Owners are grouped by the hot sets they have, their core, and elements by the hot sets
-    they are in, their homes; only these groups meet. Both inputs are read more than once.
+    they are in, their homes; only these groups meet. The other sets are expanded in the cells in which
+    they are counted. All of `on` but its last column must belong to `owner`. Both inputs are read more than once.
     """
     item = [name for name in elements.columns if name not in (*on, "bits")]
 
@@ -66,9 +67,9 @@ def union_sizes(
         counts = (F.expr(f"sum(bit_count(bits & {mask}) * {weight}) AS {name}") for name, mask in sizes.items())
         return united.groupBy(*per).agg(*counts)
 
-    hot = hot_join_keys(owners, elements, on)
+    hot, grouping = hot_join_keys(owners, elements, on), Grouping(item, owner)
     if hot is None:
-        return counted(spread_join(owners, elements, on), owner, item)
+        return counted(fan_out(elements, owners, on, grouping), owner, [CELL, *item])
 
     def hot_sets_of(rows: DataFrame, per: Sequence[str], entry: Column, name: str) -> DataFrame:
         """The collected list is a part of the hot keys, and so is bounded like they are."""
@@ -87,7 +88,7 @@ def union_sizes(
         filter(_homes, home -> array_contains(_core, home.key_number)), 0L, (mask, home) -> mask | home.bits)"""
     small_sets = match(match(owners, hot, on, "left_anti"), cores, owner, "left")
     small_elements = match(match(elements, hot, on, "left_anti"), homes, item, "left")
-    expanded = spread_join(small_sets, small_elements, on)
+    expanded = fan_out(*materialize_all(small_elements, small_sets), on, grouping)
     beyond_core = expanded.withColumn("bits", F.expr(f"bits & ~coalesce({counted_already}, 0)"))
-    parts = stack(within_core, counted(beyond_core, owner, item))
+    parts = stack(within_core, counted(beyond_core, owner, [CELL, *item]))
     return parts.groupBy(*owner).agg(*(F.sum(name).alias(name) for name in sizes))

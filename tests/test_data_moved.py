@@ -142,3 +142,9 @@ def test_offboarding_takes_more_tasks_for_more_grants(run, small_tasks):
     found, moved = run(access.offboarding_impact, catalog_roles=people, role_grants=[*GRANTS, shared])
     assert rows(found, "member_id", "sole_permissions") == {("ann", 119)}
     assert max(step.rows / step.partitions for step in moved if "privilege" in step.types) <= small_tasks
+
+
+def test_the_database_review_shuffles_no_pairs_of_principal_and_database(run):
+    found, moved = run(access.database_access_review)
+    assert bag(found, "readers", "writers", "droppers") == {(SIZE, SIZE, 0): SIZE}
+    assert max(step.rows for step in moved) < SIZE * SIZE
