@@ -11,7 +11,7 @@ from grantscope.catalog.memberships import collect_memberships
 from grantscope.catalog.upgrade import backfill_database_ids, backfill_grant_ids
 from grantscope.functions.columns import grants_kind, null_if_empty, on_side, scope_of_target
 from grantscope.model import GRANT_KEY, OBJECT_KINDS, ORG, RECORDED, ROLE_NAME
-from grantscope.operators.joins import having, match, stack
+from grantscope.operators.joins import match, probably_having, spread, stack
 from grantscope.sources.schemas import shaped_as
 
 HANDLE = (ORG, "kind", "handle")
@@ -72,7 +72,12 @@ def as_declared(things: DataFrame, side: str, roles: DataFrame, role_grants: Dat
     own_id = F.when((F.col("kind") != "role_edge") & F.lit(side == RECORDED), F.col("object_id"))
     things = things.withColumns({"side": F.lit(side), "object_id": own_id})
     keys = things.where(F.col("kind").endswith("_grants")).withColumn("scope", scope_of_target()).drop("role_name")
-    grants = match(keys, collect_grants(having(role_grants, keys, GRANT_KEY)), GRANT_KEY, "left")
+    keys = shaped_as(keys, "grant_sets").drop(*PRIVILEGE_LISTS.values())
+    keys = keys.select(*GRANT_KEY, F.struct(*keys.drop(*GRANT_KEY).columns).alias("thing"))
+    wanted = probably_having(role_grants, keys, GRANT_KEY)
+    # The things meet their grants in the one shuffle that collects those.
+    grants = collect_grants(spread(stack(keys, wanted), *GRANT_KEY), F.collect_list("thing").alias("things"))
+    grants = grants.select("*", F.inline("things"))
     tables = {
         "declared_objects": things.where(F.col("kind").isin(*OBJECT_KINDS)),
         "grant_sets": grants.withColumns({name: null_if_empty(name) for name in PRIVILEGE_LISTS.values()}),

@@ -54,11 +54,11 @@ def explode_grants(grant_sets: DataFrame) -> DataFrame:
     return exploded.where("privilege IS NOT NULL").drop(*PRIVILEGE_LISTS.values())
 
 
-def collect_grants(grants: DataFrame) -> DataFrame:
-    """One row per key with its two sorted sets. Their size is bounded by the privilege vocabulary."""
+def collect_grants(grants: DataFrame, *also: Column) -> DataFrame:
+    """One row per key with its two sorted sets, which the privilege vocabulary bounds, and the aggregates `also`."""
     with_grant = flag("with_grant")
     return grants.groupBy(*GRANT_KEY).agg(
-        *(set_where(with_grant == value, "privilege").alias(name) for value, name in PRIVILEGE_LISTS.items())
+        *(set_where(with_grant == value, "privilege").alias(name) for value, name in PRIVILEGE_LISTS.items()), *also
     )
 
 

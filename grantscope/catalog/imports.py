@@ -1,5 +1,7 @@
 """Adopt objects that already exist in the catalog, from import ids."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,15 +53,16 @@ def _importable(observed: DataFrame) -> DataFrame:
     return first_per_key(handles.where("first IS NOT NULL"), _HANDLE, ["object_id"])
 
 
-def adopt_objects(requests: DataFrame, observed: DataFrame) -> DataFrame:
+def adopt_objects(requests: DataFrame, observed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per import request, with its `status` and, if imported, the object's id and attributes.
 
-    The last piece of an id keeps any further slashes, as role names may contain them.
+    The last piece of an id keeps any further slashes, as role names may contain them. The requests'
+    columns in `carry` are passed on.
     """
     arity = translated("kind", _PIECES)
     asked = (
         requests.where((F.col("verb") == "import") & F.col("kind").isin(*MANAGED_KINDS))
-        .select(*REQUEST, "kind", "ref_id", arity.alias("arity"), F.split("ref_id", "/", arity).alias("pieces"))
+        .select(*REQUEST, *carry, "kind", "ref_id", arity.alias("arity"), F.split("ref_id", "/", arity).alias("pieces"))
         .withColumn("object_kind", F.coalesce(translated("kind", _FOUND_THROUGH), "kind"))
         .selectExpr("*", "get(pieces, 0) AS first", "get(pieces, 1) AS second", "get(pieces, 2) AS role_name")
     )
@@ -86,6 +89,7 @@ def adopt_objects(requests: DataFrame, observed: DataFrame) -> DataFrame:
         "child_name",
         F.expr("if(kind = 'database_grants', second, NULL)").alias("database_id"),
         "role_id",
+        *carry,
     )
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from grantscope.catalog.declarations import HANDLE, IDENTITY, is_whole, with_handles
 from grantscope.catalog.imports import adopt_objects
 from grantscope.functions.columns import as_set, grant_id, grants_kind, on_side, scope_of_target
-from grantscope.model import DESIRED, GRANT_KEY, ORG, ROLE_ID, ROLE_NAME
-from grantscope.operators.joins import lacking, match, stack
-from grantscope.session import materialize
+from grantscope.model import DESIRED, GRANT_KEY, GRANT_TARGET, ORG, ROLE_ID, ROLE_NAME
+from grantscope.operators.joins import CELL, gathered, lacking_within, match, stack
+from grantscope.session import materialize, materialize_table
 from grantscope.sources.schemas import shaped_as
 
 _ADDRESS_PREFIX = "unmanaged."
@@ -18,7 +18,7 @@ _DIGEST_CHARS = 32
 def catalog_things(observed: DataFrame, roles: DataFrame, role_grants: DataFrame) -> DataFrame:
     """The observed objects, the memberships of roles that have people, and the grant keys, `with_handles`."""
     peopled = roles.where(F.size(as_set("role_members.member_id")) > 0)
-    keys = role_grants.select(*GRANT_KEY).distinct()
+    keys = gathered(role_grants.select(*GRANT_KEY), GRANT_TARGET, ["role_id"]).distinct().drop(CELL)
     things = stack(
         observed.withColumn("object_id", F.expr("if(kind = 'role_edge', name || '/' || child_name, object_id)")),
         peopled.selectExpr(*ROLE_NAME, "'membership' AS kind", "role_id AS object_id"),
@@ -34,7 +34,7 @@ def unmanaged_things(things: DataFrame, recorded: DataFrame, observed: DataFrame
     unsupported if their kind has no import, and else unreachable.
     """
     names = observed.where("kind = 'role'").selectExpr(ORG, "object_id AS role_id", "name AS grantee")
-    loose = lacking(things, recorded, IDENTITY)
+    loose = materialize(lacking_within(things, recorded, IDENTITY).drop("handle", "identity"))
     loose = stack(loose.where("role_id IS NULL"), match(loose.where("role_id IS NOT NULL"), names, ROLE_ID, "left"))
     ref_id = """CASE WHEN kind IN ('storage_profile', 'role') THEN name
                      WHEN kind = 'membership' THEN role_name
@@ -42,14 +42,16 @@ def unmanaged_things(things: DataFrame, recorded: DataFrame, observed: DataFrame
                      WHEN kind = 'database_grants' THEN warehouse_id || '/' || database_id || '/' || grantee
                      ELSE object_id END"""
     digest = F.md5(F.to_json(F.struct(ORG, "kind", "object_id", "identity")))
-    loose = materialize(loose.withColumns({"request_id": digest, "verb": F.lit("import"), "ref_id": F.expr(ref_id)}))
-    trials = adopt_objects(loose, observed).selectExpr("request_id", "(status, object_id, name) AS trial")
+    thing = F.struct(*loose.drop("grantee").columns).alias("thing")
+    asked = loose.select(ORG, "kind", thing, F.expr(f"{ref_id} AS ref_id"))
+    trials = adopt_objects(asked.selectExpr("*", "0 AS request_id", "'import' AS verb"), observed, carry=["thing"])
+    trials = with_handles(trials.selectExpr("thing.*", "ref_id", "(status, object_id, name) AS trial"))
     status = """CASE WHEN trial.status = 'unsupported' THEN 'unsupported'
                      WHEN trial.object_id = object_id AND (kind != 'role_edge' OR trial.name = name) THEN 'importable'
                      ELSE 'unreachable' END"""
-    tried = loose.join(trials, "request_id").withColumn("status", F.expr(status))
+    tried = trials.withColumns({"digest": digest, "status": F.expr(status)})
     import_id = "if(status = 'importable', ref_id, NULL) AS import_id"
-    return tried.selectExpr(*things.columns, "request_id AS digest", "status", import_id)
+    return tried.selectExpr(*things.columns, "digest", "status", import_id)
 
 
 def undeclared(unmanaged: DataFrame, declared: DataFrame) -> DataFrame:
@@ -57,11 +59,11 @@ def undeclared(unmanaged: DataFrame, declared: DataFrame) -> DataFrame:
 
     If that address is taken, the thing gets one that sorts after every address which starts with it.
     """
-    things = lacking(unmanaged, declared.where(on_side(DESIRED) & is_whole("handle")), HANDLE)
+    things = lacking_within(unmanaged, declared.where(on_side(DESIRED) & is_whole("handle")), HANDLE)
     things = things.withColumn("stem", F.concat(F.lit(_ADDRESS_PREFIX), "digest"))
     stem = F.left("address", F.lit(len(_ADDRESS_PREFIX) + _DIGEST_CHARS)).alias("stem")
     taken = declared.where(F.col("address").startswith(_ADDRESS_PREFIX)).groupBy(ORG, stem)
-    found = match(things, taken.agg(F.max("address").alias("taken")), [ORG, "stem"], "left")
+    found = match(things, materialize_table(taken.agg(F.max("address").alias("taken"))), [ORG, "stem"], "left")
     return found.selectExpr(*unmanaged.columns, "coalesce(taken || '_', stem) AS address")
 
 

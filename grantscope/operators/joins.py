@@ -4,11 +4,11 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantscope.operators.skew import DEFAULT_ROWS_PER_TASK, heaviest, heavy_join_keys, join_key_sizes, rows_per_task
-from grantscope.session import materialize_measuring
+from grantscope.session import materialize, materialize_measuring
 
 # Rows that agree in this column lie in one partition, so a grouping that includes it needs no shuffle.
 CELL = "_cell"
@@ -88,6 +88,13 @@ def lacking(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFram
     return match(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
+def lacking_within(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`lacking` for two large tables with long keys that seldom repeat. Both are `gathered` by the first key."""
+    both = materialize(stack(rows, others.select(*keys, F.lit(True).alias("_other"))))
+    found = F.max("_other").over(Window.partitionBy(CELL, *keys))
+    return gathered(both, keys[:1], keys).withColumn("_found", found).where("_found IS NULL").select(*rows.columns)
+
+
 def marked(rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """All rows, with a boolean column `name` that says whether the key occurs in `others`."""
     present = others.select(*keys, F.lit(True).alias(name)).distinct()

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import pytest
 
-from grantscope.jobs import access, history, learning, roles
+from grantscope.jobs import access, handover, history, learning, roles
 from grantscope.operators import joins, skew
 from tests.support.results import bag, frame, rows
 from tests.support.tables import grant, grant_set, role
@@ -148,3 +148,9 @@ def test_the_database_review_shuffles_no_pairs_of_principal_and_database(run):
     found, moved = run(access.database_access_review)
     assert bag(found, "readers", "writers", "droppers") == {(SIZE, SIZE, 0): SIZE}
     assert max(step.rows for step in moved) < SIZE * SIZE
+
+
+def test_unmanaged_things_are_not_joined_back_to_their_trials_or_privileges(run):
+    found, moved = run(handover.declare_unmanaged_objects)
+    assert bag(found, "kind", "status")["database_grants", "importable"] == 3 * SIZE
+    assert not any(step.rows and {"trial", "privileges"} & set(step.types) for step in moved)
