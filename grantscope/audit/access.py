@@ -67,7 +67,8 @@ def permission_counts(roles: DataFrame, credentials: DataFrame, role_grants: Dat
     sizes = {"permissions": masks.HELD_BITS, "grantable": masks.GRANTABLE_BITS}
     hierarchy = AcyclicHierarchy.of(roles)
     held = held_roles(hierarchy.merged(assignments(roles, credentials)), hierarchy.lineage)
-    return union_sizes(*materialize_all(held, masks.pack(hierarchy.merged(role_grants))), ROLE_ID, PRINCIPAL, sizes)
+    packed = hierarchy.merged(masks.pack(grants_by_role(role_grants), by=[CELL]).drop(CELL))
+    return union_sizes(*materialize_all(held, packed), ROLE_ID, PRINCIPAL, sizes)
 
 
 def top_principals(counts: DataFrame, count: int) -> DataFrame:

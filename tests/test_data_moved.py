@@ -154,3 +154,9 @@ def test_unmanaged_things_are_not_joined_back_to_their_trials_or_privileges(run)
     found, moved = run(handover.declare_unmanaged_objects)
     assert bag(found, "kind", "status")["database_grants", "importable"] == 3 * SIZE
     assert not any(step.rows and {"trial", "privileges"} & set(step.types) for step in moved)
+
+
+def test_access_quantiles_take_more_tasks_for_more_grants(run, small_tasks):
+    found, moved = run(access.approx_access_quantiles)
+    assert bag(found, "principals", "permissions") == {(SIZE, 120): 6}
+    assert max(step.rows / step.partitions for step in moved if "privilege" in step.types) <= small_tasks
