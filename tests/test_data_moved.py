@@ -160,3 +160,9 @@ def test_access_quantiles_take_more_tasks_for_more_grants(run, small_tasks):
     found, moved = run(access.approx_access_quantiles)
     assert bag(found, "principals", "permissions") == {(SIZE, 120): 6}
     assert max(step.rows / step.partitions for step in moved if "privilege" in step.types) <= small_tasks
+
+
+def test_ranking_principals_shuffles_no_pairs_of_principal_and_target(run):
+    found, moved = run(access.top_privileged_principals)
+    assert bag(found, "permissions") == {(120,): 10}
+    assert max(step.rows for step in moved) < SIZE * SIZE
