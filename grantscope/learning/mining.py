@@ -15,7 +15,7 @@ from grantscope.audit import masks
 from grantscope.audit.access import assignments
 from grantscope.audit.hierarchy import AcyclicHierarchy
 from grantscope.model import ORG, PRINCIPAL, ROLE_ID
-from grantscope.operators.joins import fan_out, having, lacking, match, stack
+from grantscope.operators.joins import CELL, Grouping, fan_out, having, lacking_within, match, stack
 from grantscope.operators.sets import equal_sets
 from grantscope.session import materialize, materialize_all
 
@@ -43,23 +43,32 @@ def mine_roles(roles: DataFrame, credentials: DataFrame, role_grants: DataFrame)
         masks.pack(hierarchy.merged(role_grants)).withColumnRenamed("role_id", "ancestor_id"),
     )
     sources = having(lineage.union(roles.selectExpr(*ROLE_ID, "role_id AS ancestor_id")), assigned, ROLE_ID)
-    grants = materialize(_united(fan_out(sources, offered, [ORG, "ancestor_id"])))
+    grants = materialize(_united(offered, materialize(sources), "ancestor_id", "role_id"))
 
     same_access = _leaders(grants, [*masks.MASK_TARGET, "bits"])
-    assigned = materialize(_merged(assigned, same_access).distinct())
+    assigned = _reassigned(assigned, same_access)
 
     # An heir now gives strictly more than each of its ancestors, so no two assignments can imply each other.
     lineage = _merged(_merged(lineage, same_access), same_access, "ancestor_id").where("role_id != ancestor_id")
     implied = fan_out(assigned, materialize(lineage.distinct()), ROLE_ID).withColumn("role_id", F.col("ancestor_id"))
-    assigned = materialize(lacking(assigned, implied, assigned.columns))
+    assigned = materialize(lacking_within(assigned, implied, [*PRINCIPAL, "role_id"]))
 
     same_principals = _leaders(assigned, PRINCIPAL[1:])
-    proposed = masks.unpack(_united(_merged(grants, same_principals)), ROLE_ID)
-    return RoleProposal(proposed, _merged(assigned, same_principals).distinct())
+    proposed = masks.unpack(_united(grants, same_principals, "role_id", "leader"), ROLE_ID)
+    return RoleProposal(proposed, _reassigned(assigned, same_principals))
 
 
-def _united(grants: DataFrame) -> DataFrame:
-    return grants.groupBy(*ROLE_ID, *masks.MASK_TARGET).agg(F.bit_or("bits").alias("bits"))
+def _united(grants: DataFrame, links: DataFrame, giver: str, taker: str) -> DataFrame:
+    """For each `taker` in `links`, as `role_id`, the united masks of its `giver`s. Copied masks aren't shuffled."""
+    given = fan_out(grants, links, [ORG, giver], Grouping(masks.MASK_TARGET, [taker]))
+    united = given.groupBy(CELL, ORG, F.col(taker).alias("role_id"), *masks.MASK_TARGET)
+    return united.agg(F.bit_or("bits").alias("bits")).drop(CELL)
+
+
+def _reassigned(assigned: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The distinct assignments once each role is replaced by its leader. Those of roles without one go."""
+    moved = fan_out(leaders, assigned, ROLE_ID, Grouping(["leader"], PRINCIPAL))
+    return materialize(moved.selectExpr(CELL, *PRINCIPAL, "leader AS role_id").distinct().drop(CELL))
 
 
 def _leaders(rows: DataFrame, item: Sequence[str]) -> DataFrame:

@@ -166,3 +166,10 @@ def test_ranking_principals_shuffles_no_pairs_of_principal_and_target(run):
     found, moved = run(access.top_privileged_principals)
     assert bag(found, "permissions") == {(120,): 10}
     assert max(step.rows for step in moved) < SIZE * SIZE
+
+
+def test_mining_shuffles_the_inherited_grants_only_once(run):
+    heirs = [role(person, members=[person]) for person in PEOPLE]
+    found, moved = run(learning.mine_roles, catalog_roles=[*(role(name, PEOPLE) for name in "abc"), *heirs])
+    assert bag(found, "record") == {("assignment",): SIZE, ("grant",): 120}
+    assert sum(step.rows >= SIZE * SIZE for step in moved) == 1
