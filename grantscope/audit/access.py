@@ -16,7 +16,7 @@ from grantscope.audit.hierarchy import AcyclicHierarchy, upward_chains
 from grantscope.catalog.memberships import observed_memberships
 from grantscope.functions.columns import as_set, flag
 from grantscope.model import GRANT_TARGET, ORG, PERMISSION, PRINCIPAL, ROLE_ID, ROLE_NAME, WAREHOUSE
-from grantscope.operators.joins import CELL, fan_out, gathered, match, stack
+from grantscope.operators.joins import CELL, Grouping, fan_out, gathered, match, stack
 from grantscope.operators.ordering import first_per_key, top_per_key
 from grantscope.operators.sets import union_sizes
 from grantscope.session import in_parallel, materialize, materialize_all
@@ -57,8 +57,9 @@ def effective_access(roles: DataFrame, credentials: DataFrame, role_grants: Data
     inputs = hierarchy.merged(assignments(roles, credentials)), masks.pack(hierarchy.merged(role_grants))
     steps = [lambda: hierarchy.lineage, lambda: materialize_all(*inputs)]
     lineage, (assigned, packed) = in_parallel(roles.sparkSession, steps)
-    reached = fan_out(materialize(held_roles(assigned, lineage)), packed, ROLE_ID)
-    united = reached.groupBy(*PRINCIPAL, *masks.MASK_TARGET).agg(F.bit_or("bits").alias("bits"))
+    held = materialize(held_roles(assigned, lineage))
+    reached = fan_out(held, packed, ROLE_ID, Grouping(PRINCIPAL, masks.MASK_TARGET))
+    united = reached.groupBy(CELL, *PRINCIPAL, *masks.MASK_TARGET).agg(F.bit_or("bits").alias("bits"))
     return masks.unpack(united, PRINCIPAL)
 
 

@@ -173,3 +173,9 @@ def test_mining_shuffles_the_inherited_grants_only_once(run):
     found, moved = run(learning.mine_roles, catalog_roles=[*(role(name, PEOPLE) for name in "abc"), *heirs])
     assert bag(found, "record") == {("assignment",): SIZE, ("grant",): 120}
     assert sum(step.rows >= SIZE * SIZE for step in moved) == 1
+
+
+def test_effective_access_shuffles_no_pairs_of_principal_and_target(run):
+    found, moved = run(access.effective_access)
+    assert len(rows(found)) == SIZE * SIZE * len(PRIVILEGES)
+    assert max(step.rows for step in moved) < SIZE * SIZE
