@@ -9,7 +9,7 @@ from grantscope.catalog.memberships import observed_memberships
 from grantscope.findings import findings
 from grantscope.functions.columns import as_set, flag, on_side
 from grantscope.model import ADDRESS, DESIRED, MEMBERSHIP, ORG, RECORDED, ROLE_ID, ROLE_NAME
-from grantscope.operators.joins import having, marked, match, stack
+from grantscope.operators.joins import having, marked, match, probably_having, stack
 from grantscope.session import materialize
 
 
@@ -48,10 +48,11 @@ def role_ties(names: DataFrame, roles: DataFrame, role_grants: DataFrame) -> Dat
     """Every membership, edge and grant of the named roles, in the columns of its changes, with its `tied_role`."""
     named = having(roles, names, ROLE_NAME).withColumn("tied_role", F.col("role_name"))
     edges = observed_edges(roles).withColumn("tied_role", F.explode(F.array("parent_role_name", "child_role_name")))
+    grants = probably_having(observed_grants(role_grants), named, ROLE_ID)
     return stack(
         observed_memberships(named).select(*MEMBERSHIP, "tied_role"),
         having(edges, named, [ORG, "tied_role"]),
-        match(observed_grants(role_grants), named.select(*ROLE_ID, "tied_role"), ROLE_ID),
+        match(grants, named.select(*ROLE_ID, "tied_role"), ROLE_ID),
     )
 
 

@@ -95,6 +95,17 @@ def lacking_within(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> D
     return gathered(both, keys[:1], keys).withColumn("_found", found).where("_found IS NULL").select(*rows.columns)
 
 
+def match_few(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left `match` in which few rows find a partner. Only those that might are shuffled, and inputs are reread."""
+    return stack(surely_lacking(rows, others, keys), match(probably_having(rows, others, keys), others, keys, "left"))
+
+
+def lacking_few(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`lacking` in which few rows go. An anti join wouldn't do, as Spark moves it ahead of the Bloom filter."""
+    present = others.select(*keys, F.lit(True).alias("_found")).distinct()
+    return match_few(rows, present, keys).where("_found IS NULL").drop("_found")
+
+
 def marked(rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """All rows, with a boolean column `name` that says whether the key occurs in `others`."""
     present = others.select(*keys, F.lit(True).alias(name)).distinct()

@@ -14,7 +14,7 @@ from grantscope.findings import findings
 from grantscope.functions.columns import grant_id, grants_kind, on_side
 from grantscope.model import ADDRESS, DESIRED, ENFORCED_PRIVILEGES, GRANT, GRANT_KEY, LEGACY, RECORDED
 from grantscope.operators.changes import action_and_phase
-from grantscope.operators.joins import having, lacking, marked, probably_having, stack
+from grantscope.operators.joins import lacking_few, match_few, probably_having, stack
 from grantscope.operators.sets import explode_lists
 from grantscope.plans.plan import next_state
 from grantscope.session import materialize
@@ -81,6 +81,12 @@ class GrantPlan:
     def _invalid(self) -> DataFrame:
         return self._desired.where(is_complete() & F.col("invalid"))
 
+    @cached_property
+    def _judged(self) -> DataFrame:
+        """All sides, and whether each row's key is `skipped`."""
+        skipped = self._invalid.selectExpr(*_SCOPED_KEY, "true AS skipped").distinct()
+        return match_few(self._declared, skipped, _SCOPED_KEY).fillna({"skipped": False})
+
     @cached_property
     def _recorded(self) -> DataFrame:
         return self._declared.where(~on_side(DESIRED) & is_complete())
@@ -88,7 +94,8 @@ class GrantPlan:
     def _compared(self, role_grants: DataFrame) -> DataFrame:
         """Each key's masks of `desired` and `observed` grants, and the `bits` that the plan decides."""
         grants = stack(explode_grants(self._desired.where(is_complete())), _observed(role_grants))
-        managed = _flagged(lacking(self._recorded, self._desired.where(~is_complete()), _SCOPED_ADDRESS), "managed")
+        unidentified = self._desired.where(~is_complete())
+        managed = _flagged(lacking_few(self._recorded, unidentified, _SCOPED_ADDRESS), "managed")
         # Bit masks are combined in place before the shuffle, where sets would have to be sorted and copied.
         packed = stack(masks.with_bit(grants), managed, _flagged(self._invalid, "skipped"))
         packed = packed.groupBy(*GRANT_KEY, "other_privilege").agg(
@@ -115,7 +122,7 @@ class GrantPlan:
 
     @cached_property
     def findings(self) -> DataFrame:
-        skipped = having(self._declared, self._invalid, _SCOPED_KEY)
+        skipped = self._judged.where("skipped")
         return stack(
             missing_attributes(self._declared.where(on_side(DESIRED, RECORDED) & ~is_complete()), grants_kind()),
             validate_privileges(self._desired.where("invalid"), self.vocabulary),
@@ -125,8 +132,7 @@ class GrantPlan:
 
     @cached_property
     def state(self) -> DataFrame:
-        rows = marked(self._declared, self._invalid, _SCOPED_KEY, "skipped")
-        return next_state(rows, self.grant_sets.columns, identified=is_complete(), held_back=F.col("skipped"))
+        return next_state(self._judged, self.grant_sets.columns, identified=is_complete(), held_back=F.col("skipped"))
 
 
 def diff_grants(grant_sets: DataFrame) -> DataFrame:

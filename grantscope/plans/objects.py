@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from grantscope.findings import findings
 from grantscope.functions.columns import flag, kind_has, on_side
 from grantscope.model import DESIRED, LEGACY, ORG, RECORDED, REQUIRED_ATTRIBUTES, ROLE_NAME
-from grantscope.operators.joins import lacking, marked
+from grantscope.operators.joins import lacking_few, marked
 from grantscope.sources.schemas import shaped_as
 
 OBJECT = (ORG, "kind", "address")
@@ -89,7 +89,7 @@ def outcomes(plan: DataFrame) -> DataFrame:
 def apply_object_changes(declared_objects: DataFrame, plan: DataFrame) -> DataFrame:
     """The recorded and legacy rows after upserting the plan's changes by address. Idempotent."""
     changes = plan.where("action IN ('create', 'replace', 'update', 'delete')")
-    untouched = lacking(declared_objects.where(on_side(RECORDED, LEGACY)), changes, OBJECT).distinct()
+    untouched = lacking_few(declared_objects.where(on_side(RECORDED, LEGACY)), changes, OBJECT).distinct()
     return untouched.unionByName(shaped_as(outcomes(changes).withColumn("side", F.lit(RECORDED)), "declared_objects"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from grantscope.functions.columns import grants_kind, scope_of_target, translated
 from grantscope.model import ADD, GRANT_TARGET, ORG, PHASES, REMOVE, ROLE_NAME, TEARDOWN_PHASES
-from grantscope.operators.joins import match, stack
+from grantscope.operators.joins import match_few, stack
 from grantscope.plans.objects import ATTRIBUTES, OBJECT, outcomes
 
 DEFAULT_BATCH_SIZE = 10_000
@@ -30,7 +30,7 @@ def _packed(
     if batch_size is not None:
         parts = entries.groupBy(*batch).agg(F.ceil(F.count("*") / batch_size).alias("parts")).where("parts > 1")
         part = F.expr("int(pmod(xxhash64(entry), coalesce(parts, 1))) + 1")
-        entries, batch = match(entries, parts, batch, "left").withColumn("part", part), [*batch, "part"]
+        entries, batch = match_few(entries, parts, batch).withColumn("part", part), [*batch, "part"]
     body = F.sort_array(F.collect_list("entry"))["element"]
     return entries.groupBy(*batch).agg(F.count("*").alias("entries"), body.alias("body"))
 

@@ -4,10 +4,10 @@ from dataclasses import dataclass
 
 import pytest
 
-from grantscope.jobs import access, handover, history, learning, roles
+from grantscope.jobs import access, handover, history, learning, reconcile, roles
 from grantscope.operators import joins, skew
 from tests.support.results import bag, frame, rows
-from tests.support.tables import grant, grant_set, role
+from tests.support.tables import declared, grant, grant_set, role
 
 SIZE = 40
 PEOPLE = [f"p{at}" for at in range(SIZE)]
@@ -179,3 +179,13 @@ def test_effective_access_shuffles_no_pairs_of_principal_and_target(run):
     found, moved = run(access.effective_access)
     assert len(rows(found)) == SIZE * SIZE * len(PRIVILEGES)
     assert max(step.rows for step in moved) < SIZE * SIZE
+
+
+def test_deleting_a_role_moves_no_grants_of_other_roles(run):
+    found, moved = run(
+        reconcile.reconcile_catalog,
+        catalog_roles=[role(name) for name in "abcr"],
+        declared_objects=[declared("recorded", "role", "old", name="r", object_id="r-id")],
+    )
+    assert rows(found, "kind", "action", "changes") == {("role", "delete", 1)}
+    assert max(step.rows for step in moved) < SIZE
