@@ -115,24 +115,28 @@ def text_candidates(probes: DataFrame, entries: DataFrame, by: Sequence[str]) ->
     those two occur unchanged in the probe: one at its start, one at its end, and one in between,
     slightly shifted. A signature hashes all three. Many texts can still share one, as addresses in a
     long domain do. Where pairing those would cost more, they are signed again on the `rest` left out.
+
+    Signatures are counted bare. A text is shuffled only with those few that both sides probably have.
     """
     key = [*by, "signature"]
     texts = stack(
         probes.selectExpr(*by, "probe AS text", "true AS is_probe"),
         entries.selectExpr(*by, "entry AS text", "false AS is_probe"),
     )
-    texts, settled = materialize(texts.distinct()).selectExpr("*", "text AS rest", "0L AS signature"), []
+    unsigned = {"rest": F.col("text"), "signature": F.xxhash64(F.lit(0), *by)}
+    texts, settled = materialize(texts.distinct()).withColumns(unsigned), []
     costly = f"double(probes) * entries > {len(_HOLES)} * ({len(_SHIFTS)} * probes + entries)"
     while not settled or not texts.isEmpty():
         signed = stack(_signed(texts.where("is_probe"), _SHIFTS), _signed(texts.where("NOT is_probe"), [(0, 0)]))
-        sizes = signed.groupBy(*key).agg(
+        sizes = signed.groupBy("signature").agg(
             F.expr("count_if(is_probe) AS probes"),
             F.expr("count_if(NOT is_probe) AS entries"),
             F.expr("max(if(is_probe, 0, length(rest))) AS left_out"),
         )
         shared = sizes.where("probes > 0 AND entries > 0")
-        shared = shared.selectExpr(*key, f"{costly} AND left_out > {MAX_EDITS} AS heavy")
-        met = materialize(match(signed, shared, key).distinct())
+        shared = materialize(shared.selectExpr("signature", f"{costly} AND left_out > {MAX_EDITS} AS heavy"))
+        likely = probably_having(signed, shared, ["signature"]).hint("merge")
+        met = materialize(match(likely, shared, ["signature"]).distinct())
         settled.append(met.where("NOT heavy"))
         texts = met.where("heavy").drop("heavy")
     asking = stack(*settled).where("is_probe").selectExpr(*key, "text AS probe")

@@ -4,10 +4,10 @@ from dataclasses import dataclass
 
 import pytest
 
-from grantscope.jobs import access, handover, history, learning, reconcile, roles
+from grantscope.jobs import access, checks, handover, history, learning, reconcile, roles
 from grantscope.operators import joins, skew
 from tests.support.results import bag, frame, rows
-from tests.support.tables import declared, grant, grant_set, role
+from tests.support.tables import declared, directory, grant, grant_set, membership_set, role
 
 SIZE = 40
 PEOPLE = [f"p{at}" for at in range(SIZE)]
@@ -189,3 +189,11 @@ def test_deleting_a_role_moves_no_grants_of_other_roles(run):
     )
     assert rows(found, "kind", "action", "changes") == {("role", "delete", 1)}
     assert max(step.rows for step in moved) < SIZE
+
+
+def test_addresses_travel_only_with_the_signatures_that_they_share(run):
+    people = [f"{at * 2654435761 % 16**8:08x}" for at in range(1, SIZE + 1)]
+    wanted = [membership_set("desired", "a", members=[people[0][1:]])]
+    found, moved = run(checks.suggest_member_emails, org_members=directory(*people), membership_sets=wanted)
+    assert rows(found, "suggestion", "distance") == {(f"{people[0]}@x", 1)}
+    assert max(step.rows for step in moved if "string" in step.types.values()) < 3 * SIZE
