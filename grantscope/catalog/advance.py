@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from grantscope.catalog.nesting import with_children_renamed
 from grantscope.model import CREDENTIAL_KINDS, GRANT_TARGET, ORG, POLL_ORDER, ROLE_ID, ROLE_NAME, WAREHOUSE
-from grantscope.operators.changes import presence
-from grantscope.operators.joins import having, lacking, match, stack
+from grantscope.operators.joins import CELL, gathered, having, lacking, lacking_few, match, stack
 from grantscope.operators.ordering import first_per_key, in_sequence
 from grantscope.operators.skew import hot_keys
 from grantscope.session import materialize
@@ -26,7 +25,7 @@ def advance(observed: Mapping[str, DataFrame], documents: DataFrame, gone: DataF
     """The seven observed tables after the current `documents` and the current responses that say `gone`."""
 
     def surviving(table: str, column: str, *kinds: str) -> DataFrame:
-        return lacking(observed[table], of_kind(gone, *kinds).withColumnRenamed("target", column), [ORG, column])
+        return lacking_few(observed[table], of_kind(gone, *kinds).withColumnRenamed("target", column), [ORG, column])
 
     profiles = surviving("storage_profiles", "storage_profile_id", "storage_profile")
     databases = scans.databases(documents, *POLL_ORDER).dropna(subset=["warehouse_id", "database_name"])
@@ -34,6 +33,7 @@ def advance(observed: Mapping[str, DataFrame], documents: DataFrame, gone: DataF
     roles = materialize(_upserted(surviving("catalog_roles", "role_name", "role"), polled_roles, [ROLE_NAME, ROLE_ID]))
     gone_names = of_kind(gone, "role").withColumnRenamed("target", "role_name")
     deleted_roles = lacking(having(observed["catalog_roles"], gone_names, ROLE_NAME), roles, ROLE_ID)
+    deleted_roles = materialize(deleted_roles.select(*ROLE_ID))
     tables = {
         "storage_profiles": _profiles(profiles, documents),
         "warehouses": _listed(observed["warehouses"], scans.warehouses(documents), "warehouse_id"),
@@ -49,7 +49,7 @@ def advance(observed: Mapping[str, DataFrame], documents: DataFrame, gone: DataF
             scans.credentials(documents, *POLL_ORDER),
             unique=[(ORG, "credential_id")],
         ),
-        "role_grants": _grants(lacking(observed["role_grants"], deleted_roles, ROLE_ID), documents, gone),
+        "role_grants": _grants(lacking_few(observed["role_grants"], deleted_roles, ROLE_ID), documents, gone),
     }
     return {name: shaped_as(rows, name) for name, rows in tables.items()}
 
@@ -98,7 +98,8 @@ def _grants(table: DataFrame, documents: DataFrame, gone: DataFrame) -> DataFram
     """A listing holds all grants on its target, and so replaces them all. A deleted database has none."""
     polled = scans.with_grant_target(of_kind(stack(documents, gone), "grants"))
     grants = stack(lacking(table, polled, GRANT_TARGET), scans.grants(documents).dropna(subset="warehouse_id"))
-    return lacking(grants, of_kind(gone, "database").withColumnRenamed("target", "database_id"), [ORG, "database_id"])
+    deleted = of_kind(gone, "database").withColumnRenamed("target", "database_id")
+    return lacking_few(materialize(grants), deleted, [ORG, "database_id"])
 
 
 def count_changes(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
@@ -111,7 +112,9 @@ def count_changes(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame
 
         return stack(*(digested(name, rows) for name, rows in tables.items()))
 
-    rows = presence([ORG, "table_name", "digest"], before=digests(before), after=digests(after))
+    rows = stack(digests(before).withColumn("new", F.lit(False)), digests(after).withColumn("new", F.lit(True)))
+    rows = gathered(rows, [ORG, "table_name"], ["digest"]).groupBy(CELL, ORG, "table_name", "digest")
+    rows = rows.agg(F.expr("NOT min(new) AS before"), F.expr("max(new) AS after"))
     return rows.groupBy(ORG, "table_name").agg(
         F.expr("count_if(before AND after) AS kept"),
         F.expr("count_if(NOT after) AS removed"),

@@ -4,10 +4,10 @@ from dataclasses import dataclass
 
 import pytest
 
-from grantscope.jobs import access, checks, handover, history, learning, reconcile, roles
+from grantscope.jobs import access, checks, handover, history, ingest, learning, reconcile, roles
 from grantscope.operators import joins, skew
 from tests.support.results import bag, frame, rows
-from tests.support.tables import declared, directory, grant, grant_set, membership_set, role
+from tests.support.tables import declared, directory, grant, grant_set, membership_set, response, role
 
 SIZE = 40
 PEOPLE = [f"p{at}" for at in range(SIZE)]
@@ -197,3 +197,10 @@ def test_addresses_travel_only_with_the_signatures_that_they_share(run):
     found, moved = run(checks.suggest_member_emails, org_members=directory(*people), membership_sets=wanted)
     assert rows(found, "suggestion", "distance") == {(f"{people[0]}@x", 1)}
     assert max(step.rows for step in moved if "string" in step.types.values()) < 3 * SIZE
+
+
+def test_deleted_roles_and_databases_cost_no_shuffle_of_all_grants(run):
+    gone = [response(1, "role", None, target="a", status=404), response(2, "database", None, target="d0", status=404)]
+    found, moved = run(ingest.advance_catalog, api_responses=gone)
+    assert ("role_grants", 234, 126) in rows(found, "table_name", "kept", "removed")
+    assert sum(step.rows > len(GRANTS) / 2 for step in moved if "privilege" in step.types) <= 1
