@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from grantscope.audit import masks
 from grantscope.audit.grants import grants_by_role
 from grantscope.audit.hierarchy import AcyclicHierarchy, upward_chains
+from grantscope.catalog.grants import observed_grants
 from grantscope.catalog.memberships import observed_memberships
 from grantscope.functions.columns import as_set, flag
-from grantscope.model import GRANT_TARGET, ORG, PERMISSION, PRINCIPAL, ROLE_ID, ROLE_NAME, WAREHOUSE
+from grantscope.model import GRANT_KEY, GRANT_TARGET, ORG, PERMISSION, PRINCIPAL, ROLE_ID, ROLE_NAME, WAREHOUSE
 from grantscope.operators.joins import CELL, Grouping, fan_out, gathered, match, stack
 from grantscope.operators.ordering import first_per_key, top_per_key
 from grantscope.operators.sets import union_sizes
@@ -47,8 +48,14 @@ def passed_up(rows: DataFrame, lineage: DataFrame, by: Sequence[str] = ()) -> Da
 
 
 def held_roles(assigned: DataFrame, lineage: DataFrame) -> DataFrame:
-    """The distinct pairs of a principal and the `role_id` of a role that it holds through its `assignments`."""
-    return passed_up(assigned.drop("role_name"), lineage).distinct()
+    """The pairs of a principal and the `role_id` of a role that it holds through its `assignments`.
+
+    Each assignment stays as it is, and each inherited role is added once, however many ways lead to it.
+    Those ways are united where they are made, and never shuffled. Both inputs are read more than once.
+    """
+    own = assigned.select(*PRINCIPAL, "role_id")
+    inherited = fan_out(own, lineage, ROLE_ID, Grouping(PRINCIPAL, ["ancestor_id"]))
+    return own.union(inherited.select(CELL, *PRINCIPAL, "ancestor_id").distinct().drop(CELL))
 
 
 def effective_access(roles: DataFrame, credentials: DataFrame, role_grants: DataFrame) -> DataFrame:
@@ -67,9 +74,17 @@ def permission_counts(roles: DataFrame, credentials: DataFrame, role_grants: Dat
     """For each principal with any access, its number of `permissions` and of `grantable` ones."""
     sizes = {"permissions": masks.HELD_BITS, "grantable": masks.GRANTABLE_BITS}
     hierarchy = AcyclicHierarchy.of(roles)
-    held = held_roles(hierarchy.merged(assignments(roles, credentials)), hierarchy.lineage)
-    packed = hierarchy.merged(masks.pack(grants_by_role(role_grants), by=[CELL]).drop(CELL))
-    return union_sizes(*materialize_all(held, packed), ROLE_ID, PRINCIPAL, sizes)
+
+    def held() -> DataFrame:
+        assigned = hierarchy.merged_in_place(materialize(assignments(roles, credentials).drop("role_name")))
+        return materialize(held_roles(assigned, hierarchy.lineage))
+
+    def packed() -> DataFrame:
+        # The grants of a warehouse repeat few ids, so together they compress well in every later step.
+        grants = gathered(hierarchy.merged_in_place(observed_grants(role_grants)), WAREHOUSE, GRANT_KEY)
+        return materialize(masks.pack(grants, by=[CELL]).drop(CELL).sortWithinPartitions(*GRANT_TARGET))
+
+    return union_sizes(*in_parallel(roles.sparkSession, [held, packed]), ROLE_ID, PRINCIPAL, sizes)
 
 
 def top_principals(counts: DataFrame, count: int) -> DataFrame:

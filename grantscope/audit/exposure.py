@@ -49,7 +49,7 @@ def storage_exposure(
     involved = materialize(having(located, covers.selectExpr("explode(array(path, inner_path)) AS path"), ["path"]))
     grants, held = materialize_all(
         hierarchy.merged(_file_grants(involved, role_grants)).drop("warehouse_id").distinct(),
-        held_roles(materialize(hierarchy.merged(assignments(roles, credentials))), hierarchy.lineage),
+        held_roles(materialize(hierarchy.merged(assignments(roles, credentials))), hierarchy.lineage).distinct(),
     )
     granted = fan_out(grants, held, ROLE_ID).withColumnRenamed(ORG, "principal_organization_id")
     granted = materialize(granted.drop("role_id").distinct())

@@ -11,7 +11,7 @@ from grantscope.catalog.edges import observed_edges
 from grantscope.model import EDGE, ORG, ROLE_ID, ROLE_NAME
 from grantscope.operators import graph
 from grantscope.operators.components import connected_components, cyclic_components, strong_components
-from grantscope.operators.joins import match
+from grantscope.operators.joins import match, probably_having, stack, surely_lacking
 from grantscope.session import materialize, materialize_table
 
 _AS_GRAPH = {"parent_role_name": "source", "child_role_name": "target"}
@@ -87,6 +87,11 @@ class AcyclicHierarchy:
         """The rows with each `role_id` on a cycle replaced by the cycle's leader."""
         return led_by(rows, self.leaders)
 
+    def merged_in_place(self, rows: DataFrame) -> DataFrame:
+        """`merged` for a large table that is cheap to read twice. Only rows that may be on a cycle are moved."""
+        near_cycles = materialize(self.merged(probably_having(rows, self.leaders, ROLE_ID)))
+        return stack(surely_lacking(rows, self.leaders, ROLE_ID), near_cycles)
+
 
 def upward_chains(roles: DataFrame) -> DataFrame:
     """The shortest `chain` of names from each role (`start`) to itself and each ancestor (`role_name`)."""

@@ -30,8 +30,9 @@ def database_review(
 ) -> DataFrame:
     """Count exactly, for every database, the principals in each of the `GROUPS`."""
     hierarchy = AcyclicHierarchy.of(roles)
-    held = materialize(held_roles(hierarchy.merged(assignments(roles, credentials)), hierarchy.lineage))
-    databases, grants = databases.select(*GRANT_TARGET), hierarchy.merged(_group_grants(role_grants))
+    assigned = hierarchy.merged_in_place(materialize(assignments(roles, credentials).drop("role_name")))
+    held = materialize(held_roles(assigned, hierarchy.lineage))
+    databases, grants = databases.select(*GRANT_TARGET), hierarchy.merged_in_place(_group_grants(role_grants))
     direct = match(grants, databases, GRANT_TARGET, "left_semi")
     wide, wide_held = materialize(grants.where("database_id IS NULL").drop("database_id").distinct()), held
 

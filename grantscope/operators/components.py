@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.operators.graph import graph_key
-from grantscope.operators.joins import match, stack
+from grantscope.operators.joins import match, probably_having, stack
 from grantscope.session import materialize, materialize_counting, materialize_table
 
 _HASH_DIGITS = 16
@@ -58,7 +58,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
     """
     by, groups = graph_key(edges), []
     for turn in count():
-        wires = materialize_table(_wires(edges))
+        wires = materialize_table(_wires(edges).sortWithinPartitions(*by, "node"))
         labels, unsettled = _labels(wires)
         groups.append(labels.where("above = below").selectExpr(*by, "node", f"{turn} AS turn", "above AS label"))
         if not unsettled:
@@ -84,6 +84,7 @@ def _labels(wires: DataFrame) -> tuple[DataFrame, int]:
     Nodes without a predecessor or a successor are peeled off first, which leaves little of a hierarchy.
     Then labels spread along the wires, and only a node whose label has just changed sends it on. Between
     passes each node also asks the owners of its labels, which may be far away, so a ring takes few passes.
+    After the first pass the wires of peeled nodes are left behind, so one long ring doesn't keep moving them all.
     """
     by = wires.drop("node", "listener", "way").columns
     node, listener = [*by, "node"], [*by, F.expr("listener AS node")]
@@ -108,6 +109,8 @@ def _labels(wires: DataFrame) -> tuple[DataFrame, int]:
     for number in count():
         if not changing:
             return labels, unsettled
+        if number == 1:
+            wires = materialize_table(probably_having(wires, labels, node))
         if number:
             labels = lowered(match(labels.selectExpr("node AS listener", shortcuts), labels, ["number"]), "changed")
         for _ in range(_STEPS_PER_PASS):

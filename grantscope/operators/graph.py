@@ -42,8 +42,8 @@ def shortest_paths(edges: DataFrame, *, with_route: bool = False) -> DataFrame:
         extended.append("concat(route, rest.route)")
 
     for number in count():
-        # With the reach as a saved flag, all passes share their generated code.
-        flagged = paths.selectExpr("*", f"hops = {2**number} AS longest")
+        # With the reach as a saved flag, all passes share their generated code. Sorted paths compress far better.
+        flagged = paths.selectExpr("*", f"hops = {2**number} AS longest").sortWithinPartitions(*by, "source")
         saved, unfinished = materialize_counting(flagged, "longest", number=number)
         paths = saved.drop("longest")
         if not unfinished:

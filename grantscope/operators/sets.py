@@ -5,9 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.operators.joins import CELL, Grouping, fan_out, match, stack
+from grantscope.operators.joins import CELL, Grouping, fan_out, match, probably_having, stack, surely_lacking
 from grantscope.operators.skew import hot_join_keys
-from grantscope.session import materialize, materialize_all
+from grantscope.session import materialize
 
 
 def explode_lists(rows: DataFrame, lists: Mapping[object, Column | str], label: str, value: str) -> DataFrame:
@@ -58,18 +58,23 @@ def union_sizes(
     A large set with many owners would be expanded once for each of them, so such hot sets are never
     expanded. Owners are grouped by the hot sets they have, their core, and elements by the hot sets
     they are in, their homes; only these groups meet. The other sets are expanded in the cells in which
-    they are counted. All of `on` but its last column must belong to `owner`. Both inputs are read more than once.
+    they are counted. Before that only the owners with a core and the elements of their sets are moved, so
+    a hot set adds nothing to the cost of the rest. All of `on` but its last column must belong to `owner`.
+    Both inputs are read more than once, and may hold repeats.
     """
     item = [name for name in elements.columns if name not in (*on, "bits")]
 
     def counted(pairs: DataFrame, per: Sequence[str], of: Sequence[str], weight: str = "1") -> DataFrame:
         united = pairs.groupBy(*per, *of).agg(F.bit_or("bits").alias("bits"))
-        counts = (F.expr(f"sum(bit_count(bits & {mask}) * {weight}) AS {name}") for name, mask in sizes.items())
-        return united.groupBy(*per).agg(*counts)
+        counts = (F.expr(f"bit_count(bits & {mask}) * {weight} AS {name}") for name, mask in sizes.items())
+        return united.select(*per, *counts)
+
+    def summed(counts: DataFrame, per: Sequence[str]) -> DataFrame:
+        return counts.groupBy(*per).agg(*(F.sum(name).alias(name) for name in sizes))
 
     hot, grouping = hot_join_keys(owners, elements, on), Grouping(item, owner)
     if hot is None:
-        return counted(fan_out(elements, owners, on, grouping), owner, [CELL, *item])
+        return summed(counted(fan_out(elements, owners, on, grouping), owner, [CELL, *item]), owner)
 
     def hot_sets_of(rows: DataFrame, per: Sequence[str], entry: Column, name: str) -> DataFrame:
         """The collected list is a part of the hot keys, and so is bounded like they are."""
@@ -82,13 +87,16 @@ def union_sizes(
         homes.groupBy("_homes").count().selectExpr("*", "inline(_homes)"),
         ["key_number"],
     )
-    within_core = match(cores, counted(groups_meeting, ["_core"], ["_homes", "count"], weight="count"), ["_core"])
+    core_sizes = summed(counted(groups_meeting, ["_core"], ["_homes", "count"], weight="count"), ["_core"])
 
     counted_already = """aggregate(
         filter(_homes, home -> array_contains(_core, home.key_number)), 0L, (mask, home) -> mask | home.bits)"""
-    small_sets = match(match(owners, hot, on, "left_anti"), cores, owner, "left")
-    small_elements = match(match(elements, hot, on, "left_anti"), homes, item, "left")
-    expanded = fan_out(*materialize_all(small_elements, small_sets), on, grouping)
+    small_sets, small_elements = (match(rows, hot, on, "left_anti") for rows in (owners, elements))
+    with_cores = materialize(match(probably_having(small_sets, cores, owner), cores, owner, "left"))
+    beside_cores = with_cores.where("_core IS NOT NULL")
+    with_homes = materialize(match(probably_having(small_elements, beside_cores, on), homes, item, "left"))
+    small_sets = stack(with_cores, surely_lacking(small_sets, cores, owner))
+    small_elements = stack(with_homes, surely_lacking(small_elements, beside_cores, on))
+    expanded = fan_out(small_elements, small_sets, on, grouping)
     beyond_core = expanded.withColumn("bits", F.expr(f"bits & ~coalesce({counted_already}, 0)"))
-    parts = stack(within_core, counted(beyond_core, owner, [CELL, *item]))
-    return parts.groupBy(*owner).agg(*(F.sum(name).alias(name) for name in sizes))
+    return summed(stack(match(cores, core_sizes, ["_core"]), counted(beyond_core, owner, [CELL, *item])), owner)

@@ -168,6 +168,53 @@ def test_ranking_principals_shuffles_no_pairs_of_principal_and_target(run):
     assert max(step.rows for step in moved) < SIZE * SIZE
 
 
+def test_a_role_with_very_many_grants_costs_no_further_shuffle_of_the_others(session, run):
+    session.conf.set(skew.ROWS_PER_TASK_SETTING, "5000")
+    wide = [grant("LIST_TABLES", role_id="wide-id", database_id=f"d{at}") for at in range(3000)]
+    beside = [grant(name, with_grant=True, database_id="d0") for name in ("LIST_TABLES", "CREATE_TABLE")]
+    found, moved = run(
+        access.top_privileged_principals,
+        catalog_roles=[*DENSE["catalog_roles"], role("wide", members=["ann", "bo"]), role("r", members=["bo"])],
+        role_grants=[*GRANTS, *wide, *beside],
+    )
+    assert bag(found, "permissions", "grantable") == {(3001, 2): 1, (3000, 0): 1, (120, 0): 8}
+    assert sum(step.rows for step in moved if {"role_id", "bits"} <= set(step.types)) < SIZE
+
+
+def test_a_cycle_costs_no_further_shuffle_of_the_grants_and_members_of_other_roles(run):
+    found, moved = run(
+        access.top_privileged_principals,
+        catalog_roles=[*DENSE["catalog_roles"], role("q", ["r"], ["p7"]), role("r", ["q"], ["p8", "p8"])],
+        role_grants=[*GRANTS, grant("CREATE_TABLE", with_grant=True)],
+    )
+    assert bag(found, "permissions", "grantable") == {(121, 1): 2, (120, 0): 8}
+    for column in ("bits", "principal_id"):
+        assert sum(step.rows for step in moved if {"role_id", column} <= set(step.types)) < SIZE
+
+
+def test_roles_inherited_in_many_ways_are_shuffled_only_once(run):
+    ancestors = [role(name, list("abc")) for name in DATABASES]
+    found, moved = run(
+        access.top_privileged_principals,
+        catalog_roles=[*DENSE["catalog_roles"], *ancestors],
+        role_grants=[grant("LIST_TABLES", role_id=f"{name}-id", database_id=name) for name in DATABASES],
+    )
+    assert bag(found, "permissions") == {(SIZE,): 10}
+    assert sum(step.rows >= SIZE * SIZE for step in moved) == 1
+
+
+def test_a_long_cycle_moves_the_edges_around_it_no_more_often_than_a_short_one(run):
+    def large_shuffles(size):
+        ring = [role(f"r{at}", [f"r{(at + 1) % size}"]) for at in range(size)]
+        found, moved = run(roles.role_cycles, catalog_roles=[*ring, *(role(name, DATABASES) for name in PEOPLE)])
+        assert bag(found, "cycle_name", "cycle_size") == {("r0", size): size}
+        large = sum(step.rows >= SIZE * SIZE for step in moved)
+        moved.clear()
+        return large
+
+    assert large_shuffles(SIZE) == large_shuffles(2)
+
+
 def test_mining_shuffles_the_inherited_grants_only_once(run):
     heirs = [role(person, members=[person]) for person in PEOPLE]
     found, moved = run(learning.mine_roles, catalog_roles=[*(role(name, PEOPLE) for name in "abc"), *heirs])
